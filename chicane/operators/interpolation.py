@@ -1,0 +1,83 @@
+"""Piecewise-linear interpolation of many series at once: a two-sided as-of join.
+
+Samples and probes are sorted together, so each probe finds both neighbours in one pass.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chicane.operators.frames import union_all
+
+
+def interpolate_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    values: Sequence[str],
+    is_probe: str,
+    tie_break: Sequence[str] = (),
+) -> DataFrame:
+    """Fill in ``values`` on the probe rows from the other rows of their series, and keep the probes.
+
+    A value is linear in ``at`` between the last sample at or below the probe and the first above
+    it. Beyond either end the end value holds, and a series without samples gives null.
+    ``tie_break`` orders samples at one place, such as those of a standing car.
+    """
+    sample = f"IF({is_probe}, NULL, struct({at} AS _at, {', '.join(values)}))"
+    along = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join([at, is_probe, *tie_break])}"
+    between = rows.selectExpr(
+        "*",
+        f"lag({sample}) IGNORE NULLS OVER ({along}) AS _below",
+        f"lead({sample}) IGNORE NULLS OVER ({along}) AS _above",
+    ).where(is_probe)
+    share = f"({at} - _below._at) / (_above._at - _below._at)"
+    line = "coalesce(_below.{0} + (_above.{0} - _below.{0}) * ({1}), _below.{0}, _above.{0})"
+    filled = between.withColumns({value: F.expr(line.format(value, share)) for value in values})
+    return filled.drop("_below", "_above")
+
+
+def interpolate_series(
+    samples: DataFrame,
+    probes: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    values: Sequence[str],
+    tie_break: Sequence[str] = (),
+    slice_width: float | None = None,
+) -> DataFrame:
+    """Add ``values`` to ``probes``, read off the series of ``samples`` with the same ``keys``.
+
+    Each series is sorted in one task. For series too long for that, ``slice_width`` cuts them
+    along ``at`` into slices that are sorted apart. The result is the same.
+    """
+    known = samples.selectExpr(*keys, *dict.fromkeys([at, *tie_break, *values]), "false AS _probe")
+    rows = union_all([probes.selectExpr("*", "true AS _probe"), known])
+    if slice_width is None:
+        return interpolate_rows(rows, keys, at, values, "_probe", tie_break).drop("_probe")
+    sliced = rows.selectExpr("*", f"floor({at} / {slice_width}D) AS _slice")
+    sample_columns = [column for column in known.columns if column not in keys]
+    bordered = union_all([sliced, _samples_beside_slices(sliced, keys, sample_columns)])
+    filled = interpolate_rows(bordered, [*keys, "_slice"], at, values, "_probe", tie_break)
+    return filled.drop("_probe", "_slice")
+
+
+def _samples_beside_slices(
+    sliced: DataFrame, keys: Sequence[str], sample_columns: Sequence[str]
+) -> DataFrame:
+    """For each slice, a copy of the nearest sample on either side, however far off it lies."""
+    sample = f"IF(_probe, NULL, struct({', '.join(sample_columns)}))"
+    along = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY _slice)"
+    return (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.expr(f"min({sample}) AS _first"), F.expr(f"max({sample}) AS _last"))
+        .selectExpr(
+            *keys,
+            "_slice",
+            f"array(lag(_last) IGNORE NULLS {along}, lead(_first) IGNORE NULLS {along}) AS _beside",
+        )
+        .selectExpr(*keys, "_slice", "inline(array_compact(_beside))")
+    )
