@@ -1 +1 @@
-"""Column expressions. Each takes column names or SQL paths and stays inside the JVM."""
+"""Column expressions. Each takes column names or SQL paths."""

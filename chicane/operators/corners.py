@@ -10,58 +10,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chicane.functions.series import interpolate_series, seconds_behind
 from chicane.operators.classification import SESSION
-from chicane.operators.interpolation import interpolate_rows, interpolate_series
-from chicane.operators.laps import CAR, FASTEST, LAP, select_laps
-from chicane.operators.ranking import sum_so_far, summarise_with_median
-from chicane.operators.skew import skew_join, with_group_values
-from chicane.operators.telemetry import LAP_SPAN, add_distance, samples_on_laps
+from chicane.operators.laps import CAR, FASTEST, LAP, leading_laps, personal_best_laps, select_laps
+from chicane.operators.ranking import summarise_with_median
+from chicane.operators.skew import computed_once, skew_join
+from chicane.operators.telemetry import LAP_SPAN, lap_traces, one_row_per_sample, recorded_laps
 
 PAIR = ["pair_id", "session_id"]
-CORNER = ["corner_order", "corner", "corner_distance"]
 
 _CHOSEN_LAP = [*CAR, "choice"]
 _SAMPLES_PER_LAP = 500
-_CORNERS_PER_LAP = 20
+_CORNER = ("i + 1 AS corner_order", "c.label AS corner", "c.distance AS corner_distance")
 
 # Losses are compared to the microsecond, so that float noise cannot break a tie.
 _COMPARED_LOSS = "round(time_lost_s, 6)"
 
 
 def session_corners(sessions: DataFrame) -> DataFrame:
-    """Each session's usable corners in track order, with the midpoints to their neighbours.
-
-    ``start_distance`` is null for the first corner and ``end_distance`` for the last.
-    """
+    """The sessions that have usable ``corners``, with those labelled and in track order."""
     listed = """transform(corners, (c, place) -> struct(
         c.distance AS distance, place, concat('T', c.number, coalesce(c.letter, '')) AS label))"""
     usable = f"filter({listed}, c -> c.label IS NOT NULL AND abs(c.distance) < double('inf'))"
-    return (
-        sessions.selectExpr("session_id", f"sort_array({usable}) AS track")
-        .selectExpr("*", "posexplode(track) AS (i, c)")
-        .selectExpr(
-            "session_id",
-            "i + 1 AS corner_order",
-            "c.label AS corner",
-            "c.distance AS corner_distance",
-            "(get(track, i - 1).distance + c.distance) / 2 AS start_distance",
-            "(c.distance + get(track, i + 1).distance) / 2 AS end_distance",
-        )
-    )
+    ordered = sessions.selectExpr("session_id", f"sort_array({usable}) AS corners")
+    return ordered.where("array_size(corners) > 0")
+
+
+def _one_row_per_corner(rows: DataFrame, *columns: str) -> DataFrame:
+    """Select ``columns``, in which ``c`` is the corner and ``i`` its index."""
+    return rows.selectExpr("*", "posexplode(corners) AS (i, c)").selectExpr(*columns)
 
 
 def speed_at_corners(sessions: DataFrame, laps: DataFrame, car_samples: DataFrame) -> DataFrame:
     """Speed and elapsed time at each corner, for every lap that has telemetry."""
-    samples = add_distance(samples_on_laps(laps.select(*LAP_SPAN), car_samples))
-    corners = session_corners(sessions).selectExpr(
-        "session_id", "corner_order", "corner_distance AS distance"
-    )
-    sampled_laps = samples.select(*LAP).distinct()
-    probes = skew_join(sampled_laps, corners, SESSION, LAP, fan_out=_CORNERS_PER_LAP)
-    passed = interpolate_series(samples, probes, LAP, "distance", ["speed", "time_ms"], ["time_ms"])
-    return passed.selectExpr(
-        *LAP, "corner_order", "distance AS corner_distance", "speed", "time_ms / 1000 AS elapsed_s"
+    traces = lap_traces(recorded_laps(laps, car_samples), car_samples)
+    passed = traces.join(session_corners(sessions), SESSION).withColumns(
+        {name: interpolate_series("distance", name, "corners.distance") for name in ("speed", "time_ms")}
     )
+    return _one_row_per_corner(
+        passed, *LAP, *_CORNER, "speed[i] AS speed", "time_ms[i] / 1000 AS elapsed_s"
+    ).drop("corner")
 
 
 def _requested_laps(pairs: DataFrame) -> DataFrame:
@@ -72,69 +60,69 @@ def _requested_laps(pairs: DataFrame) -> DataFrame:
     )
 
 
-def delta_time_trace(pairs: DataFrame, laps: DataFrame, car_samples: DataFrame) -> DataFrame:
-    """How many seconds the compared lap is behind at each sample of the benchmark lap.
+def _compare(requests: DataFrame, chosen: DataFrame, car_samples: DataFrame) -> DataFrame:
+    traces = lap_traces(chosen, car_samples).selectExpr(
+        *_CHOSEN_LAP, "struct(lap_time_ms, time_ms, distance) AS lap"
+    )
+    return (
+        skew_join(requests, traces, _CHOSEN_LAP, ["pair_id"], fan_out=_SAMPLES_PER_LAP)
+        .groupBy(*PAIR)
+        .agg(
+            F.expr("any_value(lap) FILTER (WHERE is_benchmark) AS ref"),
+            F.expr("any_value(lap) FILTER (WHERE NOT is_benchmark) AS comp"),
+        )
+        .where("element_at(ref.distance, -1) > 0 AND element_at(comp.distance, -1) > 0")
+        .select(
+            *PAIR,
+            "ref.time_ms",
+            "ref.distance",
+            seconds_behind("comp", "ref").alias("delta_s"),
+            F.expr("(comp.lap_time_ms - ref.lap_time_ms) / 1000 AS lap_gap_s"),
+        )
+    )
+
 
-    Laps are aligned by the share of their own length covered, since integrated speed never gives
-    two laps quite the same length. Each lap is measured once, however many pairs name it. A pair
-    gives no rows unless the car moved on both laps.
+def compare_laps(pairs: DataFrame, laps: DataFrame, car_samples: DataFrame) -> DataFrame:
+    """One row per pair: the benchmark's ``time_ms`` and ``distance``, and the ``delta_s`` at each.
+
+    A positive delta means that the compared lap is behind. Laps are aligned by the share of their
+    own length covered, since integrated speed never gives two laps quite the same length. Each lap
+    is measured once, however many pairs name it. A pair is left out unless both cars moved.
     """
     requests = _requested_laps(pairs)
-    chosen = select_laps(laps.select(*LAP_SPAN), requests)
-    length = f"max(distance) OVER (PARTITION BY {', '.join(_CHOSEN_LAP)})"
-    traces = (
-        add_distance(samples_on_laps(chosen, car_samples), _CHOSEN_LAP)
-        .selectExpr(
-            *_CHOSEN_LAP,
-            "lap_time_ms",
-            "time_ms",
-            "distance",
-            f"try_divide(distance, {length}) AS covered",
-        )
-        .where("covered IS NOT NULL")
-    )
-    both_laps = skew_join(requests, traces, _CHOSEN_LAP, ["pair_id"], fan_out=_SAMPLES_PER_LAP)
-    aligned = interpolate_rows(
-        both_laps.selectExpr("*", "time_ms AS comp_time_ms", "lap_time_ms AS comp_lap_time_ms"),
-        keys=PAIR,
-        at="covered",
-        values=["comp_time_ms", "comp_lap_time_ms"],
-        is_probe="is_benchmark",
-        tie_break=["time_ms"],
-    )
-    return aligned.where("comp_time_ms IS NOT NULL").selectExpr(
-        *PAIR,
-        "time_ms",
-        "distance",
-        "(comp_time_ms - time_ms) / 1000 AS delta_s",
-        "(comp_lap_time_ms - lap_time_ms) / 1000 AS lap_gap_s",
-    )
+    return _compare(requests, select_laps(laps.select(*LAP_SPAN), requests), car_samples)
 
 
-def corner_segments(trace: DataFrame, sessions: DataFrame) -> DataFrame:
-    """One stretch of each traced pair's benchmark lap per corner, cut midway between corners."""
-    extents = trace.groupBy(*PAIR).agg(
-        F.expr("min(distance) AS lap_start"), F.expr("max(distance) AS lap_end")
-    )
-    corners = session_corners(sessions)
-    return skew_join(extents, corners, SESSION, ["pair_id"], fan_out=_CORNERS_PER_LAP).selectExpr(
-        *PAIR,
-        *CORNER,
-        "coalesce(start_distance, lap_start) AS start_distance",
-        "coalesce(end_distance, lap_end) AS end_distance",
+def delta_time_trace(comparisons: DataFrame) -> DataFrame:
+    """The result of :func:`compare_laps` with one row per benchmark sample."""
+    return one_row_per_sample(comparisons).select(
+        *PAIR, "time_ms", "distance", "delta_s", "lap_gap_s"
     )
 
 
-def corner_time_loss(trace: DataFrame, sessions: DataFrame) -> DataFrame:
+def _with_bounds(comparisons: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add n ``corners`` and the n + 1 ``bounds`` of their stretches, cut midway between them."""
+    midpoints = """transform(slice(corners, 2, size(corners) - 1),
+        (c, i) -> (corners[i].distance + c.distance) / 2)"""
+    bounds = f"concat(array(distance[0]), {midpoints}, array(element_at(distance, -1)))"
+    return comparisons.join(session_corners(sessions), SESSION).selectExpr("*", f"{bounds} AS bounds")
+
+
+def corner_segments(comparisons: DataFrame, sessions: DataFrame) -> DataFrame:
+    """One stretch of each compared pair's benchmark lap per corner."""
+    stretch = ("bounds[i] AS start_distance", "bounds[i + 1] AS end_distance")
+    return _one_row_per_corner(_with_bounds(comparisons, sessions), *PAIR, *_CORNER, *stretch)
+
+
+def corner_time_loss(comparisons: DataFrame, sessions: DataFrame) -> DataFrame:
     """The time that the compared lap loses in each corner's stretch, and the running total."""
-    bounds = corner_segments(trace, sessions).selectExpr(
-        *PAIR, *CORNER, "stack(2, -1, start_distance, 1, end_distance) AS (sign, distance)"
-    )
-    return (
-        interpolate_series(trace, bounds, PAIR, "distance", ["delta_s"], ["time_ms"])
-        .groupBy(*PAIR, *CORNER)
-        .agg(F.expr("sum(sign * delta_s) AS time_lost_s"))
-        .withColumn("cumulative_s", sum_so_far(PAIR, ["corner_order"], "time_lost_s"))
+    behind = interpolate_series("distance", "delta_s", "bounds")
+    return _one_row_per_corner(
+        _with_bounds(comparisons, sessions).withColumn("behind", behind),
+        *PAIR,
+        *_CORNER,
+        "behind[i + 1] - behind[i] AS time_lost_s",
+        "behind[i + 1] - behind[0] AS cumulative_s",
     )
 
 
@@ -158,7 +146,7 @@ def corner_loss_ranking(losses: DataFrame, worst: int = 5, best: int = 2) -> Dat
 
 
 def uncomparable_pairs(
-    pairs: DataFrame, laps: DataFrame, trace: DataFrame, losses: DataFrame
+    pairs: DataFrame, laps: DataFrame, comparisons: DataFrame, losses: DataFrame
 ) -> DataFrame:
     """The pairs that have no corner losses, each with the ``reason``."""
     failed = pairs.join(losses, PAIR, "left_anti")
@@ -166,7 +154,7 @@ def uncomparable_pairs(
     unknown = requests.join(select_laps(laps, requests), _CHOSEN_LAP, "left_anti")
     return (
         failed.join(unknown.selectExpr(*PAIR, "true AS unknown").distinct(), PAIR, "left")
-        .join(trace.selectExpr(*PAIR, "true AS traced").distinct(), PAIR, "left")
+        .join(comparisons.selectExpr(*PAIR, "true AS traced"), PAIR, "left")
         .selectExpr(
             *pairs.columns,
             """CASE WHEN unknown THEN 'no_such_lap'
@@ -176,27 +164,23 @@ def uncomparable_pairs(
     )
 
 
-def field_pairs(laps: DataFrame) -> DataFrame:
-    """Pair each driver's fastest lap with the session's fastest. The pair's id is the driver."""
-    bests = laps.groupBy(*CAR).agg(F.expr("min(lap_time_ms) AS best_ms")).dropna()
-    front = F.expr("min(struct(best_ms, driver)).driver AS ref_driver")
-    return (
-        with_group_values(bests, SESSION, ["driver"], front)
-        .where("driver <> ref_driver")
-        .selectExpr(
-            "driver AS pair_id",
-            "session_id",
-            "ref_driver",
-            "int(NULL) AS ref_lap",
-            "driver AS comp_driver",
-            "int(NULL) AS comp_lap",
-        )
+def compare_field(laps: DataFrame, car_samples: DataFrame) -> DataFrame:
+    """Compare each driver's fastest lap with the session's fastest. The pair's id is the driver."""
+    fastest = personal_best_laps(recorded_laps(laps, car_samples))
+    bests = computed_once(fastest.withColumn("choice", F.lit(FASTEST)))
+    fronts = leading_laps(bests, 1).selectExpr("session_id", "driver AS front")
+    requests = (
+        skew_join(bests, fronts, SESSION, ["driver"])
+        .where("driver <> front")
+        .selectExpr("driver AS pair_id", "session_id", "choice", "front")
+        .selectExpr(*PAIR, "choice", "stack(2, true, front, false, pair_id) AS (is_benchmark, driver)")
     )
+    return _compare(requests, bests, car_samples)
 
 
 def field_corner_losses(sessions: DataFrame, laps: DataFrame, car_samples: DataFrame) -> DataFrame:
     """Per session and corner, how much the rest of the field loses to the fastest lap."""
-    losses = corner_time_loss(delta_time_trace(field_pairs(laps), laps, car_samples), sessions)
+    losses = corner_time_loss(compare_field(laps, car_samples), sessions)
     corner = ["session_id", "corner_order", "corner"]
     return summarise_with_median(
         losses.select(*corner, "pair_id", "time_lost_s"),

@@ -1,9 +1,4 @@
-"""Track dominance: who is quickest in each mini-sector, and the map that shows it.
-
-``contenders`` are a few laps per session with a ``rank``, such as those of
-:func:`chicane.operators.laps.fastest_drivers`. A window over a session therefore holds only those
-laps' samples, however large the session is.
-"""
+"""Track dominance: who is quickest in each mini-sector, and the map that shows it."""
 
 from __future__ import annotations
 
@@ -12,28 +7,37 @@ from pyspark.sql import functions as F
 
 from chicane.functions.numbers import rotated
 from chicane.operators.laps import CAR
-from chicane.operators.telemetry import LAP_SPAN, add_distance, add_position, samples_on_laps
+from chicane.operators.positions import add_positions
+from chicane.operators.skew import broadcast_if_few
+from chicane.operators.telemetry import LAP_SPAN, lap_traces, one_row_per_sample
 
 MINISECTORS = 25
 MINISECTOR = ["session_id", "minisector"]
 
 
-def minisector_samples(
+def minisector_traces(
     contenders: DataFrame, car_samples: DataFrame, count: int = MINISECTORS
 ) -> DataFrame:
-    """The contenders' samples, each in one of ``count`` equal parts of the longest lap."""
-    samples = add_distance(samples_on_laps(contenders.select(*LAP_SPAN, "rank"), car_samples))
+    """The contenders' traces, each sample in one of ``count`` equal parts of the longest lap.
+
+    ``contenders`` are a few laps per session with a ``rank``, such as those of ``fastest_drivers``.
+    The window over a session holds just these, however large the session is.
+    """
+    longest = "max(element_at(distance, -1)) OVER (PARTITION BY session_id)"
+    parts = f"transform(distance, d -> least(int({count} * d / track_length), {count - 1}))"
     return (
-        samples.selectExpr("*", "max(distance) OVER (PARTITION BY session_id) AS track_length")
+        lap_traces(contenders.select(*LAP_SPAN, "rank"), car_samples)
+        .selectExpr("*", f"{longest} AS track_length")
         .where("track_length > 0")
-        .selectExpr("*", f"least(int({count} * distance / track_length), {count - 1}) AS minisector")
+        .selectExpr(*LAP_SPAN, "rank", "time_ms", "speed", f"{parts} AS minisector")
     )
 
 
-def minisector_dominance(samples: DataFrame) -> DataFrame:
-    """The driver with the highest mean speed in each mini-sector of ``minisector_samples``."""
+def minisector_dominance(traces: DataFrame) -> DataFrame:
+    """The driver with the highest mean speed in each mini-sector of ``minisector_traces``."""
     return (
-        samples.groupBy(*MINISECTOR, "driver")
+        one_row_per_sample(traces.select(*CAR, "minisector", "speed"))
+        .groupBy(*MINISECTOR, "driver")
         .agg(F.expr("avg(speed) AS speed"))
         .groupBy(*MINISECTOR)
         .agg(
@@ -45,35 +49,26 @@ def minisector_dominance(samples: DataFrame) -> DataFrame:
 
 
 def track_dominance_map(
-    samples: DataFrame, sessions: DataFrame, position_samples: DataFrame
+    traces: DataFrame, sessions: DataFrame, position_samples: DataFrame
 ) -> DataFrame:
-    """The first contender's lap as rotated line segments, each owned by its mini-sector's winner."""
-    outline = samples.where("rank = 1").select(*CAR, "lap_start_ms", "time_ms", "minisector")
-    own_positions = position_samples.join(outline.select(*CAR).distinct(), CAR, "left_semi")
-    x, y = rotated("x", "y", "rotation_deg")
-    along = "OVER (PARTITION BY session_id, driver ORDER BY time_ms)"
-    segments = (
-        add_position(outline, own_positions)
+    """The first contender's lap as rotated line segments, each owned by its mini-sector's winner.
+
+    The ``minisector_traces`` are read several times, so they should be stored or checkpointed.
+    """
+    outlines = traces.where("rank = 1")
+    cars = broadcast_if_few(outlines.select(*CAR), against=position_samples)
+    ends = (*rotated("x[i]", "y[i]", "rotation_deg"), *rotated("x[i + 1]", "y[i + 1]", "rotation_deg"))
+    coordinates = ["x_start", "y_start", "x_end", "y_end"]
+    return (
+        add_positions(outlines, outlines, position_samples.join(cars, CAR, "left_semi"))
         .join(sessions.select("session_id", "rotation_deg"), "session_id", "left")
-        .withColumns({"x_start": x, "y_start": y})
-        .selectExpr(
-            *MINISECTOR,
-            "x_start",
-            "y_start",
-            f"row_number() {along} AS segment",
-            f"lead(x_start) {along} AS x_end",
-            f"lead(y_start) {along} AS y_end",
-            f"lead(time_ms) {along} AS ends_at",
+        .selectExpr("*", "posexplode(slice(minisector, 1, size(minisector) - 1)) AS (i, part)")
+        .select(
+            "session_id",
+            F.expr("i + 1 AS segment"),
+            F.expr("part AS minisector"),
+            *(end.alias(name) for end, name in zip(ends, coordinates)),
         )
-        .where("ends_at IS NOT NULL")
-    )
-    return segments.join(minisector_dominance(samples), MINISECTOR).selectExpr(
-        "session_id",
-        "segment",
-        "minisector",
-        "fastest_driver",
-        "x_start",
-        "y_start",
-        "x_end",
-        "y_end",
+        .join(minisector_dominance(traces), MINISECTOR)
+        .select("session_id", "segment", "minisector", "fastest_driver", *coordinates)
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chicane.functions.racing import QUICK_LAP_PERCENT, is_quick
 from chicane.operators.classification import SESSION
 from chicane.operators.ranking import first_per_group, ranked, top_per_group
-from chicane.operators.skew import with_group_values
+from chicane.operators.skew import computed_once, with_group_values
 
 CAR = ["session_id", "driver"]
 LAP = [*CAR, "lap_number"]
@@ -51,7 +51,9 @@ def quick_laps(
 def quick_laps_in_both_scopes(laps: DataFrame, percent: float = QUICK_LAP_PERCENT) -> DataFrame:
     """Each driver's own quick laps, marked if they are quick for the session too."""
     timed = _timed(laps).select(*LAP, "lap_time_ms")
-    driver_bests = timed.groupBy(*CAR).agg(F.expr("min(lap_time_ms) AS driver_best_ms"))
+    driver_bests = computed_once(
+        timed.groupBy(*CAR).agg(F.expr("min(lap_time_ms) AS driver_best_ms"))
+    )
     bests = with_group_values(
         driver_bests, SESSION, ["driver"], F.expr("min(driver_best_ms) AS session_best_ms")
     )
@@ -71,7 +73,7 @@ def personal_best_laps(laps: DataFrame) -> DataFrame:
 def rank_by_lap_time(best_laps: DataFrame) -> DataFrame:
     """Give one lap per driver its ``rank`` in the session, and the session's ``best_ms``."""
     best = F.expr("min(lap_time_ms) AS best_ms")
-    compared = with_group_values(best_laps, SESSION, ["driver"], best)
+    compared = with_group_values(computed_once(best_laps), SESSION, ["driver"], best)
     return ranked(compared, SESSION, _FASTEST_DRIVER_FIRST)
 
 

@@ -37,18 +37,18 @@ RELATED = {
     STANDINGS: ("dim_season", "dim_driver"),
 }
 
-# Partial aggregates, which can be taken early and merged later.
+# What one fact row contributes to each total, and the function that merges contributions.
 _TOTALS = {
-    "_entries": "count(*)",
-    "_wins": "count_if(is_win)",
-    "_podiums": "count_if(is_podium)",
-    "_poles": "count_if(is_pole)",
-    "_points": "sum(points)",
-    "_dnfs": "count_if(is_dnf)",
-    "_titles": "count_if(is_champion)",
-    "_pit_seconds": "sum(duration_seconds)",
-    "_timed_stops": "count(duration_seconds)",
-    "_best_time": "min(best_qualifying_seconds)",
+    "_entries": ("1", "sum"),
+    "_wins": ("int(is_win IS TRUE)", "sum"),
+    "_podiums": ("int(is_podium IS TRUE)", "sum"),
+    "_poles": ("int(is_pole IS TRUE)", "sum"),
+    "_points": ("points", "sum"),
+    "_dnfs": ("int(is_dnf)", "sum"),
+    "_titles": ("int(is_champion IS TRUE)", "sum"),
+    "_pit_seconds": ("duration_seconds", "sum"),
+    "_timed_stops": ("int(duration_seconds IS NOT NULL)", "sum"),
+    "_best_time": ("best_qualifying_seconds", "min"),
 }
 
 
@@ -118,11 +118,11 @@ def _labelled_totals(
     keys = {dimension: f"{dimension.removeprefix('dim_')}_key" for dimension in dimensions}
     grain = [f"{k} AS _{k}" for k in keys.values() if not (through_race and k == "season_key")]
     grain += [f"{a} AS _by_{a}" for a in by if not _dimension_of(a)]
-    rows = (
-        star[fact]
-        .groupBy(*map(F.expr, grain))
-        .agg(*(F.expr(f"{_TOTALS[total]} AS {total}") for total in totals))
-    )
+    rows = star[fact].selectExpr(*grain, *(f"{_TOTALS[t][0]} AS {t}" for t in totals))
+    groups = rows.columns[: len(grain)]
+    # A driver has about one row per race, so merging at that grain would shuffle for nothing.
+    if "_race_key" not in groups or not any("_driver_" in group for group in groups):
+        rows = rows.groupBy(*groups).agg(*(F.expr(f"{_TOTALS[t][1]}({t}) AS {t}") for t in totals))
     for dimension, key in keys.items():
         taken = [f"{_column_of(a)} AS _by_{_column_of(a)}" for a in by if _dimension_of(a) == dimension]
         if through_race and dimension == "dim_race":

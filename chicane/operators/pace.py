@@ -14,6 +14,7 @@ from chicane.operators.classification import EVENT, SESSION, sessions_of_type
 from chicane.operators.laps import CAR, LAP, quick_laps
 from chicane.operators.ranking import place_in_group
 from chicane.operators.season import championship_sessions
+from chicane.operators.skew import broadcast_if_few, computed_once
 
 # Sketched quantiles are off by at most one part in this many, measured in rank.
 QUANTILE_ACCURACY = 1000
@@ -74,8 +75,10 @@ def pace_across_sessions(sessions: DataFrame, laps: DataFrame, drivers: DataFram
     )
     weekend = sessions_of_type(sessions, "Q", "S", "R").select(*EVENT, "session_id", "session_type")
     outings = followed.join(weekend, EVENT)
+    cars = broadcast_if_few(outings.select(*CAR), against=laps)
+    own_laps = computed_once(laps.select(*LAP, "lap_time_ms").join(cars, CAR, "left_semi"))
     medians = (
-        quick_laps(laps.join(outings, CAR, "left_semi"), "driver")
+        quick_laps(own_laps, "driver")
         .groupBy(*CAR)
         .agg(F.expr("count(*) AS laps"), F.expr("median(lap_time_ms) / 1000 AS median_lap_s"))
     )

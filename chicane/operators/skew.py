@@ -3,9 +3,9 @@
 Two session settings steer this:
 
 ``spark.chicane.smallInputBytes``
-    A plan whose inputs are together no larger than this (64 MB) fits any task, and runs as is.
+    A plan whose inputs are together no larger than this (16 MB) fits any task, and runs as is.
 ``spark.chicane.rowsPerTask``
-    In a larger plan, a key with more rows than this (two million) is hot and gets split.
+    In a larger plan, a key with more rows than this (one million) is hot and gets split.
 """
 
 from __future__ import annotations
@@ -15,14 +15,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chicane.sources.files import checkpointed
+
 SMALL_INPUT_BYTES = "spark.chicane.smallInputBytes"
 ROWS_PER_TASK = "spark.chicane.rowsPerTask"
-_DEFAULTS = {SMALL_INPUT_BYTES: 64 * 1024 * 1024, ROWS_PER_TASK: 2_000_000}
+_DEFAULTS = {SMALL_INPUT_BYTES: 16 * 1024 * 1024, ROWS_PER_TASK: 1_000_000}
 
 # Bounds the one table that a skewed join broadcasts. Keys beyond it each hold less than a
 # ten-thousandth of the rows, and are joined whole.
 _MOST_HOT_KEYS = 10_000
 
+# Narrow rows, such as ids and times: some tens of megabytes.
+MOST_BROADCAST_ROWS = 500_000
+
 
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
@@ -39,6 +44,11 @@ def is_small(*frames: DataFrame) -> bool:
     return sum(map(_input_bytes, frames)) <= _setting(frames[0], SMALL_INPUT_BYTES)
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows that a plan uses several times, unless recomputing them is trivial."""
+    return rows if is_small(rows) else checkpointed(rows)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> DataFrame:
     """Keys with more rows than one task should take, and the ``_parts`` that each needs."""
     rows_per_part = max(1, _setting(rows, ROWS_PER_TASK) // fan_out)
@@ -51,6 +61,27 @@ def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
     return not is_small(rows) and not _hot_keys(rows, keys).isEmpty()
 
 
+def probe_for_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
+    """Like :func:`has_hot_keys` for costly rows, which it returns so that they are computed once."""
+    if is_small(rows):
+        return rows, False
+    rows = checkpointed(rows)
+    return rows, not _hot_keys(rows, keys).isEmpty()
+
+
+def broadcast_if_few(lookup: DataFrame, against: DataFrame) -> DataFrame:
+    """Prepare a derived, narrow ``lookup`` for a join with the large table ``against``.
+
+    Spark learns the size of a derived table only once it has shuffled the large side as well.
+    Counting first spares that shuffle if the rows are few; if not, the join is an ordinary one.
+    Small inputs are simply shuffled, which also spreads the work of a lone file over all cores.
+    """
+    if is_small(lookup, against):
+        return lookup.hint("shuffle_hash")
+    lookup = checkpointed(lookup)
+    return F.broadcast(lookup) if lookup.count() <= MOST_BROADCAST_ROWS else lookup
+
+
 def skew_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -1,4 +1,8 @@
-"""Cut car telemetry into laps, measure distance along them and place them on the track."""
+"""Cut car telemetry into laps and measure the distance along them.
+
+A *trace* is one lap in one row, with an array per channel in time order. It is bounded, as a lap
+has at most one distinct sample per millisecond. Joins and comparisons then move one row per lap.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +11,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chicane.functions.numbers import is_finite, nan_to_null
-from chicane.operators.interpolation import interpolate_series
+from chicane.functions.numbers import nan_to_null
+from chicane.functions.series import distance_driven
 from chicane.operators.laps import CAR, LAP, personal_best_laps
 from chicane.operators.pace import QUANTILE_ACCURACY
-from chicane.operators.skew import has_hot_keys
+from chicane.operators.skew import broadcast_if_few
 
 LAP_SPAN = [*LAP, "lap_start_ms", "lap_time_ms"]
 PEDALS = ("throttle", "brake", "gear")
+CAR_SLOT = [*CAR, "time_slot"]
+LAST_LAP_MS = "try_add(lap_start_ms, lap_time_ms - 1)"
+
+# Laps meet samples through periods of 2^17 ms (about two minutes) on the session's clock. A time
+# slot is a period's number wrapped around, so that even an absurdly long lap has only so many.
+_PERIOD_BITS = 17
+_LAST_SLOT = 2**12 - 1
 
-# Laps meet samples through slots of 2^18 ms (about four minutes) on the session's clock. Slot
-# numbers wrap around, so that even an absurdly long lap is copied a bounded number of times.
-_SLOT_BITS = 18
-_SLOTS = 4096
+
+def period_of(time_ms: str) -> str:
+    """SQL for the period in which a moment lies."""
+    return f"shiftright({time_ms}, {_PERIOD_BITS})"
 
 
 def usable_samples(car_samples: DataFrame) -> DataFrame:
@@ -30,66 +41,66 @@ def usable_samples(car_samples: DataFrame) -> DataFrame:
 
 def samples_by_slot(samples: DataFrame) -> DataFrame:
     """Add each sample's ``time_slot``."""
-    slot = f"pmod(shiftright(session_time_ms, {_SLOT_BITS}), {_SLOTS})"
-    return samples.selectExpr("*", f"{slot} AS time_slot")
+    return samples.selectExpr("*", f"{period_of('session_time_ms')} & {_LAST_SLOT} AS time_slot")
+
+
+def spanned_laps(laps: DataFrame) -> DataFrame:
+    """The laps that have a start and a length, and so can have samples."""
+    return laps.where("lap_start_ms IS NOT NULL AND lap_time_ms > 0")
 
 
 def laps_by_slot(laps: DataFrame) -> DataFrame:
-    """Each lap that has a start and a length, once for every ``time_slot`` that it touches."""
-    first = f"shiftright(lap_start_ms, {_SLOT_BITS})"
-    last = f"shiftright(try_add(lap_start_ms, lap_time_ms - 1), {_SLOT_BITS})"
+    """Each spanned lap once for every ``time_slot`` that it touches."""
+    first, last = period_of("lap_start_ms"), period_of(LAST_LAP_MS)
     return (
-        laps.where("lap_start_ms IS NOT NULL AND lap_time_ms > 0")
-        .selectExpr("*", f"explode(sequence({first}, least({last}, {first} + {_SLOTS - 1}))) AS _n")
-        .selectExpr(*laps.columns, f"pmod(_n, {_SLOTS}) AS time_slot")
+        spanned_laps(laps)
+        .selectExpr("*", f"explode(sequence({first}, least({last}, {first} + {_LAST_SLOT}))) AS _n")
+        .selectExpr(*laps.columns, f"_n & {_LAST_SLOT} AS time_slot")
     )
 
 
+def recorded_laps(laps: DataFrame, car_samples: DataFrame) -> DataFrame:
+    """The laps of the sessions in which telemetry was recorded, as most are without."""
+    sessions = broadcast_if_few(car_samples.select("session_id").distinct(), against=laps)
+    return laps.select(*LAP_SPAN).join(sessions, "session_id", "left_semi")
+
+
 def samples_on_laps(
     laps: DataFrame, car_samples: DataFrame, channels: Sequence[str] = ()
 ) -> DataFrame:
-    """The distinct samples of each lap, from its start up to but excluding its end.
+    """Each distinct row of ``laps`` that has any, with the array of its distinct ``samples``.
 
-    Rows have the columns of ``laps``, ``time_ms`` since the lap began, ``speed`` and the other
-    ``channels``. The time slot is part of the join key, so a sample is compared with only the few
-    laps around it, and one car's rows are spread over many tasks.
+    A lap runs from its start up to but excluding its end. A sample holds ``time_ms`` since that
+    start, ``speed`` and the other ``channels``. The time slot is part of the join key, so a sample
+    meets only the few laps around it, and copies of a sample merge before they are shuffled.
     """
-    samples = samples_by_slot(usable_samples(car_samples))
+    slots = broadcast_if_few(laps_by_slot(laps), against=car_samples)
+    fields = ", ".join(["session_time_ms - lap_start_ms AS time_ms", "speed", *channels])
     return (
-        samples.join(laps_by_slot(laps), [*CAR, "time_slot"])
+        samples_by_slot(usable_samples(car_samples))
+        .join(slots, CAR_SLOT)
         .where("session_time_ms >= lap_start_ms AND session_time_ms - lap_start_ms < lap_time_ms")
-        .selectExpr(*laps.columns, "session_time_ms - lap_start_ms AS time_ms", "speed", *channels)
-        .distinct()
+        .groupBy(*laps.columns)
+        .agg(F.expr(f"collect_set(struct({fields})) AS samples"))
     )
 
 
-def add_distance(samples: DataFrame, lap: Sequence[str] = tuple(LAP)) -> DataFrame:
-    """Add the metres driven since the lap began; each speed holds since the sample before it."""
-    along = f"PARTITION BY {', '.join(lap)} ORDER BY time_ms"
-    step = f"speed * (time_ms - lag(time_ms, 1, 0) OVER ({along}))"
-    return samples.selectExpr("*", f"{step} AS _step").selectExpr(
-        *samples.columns, f"sum(_step) OVER ({along} ROWS UNBOUNDED PRECEDING) / 3600 AS distance"
+def lap_traces(laps: DataFrame, car_samples: DataFrame, channels: Sequence[str] = ()) -> DataFrame:
+    """Each lap that has samples, with arrays of ``time_ms``, ``speed``, channels and ``distance``."""
+    arrays = [f"samples.{name} AS {name}" for name in ("time_ms", "speed", *channels)]
+    return (
+        samples_on_laps(laps, car_samples, channels)
+        .withColumn("samples", F.sort_array("samples"))
+        .selectExpr(*laps.columns, *arrays)
+        .withColumn("distance", distance_driven("time_ms", "speed"))
     )
 
 
-def add_position(samples: DataFrame, position_samples: DataFrame) -> DataFrame:
-    """Add ``x`` and ``y`` to lap samples, interpolated in time from the separate position feed."""
-    fixes = position_samples.where(is_finite("x", "y")).distinct()
-    probes = samples.selectExpr("*", "lap_start_ms + time_ms AS session_time_ms")
-    too_long = has_hot_keys(position_samples, CAR) or has_hot_keys(samples, CAR)
-    width = 2**_SLOT_BITS if too_long else None
-    placed = interpolate_series(fixes, probes, CAR, "session_time_ms", ["x", "y"], slice_width=width)
-    return placed.drop("session_time_ms")
-
-
-def lap_telemetry(
-    laps: DataFrame, car_samples: DataFrame, position_samples: DataFrame
-) -> DataFrame:
-    """Every lap's samples with all channels, the distance driven and the place on the track."""
-    samples = samples_on_laps(laps.select(*LAP_SPAN), car_samples, PEDALS)
-    return add_distance(add_position(samples, position_samples)).select(
-        *LAP, "time_ms", "speed", *PEDALS, "distance", "x", "y"
-    )
+def one_row_per_sample(traces: DataFrame) -> DataFrame:
+    """Unpack all arrays of a trace side by side, repeating its other columns."""
+    arrays = [name for name, kind in traces.dtypes if kind.startswith("array")]
+    others = [name for name in traces.columns if name not in arrays]
+    return traces.selectExpr(*others, f"inline(arrays_zip({', '.join(arrays)}))")
 
 
 def head_to_head_laps(laps: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -110,8 +121,8 @@ def head_to_head_laps(laps: DataFrame, drivers: DataFrame) -> DataFrame:
 
 def telemetry_comparison(laps: DataFrame, car_samples: DataFrame, drivers: DataFrame) -> DataFrame:
     """Speed, pedals and gear by distance on two drivers' fastest laps, as they were sampled."""
-    samples = samples_on_laps(head_to_head_laps(laps, drivers), car_samples, PEDALS)
-    return add_distance(samples, ["session_id", "slot"]).selectExpr(
+    traces = lap_traces(head_to_head_laps(laps, drivers), car_samples, PEDALS)
+    return one_row_per_sample(traces).selectExpr(
         "session_id",
         "slot",
         "time_ms",

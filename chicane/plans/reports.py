@@ -23,6 +23,7 @@ from chicane.operators.classification import (
 )
 from chicane.operators.laps import CAR, fastest_drivers, personal_best_laps
 from chicane.plans.parallel import for_each
+from chicane.sources.files import checkpointed
 from chicane.sources.store import TableStore
 from chicane.sources.tables import read_tables
 
@@ -143,19 +144,19 @@ def session_report(
         contenders = personal_best_laps(laps).join(named_drivers(sessions, drivers), CAR)
     first = _store_all(
         store,
-        minisector_samples=lambda: dominance.minisector_samples(contenders, timing.car_samples),
+        minisector_traces=lambda: dominance.minisector_traces(contenders, timing.car_samples),
         degradation_lines=lambda: tyres.degradation_lines(laps),
         race_pace_distribution=lambda: pace.race_pace_distribution(
             laps, top_finishers(timing.results, 10)
         ),
     )
-    samples, lines = first["minisector_samples"], first["degradation_lines"]
+    traces, lines = first["minisector_traces"], first["degradation_lines"]
     second = _store_all(
         store,
         track_dominance_map=lambda: dominance.track_dominance_map(
-            samples, sessions, timing.position_samples
+            traces, sessions, timing.position_samples
         ),
-        minisector_dominance=lambda: dominance.minisector_dominance(samples),
+        minisector_dominance=lambda: dominance.minisector_dominance(traces),
         tyre_degradation=lambda: tyres.tyre_degradation(lines),
         tyre_degradation_curve=lambda: tyres.tyre_degradation_curve(lines),
     )
@@ -173,11 +174,12 @@ def corner_report(timing: Timing, pairs: DataFrame, store: TableStore) -> DataFr
     Pairs that cannot be compared are listed, with the reason, in ``uncomparable_pairs``.
     """
     laps = timing.laps
-    trace = store.keep("delta_time_trace", corners.delta_time_trace(pairs, laps, timing.car_samples))
-    losses = store.keep("corner_time_loss", corners.corner_time_loss(trace, timing.sessions))
+    compared = checkpointed(corners.compare_laps(pairs, laps, timing.car_samples))
+    losses = store.keep("corner_time_loss", corners.corner_time_loss(compared, timing.sessions))
     stored = _store_all(
         store,
-        uncomparable_pairs=lambda: corners.uncomparable_pairs(pairs, laps, trace, losses),
+        delta_time_trace=lambda: corners.delta_time_trace(compared),
+        uncomparable_pairs=lambda: corners.uncomparable_pairs(pairs, laps, compared, losses),
         corner_loss_ranking=lambda: corners.corner_loss_ranking(losses),
     )
     if count := stored[UNCOMPARABLE_PAIRS].count():

@@ -4,28 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chicane.operators import corners, dominance, telemetry
+from chicane.operators import corners, dominance, positions, telemetry
 from chicane.operators.classification import top_finishers
 from chicane.operators.laps import fastest_drivers
 from chicane.plans.reports import Timing, corner_report
+from chicane.sources.files import checkpointed
 from chicane.sources.store import TableStore
 from chicane.sources.tables import read_table, read_tables
 
 
-def _trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def _comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = read_tables(spark, data_dir, "lap_pairs", "laps", "car_samples")
-    return corners.delta_time_trace(*inputs)
+    return corners.compare_laps(*inputs)
 
 
-def _minisector_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def _minisector_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     laps, car_samples = read_tables(spark, data_dir, "laps", "car_samples")
-    return dominance.minisector_samples(fastest_drivers(laps), car_samples)
+    return dominance.minisector_traces(fastest_drivers(laps), car_samples)
 
 
 def lap_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every car sample on its lap, with the distance driven and the place on the track."""
     inputs = read_tables(spark, data_dir, "laps", "car_samples", "position_samples")
-    return telemetry.lap_telemetry(*inputs)
+    return positions.lap_telemetry(*inputs)
 
 
 def telemetry_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,13 +48,13 @@ def speed_at_corners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delta_time_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested pair, how far the compared lap is behind along the track."""
-    return _trace(spark, data_dir).drop("session_id")
+    return corners.delta_time_trace(_comparisons(spark, data_dir)).drop("session_id")
 
 
 def corner_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested pair's benchmark lap, cut into one stretch per corner."""
     sessions = read_table(spark, data_dir, "race_sessions")
-    return corners.corner_segments(_trace(spark, data_dir), sessions).drop("session_id")
+    return corners.corner_segments(_comparisons(spark, data_dir), sessions).drop("session_id")
 
 
 def corner_time_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,8 @@ def corner_time_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def corner_loss_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested pair's five worst and two best corners."""
     sessions = read_table(spark, data_dir, "race_sessions")
-    return corners.corner_loss_ranking(corners.corner_time_loss(_trace(spark, data_dir), sessions))
+    losses = corners.corner_time_loss(_comparisons(spark, data_dir), sessions)
+    return corners.corner_loss_ranking(losses)
 
 
 def field_corner_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +79,10 @@ def field_corner_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minisector_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the three fastest drivers is quickest in each of 25 mini-sectors."""
-    return dominance.minisector_dominance(_minisector_samples(spark, data_dir))
+    return dominance.minisector_dominance(_minisector_traces(spark, data_dir))
 
 
 def track_dominance_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's track as line segments, each with the driver who is quickest there."""
     inputs = read_tables(spark, data_dir, "race_sessions", "position_samples")
-    return dominance.track_dominance_map(_minisector_samples(spark, data_dir), *inputs)
+    return dominance.track_dominance_map(checkpointed(_minisector_traces(spark, data_dir)), *inputs)

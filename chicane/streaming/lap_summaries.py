@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chicane.operators.frames import union_all
 from chicane.operators.laps import CAR, LAP
 from chicane.operators.telemetry import (
+    CAR_SLOT,
     LAP_SPAN,
     laps_by_slot,
     samples_by_slot,
@@ -24,7 +25,6 @@ from chicane.streaming.live_table import LiveTable, start_sink, touched
 
 _CAR_SCHEMA = "session_id BIGINT, driver STRING"
 _SAMPLE = [*CAR, "session_time_ms", "speed", "throttle", "brake"]
-_SLOT = [*CAR, "time_slot"]
 
 
 def _lap_archive(folder: str) -> LiveTable:
@@ -47,7 +47,8 @@ def lap_summaries(laps: DataFrame, car_samples: DataFrame) -> DataFrame:
     """Speed and pedal use on each lap that has samples."""
     return (
         samples_on_laps(laps.select(*LAP_SPAN), car_samples, ["throttle", "brake"])
-        .groupBy(*LAP)
+        .selectExpr(*LAP_SPAN, "inline(samples)")
+        .groupBy(*LAP_SPAN)
         .agg(
             F.expr("count(*) AS samples"),
             F.expr("min(speed) AS min_speed"),
@@ -56,13 +57,14 @@ def lap_summaries(laps: DataFrame, car_samples: DataFrame) -> DataFrame:
             F.expr("count_if(brake) AS braking_samples"),
             F.expr("count_if(throttle >= 100 AND throttle < double('inf')) AS full_throttle_samples"),
         )
+        .drop("lap_start_ms", "lap_time_ms")
     )
 
 
 def _laps_to_summarise(new_laps: DataFrame, new_samples: DataFrame, old_laps: DataFrame) -> DataFrame:
     """The new laps, and the earlier ones that share a time slot with a new sample."""
-    slots = samples_by_slot(new_samples).select(*_SLOT).distinct()
-    revisited = laps_by_slot(old_laps).join(slots, _SLOT, "left_semi")
+    slots = samples_by_slot(new_samples).select(*CAR_SLOT).distinct()
+    revisited = laps_by_slot(old_laps).join(slots, CAR_SLOT, "left_semi")
     return new_laps.unionByName(revisited.select(*LAP_SPAN)).distinct()
 
 
