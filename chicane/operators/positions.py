@@ -26,15 +26,17 @@ from chicane.operators.telemetry import (
 _FIRST_PERIOD = period_of("lap_start_ms")
 _LAST_PERIOD = f"coalesce({period_of(LAST_LAP_MS)}, {2**63 - 1})"
 
-# Spark infers this for only one use of the gathered fixes. Stating it lets both share a shuffle.
-_KEYED = "session_id IS NOT NULL AND driver IS NOT NULL AND session_time_ms IS NOT NULL"
-
 
 def _fixes_by_period(position_samples: DataFrame) -> DataFrame:
     """Each car's distinct known positions, gathered into one row per period."""
+    group = [*CAR_SLOT, "period"]
+    # Spark infers this filter for only one use of the result. Stating it lets both share a shuffle.
+    keyed = " AND ".join(f"{column} IS NOT NULL" for column in [*group, "session_time_ms"])
     return (
-        samples_by_slot(position_samples.where(is_finite("x", "y")).where(_KEYED))
-        .groupBy(*CAR_SLOT, F.expr(f"{period_of('session_time_ms')} AS period"))
+        samples_by_slot(position_samples.where(is_finite("x", "y")))
+        .selectExpr("*", f"{period_of('session_time_ms')} AS period")
+        .where(keyed)
+        .groupBy(*group)
         .agg(F.expr("collect_set(struct(session_time_ms AS at, x, y)) AS fixes"))
     )
 

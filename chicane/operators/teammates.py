@@ -12,9 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.operators.frames import union_all
-from chicane.operators.skew import has_hot_keys, skew_join, with_group_values
+from chicane.operators.skew import (
+    MOST_BROADCAST_ROWS,
+    computed_once,
+    has_hot_keys,
+    skew_join,
+    with_group_values,
+)
 from chicane.operators.staging import RACE
-from chicane.sources.files import checkpointed
+from chicane.sources.files import checkpointed, written
 
 GARAGE = [*RACE, "constructor_id"]
 DUELLISTS = ["driver_a", "driver_b"]
@@ -23,11 +29,11 @@ _STEPS_PER_CHECKPOINT = 5
 _LEVELS_PER_UNION = 32
 _SMALL_GARAGE = 8
 _LARGE_GARAGE = 1000
-_BROADCAST_FRONTIER = 200_000
 
 
 def _duels(entries: DataFrame, value: str) -> DataFrame:
     """One row per two drivers of a garage, the lesser id first, with their values ``a`` and ``b``."""
+    entries = computed_once(entries)
     first = entries.selectExpr(*GARAGE, "driver_id AS driver_a", f"{value} AS a")
     second = entries.selectExpr(*GARAGE, "driver_id AS driver_b", f"{value} AS b")
     met = skew_join(first, second, GARAGE, ["driver_a"], fan_out=_LARGE_GARAGE)
@@ -56,36 +62,27 @@ def teammate_qualifying_history(qualifying: DataFrame) -> DataFrame:
 
 
 def _rivalries(results: DataFrame) -> DataFrame:
-    """Each two teammates' race duels added up, once from either driver's side."""
-    sides = "stack(2, driver_a, a_won, driver_b, duels - a_won) AS (driver_id, duels_won)"
+    """Each two teammates' race duels added up, in both directions: ``a`` beat ``b`` ``won`` times."""
+    both_ways = "stack(2, driver_a, driver_b, won, driver_b, driver_a, duels - won)"
     return (
         _duels(results, "finish_position")
         .where("a <> b")
         .groupBy(*DUELLISTS)
-        .agg(F.expr("count(*) AS duels"), F.expr("count_if(a < b) AS a_won"))
-        .selectExpr(*DUELLISTS, "duels", sides)
+        .agg(F.expr("count(*) AS duels"), F.expr("count_if(a < b) AS won"))
+        .selectExpr(f"{both_ways} AS (driver_a, driver_b, won)", "duels")
     )
 
 
-def _next_strengths(sides: DataFrame) -> DataFrame:
-    """One update, from both sides of every rivalry with their drivers' present ``strength``."""
-    own = "max(IF(driver_id = driver_{0}, {1}, NULL)) AS {1}_{0}"
-    return (
-        sides.groupBy(*DUELLISTS, "duels")
-        .agg(*(F.expr(own.format(s, value)) for s in "ab" for value in ("strength", "duels_won")))
-        .selectExpr(
-            "duels",
-            "duels / (strength_a + strength_b) AS weight",
-            """stack(2, driver_a, strength_a, duels_won_a, driver_b, strength_b, duels_won_b)
-               AS (driver_id, strength, duels_won)""",
-        )
-        .groupBy("driver_id")
-        .agg(
-            F.expr("sum(duels) AS duels"),
-            F.expr("sum(duels_won) AS duels_won"),
-            F.expr("(sum(duels_won) + 1) / (2 / (max(strength) + 1) + sum(weight)) AS strength"),
-        )
-    )
+def _update_side(rivalries: DataFrame, side: str, crowded: bool) -> DataFrame:
+    """Put the ``next`` strength of one side's driver on each rivalry, from the present ones."""
+    driver = f"driver_{side}"
+    over = "" if crowded else f" OVER (PARTITION BY {driver})"
+    wins = f"sum({'won' if side == 'a' else 'duels - won'}){over}"
+    exposure = f"2 / (max(strength_{side}){over} + 1) + sum(duels / (strength_a + strength_b)){over}"
+    update = F.expr(f"({wins} + 1) / ({exposure}) AS next_{side}")
+    if crowded:
+        return with_group_values(rivalries, [driver], DUELLISTS, update)
+    return rivalries.select("*", update)
 
 
 def teammate_strength_ratings(results: DataFrame, iterations: int = 20) -> DataFrame:
@@ -93,41 +90,49 @@ def teammate_strength_ratings(results: DataFrame, iterations: int = 20) -> DataF
 
     Fitted by the minorise-maximise update of Hunter (2004). One imagined win and one loss against
     a rival of strength 1 anchor the scale and keep every strength positive.
+
+    Both strengths travel on the rivalry's row. Each iteration starts with the side on which the
+    last one ended, and so costs one shuffle. If some driver has too many rivals for one task, the
+    windows give way to aggregates that are joined back.
     """
-    if iterations < 1:
-        raise ValueError("At least one iteration is needed.")
     rivalries = checkpointed(_rivalries(results))
-    crowded = has_hot_keys(results, ["driver_id"])
-    ratings = _next_strengths(rivalries.selectExpr("*", "1D AS strength"))
-    for done in range(1, iterations):
-        strengths = ratings.select("driver_id", "strength")
-        if done % _STEPS_PER_CHECKPOINT == 0:
-            strengths = checkpointed(strengths)
+    crowded = has_hot_keys(rivalries, ["driver_a"])
+    fixed = rivalries.columns
+    rated = rivalries.selectExpr(*fixed, "1D AS strength_a", "1D AS strength_b")
+    for done in range(iterations):
         if crowded:
-            ratings = _next_strengths(skew_join(rivalries, strengths, ["driver_id"], DUELLISTS))
-        else:
-            ratings = _next_strengths(rivalries.join(strengths.hint("merge"), "driver_id"))
-    return ratings
+            rated = written(rated)
+        elif done and done % _STEPS_PER_CHECKPOINT == 0:
+            rated = checkpointed(rated)
+        for side in "ab" if done % 2 == 0 else "ba":
+            rated = _update_side(rated, side, crowded)
+        rated = rated.selectExpr(*fixed, "next_a AS strength_a", "next_b AS strength_b")
+    return rated.groupBy(F.expr("driver_a AS driver_id")).agg(
+        F.expr("sum(duels) AS duels"),
+        F.expr("sum(won) AS duels_won"),
+        F.expr("max(strength_a) AS strength"),
+    )
 
 
-def _teammate_graph(results: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def _teammate_graph(seats: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Distinct links from ``driver_id`` to ``teammate``, and the members of any large garages.
 
     A large garage is kept as a list of members, whose links would be quadratic in number.
     """
-    size = F.expr("count(*) AS cars")
-    seats = checkpointed(
-        with_group_values(results.select(*GARAGE, "driver_id"), GARAGE, ["driver_id"], size)
-    )
-    small = seats.where(f"cars BETWEEN 2 AND {_SMALL_GARAGE}")
+    large = checkpointed(seats.groupBy(*GARAGE).count().where(f"count > {_SMALL_GARAGE}"))
+    members = None
+    if not large.isEmpty():
+        members = checkpointed(seats.join(large, GARAGE, "left_semi"))
+        seats = seats.join(large, GARAGE, "left_anti")
     links = (
-        small.join(small.selectExpr(*GARAGE, "driver_id AS teammate"), GARAGE)
-        .where("driver_id <> teammate")
-        .select("driver_id", "teammate")
+        seats.groupBy(*GARAGE)
+        .agg(F.expr("sort_array(collect_list(driver_id)) AS line_up"))
+        .select("line_up")
         .distinct()
+        .selectExpr("explode(line_up) AS driver_id", "line_up")
+        .selectExpr("driver_id", "explode(array_remove(line_up, driver_id)) AS teammate")
     )
-    large = seats.where(f"cars > {_SMALL_GARAGE}").drop("cars")
-    return checkpointed(links), None if large.isEmpty() else checkpointed(large)
+    return checkpointed(links), members
 
 
 def _neighbours(frontier: DataFrame, links: DataFrame, large_garages: DataFrame | None) -> DataFrame:
@@ -152,8 +157,9 @@ def teammate_links_to_champion(results: DataFrame, standings: DataFrame) -> Data
     A breadth-first search from all champions at once, run until it finds nobody new. Links have
     no direction, so a driver who was found earlier can only be in one of the last two levels.
     """
-    drivers = results.select("driver_id").distinct()
-    links, large_garages = _teammate_graph(results)
+    seats = checkpointed(results.select(*GARAGE, "driver_id"))
+    drivers = seats.select("driver_id").distinct()
+    links, large_garages = _teammate_graph(seats)
     champions = drivers.join(standings.where("championship_position = 1"), "driver_id", "left_semi")
     frontier = checkpointed(
         champions.selectExpr("driver_id", "0 AS links", "driver_id AS nearest_champion")
@@ -163,7 +169,7 @@ def teammate_links_to_champion(results: DataFrame, standings: DataFrame) -> Data
         size = frontier.count()
         if size == 0:
             break
-        source = F.broadcast(frontier) if size <= _BROADCAST_FRONTIER else frontier
+        source = F.broadcast(frontier) if size <= MOST_BROADCAST_ROWS else frontier
         offers = _neighbours(source, links, large_garages).withColumn("links", F.lit(level))
         frontier = checkpointed(
             union_all([*levels[-2:], offers])
@@ -171,7 +177,8 @@ def teammate_links_to_champion(results: DataFrame, standings: DataFrame) -> Data
             .agg(F.expr("min(links) AS links"), F.expr("min(nearest_champion) AS nearest_champion"))
             .where(f"links = {level}")
         )
-        if len(levels) > _LEVELS_PER_UNION:
-            levels = [checkpointed(union_all(levels[:-1]).hint("rebalance")), levels[-1]]
         levels.append(frontier)
+        if len(levels) > _LEVELS_PER_UNION:
+            levels = [written(union_all(levels[:-2]).hint("rebalance")), *map(written, levels[-2:])]
+            frontier = levels[-1]
     return drivers.join(union_all(levels), "driver_id", "left")

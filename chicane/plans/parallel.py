@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,11 +15,16 @@ Result = TypeVar("Result")
 _MOST_AT_ONCE = 8
 
 
-def for_each(
-    spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]
-) -> dict[str, Result]:
-    """Run ``action`` for every name. All finish before the first failure, if any, is raised."""
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run the actions and return their results. All finish before any failure is raised."""
     with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
         # Each thread needs its own copy of the caller's job properties, hence a wrapper each.
-        running = {n: pool.submit(inheritable_thread_target(spark)(action), n) for n in names}
-    return {name: future.result() for name, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]
+
+
+def for_each(
+    spark: SparkSession, names: Collection[str], action: Callable[[str], Result]
+) -> dict[str, Result]:
+    """Run ``action`` for all names :func:`together`."""
+    return dict(zip(names, together(spark, *(partial(action, name) for name in names))))

@@ -41,10 +41,9 @@ class ChecksFailed(Exception):
         super().__init__(f"{len(failed)} checks failed: {names}{left_out}")
 
 
-def create_staging_views(tables: Warehouse) -> None:
+def create_staging_views(spark: SparkSession, tables: Warehouse) -> None:
     """Offer the eleven staging tables to SQL as the temporary views ``stg_*``."""
-    for name in STAGING:
-        tables[name].createOrReplaceTempView(name)
+    for_each(spark, STAGING, lambda name: tables[name].createOrReplaceTempView(name))
 
 
 def store_tables(
@@ -63,13 +62,23 @@ def store_tables(
         tables[name] = stored
 
 
-def compute_once(spark: SparkSession, tables: Warehouse) -> Warehouse:
-    """Checkpoint the costly tables of a warehouse that is not stored, ahead of many reads."""
-    for layer in ([*LOOKUP_FEEDS, "stg_results"], [*DIMENSIONS], [*MARTS]):
-        plans = {name: tables[name] for name in layer}
-        for name, rows in for_each(spark, plans, lambda name: checkpointed(plans[name])).items():
-            tables[name] = rows
-    return tables
+def checkpoint_tables(spark: SparkSession, tables: Warehouse) -> None:
+    """Compute the costly tables of a warehouse that is not stored, ahead of many reads."""
+
+    def compute(name: str) -> None:
+        tables[name] = checkpointed(tables[name])
+
+    for layer in ([*LOOKUP_FEEDS, "stg_results"], DIMENSIONS, MARTS):
+        for_each(spark, layer, compute)
+
+
+def run_checks(spark: SparkSession, tables: Warehouse, checks: Sequence[Check]) -> DataFrame:
+    """The quality report, worked out as one job per kind of check, side by side."""
+
+    def report(kind: str) -> DataFrame:
+        return checkpointed(quality_report(tables, [c for c in checks if c.kind == kind]))
+
+    return union_all(for_each(spark, sorted({check.kind for check in checks}), report).values())
 
 
 def _failures(report: DataFrame) -> list[Row]:
@@ -92,7 +101,7 @@ def _build_while_checks_pass(
         due = [check for check in waiting if unbuilt.isdisjoint(check.reads)]
         waiting = [check for check in waiting if check not in due]
         if due:
-            reports.append(checkpointed(quality_report(tables, due)))
+            reports.append(run_checks(store.spark, tables, due))
             failed += _failures(reports[-1])
     if waiting:
         not_run = listed_checks(store.spark, waiting)
@@ -116,7 +125,7 @@ def build_warehouse(
     built and failures are only reported. With ``incremental`` the large facts are rewritten only
     for seasons whose inputs changed.
     """
-    create_staging_views(tables)
+    create_staging_views(store.spark, tables)
     if not keep_going:
         _build_while_checks_pass(tables, store, checks, incremental)
         return
@@ -132,7 +141,7 @@ def check_warehouse(
     tables: Warehouse, store: TableStore, checks: Sequence[Check] = ALL_CHECKS
 ) -> None:
     """Run every check, store the report and raise :class:`ChecksFailed` on a fail, not a warn."""
-    failed = _failures(store.keep(REPORT, quality_report(tables, checks)))
+    failed = _failures(store.keep(REPORT, run_checks(store.spark, tables, checks)))
     if failed:
         raise ChecksFailed(failed)
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chicane.operators import quality
+from chicane.operators.checks import DATA_CHECKS
 from chicane.plans.models import Warehouse
-from chicane.plans.warehouse import compute_once
+from chicane.plans.warehouse import checkpoint_tables, run_checks
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,4 +37,6 @@ def check_champions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass, warn or fail for each check on the delivered data."""
-    return quality.quality_report(compute_once(spark, Warehouse.of_folder(spark, data_dir)))
+    tables = Warehouse.of_folder(spark, data_dir)
+    checkpoint_tables(spark, tables)
+    return run_checks(spark, tables, DATA_CHECKS)

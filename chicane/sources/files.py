@@ -76,3 +76,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them where the loss of an executor cannot take them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but through Parquet files, whose true size Spark then knows.
+
+    A checkpoint inherits its plan's size estimate, which a loop of joins inflates without bound.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'rows')}/table"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -18,6 +18,7 @@ from chicane.operators.laps import CAR
 from chicane.operators.ranking import ranked
 from chicane.operators.season import championship_sessions, season_dataset
 from chicane.operators.skew import with_group_values
+from chicane.sources.files import checkpointed
 from chicane.streaming.live_table import LiveTable, start_sink, touched
 
 
@@ -42,7 +43,8 @@ def _keep_ranked(
 ) -> StreamingQuery:
     """Store ``rank`` of each board that has changed totals. The key's first column is the board."""
 
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        changed = checkpointed(batch)
         stored = table.read(changed.sparkSession, batch_id - 1)
         rivals = stored.where(touched(changed, table.key[0])).select(*changed.columns)
         unchanged = rivals.join(changed, list(table.key), "left_anti")

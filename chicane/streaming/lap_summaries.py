@@ -21,6 +21,7 @@ from chicane.operators.telemetry import (
     samples_on_laps,
     usable_samples,
 )
+from chicane.plans.parallel import together
 from chicane.streaming.live_table import LiveTable, start_sink, touched
 
 _CAR_SCHEMA = "session_id BIGINT, driver STRING"
@@ -78,10 +79,12 @@ def stream_lap_summaries(
         spark = batch.sparkSession
         new_laps = batch.where("lap_number IS NOT NULL").select(*LAP_SPAN)
         new_samples = batch.where("lap_number IS NULL").select(*_SAMPLE)
-        lap_archive.upsert(new_laps, batch_id)
-        sample_archive.upsert(new_samples, batch_id)
-
-        sessions = touched(batch, "session_id")
+        sessions, *_ = together(
+            spark,
+            lambda: touched(batch, "session_id"),
+            lambda: lap_archive.upsert(new_laps, batch_id),
+            lambda: sample_archive.upsert(new_samples, batch_id),
+        )
         old_laps = lap_archive.versions(spark, batch_id - 1).where(sessions)
         samples = sample_archive.versions(spark, batch_id).where(sessions)
         summaries = lap_summaries(_laps_to_summarise(new_laps, new_samples, old_laps), samples)

@@ -23,7 +23,7 @@ class LiveTable:
     powers, which keeps the number of folders to read logarithmic.
 
     Rows with the greatest ``version`` are the newest, and then those of the latest batch. Files
-    are sorted by ``key``, so a filter on its first column skips most of them.
+    are sorted by the first column of ``key``, so a filter on it skips most of their rows.
     """
 
     folder: str
@@ -38,7 +38,7 @@ class LiveTable:
         taken_in = [b for b in self._batches(batch_id - 1) if b > batch_id - self._span(batch_id)]
         if taken_in:
             rows = self._newest(rows.unionByName(self._scan(spark, taken_in)))
-        rows.sortWithinPartitions(*self.key).write.mode("overwrite").parquet(self._path(batch_id))
+        rows.sortWithinPartitions(self.key[0]).write.mode("overwrite").parquet(self._path(batch_id))
         files.write_note(spark, self._marker(batch_id), {"batch_id": batch_id})
 
     def versions(self, spark: SparkSession, through: int | None = None) -> DataFrame:
@@ -105,18 +105,10 @@ def start_sink(
     With an ``interval`` such as ``"10 seconds"`` the query runs until it is stopped. Without one
     it works off what has arrived and ends.
     """
-
-    def write_once(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(write_once)
+        .foreachBatch(write_batch)
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(**trigger)
         .start()

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chicane.functions.parsing import whole_number
 from chicane.operators.ingest import latest_landings, result_columns
+from chicane.plans.parallel import together
 from chicane.sources.pages import FEEDS, is_readable
 from chicane.sources.schemas import INPUT_SCHEMAS
 from chicane.streaming.live_table import LiveTable, start_sink
@@ -53,8 +54,12 @@ def stream_results(landings: DataFrame, folder: str, interval: str | None = None
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _quarantine_table(folder).upsert(batch.where("NOT readable").drop("readable"), batch_id)
-        _results_table(folder).upsert(_page_rows(latest_landings(batch)), batch_id)
+        unreadable = batch.where("NOT readable").drop("readable")
+        together(
+            batch.sparkSession,
+            lambda: _quarantine_table(folder).upsert(unreadable, batch_id),
+            lambda: _results_table(folder).upsert(_page_rows(latest_landings(batch)), batch_id),
+        )
 
     pages = landings.where(_FEED.owns_file()).withColumn("readable", is_readable())
     return start_sink(pages, folder, write_batch, interval=interval)
