@@ -62,8 +62,11 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def merge_results(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge landed results into the staged results and log every change."""
-    changes = amendments.merge_amended_results(_landings(spark, args), _layer(spark, args, "staged"))
+    """Merge landed results into the staged ones, which start as the raw, and log each change."""
+    raw, staged = _layer(spark, args, "raw"), _layer(spark, args, "staged")
+    if raw.exists("results") and not staged.exists(amendments.STAGED_RESULTS):
+        amendments.stage_results(raw.read("results"), staged)
+    changes = amendments.merge_amended_results(_landings(spark, args), staged)
     return changes.groupBy("season_year", "change_type").count()
 
 

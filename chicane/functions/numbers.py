@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def stable_sum(number: str) -> Column:
     return F.expr(f"round(coalesce(sum({number}), 0), 9)")
 
 
+def sketched_quantiles(number: str, shares: Sequence[float]) -> Column:
+    """An array of quantiles from a small mergeable sketch, each within 0.1% in rank."""
+    return F.percentile_approx(F.expr(number), list(shares), accuracy=1000)
+
+
 def rotated(x: str, y: str, degrees: str) -> tuple[Column, Column]:
     """The point turned anticlockwise about the origin; a missing angle leaves it in place."""
     angle = f"radians(coalesce(nanvl({degrees}, NULL), 0))"

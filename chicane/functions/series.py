@@ -32,7 +32,8 @@ def _rows(lists: pa.Array) -> list[np.ndarray]:
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     """The inverse of :func:`_rows`, with NaN as null."""
     offsets = np.cumsum([0, *map(len, rows)])
-    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([[], *rows]), from_pandas=True))
+    values = pa.array(np.concatenate([[], *rows]), from_pandas=True)
+    return pa.ListArray.from_arrays(offsets, values)
 
 
 def _read_off(xs: np.ndarray, ys: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -75,7 +76,7 @@ def interpolate_series(xs: Column | str, ys: Column | str, at: Column | str) ->
 def seconds_behind(lap: str, benchmark: str) -> Column:
     """At each benchmark sample, how much later the lap had covered the same share of its length.
 
-    Both are structs of ``distance`` and ``time_ms`` arrays, and both must end at a distance above 0.
+    Both are structs of ``distance`` and ``time_ms`` arrays, and must end at a distance above 0.
     """
     arrays = [f"{side}.{array}" for side in (lap, benchmark) for array in ("distance", "time_ms")]
     return F.arrow_udf(_seconds_behind, _NUMBERS)(*arrays)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chicane.functions.parsing import finite_decimal
 from chicane.operators.ranking import Order, ranked, top_per_group
+from chicane.operators.skew import keep_matching
 
 SESSION = ["session_id"]
 EVENT = ["year", "round"]
@@ -27,8 +28,8 @@ def sessions_of_type(sessions: DataFrame, *session_types: str) -> DataFrame:
 
 
 def in_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The rows that belong to one of the sessions."""
-    return rows.join(sessions, "session_id", "left_semi")
+    """The results or laps that belong to one of the sessions."""
+    return keep_matching(rows, sessions, SESSION, ["driver"])
 
 
 def race_classification(session_results: DataFrame) -> DataFrame:

@@ -43,9 +43,12 @@ def _one_row_per_corner(rows: DataFrame, *columns: str) -> DataFrame:
 
 def speed_at_corners(sessions: DataFrame, laps: DataFrame, car_samples: DataFrame) -> DataFrame:
     """Speed and elapsed time at each corner, for every lap that has telemetry."""
-    traces = lap_traces(recorded_laps(laps, car_samples), car_samples)
-    passed = traces.join(session_corners(sessions), SESSION).withColumns(
-        {name: interpolate_series("distance", name, "corners.distance") for name in ("speed", "time_ms")}
+    recorded = computed_once(recorded_laps(laps, car_samples))
+    traces, corners = lap_traces(recorded, car_samples), session_corners(sessions)
+    passed = skew_join(
+        traces, corners, SESSION, LAP, weight=_SAMPLES_PER_LAP, counted_in=recorded
+    ).withColumns(
+        {y: interpolate_series("distance", y, "corners.distance") for y in ("speed", "time_ms")}
     )
     return _one_row_per_corner(
         passed, *LAP, *_CORNER, "speed[i] AS speed", "time_ms[i] / 1000 AS elapsed_s"
@@ -65,7 +68,7 @@ def _compare(requests: DataFrame, chosen: DataFrame, car_samples: DataFrame) ->
         *_CHOSEN_LAP, "struct(lap_time_ms, time_ms, distance) AS lap"
     )
     return (
-        skew_join(requests, traces, _CHOSEN_LAP, ["pair_id"], fan_out=_SAMPLES_PER_LAP)
+        skew_join(requests, traces, _CHOSEN_LAP, ["pair_id"], weight=_SAMPLES_PER_LAP)
         .groupBy(*PAIR)
         .agg(
             F.expr("any_value(lap) FILTER (WHERE is_benchmark) AS ref"),
@@ -105,13 +108,16 @@ def _with_bounds(comparisons: DataFrame, sessions: DataFrame) -> DataFrame:
     midpoints = """transform(slice(corners, 2, size(corners) - 1),
         (c, i) -> (corners[i].distance + c.distance) / 2)"""
     bounds = f"concat(array(distance[0]), {midpoints}, array(element_at(distance, -1)))"
-    return comparisons.join(session_corners(sessions), SESSION).selectExpr("*", f"{bounds} AS bounds")
+    pairs, corners = computed_once(comparisons), session_corners(sessions)
+    on_track = skew_join(pairs, corners, SESSION, ["pair_id"], weight=_SAMPLES_PER_LAP)
+    return on_track.selectExpr("*", f"{bounds} AS bounds")
 
 
 def corner_segments(comparisons: DataFrame, sessions: DataFrame) -> DataFrame:
     """One stretch of each compared pair's benchmark lap per corner."""
     stretch = ("bounds[i] AS start_distance", "bounds[i + 1] AS end_distance")
-    return _one_row_per_corner(_with_bounds(comparisons, sessions), *PAIR, *_CORNER, *stretch)
+    cut = _with_bounds(comparisons.select(*PAIR, "distance"), sessions)
+    return _one_row_per_corner(cut, *PAIR, *_CORNER, *stretch)
 
 
 def corner_time_loss(comparisons: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -166,14 +172,15 @@ def uncomparable_pairs(
 
 def compare_field(laps: DataFrame, car_samples: DataFrame) -> DataFrame:
     """Compare each driver's fastest lap with the session's fastest. The pair's id is the driver."""
-    fastest = personal_best_laps(recorded_laps(laps, car_samples))
+    fastest = personal_best_laps(recorded_laps(laps, car_samples, SESSION))
     bests = computed_once(fastest.withColumn("choice", F.lit(FASTEST)))
     fronts = leading_laps(bests, 1).selectExpr("session_id", "driver AS front")
+    sides = "stack(2, true, front, false, pair_id) AS (is_benchmark, driver)"
     requests = (
         skew_join(bests, fronts, SESSION, ["driver"])
         .where("driver <> front")
         .selectExpr("driver AS pair_id", "session_id", "choice", "front")
-        .selectExpr(*PAIR, "choice", "stack(2, true, front, false, pair_id) AS (is_benchmark, driver)")
+        .selectExpr(*PAIR, "choice", sides)
     )
     return _compare(requests, bests, car_samples)
 

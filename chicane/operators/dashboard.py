@@ -137,13 +137,21 @@ def approx_season_counts(raw_results: DataFrame) -> DataFrame:
         "drivers": "driver_id",
         "constructors": "constructor_id",
     }
-    # The sketch would skip empty text, but not its hash.
-    sketches = [f"theta_sketch_agg(xxhash64({v}), {_SKETCH_BITS}) AS {n}" for n, v in counted.items()]
-    merged = [f"theta_sketch_estimate(theta_union_agg({n}, {_SKETCH_BITS})) AS {n}" for n in counted]
-    seasons = raw_results.groupBy("season").agg(*map(F.expr, ["count(*) AS result_rows", *sketches]))
+    # A sketch would skip empty text, but not its hash.
+    sketch = "theta_sketch_agg(xxhash64({value}), {bits}) AS {name}"
+    merge = "theta_sketch_estimate(theta_union_agg({name}, {bits})) AS {name}"
+    periods = "stack(3, 'season', season, 'decade', decade, 'all', 0L) AS (level, period)"
     return (
-        seasons.withColumn("decade", decade_of("season"))
-        .selectExpr("stack(3, 'season', season, 'decade', decade, 'all', 0L) AS (level, period)", "*")
+        raw_results.groupBy("season")
+        .agg(
+            F.expr("count(*) AS result_rows"),
+            *(F.expr(sketch.format(name=n, value=counted[n], bits=_SKETCH_BITS)) for n in counted),
+        )
+        .withColumn("decade", decade_of("season"))
+        .selectExpr(periods, "*")
         .groupBy("level", "period")
-        .agg(*map(F.expr, ["sum(result_rows) AS result_rows", *merged]))
+        .agg(
+            F.expr("sum(result_rows) AS result_rows"),
+            *(F.expr(merge.format(name=name, bits=_SKETCH_BITS)) for name in counted),
+        )
     )

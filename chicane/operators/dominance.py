@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chicane.functions.numbers import rotated
 from chicane.operators.laps import CAR
 from chicane.operators.positions import add_positions
-from chicane.operators.skew import broadcast_if_few
+from chicane.operators.skew import keep_matching
 from chicane.operators.telemetry import LAP_SPAN, lap_traces, one_row_per_sample
 
 MINISECTORS = 25
@@ -56,11 +56,11 @@ def track_dominance_map(
     The ``minisector_traces`` are read several times, so they should be stored or checkpointed.
     """
     outlines = traces.where("rank = 1")
-    cars = broadcast_if_few(outlines.select(*CAR), against=position_samples)
-    ends = (*rotated("x[i]", "y[i]", "rotation_deg"), *rotated("x[i + 1]", "y[i + 1]", "rotation_deg"))
+    own_positions = keep_matching(position_samples, outlines, CAR, ["session_time_ms"])
+    ends = [axis for i in ("i", "i + 1") for axis in rotated(f"x[{i}]", f"y[{i}]", "rotation_deg")]
     coordinates = ["x_start", "y_start", "x_end", "y_end"]
     return (
-        add_positions(outlines, outlines, position_samples.join(cars, CAR, "left_semi"))
+        add_positions(outlines, outlines, own_positions)
         .join(sessions.select("session_id", "rotation_deg"), "session_id", "left")
         .selectExpr("*", "posexplode(slice(minisector, 1, size(minisector) - 1)) AS (i, part)")
         .select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chicane.functions.parsing import clock_seconds
 from chicane.functions.racing import is_lapped
+from chicane.operators.skew import splittable
 
 UNCLASSIFIED_ORDER = 999
 
@@ -33,7 +34,7 @@ def flag_results(results: DataFrame) -> DataFrame:
 
 def results_enriched(results: DataFrame, races: DataFrame) -> DataFrame:
     """Flagged results with their circuit and date, both null for a race the calendar lacks."""
-    calendar = races.select("race_key", "circuit_key", "race_date")
+    calendar = splittable(races.select("race_key", "circuit_key", "race_date"))
     return flag_results(results).join(calendar, "race_key", "left")
 
 

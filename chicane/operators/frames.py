@@ -1,11 +1,10 @@
-"""Small helpers for putting DataFrames together."""
+"""Stack DataFrames."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,11 +19,3 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
         raise ValueError("There is nothing to stack.")
     half = len(frames) // 2
     return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
-
-
-def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table, with its ``row_count``."""
-    return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.expr("count(*) AS row_count"))
-        for name, rows in tables.items()
-    )

@@ -49,11 +49,12 @@ def weekend_headline(
     sessions: DataFrame, classification: DataFrame, qualifying: DataFrame, moves: DataFrame
 ) -> DataFrame:
     """Per event whose race is classified: podium, poles, sprint winner and biggest mover."""
+    poles = qualifying.where("rank = 1")
     movers = first_per_group(moves, SESSION, [F.desc("gained"), "driver"])
     facts = union_all(
         [
             classification.where("rank <= 3").select("session_id", "rank", "full_name"),
-            qualifying.where("rank = 1").selectExpr("session_id", "full_name AS pole", "lap_time_s"),
+            poles.selectExpr("session_id", "full_name AS pole", "lap_time_s"),
             movers.select("session_id", "driver", "gained"),
         ]
     )

@@ -124,7 +124,8 @@ def _labelled_totals(
     if "_race_key" not in groups or not any("_driver_" in group for group in groups):
         rows = rows.groupBy(*groups).agg(*(F.expr(f"{_TOTALS[t][1]}({t}) AS {t}") for t in totals))
     for dimension, key in keys.items():
-        taken = [f"{_column_of(a)} AS _by_{_column_of(a)}" for a in by if _dimension_of(a) == dimension]
+        columns = [_column_of(a) for a in by if _dimension_of(a) == dimension]
+        taken = [f"{column} AS _by_{column}" for column in columns]
         if through_race and dimension == "dim_race":
             taken.append("season_key AS _season_key")
         joined = rows.join(star[dimension], F.expr(f"_{key} = {key}"), "left")

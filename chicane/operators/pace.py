@@ -10,14 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chicane.functions.numbers import sketched_quantiles
 from chicane.operators.classification import EVENT, SESSION, sessions_of_type
 from chicane.operators.laps import CAR, LAP, quick_laps
 from chicane.operators.ranking import place_in_group
 from chicane.operators.season import championship_sessions
-from chicane.operators.skew import broadcast_if_few, computed_once
-
-# Sketched quantiles are off by at most one part in this many, measured in rank.
-QUANTILE_ACCURACY = 1000
+from chicane.operators.skew import computed_once, keep_matching
 
 
 def lap_time_evolution(laps: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -75,8 +73,7 @@ def pace_across_sessions(sessions: DataFrame, laps: DataFrame, drivers: DataFram
     )
     weekend = sessions_of_type(sessions, "Q", "S", "R").select(*EVENT, "session_id", "session_type")
     outings = followed.join(weekend, EVENT)
-    cars = broadcast_if_few(outings.select(*CAR), against=laps)
-    own_laps = computed_once(laps.select(*LAP, "lap_time_ms").join(cars, CAR, "left_semi"))
+    own_laps = computed_once(keep_matching(laps.select(*LAP, "lap_time_ms"), outings, CAR, LAP))
     medians = (
         quick_laps(own_laps, "driver")
         .groupBy(*CAR)
@@ -94,11 +91,11 @@ def pace_across_sessions(sessions: DataFrame, laps: DataFrame, drivers: DataFram
 
 def approx_pace_quartiles(sessions: DataFrame, laps: DataFrame) -> DataFrame:
     """Sketched quartiles of each driver's year of race laps, as multiples of each race's best."""
-    quartiles = "percentile_approx(lap_time_ms / best_ms, array(0.25, 0.5, 0.75), {})"
+    quartiles = sketched_quantiles("lap_time_ms / best_ms", [0.25, 0.5, 0.75])
     return (
         quick_laps(laps.where("lap_time_ms > 0"))
         .join(championship_sessions(sessions).select("session_id", "year"), "session_id")
         .groupBy("year", "driver")
-        .agg(F.expr("count(*) AS quick_laps"), F.expr(quartiles.format(QUANTILE_ACCURACY)).alias("q"))
+        .agg(F.expr("count(*) AS quick_laps"), quartiles.alias("q"))
         .selectExpr("year", "driver", "quick_laps", "q[0] AS q1", "q[1] AS median", "q[2] AS q3")
     )

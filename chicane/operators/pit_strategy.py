@@ -9,7 +9,9 @@ from chicane.operators.skew import skew_join
 from chicane.operators.staging import RACE
 
 
-def pit_strategy_outcomes(results: DataFrame, pit_stops: DataFrame, circuits: DataFrame) -> DataFrame:
+def pit_strategy_outcomes(
+    results: DataFrame, pit_stops: DataFrame, circuits: DataFrame
+) -> DataFrame:
     """Finishers, wins, places gained and pit time per circuit and number of stops.
 
     Only races with recorded stops count, so that no stops means none were made. A car's pit time

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chicane.operators.ranking import running_totals
-from chicane.operators.skew import skew_join
+from chicane.operators.skew import computed_once, skew_join
 from chicane.operators.staging import RACE, RESULT
 from chicane.sources.files import checkpointed
 
@@ -34,7 +34,7 @@ def _form(podiums: str, starts: str) -> str:
 
 def podium_features(results: DataFrame) -> DataFrame:
     """Each result's outcome, beside features that were all known before its race began."""
-    outcomes = results.selectExpr("*", "int(coalesce(finish_position <= 3, false)) AS podium")
+    outcomes = computed_once(results.selectExpr("*", "IF(finish_position <= 3, 1, 0) AS podium"))
     garages = outcomes.groupBy("constructor_id", *RACE).agg(
         F.expr("sum(podium) AS podium"), F.expr("count(*) AS cars")
     )
@@ -57,11 +57,18 @@ def podium_features(results: DataFrame) -> DataFrame:
 
 
 def _fitted_log_odds(training: DataFrame) -> Column:
-    """Fit a ridge logistic regression, and return it as a plain expression over the features."""
-    if training.select("podium").distinct().count() < 2:
+    """Fit a ridge logistic regression, and return it as a plain expression over the features.
+
+    Entries that are alike to a tenth in form train as one weighted row, so the optimiser's many
+    passes do not grow with the history.
+    """
+    alike = [f"rint(10 * {f}) / 10 AS {f}" if f.endswith("_form") else f for f in FEATURES]
+    cases = checkpointed(training.groupBy("podium", *map(F.expr, alike)).count())
+    if cases.select("podium").distinct().count() < 2:
         return F.expr(_UNTRAINED)
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
-    model = LogisticRegression(labelCol="podium", regParam=1e-3, tol=1e-4).fit(vectors)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cases)
+    regression = LogisticRegression(labelCol="podium", weightCol="count", regParam=1e-3, tol=1e-4)
+    model = regression.fit(vectors)
     terms = [f"{float(weight)!r}D * {name}" for name, weight in zip(FEATURES, model.coefficients)]
     return F.expr(" + ".join([f"{model.intercept!r}D", *terms]))
 
@@ -70,6 +77,7 @@ def podium_probability(results: DataFrame, first_scored_season: int = 2010) -> D
     """Train on the seasons before ``first_scored_season``, and score every entry from then on."""
     features = checkpointed(podium_features(results))
     log_odds = _fitted_log_odds(features.where(f"season_year < {first_scored_season}"))
+    probability = 1 / (1 + F.exp(-log_odds))
     return features.where(f"season_year >= {first_scored_season}").select(
-        *RESULT, F.expr("podium = 1 AS is_podium"), (1 / (1 + F.exp(-log_odds))).alias("probability")
+        *RESULT, F.expr("podium = 1 AS is_podium"), probability.alias("probability")
     )

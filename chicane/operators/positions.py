@@ -9,6 +9,7 @@ from chicane.functions.numbers import is_finite
 from chicane.functions.series import interpolate_series
 from chicane.operators.frames import union_all
 from chicane.operators.laps import CAR, LAP
+from chicane.operators.skew import computed_once
 from chicane.operators.telemetry import (
     CAR_SLOT,
     LAP_SPAN,
@@ -28,7 +29,7 @@ _LAST_PERIOD = f"coalesce({period_of(LAST_LAP_MS)}, {2**63 - 1})"
 
 
 def _fixes_by_period(position_samples: DataFrame) -> DataFrame:
-    """Each car's distinct known positions, gathered into one row per period."""
+    """Each car's distinct known positions in time order, gathered into one row per period."""
     group = [*CAR_SLOT, "period"]
     # Spark infers this filter for only one use of the result. Stating it lets both share a shuffle.
     keyed = " AND ".join(f"{column} IS NOT NULL" for column in [*group, "session_time_ms"])
@@ -37,7 +38,7 @@ def _fixes_by_period(position_samples: DataFrame) -> DataFrame:
         .selectExpr("*", f"{period_of('session_time_ms')} AS period")
         .where(keyed)
         .groupBy(*group)
-        .agg(F.expr("collect_set(struct(session_time_ms AS at, x, y)) AS fixes"))
+        .agg(F.expr("sort_array(collect_set(struct(session_time_ms AS at, x, y))) AS fixes"))
     )
 
 
@@ -52,14 +53,17 @@ def _fixes_around(laps: DataFrame, periods: DataFrame) -> DataFrame:
 
     This as-of join sorts one row per period and two per lap, and not the fixes themselves.
     """
-    ends = laps.selectExpr(*LAP, f"stack(2, {_FIRST_PERIOD}, -1, {_LAST_PERIOD}, 1) AS (period, side)")
+    ends = laps.selectExpr(
+        *LAP, f"stack(2, {_FIRST_PERIOD}, -1, {_LAST_PERIOD}, 1) AS (period, side)"
+    )
     edges = periods.selectExpr(
-        *CAR, "period", "0 AS side", "array_min(fixes) AS earliest", "array_max(fixes) AS latest"
+        *CAR, "period", "0 AS side", "fixes[0] AS earliest", "element_at(fixes, -1) AS latest"
     )
     along = "IGNORE NULLS OVER (PARTITION BY session_id, driver ORDER BY period, side)"
+    nearest = f"IF(side < 0, lag(latest) {along}, lead(earliest) {along})"
     return (
         union_all([ends, edges])
-        .selectExpr(*LAP, "side", f"IF(side < 0, lag(latest) {along}, lead(earliest) {along}) AS fix")
+        .selectExpr(*LAP, "side", f"{nearest} AS fix")
         .where("side <> 0 AND fix IS NOT NULL")
         .selectExpr(*LAP, "array(fix) AS fixes")
     )
@@ -76,7 +80,7 @@ def add_positions(traces: DataFrame, laps: DataFrame, position_samples: DataFram
         _fixes_during(laps, periods)
         .unionByName(_fixes_around(laps, periods))
         .groupBy(*LAP)
-        .agg(F.expr("sort_array(flatten(collect_list(fixes))) AS fixes"))
+        .agg(F.expr("flatten(sort_array(collect_list(fixes))) AS fixes"))
     )
     timed = traces.join(nearby, LAP, "left").selectExpr(
         "*", "transform(time_ms, ms -> lap_start_ms + ms) AS clock"
@@ -89,6 +93,6 @@ def lap_telemetry(
     laps: DataFrame, car_samples: DataFrame, position_samples: DataFrame
 ) -> DataFrame:
     """Every lap's samples with all channels, the distance driven and the place on the track."""
-    recorded = recorded_laps(laps, car_samples)
+    recorded = computed_once(recorded_laps(laps, car_samples))
     traces = add_positions(lap_traces(recorded, car_samples, PEDALS), recorded, position_samples)
     return one_row_per_sample(traces.drop("lap_start_ms", "lap_time_ms"))

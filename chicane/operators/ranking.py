@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chicane.operators.skew import probe_for_hot_keys, with_group_values
+from chicane.operators.skew import computed_once, has_hot_keys, with_group_values
 from chicane.sources.files import checkpointed
 
 Order = Sequence[Column | str]
@@ -47,8 +47,8 @@ def top_overall(rows: DataFrame, order: Order, count: int) -> DataFrame:
 
 def ranked(rows: DataFrame, keys: Sequence[str], order: Order, rank: str = "rank") -> DataFrame:
     """Number all rows of each group from 1, without gaps or shared places."""
-    rows, crowded = probe_for_hot_keys(rows, keys)
-    if not crowded:
+    rows = computed_once(rows)
+    if not has_hot_keys(rows, keys):
         return rows.withColumn(rank, place_in_group(keys, order))
     counted = _running_totals_in_ranges(rows, keys, order, {rank: "1"})
     return counted.withColumn(rank, F.expr(f"int({rank})"))
@@ -56,8 +56,8 @@ def ranked(rows: DataFrame, keys: Sequence[str], order: Order, rank: str = "rank
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, **totals: str) -> DataFrame:
     """Add a column per keyword: the sum of that SQL value over the row's group so far."""
-    rows, crowded = probe_for_hot_keys(rows, keys)
-    if not crowded:
+    rows = computed_once(rows)
+    if not has_hot_keys(rows, keys):
         return rows.withColumns({t: sum_so_far(keys, order, value) for t, value in totals.items()})
     return _running_totals_in_ranges(rows, keys, order, totals)
 
@@ -103,8 +103,8 @@ def summarise_with_median(
     Spark's own median holds a group's distinct values in one task. If a group is too large for
     that, the rows are ranked across tasks and the middle one or two are picked.
     """
-    rows, crowded = probe_for_hot_keys(rows, keys)
-    if not crowded:
+    rows = computed_once(rows)
+    if not has_hot_keys(rows, keys):
         return rows.groupBy(*keys).agg(*aggregates, F.median(value).alias(median))
     order = [value, F.xxhash64(*rows.columns)]
     ordered = _running_totals_in_ranges(rows, keys, order, {"_place": "1"})

@@ -73,7 +73,7 @@ def _points_after_each_round(dataset: DataFrame, drivers: DataFrame) -> DataFram
     rounds = dataset.select("year", "round").distinct()
     scores = dataset.groupBy(*cell).agg(F.expr("sum(points) AS round_points"))
     cells = (
-        skew_join(rounds, drivers, ["year"], ["round"], fan_out=_DRIVERS_PER_YEAR)
+        skew_join(rounds, drivers, ["year"], ["round"], weight=_DRIVERS_PER_YEAR)
         .join(scores, cell, "left")
         .fillna(0, ["round_points"])
     )

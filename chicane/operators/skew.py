@@ -3,14 +3,14 @@
 Two session settings steer this:
 
 ``spark.chicane.smallInputBytes``
-    A plan whose inputs are together no larger than this (16 MB) fits any task, and runs as is.
+    A table no larger than this (16 MB) fits any task. A plan that reads only such runs as is.
 ``spark.chicane.rowsPerTask``
     In a larger plan, a key with more rows than this (one million) is hot and gets split.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,25 +33,27 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` reads. Spark rates an unknown source as huge."""
+def _input_sizes(rows: DataFrame) -> Iterator[int]:
+    """The bytes in each table that ``rows`` reads. Spark rates an unknown source as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+    return (int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
 
 
 def is_small(*frames: DataFrame) -> bool:
-    """Whether the frames read so little that no key can be hot. Runs no job."""
-    return sum(map(_input_bytes, frames)) <= _setting(frames[0], SMALL_INPUT_BYTES)
+    """Whether the frames read only tables so small that no key can be hot. Runs no job."""
+    limit = _setting(frames[0], SMALL_INPUT_BYTES)
+    return all(size <= limit for rows in frames for size in _input_sizes(rows))
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
-    """Checkpoint rows that a plan uses several times, unless recomputing them is trivial."""
-    return rows if is_small(rows) else checkpointed(rows)
+    """Checkpoint rows that a plan uses several times, unless they are small or already stored."""
+    stored = rows._jdf.queryExecution().analyzed().children().isEmpty()
+    return rows if stored or is_small(rows) else checkpointed(rows)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame:
     """Keys with more rows than one task should take, and the ``_parts`` that each needs."""
-    rows_per_part = max(1, _setting(rows, ROWS_PER_TASK) // fan_out)
+    rows_per_part = max(1, _setting(rows, ROWS_PER_TASK) // weight)
     sizes = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_part}) AS _parts"))
     return sizes.where("_parts > 1")
 
@@ -61,12 +63,10 @@ def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
     return not is_small(rows) and not _hot_keys(rows, keys).isEmpty()
 
 
-def probe_for_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
-    """Like :func:`has_hot_keys` for costly rows, which it returns so that they are computed once."""
-    if is_small(rows):
-        return rows, False
-    rows = checkpointed(rows)
-    return rows, not _hot_keys(rows, keys).isEmpty()
+def _counted(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows, computed once, and whether they are few enough to broadcast."""
+    lookup = checkpointed(lookup)
+    return lookup, lookup.count() <= MOST_BROADCAST_ROWS
 
 
 def broadcast_if_few(lookup: DataFrame, against: DataFrame) -> DataFrame:
@@ -78,8 +78,17 @@ def broadcast_if_few(lookup: DataFrame, against: DataFrame) -> DataFrame:
     """
     if is_small(lookup, against):
         return lookup.hint("shuffle_hash")
-    lookup = checkpointed(lookup)
-    return F.broadcast(lookup) if lookup.count() <= MOST_BROADCAST_ROWS else lookup
+    lookup, few = _counted(lookup)
+    return F.broadcast(lookup) if few else lookup
+
+
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Let adaptive execution split the hot keys of a join with ``lookup``, at no cost to the rest.
+
+    It does so only if both sides come straight from a shuffle, which a lookup that was just
+    grouped by the join key would skip.
+    """
+    return lookup if is_small(lookup) else lookup.hint("rebalance")
 
 
 def skew_join(
@@ -88,22 +97,26 @@ def skew_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    fan_out: int = 1,
+    weight: int = 1,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join in which ``rows`` may crowd onto a few keys.
 
     A hot key's rows are dealt into parts by a hash of ``spread_by``, and its ``lookup`` rows are
-    copied to each part. Other keys are neither split nor copied. ``fan_out`` is about how many
-    ``lookup`` rows one row meets: a join that multiplies its input needs smaller parts than
-    adaptive execution, which sees only the input, would cut.
+    copied to each part. Other keys are neither split nor copied. Unlike adaptive execution, this
+    also keeps later steps from inheriting a partitioning by the bare key.
+
+    ``weight`` is about how many plain rows one row is worth, by its width or by the number of
+    ``lookup`` rows that it meets. If ``rows`` are costly, keys can be ``counted_in`` a cheaper
+    table in which they are about as frequent.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A skewed join is inner or left, not {how!r}")
     keys = list(keys)
     if is_small(rows, lookup):
         return rows.join(lookup, keys, how)
-    hottest = _hot_keys(rows, keys, fan_out).orderBy(F.desc("_parts"), *keys)
-    hot = F.broadcast(hottest.limit(_MOST_HOT_KEYS))
+    hot = _hot_keys(rows if counted_in is None else counted_in, keys, weight)
+    hot = F.broadcast(hot.orderBy(F.desc("_parts"), *keys).limit(_MOST_HOT_KEYS))
     part = F.expr(f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_parts, 1))")
     every_part = F.expr("explode(sequence(0L, coalesce(_parts, 1) - 1))")
     dealt = rows.join(hot, keys, "left").withColumn("_part", part).drop("_parts")
@@ -111,6 +124,19 @@ def skew_join(
     return dealt.join(copies, [*keys, "_part"], how).drop("_part")
 
 
+def keep_matching(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """The rows whose keys are ``wanted``: by broadcast if those are few, else by a skewed join."""
+    keys = list(keys)
+    if is_small(rows, wanted):
+        return rows.join(wanted, keys, "left_semi")
+    wanted, few = _counted(wanted.select(*keys).distinct())
+    if few:
+        return rows.join(F.broadcast(wanted), keys, "left_semi")
+    return skew_join(rows, wanted, keys, spread_by)
+
+
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], *aggregates: Column
 ) -> DataFrame:

@@ -32,11 +32,11 @@ _LARGE_GARAGE = 1000
 
 
 def _duels(entries: DataFrame, value: str) -> DataFrame:
-    """One row per two drivers of a garage, the lesser id first, with their values ``a`` and ``b``."""
+    """One row per two drivers of a garage, the lesser id first, with values ``a`` and ``b``."""
     entries = computed_once(entries)
     first = entries.selectExpr(*GARAGE, "driver_id AS driver_a", f"{value} AS a")
     second = entries.selectExpr(*GARAGE, "driver_id AS driver_b", f"{value} AS b")
-    met = skew_join(first, second, GARAGE, ["driver_a"], fan_out=_LARGE_GARAGE)
+    met = skew_join(first, second, GARAGE, ["driver_a"], weight=_LARGE_GARAGE)
     return met.where("driver_a < driver_b")
 
 
@@ -62,7 +62,7 @@ def teammate_qualifying_history(qualifying: DataFrame) -> DataFrame:
 
 
 def _rivalries(results: DataFrame) -> DataFrame:
-    """Each two teammates' race duels added up, in both directions: ``a`` beat ``b`` ``won`` times."""
+    """Each two teammates' race duels added up, in both orders. ``won`` counts for the first."""
     both_ways = "stack(2, driver_a, driver_b, won, driver_b, driver_a, duels - won)"
     return (
         _duels(results, "finish_position")
@@ -78,8 +78,9 @@ def _update_side(rivalries: DataFrame, side: str, crowded: bool) -> DataFrame:
     driver = f"driver_{side}"
     over = "" if crowded else f" OVER (PARTITION BY {driver})"
     wins = f"sum({'won' if side == 'a' else 'duels - won'}){over}"
-    exposure = f"2 / (max(strength_{side}){over} + 1) + sum(duels / (strength_a + strength_b)){over}"
-    update = F.expr(f"({wins} + 1) / ({exposure}) AS next_{side}")
+    real = f"sum(duels / (strength_a + strength_b)){over}"
+    imagined = f"2 / (max(strength_{side}){over} + 1)"
+    update = F.expr(f"({wins} + 1) / ({imagined} + {real}) AS next_{side}")
     if crowded:
         return with_group_values(rivalries, [driver], DUELLISTS, update)
     return rivalries.select("*", update)
@@ -135,7 +136,9 @@ def _teammate_graph(seats: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return checkpointed(links), members
 
 
-def _neighbours(frontier: DataFrame, links: DataFrame, large_garages: DataFrame | None) -> DataFrame:
+def _neighbours(
+    frontier: DataFrame, links: DataFrame, large_garages: DataFrame | None
+) -> DataFrame:
     """The frontier's teammates, once for each ``nearest_champion`` that they are offered."""
     offered = frontier.join(links, "driver_id").selectExpr(
         "teammate AS driver_id", "nearest_champion"

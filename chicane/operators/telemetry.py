@@ -11,11 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chicane.functions.numbers import nan_to_null
+from chicane.functions.numbers import nan_to_null, sketched_quantiles
 from chicane.functions.series import distance_driven
 from chicane.operators.laps import CAR, LAP, personal_best_laps
-from chicane.operators.pace import QUANTILE_ACCURACY
-from chicane.operators.skew import broadcast_if_few
+from chicane.operators.skew import broadcast_if_few, keep_matching
 
 LAP_SPAN = [*LAP, "lap_start_ms", "lap_time_ms"]
 PEDALS = ("throttle", "brake", "gear")
@@ -59,10 +58,9 @@ def laps_by_slot(laps: DataFrame) -> DataFrame:
     )
 
 
-def recorded_laps(laps: DataFrame, car_samples: DataFrame) -> DataFrame:
-    """The laps of the sessions in which telemetry was recorded, as most are without."""
-    sessions = broadcast_if_few(car_samples.select("session_id").distinct(), against=laps)
-    return laps.select(*LAP_SPAN).join(sessions, "session_id", "left_semi")
+def recorded_laps(laps: DataFrame, car_samples: DataFrame, by: Sequence[str] = CAR) -> DataFrame:
+    """The laps of the cars, or ``by`` whole sessions, that have any telemetry. Most have none."""
+    return keep_matching(laps.select(*LAP_SPAN), car_samples.select(*by).distinct(), by, LAP)
 
 
 def samples_on_laps(
@@ -86,7 +84,7 @@ def samples_on_laps(
 
 
 def lap_traces(laps: DataFrame, car_samples: DataFrame, channels: Sequence[str] = ()) -> DataFrame:
-    """Each lap that has samples, with arrays of ``time_ms``, ``speed``, channels and ``distance``."""
+    """Each sampled lap, with arrays of ``time_ms``, ``speed``, ``channels`` and ``distance``."""
     arrays = [f"samples.{name} AS {name}" for name in ("time_ms", "speed", *channels)]
     return (
         samples_on_laps(laps, car_samples, channels)
@@ -139,7 +137,6 @@ def approx_speed_quantiles(
     car_samples: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95)
 ) -> DataFrame:
     """Sketched speed quantiles of each session's moving cars, on a lap or not."""
-    shares = ", ".join(str(percent / 100) for percent in percents)
     return (
         car_samples.where("speed > 0 AND speed < double('inf')")
         .select(*CAR, "session_time_ms", "speed")
@@ -147,7 +144,7 @@ def approx_speed_quantiles(
         .groupBy("session_id")
         .agg(
             F.expr("count(*) AS samples"),
-            F.expr(f"percentile_approx(speed, array({shares}), {QUANTILE_ACCURACY}) AS q"),
+            sketched_quantiles("speed", [percent / 100 for percent in percents]).alias("q"),
         )
         .selectExpr(
             "session_id", "samples", *(f"q[{i}] AS p{p:02}" for i, p in enumerate(percents))

@@ -41,7 +41,7 @@ def _season_digests(table: DataFrame) -> dict[str, str] | None:
 
 
 def _rescheduled_seasons(results: DataFrame, races: DataFrame) -> set[str]:
-    """The seasons whose stored results carry a circuit or date that the calendar no longer gives."""
+    """The seasons whose stored results have a circuit or date that the calendar has changed."""
     venue = ["circuit_key", "race_date"]
     stored = results.select("season_year", "race_key", *venue).distinct()
     listed = races.selectExpr("race_key", *(f"{column} AS listed_{column}" for column in venue))

@@ -78,7 +78,9 @@ def _store_all(store: TableStore, **tables: Callable[[], DataFrame]) -> dict[str
     return for_each(store.spark, tables, lambda name: store.keep(name, tables[name]()))
 
 
-def race_report(timing: Timing, store: TableStore, drivers: Sequence[str] | None = None) -> DataFrame:
+def race_report(
+    timing: Timing, store: TableStore, drivers: Sequence[str] | None = None
+) -> DataFrame:
     """Classification, lap times, tyres and a telemetry duel for every race and sprint."""
     races = timing.only_types("R", "S")
     results, laps, duel = races.results, races.laps, races.two_drivers(drivers)
@@ -120,13 +122,18 @@ def weekend_report(
         pace_across_sessions=lambda: pace.pace_across_sessions(sessions, timing.laps, duel),
         qualifying_gaps=lambda: qualifying.qualifying_gaps(*weekend),
         sector_gaps=lambda: qualifying.sector_gaps(*weekend),
-        lap_time_evolution=lambda: pace.lap_time_evolution(both.laps, top_finishers(both.results, 5)),
+        lap_time_evolution=lambda: pace.lap_time_evolution(
+            both.laps, top_finishers(both.results, 5)
+        ),
         tyre_strategy=lambda: tyres.tyre_strategy(laps, top_finishers(races.results, 10)),
         race_classification=lambda: race_classification(both.results),
         positions_gained=lambda: positions_gained(races.results),
     )
     return headlines.weekend_headline(
-        sessions, stored["race_classification"], stored["qualifying_gaps"], stored["positions_gained"]
+        sessions,
+        stored["race_classification"],
+        stored["qualifying_gaps"],
+        stored["positions_gained"],
     )
 
 

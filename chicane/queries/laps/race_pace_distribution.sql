@@ -1,6 +1,7 @@
 WITH boxed AS (
     SELECT session_id, driver, lap_time_ms AS ms,
-           quantile_cont(lap_time_ms, [0.25, 0.5, 0.75]) OVER (PARTITION BY session_id, driver) AS q,
+           quantile_cont(lap_time_ms, [0.25, 0.5, 0.75])
+               OVER (PARTITION BY session_id, driver) AS q,
            ms BETWEEN q[1] - 1.5 * (q[3] - q[1]) AND q[3] + 1.5 * (q[3] - q[1]) AS inside
     FROM timed_laps JOIN numeric_results USING (session_id, driver)
     WHERE session_quick AND rank <= 10

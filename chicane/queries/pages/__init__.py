@@ -26,7 +26,9 @@ def backfill_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.missing_pages(read_table(spark, data_dir, "api_pages"))
 
 
-def backfill_raw_tables(spark: SparkSession, data_dir: str, seasons: str = "2021:2026") -> DataFrame:
+def backfill_raw_tables(
+    spark: SparkSession, data_dir: str, seasons: str = "2021:2026"
+) -> DataFrame:
     """Load a range of seasons into an empty raw layer, and count what each table then holds."""
     store = TableStore.scratch(spark, "raw", catalog=True)
     raw_layer.backfill(read_table(spark, data_dir, "api_pages"), store, Seasons.parse(seasons))

@@ -175,9 +175,10 @@ def page_header() -> Column:
         " whole BOOLEAN, broken STRING"
     )
     options = f"map({_STRICT_JSON}, 'columnNameOfCorruptRecord', 'broken')"
+    parsed = f"from_json({wrapped}, '{schema}', {options})"
     header = "IF(p.broken IS NULL AND p.whole AND size(p.pages) = 1, p.pages[0].MRData, NULL)"
     # The lambda names the parsed value, so that the body is parsed once.
-    return F.expr(f"transform(array(from_json({wrapped}, '{schema}', {options})), p -> {header})[0]")
+    return F.expr(f"transform(array({parsed}), p -> {header})[0]")
 
 
 def is_readable() -> Column:
@@ -185,7 +186,7 @@ def is_readable() -> Column:
 
 
 def feed_items(pages: DataFrame, name: str) -> DataFrame:
-    """One row per ``item`` of a feed's readable pages, with its landing and ``place`` in the list."""
+    """One row per ``item`` on a feed's readable pages, with its landing and its ``place``."""
     feed = FEEDS[name]
     return pages.where(feed.owns_file()).select(
         "file_name", "fetched_at", "fetch_id", F.posexplode(feed.items()).alias("place", "item")

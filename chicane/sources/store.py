@@ -20,7 +20,9 @@ def _plain(name: str) -> str:
     return name
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True) -> DataFrameWriter:
+def _writer(
+    rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True
+) -> DataFrameWriter:
     if not partition_by:
         return rows.write.format("parquet").mode("overwrite")
     balanced = rows.hint("rebalance", *partition_by) if rebalance else rows

@@ -19,6 +19,7 @@ from chicane.operators.telemetry import (
     laps_by_slot,
     samples_by_slot,
     samples_on_laps,
+    spanned_laps,
     usable_samples,
 )
 from chicane.plans.parallel import together
@@ -26,6 +27,7 @@ from chicane.streaming.live_table import LiveTable, start_sink, touched
 
 _CAR_SCHEMA = "session_id BIGINT, driver STRING"
 _SAMPLE = [*CAR, "session_time_ms", "speed", "throttle", "brake"]
+_FULL_THROTTLE = "throttle >= 100 AND throttle < double('inf')"
 
 
 def _lap_archive(folder: str) -> LiveTable:
@@ -56,13 +58,15 @@ def lap_summaries(laps: DataFrame, car_samples: DataFrame) -> DataFrame:
             F.expr("max(speed) AS top_speed"),
             F.expr("avg(speed) AS mean_speed"),
             F.expr("count_if(brake) AS braking_samples"),
-            F.expr("count_if(throttle >= 100 AND throttle < double('inf')) AS full_throttle_samples"),
+            F.expr(f"count_if({_FULL_THROTTLE}) AS full_throttle_samples"),
         )
         .drop("lap_start_ms", "lap_time_ms")
     )
 
 
-def _laps_to_summarise(new_laps: DataFrame, new_samples: DataFrame, old_laps: DataFrame) -> DataFrame:
+def _laps_to_summarise(
+    new_laps: DataFrame, new_samples: DataFrame, old_laps: DataFrame
+) -> DataFrame:
     """The new laps, and the earlier ones that share a time slot with a new sample."""
     slots = samples_by_slot(new_samples).select(*CAR_SLOT).distinct()
     revisited = laps_by_slot(old_laps).join(slots, CAR_SLOT, "left_semi")
@@ -90,7 +94,9 @@ def stream_lap_summaries(
         summaries = lap_summaries(_laps_to_summarise(new_laps, new_samples, old_laps), samples)
         _summary_table(folder).upsert(summaries, batch_id)
 
-    both = union_all([laps.select(*LAP_SPAN).dropna(), usable_samples(car_samples).select(*_SAMPLE)])
+    both = union_all(
+        [spanned_laps(laps).select(*LAP_SPAN), usable_samples(car_samples).select(*_SAMPLE)]
+    )
     return start_sink(both, folder, write_batch, interval=interval)
 
 

@@ -107,9 +107,10 @@ def clean_pages() -> list[dict]:
     for season, first, second in ((2024, "ana", "bo"), (2025, "bo", "ana")):
         both = entry(first, 1, Q1="1:20.000"), entry(second, 2, Q1="1:21.000")
         stops = [{"driverId": first, "stop": n, "duration": f"2{n}"} for n in "12"]
-        pages += [fact_page(f, season, 1, *both) for f in ("results", "qualifying", "driver_standings")]
-        pages += [fact_page("constructor_standings", season, 1, both[0])]
-        pages += [fact_page("pit_stops", season, 1, *stops)]
+        for feed in ("results", "qualifying", "driver_standings"):
+            pages.append(fact_page(feed, season, 1, *both))
+        pages.append(fact_page("constructor_standings", season, 1, both[0]))
+        pages.append(fact_page("pit_stops", season, 1, *stops))
     return pages
 
 

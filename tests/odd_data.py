@@ -34,7 +34,8 @@ def _lookup_items(pick: Random) -> dict[str, list[dict]]:
     return {
         "seasons": [_patchy(pick, season=one([str(s), f"0{s}", f"{s}.0"])) for s in SEASONS],
         "circuits": [
-            _patchy(pick, circuitId=c, Location={k: one(v) for k, v in place.items()}) for c in TEAMS
+            _patchy(pick, circuitId=c, Location={k: one(v) for k, v in place.items()})
+            for c in TEAMS
         ],
         "drivers": [
             _patchy(pick, driverId=d, givenName=one(TEXTS), familyName=d, dateOfBirth=one(dates))
@@ -80,7 +81,8 @@ def _stored_facts(pick: Random) -> dict[str, list[dict]]:
 
     def standing() -> dict:
         kind = one(["driver", "driver", "constructor", "Driver"])
-        return car(championship=kind, driver_id=one([*IDS, None]), points=one(points), wins=one(places))
+        totals = {"points": one(points), "wins": one(places)}
+        return car(championship=kind, driver_id=one([*IDS, None]), **totals)
 
     makers = {
         "raw_results": lambda: car(
@@ -100,7 +102,8 @@ def _car(pick: Random, session_id: int, driver: str, tables: dict[str, list[dict
     one, own = pick.choice, {"session_id": session_id}
     start = clock = one([-40_000, 0, 600_000])
     for number in range(1, pick.randrange(2, 14)):
-        time_ms = one([60_000, 60_000, 64_199, 64_200, None, *pick.sample(range(60_000, 63_000), 5)])
+        ordinary = pick.sample(range(60_000, 63_000), 5)
+        time_ms = one([60_000, 60_000, 64_199, 64_200, None, *ordinary])
         tyres = {"compound": one(["SOFT"] * 5 + ["HARD", "soft", None]), "stint": one([1, 2, None])}
         sectors = {f"sector{n}_ms": one([20_000, 20_042, None]) for n in (1, 2, 3)}
         span = {"lap_start_ms": one([clock] * 9 + [None]), "tyre_life": one([number, 3, None])}
@@ -109,7 +112,10 @@ def _car(pick: Random, session_id: int, driver: str, tables: dict[str, list[dict
     odd_speeds = [0.0, 0.0, 0.0, 180.0, -1.0, NAN, INF, None]
     for at in range(start - 5_000, clock, 5_000) if pick.random() < 0.85 else ():
         speed = one(odd_speeds) if pick.random() < 0.4 else pick.uniform(60, 320)
-        pedals = {"throttle": one([0.0, 100.0, 104.0, NAN, None]), "brake": one([True, False, None])}
+        pedals = {
+            "throttle": one([0.0, 100.0, 104.0, NAN, None]),
+            "brake": one([True, False, None]),
+        }
         tables["car_samples"].append(make.sample(driver, at, speed, **own, **pedals))
     for at in range(start + 20_000, clock - 50_000, one([7_500, 7_500, 410_000, 10**9])):
         x = one([pick.uniform(-900, 900)] * 6 + [NAN, None])

@@ -76,7 +76,8 @@ def test_a_backfill_loads_its_range_and_keeps_tables_of_empty_feeds(spark, built
 
 def test_a_refresh_touches_one_season_and_survives_a_stop(spark, built, monkeypatch):
     raw = stores_at(spark, built).raw
-    pages = frame(spark, "api_pages", [fact_page("results", s, 1, entry("cy", 1)) for s in (2024, 2025)])
+    landed = [fact_page("results", season, 1, entry("cy", 1)) for season in (2024, 2025)]
+    pages = frame(spark, "api_pages", landed)
     untouched = data_files(built / "raw/results/season=2024")
     with monkeypatch.context() as stopping, pytest.raises(TypeError):
         stopping.setattr(raw, "replace_unless_empty", None)
@@ -154,7 +155,8 @@ def test_a_missing_export_gives_an_empty_board(spark, built, tmp_path):
 
 def test_the_measures_command(spark, built):
     chosen = ["--measures", "wins,points", "--by", "dim_driver.driver_id", "--export-as", "slice"]
-    assert run(spark, "measures", built, *chosen, "--where", "dim_season", "season_year = 2024") == 0
+    chosen += ["--where", "dim_season", "season_year = 2024"]
+    assert run(spark, "measures", built, *chosen) == 0
     sliced = stores_at(spark, built).exports.read("slice")
     assert rows_of(sliced) == [("ana", 1, 25.0), ("bo", 0, 10.0)]
 

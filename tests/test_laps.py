@@ -31,7 +31,8 @@ def test_a_slow_third_driver_is_not_among_the_fastest(spark):
 
 
 def test_a_pit_lane_start_counts_as_slot_zero(spark):
-    results = frame(spark, "session_results", [finisher("A", 5, grid="0"), finisher("B", 1, grid="PL")])
+    starters = [finisher("A", 5, grid="0"), finisher("B", 1, grid="PL")]
+    results = frame(spark, "session_results", starters)
     assert rows_of(classification.positions_gained(results), "gained", "movement") == [(-5, "lost")]
 
 

@@ -89,7 +89,9 @@ def test_plans_join_on_keys_and_never_gather_in_one_task(spark, small_dir, name)
     assert not re.findall(unwanted, plan_of(spark, name, small_dir))
 
 
-@pytest.mark.parametrize("name", ["quick_laps", "fastest_laps", "tyre_degradation", "lap_telemetry"])
+@pytest.mark.parametrize(
+    "name", ["quick_laps", "fastest_laps", "tyre_degradation", "lap_telemetry"]
+)
 def test_no_window_gathers_a_hot_session(spark, small_dir, crowded, name):
     assert not re.findall(r"Window \[.*\], \[session_id#\d+L\]", plan_of(spark, name, small_dir))
 

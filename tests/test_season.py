@@ -8,7 +8,8 @@ from chicane.sources.store import TableStore
 from tests.builders import finisher, frame, rows_of, session
 
 # Names made up for the test, each awkward for CSV in its own way.
-AWKWARD = ['a "b", c', "x\ny", "x\r\ny", "x\ry", "\n", " Ødé ", " ", "#1", "back\\", '\\"', '""', "\0"]
+AWKWARD = ['a "b", c', "x\ny", "x\r\ny", "x\ry", "\n", " Ødé ", " "]
+AWKWARD += ["#1", "back\\", '\\"', '""', "\0"]
 
 
 def dataset_of(spark, *results):
@@ -49,7 +50,8 @@ def test_battles_need_two_drivers_and_both_values(spark):
         finisher("A", 1, 10, grid="1", points="25"),
         *(finisher(driver, 5, 1, team="Trio") for driver in "XYZ"),
     )
-    assert rows_of(season.teammate_battles(dataset)) == [(2026, "Red", "B", "A", 1, 0, 0, 1, 12, 25)]
+    battles = season.teammate_battles(dataset)
+    assert rows_of(battles) == [(2026, "Red", "B", "A", 1, 0, 0, 1, 12, 25)]
 
 
 def test_text_survives_csv_unchanged(spark, tmp_path):

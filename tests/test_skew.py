@@ -60,6 +60,14 @@ def test_a_skewed_join_equals_a_plain_one(spark, rows, crowded, how):
     )
 
 
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_keeping_matches_equals_a_semi_join(spark, rows, crowded, monkeypatch, most_broadcast):
+    monkeypatch.setattr(skew, "MOST_BROADCAST_ROWS", most_broadcast)
+    wanted = spark.createDataFrame([("h",), ("h",), ("a",), ("z",)], "k string")
+    kept = skew.keep_matching(rows, wanted, ["k"], ["id"])
+    assert rows_of(kept) == rows_of(rows.join(wanted, "k", "left_semi"))
+
+
 def test_a_hot_key_is_joined_in_many_tasks(spark, rows, crowded):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:

@@ -84,7 +84,8 @@ def test_a_live_table_folds_old_batches_and_hides_unfinished_ones(spark, tmp_pat
     assert rows_of(table.read(spark)) == []
     for batch_id in range(9):
         change = {batch_id: batch_id, batch_id // 3: batch_id}
-        table.upsert(spark.createDataFrame(list(change.items()), table.schema).coalesce(1), batch_id)
+        rows = spark.createDataFrame(list(change.items()), table.schema)
+        table.upsert(rows.coalesce(1), batch_id)
         expected |= change
         assert rows_of(table.read(spark)) == sorted(expected.items())
     assert len(table.read(spark).inputFiles()) == 2

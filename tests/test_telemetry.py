@@ -52,7 +52,8 @@ def test_positions_bridge_a_long_outage_and_hold_beyond_the_ends(spark):
     hour = 3_600_000
     laps = [lap("A", n, 60_000, lap_start_ms=n * hour) for n in (0, 2, 9)]
     samples = [sample("A", n * hour, 100.0) for n in (0, 2, 9)]
-    fixes = [sample("A", n * hour, x=x, y=1.0) for n, x in ((1, 10.0), (3, float("nan")), (5, 50.0))]
+    places = {1: 10.0, 3: float("nan"), 5: 50.0}
+    fixes = [sample("A", n * hour, x=x, y=1.0) for n, x in places.items()]
     rows = telemetry_of(spark, laps, samples, fixes)
     assert rows_of(rows, "lap_number", "x") == [(0, 10), (2, 20), (9, 50)]
 
@@ -68,10 +69,12 @@ def test_corner_speeds_are_read_off_by_distance(spark, duel):
 
 def test_the_corner_report_shares_out_the_gap_and_explains_failures(spark, duel, tmp_path):
     pairs = "1:A:fastest:B:1,1:B:1:B:fastest,1:A:1:B:7,1:A:1:C:1"
-    assert main(["corner-report", "--data", duel, "--out", str(tmp_path), "--pairs", pairs], spark) == 0
+    arguments = ["--data", duel, "--out", str(tmp_path), "--pairs", pairs]
+    assert main(["corner-report", *arguments], spark) == 0
     store = TableStore(spark, str(tmp_path))
     losses = store.read("corner_time_loss")
-    assert rows_of(losses, "pair_id", "corner", "round(time_lost_s, 9)", "round(cumulative_s, 9)") == [
+    seconds = ("round(time_lost_s, 9)", "round(cumulative_s, 9)")
+    assert rows_of(losses, "pair_id", "corner", *seconds) == [
         (1, "T1", 3, 3),
         (1, "T2", 4, 7),
         (1, "T3", 3, 10),

@@ -15,7 +15,10 @@ from tests.builders import clean_pages, frame, lookup, result, rows_of, standing
 
 @pytest.fixture
 def warehouse(spark, folder):
-    return lambda **tables: Warehouse.of_folder(spark, folder(**{"api_pages": clean_pages(), **tables}))
+    def over(**tables):
+        return Warehouse.of_folder(spark, folder(**{"api_pages": clean_pages(), **tables}))
+
+    return over
 
 
 @pytest.fixture
@@ -38,8 +41,9 @@ def test_a_shared_drive_keeps_the_best_row_whole(spark):
 
 def test_only_finished_and_laps_down_are_not_retirements(warehouse):
     statuses = ["Finished", "+1 Lap", "Lapped", "+1 lap", None]
-    tables = warehouse(raw_results=[result("ana", None, n, status=s) for n, s in enumerate(statuses)])
-    flags = rows_of(tables["fct_race_results"], "round_number", "is_dnf", "is_win", "position_order")
+    results = [result("ana", None, n, status=status) for n, status in enumerate(statuses)]
+    fact = warehouse(raw_results=results)["fct_race_results"]
+    flags = rows_of(fact, "round_number", "is_dnf", "is_win", "position_order")
     assert flags == [(n, n >= 2, None, 999) for n in range(5)]
 
 
@@ -61,7 +65,8 @@ def test_a_dimension_keeps_the_last_listing_whole(warehouse):
     named = {"constructorId": "red", "name": "Red"}
     later = lookup("constructors", named, {"constructorId": "red"}, {"name": "No id"}, minute=1)
     tables = warehouse(api_pages=[later, lookup("constructors", named, digest="b")])
-    assert rows_of(tables["dim_constructor"], "constructor_id", "constructor_name") == [("red", None)]
+    teams = tables["dim_constructor"]
+    assert rows_of(teams, "constructor_id", "constructor_name") == [("red", None)]
 
 
 def test_two_winning_cars_are_one_win_and_two_podiums(warehouse):
@@ -77,7 +82,8 @@ def test_the_wide_matrix_has_a_column_per_chosen_race(spark):
 
 
 def test_one_fact_never_multiplies_another(star):
-    sliced = slice_measures(star, ["wins", "avg_pit_stop_s", "championships"], ["dim_driver.driver_id"])
+    measures = ["wins", "avg_pit_stop_s", "championships"]
+    sliced = slice_measures(star, measures, ["dim_driver.driver_id"])
     assert rows_of(sliced) == [("ana", 1, 22.0, 1), ("bo", 1, None, 0)]
 
 
@@ -93,7 +99,8 @@ def test_a_measure_repeats_across_an_unrelated_attribute(star):
 
 
 def test_a_season_filter_reaches_results_through_the_race(star):
-    sliced = slice_measures(star, ["wins"], ["dim_season.decade"], {"dim_season": "season_year > 0"})
+    listed = {"dim_season": "season_year > 0"}
+    sliced = slice_measures(star, ["wins"], ["dim_season.decade"], listed)
     assert rows_of(sliced) == [(2020, 1)]
 
 
