@@ -63,6 +63,14 @@ def _requested_laps(pairs: DataFrame) -> DataFrame:
     )
 
 
+def resolve_pairs(pairs: DataFrame, laps: DataFrame) -> DataFrame:
+    """The lap that each side of each pair names. It is null if there is no such timed lap."""
+    requests = _requested_laps(pairs)
+    return requests.join(select_laps(laps, requests), _CHOSEN_LAP, "left").select(
+        *PAIR, "is_benchmark", "driver", "choice", "lap_number", "lap_time_ms"
+    )
+
+
 def _compare(requests: DataFrame, chosen: DataFrame, car_samples: DataFrame) -> DataFrame:
     traces = lap_traces(chosen, car_samples).selectExpr(
         *_CHOSEN_LAP, "struct(lap_time_ms, time_ms, distance) AS lap"
@@ -98,9 +106,7 @@ def compare_laps(pairs: DataFrame, laps: DataFrame, car_samples: DataFrame) -> D
 
 def delta_time_trace(comparisons: DataFrame) -> DataFrame:
     """The result of :func:`compare_laps` with one row per benchmark sample."""
-    return one_row_per_sample(comparisons).select(
-        *PAIR, "time_ms", "distance", "delta_s", "lap_gap_s"
-    )
+    return one_row_per_sample(comparisons)
 
 
 def _with_bounds(comparisons: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -152,21 +158,20 @@ def corner_loss_ranking(losses: DataFrame, worst: int = 5, best: int = 2) -> Dat
 
 
 def uncomparable_pairs(
-    pairs: DataFrame, laps: DataFrame, comparisons: DataFrame, losses: DataFrame
+    pairs: DataFrame, laps: DataFrame, comparisons: DataFrame, sessions: DataFrame
 ) -> DataFrame:
-    """The pairs that have no corner losses, each with the ``reason``."""
-    failed = pairs.join(losses, PAIR, "left_anti")
-    requests = _requested_laps(failed)
-    unknown = requests.join(select_laps(laps, requests), _CHOSEN_LAP, "left_anti")
+    """The pairs that get no corner losses, each with the ``reason``."""
+    unknown = resolve_pairs(pairs, laps).where("lap_number IS NULL")
+    mapped = session_corners(sessions).selectExpr("session_id", "true AS has_corners")
+    reason = """CASE WHEN lacks_lap THEN 'no_such_lap'
+                     WHEN compared IS NULL THEN 'no_telemetry'
+                     WHEN has_corners IS NULL THEN 'no_corners' END"""
     return (
-        failed.join(unknown.selectExpr(*PAIR, "true AS unknown").distinct(), PAIR, "left")
-        .join(comparisons.selectExpr(*PAIR, "true AS traced"), PAIR, "left")
-        .selectExpr(
-            *pairs.columns,
-            """CASE WHEN unknown THEN 'no_such_lap'
-                    WHEN traced THEN 'no_corners'
-                    ELSE 'no_telemetry' END AS reason""",
-        )
+        pairs.join(mapped, SESSION, "left")
+        .join(unknown.selectExpr(*PAIR, "true AS lacks_lap").distinct(), PAIR, "left")
+        .join(comparisons.selectExpr(*PAIR, "true AS compared"), PAIR, "left")
+        .selectExpr(*pairs.columns, f"{reason} AS reason")
+        .where("reason IS NOT NULL")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chicane.functions.racing import QUICK_LAP_PERCENT, is_quick
 from chicane.operators.classification import SESSION
 from chicane.operators.ranking import first_per_group, ranked, top_per_group
-from chicane.operators.skew import computed_once, with_group_values
+from chicane.operators.skew import computed_once, keep_matching, with_group_values
 
 CAR = ["session_id", "driver"]
 LAP = [*CAR, "lap_number"]
@@ -110,5 +110,5 @@ def select_laps(laps: DataFrame, choices: DataFrame) -> DataFrame:
     offered = _timed(laps).selectExpr(
         "*", f"explode(array(string(lap_number), '{FASTEST}')) AS choice"
     )
-    candidates = offered.join(choices.select(*chosen).distinct(), chosen, "left_semi")
+    candidates = keep_matching(offered, choices, chosen, ["lap_number"])
     return first_per_group(candidates, chosen, _BEST_LAP_FIRST)

@@ -15,7 +15,8 @@ from chicane.operators.telemetry import (
     LAP_SPAN,
     LAST_LAP_MS,
     PEDALS,
-    lap_traces,
+    add_distance,
+    channel_arrays,
     laps_by_slot,
     one_row_per_sample,
     period_of,
@@ -45,7 +46,8 @@ def _fixes_by_period(position_samples: DataFrame) -> DataFrame:
 def _fixes_during(laps: DataFrame, periods: DataFrame) -> DataFrame:
     """The fixes in each period that a lap touches."""
     met = laps_by_slot(laps).join(periods, CAR_SLOT)
-    return met.where(f"period BETWEEN {_FIRST_PERIOD} AND {_LAST_PERIOD}").select(*LAP, "fixes")
+    during = met.where(f"period BETWEEN {_FIRST_PERIOD} AND {_LAST_PERIOD}")
+    return during.select(*LAP_SPAN, "fixes")
 
 
 def _fixes_around(laps: DataFrame, periods: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def _fixes_around(laps: DataFrame, periods: DataFrame) -> DataFrame:
     This as-of join sorts one row per period and two per lap, and not the fixes themselves.
     """
     ends = laps.selectExpr(
-        *LAP, f"stack(2, {_FIRST_PERIOD}, -1, {_LAST_PERIOD}, 1) AS (period, side)"
+        *LAP_SPAN, f"stack(2, {_FIRST_PERIOD}, -1, {_LAST_PERIOD}, 1) AS (period, side)"
     )
     edges = periods.selectExpr(
         *CAR, "period", "0 AS side", "fixes[0] AS earliest", "element_at(fixes, -1) AS latest"
@@ -63,9 +65,9 @@ def _fixes_around(laps: DataFrame, periods: DataFrame) -> DataFrame:
     nearest = f"IF(side < 0, lag(latest) {along}, lead(earliest) {along})"
     return (
         union_all([ends, edges])
-        .selectExpr(*LAP, "side", f"{nearest} AS fix")
+        .selectExpr(*LAP_SPAN, "side", f"{nearest} AS fix")
         .where("side <> 0 AND fix IS NOT NULL")
-        .selectExpr(*LAP, "array(fix) AS fixes")
+        .selectExpr(*LAP_SPAN, "array(fix) AS fixes")
     )
 
 
@@ -79,10 +81,10 @@ def add_positions(traces: DataFrame, laps: DataFrame, position_samples: DataFram
     nearby = (
         _fixes_during(laps, periods)
         .unionByName(_fixes_around(laps, periods))
-        .groupBy(*LAP)
+        .groupBy(*LAP_SPAN)
         .agg(F.expr("flatten(sort_array(collect_list(fixes))) AS fixes"))
     )
-    timed = traces.join(nearby, LAP, "left").selectExpr(
+    timed = traces.join(nearby, LAP_SPAN, "left").selectExpr(
         "*", "transform(time_ms, ms -> lap_start_ms + ms) AS clock"
     )
     place = (interpolate_series("fixes.at", f"fixes.{axis}", "clock").alias(axis) for axis in "xy")
@@ -94,5 +96,6 @@ def lap_telemetry(
 ) -> DataFrame:
     """Every lap's samples with all channels, the distance driven and the place on the track."""
     recorded = computed_once(recorded_laps(laps, car_samples))
-    traces = add_positions(lap_traces(recorded, car_samples, PEDALS), recorded, position_samples)
-    return one_row_per_sample(traces.drop("lap_start_ms", "lap_time_ms"))
+    channels = channel_arrays(recorded, car_samples, PEDALS)
+    traces = add_distance(add_positions(channels, recorded, position_samples))
+    return one_row_per_sample(traces.select(*LAP, "time_ms", "speed", *PEDALS, "distance", *"xy"))

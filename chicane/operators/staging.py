@@ -110,7 +110,7 @@ def dedupe_results(results: DataFrame, columns: Sequence[str] | None = None) ->
     ).withColumn("points", nan_to_null("points"))
     deciding = max(map(_RESULT_PREFERENCE.index, columns or _RESULT_PREFERENCE)) + 1
     order = [F.asc_nulls_last(column) for column in _RESULT_PREFERENCE[:deciding]]
-    kept = first_per_group(staged, ["driver_id", *RACE], order)
+    kept = first_per_group(staged, RESULT, order)
     return kept.select(*RESULT, *columns) if columns else kept
 
 

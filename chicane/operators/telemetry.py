@@ -83,22 +83,35 @@ def samples_on_laps(
     )
 
 
-def lap_traces(laps: DataFrame, car_samples: DataFrame, channels: Sequence[str] = ()) -> DataFrame:
-    """Each sampled lap, with arrays of ``time_ms``, ``speed``, ``channels`` and ``distance``."""
+def channel_arrays(
+    laps: DataFrame, car_samples: DataFrame, channels: Sequence[str] = ()
+) -> DataFrame:
+    """Each sampled lap, with arrays of ``time_ms``, ``speed`` and the ``channels``."""
     arrays = [f"samples.{name} AS {name}" for name in ("time_ms", "speed", *channels)]
     return (
         samples_on_laps(laps, car_samples, channels)
         .withColumn("samples", F.sort_array("samples"))
         .selectExpr(*laps.columns, *arrays)
-        .withColumn("distance", distance_driven("time_ms", "speed"))
     )
 
 
+def add_distance(traces: DataFrame) -> DataFrame:
+    """Add the array of metres driven since the lap began."""
+    return traces.withColumn("distance", distance_driven("time_ms", "speed"))
+
+
+def lap_traces(laps: DataFrame, car_samples: DataFrame, channels: Sequence[str] = ()) -> DataFrame:
+    """Each sampled lap's :func:`channel_arrays` and ``distance``."""
+    return add_distance(channel_arrays(laps, car_samples, channels))
+
+
 def one_row_per_sample(traces: DataFrame) -> DataFrame:
     """Unpack all arrays of a trace side by side, repeating its other columns."""
     arrays = [name for name, kind in traces.dtypes if kind.startswith("array")]
-    others = [name for name in traces.columns if name not in arrays]
-    return traces.selectExpr(*others, f"inline(arrays_zip({', '.join(arrays)}))")
+    numbered = traces.selectExpr("*", f"explode(sequence(0, size({arrays[0]}) - 1)) AS _sample")
+    return numbered.selectExpr(
+        *(f"{name}[_sample] AS {name}" if name in arrays else name for name in traces.columns)
+    )
 
 
 def head_to_head_laps(laps: DataFrame, drivers: DataFrame) -> DataFrame:

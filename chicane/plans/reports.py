@@ -22,7 +22,7 @@ from chicane.operators.classification import (
     top_finishers,
 )
 from chicane.operators.laps import CAR, fastest_drivers, personal_best_laps
-from chicane.plans.parallel import for_each
+from chicane.plans.parallel import for_each, together
 from chicane.sources.files import checkpointed
 from chicane.sources.store import TableStore
 from chicane.sources.tables import read_tables
@@ -180,15 +180,20 @@ def corner_report(timing: Timing, pairs: DataFrame, store: TableStore) -> DataFr
 
     Pairs that cannot be compared are listed, with the reason, in ``uncomparable_pairs``.
     """
-    laps = timing.laps
+    laps, sessions = timing.laps, timing.sessions
     compared = checkpointed(corners.compare_laps(pairs, laps, timing.car_samples))
-    losses = store.keep("corner_time_loss", corners.corner_time_loss(compared, timing.sessions))
-    stored = _store_all(
-        store,
-        delta_time_trace=lambda: corners.delta_time_trace(compared),
-        uncomparable_pairs=lambda: corners.uncomparable_pairs(pairs, laps, compared, losses),
-        corner_loss_ranking=lambda: corners.corner_loss_ranking(losses),
-    )
-    if count := stored[UNCOMPARABLE_PAIRS].count():
-        log.warning("%d pairs cannot be compared; see %s", count, store.path(UNCOMPARABLE_PAIRS))
-    return losses
+
+    def store_losses() -> DataFrame:
+        losses = store.keep("corner_time_loss", corners.corner_time_loss(compared, sessions))
+        store.replace("corner_loss_ranking", corners.corner_loss_ranking(losses))
+        return losses
+
+    def store_trace() -> None:
+        store.replace("delta_time_trace", corners.delta_time_trace(compared))
+
+    def report_failures() -> None:
+        failed = corners.uncomparable_pairs(pairs, laps, compared, sessions)
+        if count := store.keep(UNCOMPARABLE_PAIRS, failed).count():
+            log.warning("%d pairs were not compared; see %s", count, store.path(UNCOMPARABLE_PAIRS))
+
+    return together(store.spark, store_losses, store_trace, report_failures)[0]

@@ -36,7 +36,11 @@ def check_champions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass, warn or fail for each check on the delivered data."""
+    """Pass, warn or fail for each check on the delivered data.
+
+    For a stored warehouse use ``check_warehouse`` or the ``check`` command. They add the checks on
+    keys, store the report and end with a failure if any check fails.
+    """
     tables = Warehouse.of_folder(spark, data_dir)
     checkpoint_tables(spark, tables)
     return run_checks(spark, tables, DATA_CHECKS)

@@ -46,6 +46,17 @@ def speed_at_corners(spark: SparkSession, data_dir: str) -> DataFrame:
     return corners.speed_at_corners(*inputs)
 
 
+def select_lap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lap that each side of each requested pair names, by number or as the fastest."""
+    return corners.resolve_pairs(*read_tables(spark, data_dir, "lap_pairs", "laps"))
+
+
+def uncomparable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested pairs that give no corner losses, each with the reason."""
+    pairs, laps, sessions = read_tables(spark, data_dir, "lap_pairs", "laps", "race_sessions")
+    return corners.uncomparable_pairs(pairs, laps, _comparisons(spark, data_dir), sessions)
+
+
 def delta_time_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested pair, how far the compared lap is behind along the track."""
     return corners.delta_time_trace(_comparisons(spark, data_dir)).drop("session_id")

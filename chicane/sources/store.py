@@ -49,7 +49,7 @@ class TableStore:
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_plain(namespace)}")
         self.spark = spark
         self.namespace = namespace
-        self.root = root or spark.catalog.getDatabase(namespace).locationUri
+        self.root = files.qualified(spark, root or spark.catalog.getDatabase(namespace).locationUri)
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str, catalog: bool = False) -> TableStore:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import uuid
 
 import pytest
@@ -52,6 +53,11 @@ def test_a_new_catalog_learns_tables_from_their_folders(spark, tmp_path):
     assert rows_of(spark.sql("SELECT name FROM learning.t WHERE season = 1")) == [("a",)]
 
 
+def test_a_relative_root_means_the_same_folder_to_the_catalog(spark, tmp_path):
+    TableStore(spark, os.path.relpath(tmp_path), "relative").replace("t", spark.range(3))
+    assert TableStore(spark, str(tmp_path)).read("t").count() == 3
+
+
 def test_an_unpartitioned_table_is_not_topped_up(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.replace("t", seasons(spark, (1, "a")))
