@@ -227,11 +227,11 @@ def split_standings(standings: DataFrame, championship: str) -> DataFrame:
 def index_pages(landings: DataFrame) -> DataFrame:
     """One row per landing, with its feed, season, state and number of items.
 
-    Bodies are judged where they are read, so that only a few small columns are shuffled.
+    Bodies are parsed where they are read, so that only a few small columns are shuffled.
     """
     item_count = F.coalesce(*(F.when(f.owns_file(), f.item_count()) for f in FEEDS.values()))
     fact_feeds = [name for name, feed in FEEDS.items() if feed.entries]
-    judged = landings.withColumns({"feed": feed_name(), "readable": is_readable()}).select(
+    parsed = landings.withColumns({"feed": feed_name(), "readable": is_readable()}).select(
         "fetch_id",
         "file_name",
         "fetched_at",
@@ -241,7 +241,7 @@ def index_pages(landings: DataFrame) -> DataFrame:
         F.when(F.col("readable"), item_count).alias("items"),
     )
     latest = F.expr("max(struct(fetched_at, fetch_id)).fetch_id AS latest_id")
-    return with_group_values(judged, ["file_name"], ["fetch_id"], latest).selectExpr(
+    return with_group_values(parsed, ["file_name"], ["fetch_id"], latest).selectExpr(
         "fetch_id",
         "feed",
         "season",

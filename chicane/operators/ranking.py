@@ -41,7 +41,7 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
 
 
 def top_overall(rows: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows of all, with their ``rank``."""
+    """The first ``count`` rows of all, with their ``rank``. Only those reach the window."""
     return rows.orderBy(*order).limit(count).withColumn("rank", place_in_group([], order))
 
 

@@ -70,7 +70,7 @@ def samples_on_laps(
 
     A lap runs from its start up to but excluding its end. A sample holds ``time_ms`` since that
     start, ``speed`` and the other ``channels``. The time slot is part of the join key, so a sample
-    meets only the few laps around it, and copies of a sample merge before they are shuffled.
+    meets only the few laps around it, and copies merge in each task before a lap is gathered.
     """
     slots = broadcast_if_few(laps_by_slot(laps), against=car_samples)
     fields = ", ".join(["session_time_ms - lap_start_ms AS time_ms", "speed", *channels])

@@ -16,6 +16,7 @@ from chicane.plans.parallel import for_each
 from chicane.plans.raw_layer import Seasons
 from chicane.plans.warehouse import build_warehouse
 from chicane.sources.store import TableStore
+from chicane.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +86,7 @@ def all_time_leaders(exports: TableStore, count: int = marts.BOARD_SIZE) -> Data
         if exports.exists(name)
         for board in own_boards
     ]
-    return union_all(boards) if boards else exports.spark.createDataFrame([], marts.BOARD_SCHEMA)
+    return union_all(boards) if boards else empty_table(exports.spark, marts.BOARD_SCHEMA)
 
 
 def _build_and_export(

@@ -1,4 +1,4 @@
--- Distinct timed laps, each judged against its driver's and its session's best.
+-- Distinct timed laps, each set against its driver's and its session's best.
 SELECT *, min(lap_time_ms) OVER (PARTITION BY session_id, driver) AS driver_best_ms,
        min(lap_time_ms) OVER (PARTITION BY session_id) AS session_best_ms,
        100 * lap_time_ms < 107 * driver_best_ms AS driver_quick,

@@ -3,7 +3,7 @@ WITH landed AS (
            TRY_CAST(regexp_extract(page ->> 'offset', '^ *([+-]?[0-9]+) *$', 1) AS BIGINT)
                AS page_offset,
            TRY_CAST(regexp_extract(page ->> 'total', '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS total
-    FROM judged_landings
+    FROM parsed_landings
     WHERE is_latest AND page IS NOT NULL
 ), expected AS (
     SELECT prefix, series, unnest(range(0, total, 100)) AS page_offset, total

@@ -9,7 +9,7 @@ WITH lists AS (
         WHEN feed LIKE '%standings' THEN json_extract(page, '$.StandingsTable.StandingsLists[*]')
         ELSE json_extract(page, '$.RaceTable.Races[*]')
     END AS items
-    FROM judged_landings
+    FROM parsed_landings
     WHERE is_latest AND page IS NOT NULL AND feed <> 'unknown'
 )
 SELECT feed, prefix, file_name, fetched_at, fetch_id,

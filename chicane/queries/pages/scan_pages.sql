@@ -10,4 +10,4 @@ SELECT fetch_id, feed,
             WHEN page IS NULL THEN 'unreadable'
             ELSE 'current' END AS state,
        CASE WHEN state = 'current' AND feed <> 'unknown' THEN coalesce(n, 0) END AS item_count
-FROM judged_landings LEFT JOIN counted USING (fetch_id)
+FROM parsed_landings LEFT JOIN counted USING (fetch_id)

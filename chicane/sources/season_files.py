@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chicane.sources import files
 from chicane.sources.csv_files import csv_reader, csv_writer
+from chicane.sources.tables import empty_table
 
 FORMATS = ("parquet", "csv")
 
@@ -47,8 +48,7 @@ def read_datasets(
     """The chosen datasets, by default all, from one format."""
     chosen = saved_datasets(spark, folder, file_format) if chosen is None else chosen
     if not chosen:
-        typed = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _COLUMNS.items())
-        return spark.range(0).selectExpr(*typed).limit(0)
+        return empty_table(spark, SCHEMA)
     root = f"{folder}/{file_format}"
     reader = csv_reader(spark, SCHEMA) if file_format == "csv" else spark.read.schema(SCHEMA)
     paths = [f"{root}/year={year}/session_type={kind}" for year, kind in sorted(chosen)]

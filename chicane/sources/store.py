@@ -20,6 +20,10 @@ def _plain(name: str) -> str:
     return name
 
 
+def _layout_of(rows: DataFrame, partition_by: Sequence[str]) -> dict[str, Any]:
+    return {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
+
+
 def _writer(
     rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True
 ) -> DataFrameWriter:
@@ -36,8 +40,8 @@ class TableStore:
     table in that namespace's location. With both, the catalog tables point at the folders, so the
     rows are written once.
 
-    A table's schema is noted in its folder after the rows. A folder without the note is a write
-    that did not finish, and does not count as a table.
+    A table's schema is noted in its folder after the rows. A folder with neither that note nor
+    Spark's own success marker is a write that did not finish, and does not count as a table.
     """
 
     def __init__(
@@ -53,7 +57,10 @@ class TableStore:
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str, catalog: bool = False) -> TableStore:
-        """An empty store whose files last as long as the application."""
+        """An empty store whose files last as long as the application.
+
+        With ``catalog`` it gets a namespace of its own, which a lasting catalog will keep.
+        """
         root = files.scratch_folder(spark, _plain(purpose))
         if not catalog:
             return cls(spark, root)
@@ -65,11 +72,11 @@ class TableStore:
         return f"{self.root}/{_plain(name)}"
 
     def exists(self, name: str) -> bool:
-        return self.read_note(name, _LAYOUT) is not None
+        return self._layout(name) is not None
 
     def read(self, name: str) -> DataFrame:
         """The table with the columns, order and types that were written."""
-        layout = self.read_note(name, _LAYOUT)
+        layout = self._layout(name)
         if layout is None:
             raise FileNotFoundError(f"No complete table at {self.path(name)}")
         schema = StructType.fromJson(layout["schema"])
@@ -94,8 +101,7 @@ class TableStore:
             writer.saveAsTable(f"{self.namespace}.{name}")
         else:
             writer.save()
-        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
-        self.write_note(name, _LAYOUT, layout)
+        self.write_note(name, _LAYOUT, _layout_of(rows, partition_by))
 
     def replace_unless_empty(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
@@ -106,15 +112,14 @@ class TableStore:
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others' files alone."""
-        layout = self.read_note(name, _LAYOUT)
+        layout = self._layout(name)
         if layout is not None and layout["partition_by"] != list(partition_by):
             raise ValueError(f"{name} is not partitioned by {', '.join(partition_by)}")
         _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic").save(
             self.path(name)
         )
         if layout is None:
-            layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
-            self.write_note(name, _LAYOUT, layout)
+            self.write_note(name, _LAYOUT, _layout_of(rows, partition_by))
         if self.namespace:
             self.spark.catalog.recoverPartitions(self._register(name, rows.schema, partition_by))
 
@@ -130,6 +135,16 @@ class TableStore:
         """Keep a little JSON beside a table's rows, until the table is replaced whole."""
         files.write_note(self.spark, f"{self.path(name)}/_{topic}.json", note)
 
+    def _layout(self, name: str) -> dict[str, Any] | None:
+        """The noted layout, or else that of a complete folder which another Spark job wrote."""
+        if layout := self.read_note(name, _LAYOUT):
+            return layout
+        entries = files.list_names(self.spark, self.path(name))
+        if "_SUCCESS" not in entries or all(entry.startswith(("_", ".")) for entry in entries):
+            return None
+        partition_by = {entry.partition("=")[0] for entry in entries if "=" in entry}
+        return _layout_of(self.spark.read.parquet(self.path(name)), sorted(partition_by))
+
     def _register(self, name: str, schema: StructType, partition_by: Sequence[str]) -> str:
         """The table's catalog name. A catalog that lacks the table learns it from the folder."""
         table = f"{self.namespace}.{name}"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chicane.sources import files
+from chicane.sources.tables import empty_table
 
 _MOST_LISTED_VALUES = 1000
 
@@ -73,8 +74,10 @@ class LiveTable:
         return next((b for b in newest_first if files.exists(spark, self._marker(b))), -1)
 
     def _scan(self, spark: SparkSession, batches: Sequence[int]) -> DataFrame:
-        reader = spark.read.schema(f"{self.schema}, batch_id BIGINT")
-        return reader.parquet(*map(self._path, batches))
+        schema = f"{self.schema}, batch_id BIGINT"
+        if not batches:
+            return empty_table(spark, schema)
+        return spark.read.schema(schema).parquet(*map(self._path, batches))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         order = ", ".join(f"{column} DESC" for column in (*self.version, "batch_id"))

@@ -58,6 +58,18 @@ def test_a_relative_root_means_the_same_folder_to_the_catalog(spark, tmp_path):
     assert TableStore(spark, str(tmp_path)).read("t").count() == 3
 
 
+def test_tables_that_other_jobs_wrote_are_read_and_protected(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    seasons(spark, (1, "a")).write.parquet(store.path("flat"))
+    seasons(spark, (1, "a")).write.partitionBy("season").parquet(store.path("split"))
+    store.replace_unless_empty("flat", seasons(spark))
+    with pytest.raises(ValueError, match="not partitioned"):
+        store.replace_partitions("flat", seasons(spark, (2, "b")), ["season"])
+    store.replace_partitions("split", seasons(spark, (2, "b")), ["season"])
+    assert rows_of(store.read("flat")) == [(1, "a")]
+    assert rows_of(store.read("split"), "season", "name") == [(1, "a"), (2, "b")]
+
+
 def test_an_unpartitioned_table_is_not_topped_up(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.replace("t", seasons(spark, (1, "a")))
