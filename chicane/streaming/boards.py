@@ -7,6 +7,7 @@ counts however late it comes. After each batch only the boards that changed are
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from chicane.operators.laps import CAR
 from chicane.operators.ranking import ranked
 from chicane.operators.season import championship_sessions, season_dataset
 from chicane.operators.skew import with_group_values
-from chicane.sources.files import checkpointed
 from chicane.streaming.live_table import LiveTable, start_sink, touched
 
 
@@ -42,13 +42,14 @@ def _keep_ranked(
     interval: str | None,
 ) -> StreamingQuery:
     """Store ``rank`` of each board that has changed totals. The key's first column is the board."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = checkpointed(batch)
-        stored = table.read(changed.sparkSession, batch_id - 1)
-        rivals = stored.where(touched(changed, table.key[0])).select(*changed.columns)
-        unchanged = rivals.join(changed, list(table.key), "left_anti")
-        table.upsert(rank(changed.unionByName(unchanged)), batch_id)
+    unranked = replace(table, folder=f"{folder}/totals", schema=totals.schema.toNullable().toDDL())
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        unranked.upsert(changed, batch_id)
+        stored_changes = unranked.versions(spark, batch_id).where(f"batch_id = {batch_id}")
+        boards = unranked.read(spark, batch_id).where(touched(stored_changes, table.key[0]))
+        table.upsert(rank(boards), batch_id)
 
     return start_sink(totals, folder, write_batch, "update", interval)
 

@@ -17,6 +17,7 @@ from chicane.operators.telemetry import (
     CAR_SLOT,
     LAP_SPAN,
     laps_by_slot,
+    recorded_laps,
     samples_by_slot,
     samples_on_laps,
     spanned_laps,
@@ -49,7 +50,7 @@ def _summary_table(folder: str) -> LiveTable:
 def lap_summaries(laps: DataFrame, car_samples: DataFrame) -> DataFrame:
     """Speed and pedal use on each lap that has samples."""
     return (
-        samples_on_laps(laps.select(*LAP_SPAN), car_samples, ["throttle", "brake"])
+        samples_on_laps(recorded_laps(laps, car_samples), car_samples, ["throttle", "brake"])
         .selectExpr(*LAP_SPAN, "inline(samples)")
         .groupBy(*LAP_SPAN)
         .agg(
