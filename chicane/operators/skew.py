@@ -21,9 +21,8 @@ SMALL_INPUT_BYTES = "spark.chicane.smallInputBytes"
 ROWS_PER_TASK = "spark.chicane.rowsPerTask"
 _DEFAULTS = {SMALL_INPUT_BYTES: 16 * 1024 * 1024, ROWS_PER_TASK: 1_000_000}
 
-# Bounds the one table that a skewed join broadcasts. Keys beyond it each hold less than a
-# ten-thousandth of the rows, and are joined whole.
-_MOST_HOT_KEYS = 10_000
+# A hot key holds at least this share of all rows, so there are at most 100,000 to broadcast.
+HOT_SHARE = 1e-5
 
 # Narrow rows, such as ids and times: some tens of megabytes.
 MOST_BROADCAST_ROWS = 500_000
@@ -51,11 +50,22 @@ def computed_once(rows: DataFrame) -> DataFrame:
     return rows if stored or is_small(rows) else checkpointed(rows)
 
 
+def _parts_needed(rows: DataFrame, weight: int = 1) -> Column:
+    """The aggregate ``_load``: how many tasks' worth of rows a group holds."""
+    return (F.count("*") / max(1, _setting(rows, ROWS_PER_TASK) // weight)).alias("_load")
+
+
+def _hot_among(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hot keys of ``groups``, by their ``_load``, and the ``_parts`` that each is cut into."""
+    return (
+        groups.selectExpr("sum(_load) AS _all", "collect_list(if(_load > 1, struct(*), NULL)) _big")
+        .selectExpr(f"inline(filter(_big, big -> big._load >= {HOT_SHARE} * _all))")
+        .selectExpr(*keys, "ceil(_load) AS _parts")
+    )
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame:
-    """Keys with more rows than one task should take, and the ``_parts`` that each needs."""
-    rows_per_part = max(1, _setting(rows, ROWS_PER_TASK) // weight)
-    sizes = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_part}) AS _parts"))
-    return sizes.where("_parts > 1")
+    return _hot_among(rows.groupBy(*keys).agg(_parts_needed(rows, weight)), keys)
 
 
 def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -113,17 +123,39 @@ def skew_join(
     if how not in ("inner", "left"):
         raise ValueError(f"A skewed join is inner or left, not {how!r}")
     keys = list(keys)
-    if is_small(rows, lookup):
-        return rows.join(lookup, keys, how)
-    hot = _hot_keys(rows if counted_in is None else counted_in, keys, weight)
-    hot = F.broadcast(hot.orderBy(F.desc("_parts"), *keys).limit(_MOST_HOT_KEYS))
+    hot = F.broadcast(_hot_keys(rows if counted_in is None else counted_in, keys, weight))
+    return _join_in_parts(rows, hot, lookup.join(hot, keys, "left"), keys, spread_by, how)
+
+
+def _join_in_parts(
+    rows: DataFrame,
+    hot: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    spread_by: Sequence[str],
+    how: str,
+) -> DataFrame:
     part = F.expr(f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_parts, 1))")
     every_part = F.expr("explode(sequence(0L, coalesce(_parts, 1) - 1))")
     dealt = rows.join(hot, keys, "left").withColumn("_part", part).drop("_parts")
-    copies = lookup.join(hot, keys, "left").withColumn("_part", every_part).drop("_parts")
+    copies = lookup.withColumn("_part", every_part).drop("_parts")
     return dealt.join(copies, [*keys, "_part"], how).drop("_part")
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    weight: int = 1,
+) -> DataFrame:
+    """Join a stored, narrow ``lookup``: broadcast if its row count allows, else by a skewed join."""
+    if lookup.count() <= MOST_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return skew_join(rows, lookup, keys, spread_by, how, weight)
+
+
 def keep_matching(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
@@ -140,5 +172,13 @@ def keep_matching(
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], *aggregates: Column
 ) -> DataFrame:
-    """Put each group's aggregates on its rows, without the window that would gather the group."""
-    return skew_join(rows, rows.groupBy(*keys).agg(*aggregates), keys, spread_by, "left")
+    """Put each group's aggregates on its rows, without the window that would gather the group.
+
+    One aggregation yields both the values and the sizes by which hot groups are split.
+    """
+    keys = list(keys)
+    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    groups = keyed.groupBy(*keys).agg(*aggregates, _parts_needed(rows))
+    lookup = groups.withColumn("_parts", F.ceil("_load")).drop("_load")
+    hot = F.broadcast(_hot_among(groups, keys))
+    return _join_in_parts(rows, hot, lookup, keys, spread_by, "left")
