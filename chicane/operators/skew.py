@@ -15,7 +15,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chicane.sources.files import checkpointed
+from chicane.sources.files import Stored, checkpointed
 
 SMALL_INPUT_BYTES = "spark.chicane.smallInputBytes"
 ROWS_PER_TASK = "spark.chicane.rowsPerTask"
@@ -144,16 +144,16 @@ def _join_in_parts(
 
 def lookup_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: Stored,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
     weight: int = 1,
 ) -> DataFrame:
-    """Join a stored, narrow ``lookup``: broadcast if its row count allows, else by a skewed join."""
-    if lookup.count() <= MOST_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return skew_join(rows, lookup, keys, spread_by, how, weight)
+    """Join a narrow, counted ``lookup``: by broadcast if it is small, else by a skewed join."""
+    if lookup.size <= MOST_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup.rows), list(keys), how)
+    return skew_join(rows, lookup.rows, keys, spread_by, how, weight)
 
 
 def keep_matching(

@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -95,3 +96,20 @@ def written(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, 'rows')}/table"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Stored(NamedTuple):
+    """Rows that were :func:`written`, and their number or another total."""
+
+    rows: DataFrame
+    size: int
+
+    def select(self, *columns: str) -> Stored:
+        return Stored(self.rows.selectExpr(*columns), self.size)
+
+
+def stored(rows: DataFrame, total: str = "count(*)") -> Stored:
+    """Write the rows, and work out the SQL aggregate ``total`` on the way, without another job."""
+    seen = Observation()
+    table = written(rows.observe(seen, F.expr(total).alias("total")))
+    return Stored(table, seen.get["total"] or 0)
