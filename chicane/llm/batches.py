@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 2 << 20
+# Small batches keep their arrays in the processor's cache. Large ones suit work that is done once
+# per distinct word or shingle of a batch.
+SMALL_BATCH, LARGE_BATCH = 1 << 18, 1 << 21
 
 # What a row costs beside its content, so that a batch of empty rows is bounded as well.
 _ROW_BYTES = 16
@@ -24,7 +26,7 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def by_bytes(arrays: Iterable[pa.Array], max_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
+def by_bytes(arrays: Iterable[pa.Array], max_bytes: int = SMALL_BATCH) -> Iterator[pa.Array]:
     """Slice arrays of texts or of id lists, in order, to at most ``max_bytes`` each.
 
     A row that is larger than that makes a batch of its own.
@@ -58,7 +60,7 @@ def append_columns(
     source: Column,
     schema: str,
     compute: Callable[[Iterator[pa.Array]], Iterable[Sequence[Any]]],
-    max_bytes: int = BATCH_BYTES,
+    max_bytes: int = SMALL_BATCH,
 ) -> DataFrame:
     """Add the columns of ``schema``, which replace any of the same name.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.operators.skew import lookup_join
-from chicane.sources.files import written
+from chicane.sources.files import Stored, stored
 
 _EDGES = "node long, root long"
 
@@ -36,7 +36,7 @@ def _batches_as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield from _as_stars(pa.table(batch)).to_batches()
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Stored:
     """For two columns of linked nodes, each ``node`` with the least one it reaches, its ``root``.
 
     Roots themselves get no row. Each round deals the edges by their greater end into tasks of
@@ -44,22 +44,23 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
     Edges are contracted before the shuffle too, and never gathered by root, so a component of any
     size stays spread out.
     """
-    edges = written(edges.toDF("node", "root"))
+    edges, n_edges = stored(edges.toDF("node", "root"))
     while True:
-        n_tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        stars = written(
+        n_tasks = max(1, math.ceil(n_edges / edges_per_task))
+        stars = stored(
             edges.mapInArrow(_batches_as_stars, _EDGES)
             .groupBy(F.pmod(F.xxhash64("node"), F.lit(n_tasks)))
             .applyInArrow(_as_stars, _EDGES)
         )
-        roles = stars.selectExpr("inline(array(struct(node, root), struct(root node, NULL root)))")
-        nodes = roles.groupBy("node").agg(
-            F.min("root").alias("root"),
-            F.expr("min(coalesce(root, node)) < max(coalesce(root, node)) AS unsettled"),
-        )
-        nodes = written(nodes.where("root IS NOT NULL"))
-        if nodes.where("unsettled").isEmpty():
-            return nodes.drop("unsettled")
-        above = nodes.selectExpr("node AS root", "root AS above")
-        skipping = lookup_join(stars, above, ["root"], ["node"], "left")
-        edges = written(skipping.selectExpr("node", "coalesce(above, root) AS root"))
+        if n_tasks == 1:
+            return stars
+        # Stars of different tasks agree once no node has two roots, or is both root and member.
+        roles = "inline(array(struct(node, root), struct(root AS node, root)))"
+        nodes = stars.rows.selectExpr(roles).groupBy("node")
+        nodes = nodes.agg(F.min("root").alias("root"), F.max("root").alias("rival"))
+        members = stored(nodes.where("root < node"))
+        if members.rows.where("root < rival").isEmpty():
+            return members.select("node", "root")
+        above = members.select("node AS root", "root AS above")
+        skipping = lookup_join(stars.rows, above, ["root"], ["node"], "left")
+        edges, n_edges = stored(skipping.selectExpr("node", "coalesce(above, root) AS root"))

@@ -19,7 +19,7 @@ from chicane.llm.markup import HEADINGS, OPEN, ROOT, TEXT, Role, tokenize_pages
 from chicane.llm.templates import Page, Template, deduce_template, fill_slots
 from chicane.llm.urls import url_host
 from chicane.operators.skew import lookup_join
-from chicane.sources.files import written
+from chicane.sources.files import stored
 
 _CONTAINERS = frozenset(["article", "main", "section", "div", "td", "center", "form"])
 
@@ -171,7 +171,7 @@ def extract_articles(
     load = f"greatest(count(*) / {cohort_pages}, sum(octet_length(html)) / {cohort_bytes})"
     large = pages.groupBy("site").agg(F.expr(f"ceil({load}) AS cohorts")).where("cohorts > 1")
     return (
-        lookup_join(pages, written(large), ["site"], ["page_id", "html"], "left")
+        lookup_join(pages, stored(large), ["site"], ["page_id", "html"], "left")
         .withColumn("cohort", F.expr("pmod(xxhash64(page_id, html), coalesce(cohorts, 1))"))
         .drop("cohorts")
         .groupBy("site", "cohort")

@@ -18,7 +18,7 @@ from chicane.llm.documents import identity, whole_rows
 from chicane.llm.shingles import shared_shingles, with_shingles
 from chicane.operators.ranking import first_per_group, top_per_group
 from chicane.operators.skew import lookup_join, skew_join, with_group_values
-from chicane.sources.files import written
+from chicane.sources.files import Stored, stored, written
 from chicane.sources.tables import empty_table
 
 # By this factor, each round lets more sets of a shingle's list probe the others.
@@ -33,20 +33,11 @@ def _prefix_length(percent: int) -> str:
 
 
 def _joinable_sets(
-    docs: DataFrame, classes: DataFrame, width: int, percent: int, orders: int
+    docs: DataFrame, wanted: DataFrame, width: int, percent: int, orders: int
 ) -> DataFrame:
-    """The distinct sets that may have a partner, numbered as ``node``, with their ``prefixes``.
-
-    A set whose rarest shingles, a whole prefix of them, occur nowhere else has no candidate.
-    """
-    n_shingles = classes.agg(F.sum("size")).first()[0] or 0
-    wanted = (
-        classes.join(shared_shingles(docs, width, n_shingles), "tag")
-        .where(f"100 * shared >= {percent} * size")
-        .select("first.document")
-    )
+    """The sets of the ``wanted`` documents, numbered as ``node``, with their hashed ``prefixes``."""
     texts = docs.select(identity("text"), "text")
-    texts = lookup_join(texts, written(wanted), ["document"], ["document"])
+    texts = lookup_join(texts, stored(wanted), ["document"], ["document"])
     prefixes = (
         f"slice(sort_array(transform(shingles, s -> xxhash64(s, {order}))), 1, prefix_length)"
         for order in range(1, orders)
@@ -56,7 +47,7 @@ def _joinable_sets(
         .withColumn("prefix_length", F.expr(_prefix_length(percent)))
         .withColumn("prefixes", F.expr(f"array({', '.join(prefixes)})"))
         .withColumn("node", F.monotonically_increasing_id())
-        .select("node", "digest", "size", "shingles", "prefixes")
+        .select("node", "document", "digest", "size", "shingles", "prefixes")
     )
 
 
@@ -82,32 +73,35 @@ def _prefix_index(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _unsettled(index: DataFrame, roots: DataFrame) -> DataFrame:
+def _unsettled(index: DataFrame, roots: Stored) -> DataFrame:
     """The entries of the lists that still span several components, each with its ``root``.
 
     An entry is an ``outsider`` unless it belongs to a component that has the most entries of its
-    list, and several. Every pair that is still open has an outsider in it.
+    list, and several. Every pair that is still open has an outsider in it. Entries that are out of
+    reach of their whole list are dropped.
     """
     entries = lookup_join(index, roots, ["node"], ["shingle"], "left")
     entries = entries.withColumn("root", F.coalesce("root", "node"))
+    extremes = F.min("least").alias("least"), F.max("widest").alias("widest")
     lists = (
-        entries.groupBy("shingle", "root")
-        .count()
+        entries.selectExpr("shingle", "root", "size AS least", "reach AS widest")
+        .groupBy("shingle", "root")
+        .agg(F.count("*").alias("n"), *extremes)
         .groupBy("shingle")
-        .agg(F.expr("count(*) AS n_roots"), F.expr("max(struct(count, root)) AS main"))
-        .where("n_roots > 1")
-        .selectExpr("shingle", "if(main.count > 1, main.root, NULL) AS main_root")
+        .agg(F.count("*").alias("n_roots"), F.expr("max(struct(n, root)) AS main"), *extremes)
+        .where("n_roots > 1 AND least <= widest")
+        .selectExpr("shingle", "least", "widest", "if(main.n > 1, main.root, NULL) AS main_root")
     )
     return (
-        lookup_join(entries, written(lists), ["shingle"], ["node"])
-        .withColumn("outsider", F.expr("root IS DISTINCT FROM main_root"))
-        .drop("main_root")
+        lookup_join(entries, stored(lists), ["shingle"], ["node"])
+        .where("least <= reach AND size <= widest")
+        .selectExpr(*entries.columns, "root IS DISTINCT FROM main_root AS outsider")
     )
 
 
-def _candidates(entries: DataFrame, probes: DataFrame, n_probes: int) -> DataFrame:
+def _candidates(entries: DataFrame, probes: Stored, n_probes: int) -> DataFrame:
     """Pair each probe with the entries of other components in its list that are within reach."""
-    probes = probes.selectExpr("shingle", "struct(node, root, size, reach) AS probe")
+    probes = probes.select("shingle", "struct(node, root, size, reach) AS probe")
     return (
         lookup_join(entries, probes, ["shingle"], ["node"], weight=n_probes)
         .where("root != probe.root AND size <= probe.reach AND probe.size <= reach")
@@ -129,7 +123,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(f"{in_all_orders} AND {similar}").select("probe", "node")
 
 
-def _linked_roots(sets: DataFrame, percent: int) -> DataFrame:
+def _linked_roots(sets: DataFrame, percent: int) -> Stored:
     """The connected components of all similar pairs of sets, as ``node`` and ``root``.
 
     In each round some outsiders of every list probe the rest of it and then leave it. Those with
@@ -137,41 +131,49 @@ def _linked_roots(sets: DataFrame, percent: int) -> DataFrame:
     The rounds end only when no list has an outsider left, so no link that matters is missed.
     """
     index = written(_prefix_index(sets, percent))
-    roots = empty_table(sets.sparkSession, "node: long, root: long")
+    roots = Stored(empty_table(sets.sparkSession, "node: long, root: long"), 0)
     n_probes = 1
     while True:
-        entries = written(_unsettled(index, roots))
-        outsiders = entries.where("outsider")
-        if not (n_outsiders := outsiders.count()):
+        entries, n_outsiders = stored(_unsettled(index, roots), "count_if(outsider)")
+        if not n_outsiders:
             return roots
         turn = [F.expr("size / (size + reach)"), "node"]
-        probes = written(top_per_group(outsiders, ["shingle"], turn, n_probes))
+        probes = stored(top_per_group(entries.where("outsider"), ["shingle"], turn, n_probes))
         links = _verified(written(_candidates(entries, probes, n_probes)), sets, percent)
-        roots = connected_components(roots.union(links))
-        if probes.count() == n_outsiders:
+        roots = connected_components(roots.rows.union(links))
+        if probes.size == n_outsiders:
             return roots
-        index = entries.drop("root", "outsider").join(probes, ["shingle", "node"], "left_anti")
+        index = entries.drop("root", "outsider").join(probes.rows, ["shingle", "node"], "left_anti")
         n_probes *= _PROBE_GROWTH
 
 
-def _groups(docs: DataFrame, width: int, percent: int, orders: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's set, and for each non-empty set's ``digest`` the ``first`` document of its group."""
+def _with_leaders(docs: DataFrame, width: int, percent: int, orders: int) -> DataFrame:
+    """Each row's ``document`` and set ``size``, and the document that is its group's ``leader``."""
     if not (0 < percent <= 100 and width > 0 and orders > 1):
         raise ValueError("The join needs 1 to 100 percent, a positive width and several orders.")
     rows = with_shingles(docs.select(identity("text"), "text"), width, members=False)
-    rows = written(rows.drop("text"))
+    rows, n_shingles = stored(rows.drop("text"), "sum(size)")
     first = F.expr("min(struct(document.doc_id IS NULL AS unnamed, document)) AS first")
-    classes = written(rows.where("size > 0").groupBy("digest", "tag", "size").agg(first))
-    sets = _joinable_sets(docs, classes, width, percent, orders)
-    members = written(
-        sets.select("node", "digest")
-        .join(_linked_roots(sets, percent), "node", "left")
-        .join(classes, "digest")
-        .selectExpr("digest", "coalesce(root, node) AS root", "first")
+    copies = rows.where("size > 0").groupBy("digest", "tag", "size").agg(first, F.expr("count(*) n"))
+    # A set whose rarest shingles, a whole prefix of them, occur nowhere else has no candidate.
+    wanted = (
+        copies.join(shared_shingles(docs, width, n_shingles), "tag")
+        .where(f"100 * shared >= {percent} * size")
+        .select("first.document")
+    )
+    sets = _joinable_sets(docs, wanted, width, percent, orders)
+    members = sets.select("node", "document", "digest")
+    members = lookup_join(members, _linked_roots(sets, percent), ["node"], ["node"], "left")
+    members = members.withColumn("root", F.coalesce("root", "node"))
+    leaders = (
+        with_group_values(members, ["root"], ["node"], first)
+        .select("digest", "first")
+        .union(copies.where("n > 1").select("digest", "first"))
+        .groupBy("digest")
+        .agg(F.expr("min(first).document AS leader"))
     )
-    led = with_group_values(members, ["root"], ["digest"], F.min("first").alias("leader"))
-    groups = classes.join(led.select("digest", "leader"), "digest", "left")
-    return rows, groups.selectExpr("digest", "coalesce(leader, first).document AS first")
+    led = lookup_join(rows, stored(leaders), ["digest"], ["document"], "left")
+    return led.selectExpr("document", "size", "coalesce(leader, document) AS leader")
 
 
 def near_duplicate_groups(
@@ -187,9 +189,8 @@ def near_duplicate_groups(
     with a null or shared id are grouped by their texts like any other, and a group without any id
     has a null ``component_id``. Other columns are ignored. No rows give no rows.
     """
-    rows, groups = _groups(docs, width, percent, orders)
-    return skew_join(rows, groups, ["digest"], ["document"], "left").selectExpr(
-        "document.doc_id", "size AS n_shingles", "coalesce(first, document).doc_id AS component_id"
+    return _with_leaders(docs, width, percent, orders).selectExpr(
+        "document.doc_id", "size AS n_shingles", "leader.doc_id AS component_id"
     )
 
 
@@ -201,7 +202,6 @@ def drop_near_duplicates(
     A null id comes last, and a hash of the text decides between equal ids. Rows without words are
     groups of their own and stay, but like all rows only once if id and text are both repeated.
     """
-    rows, groups = _groups(docs, width, percent, orders)
-    wordless = rows.where("size = 0").select("document")
-    staying = groups.selectExpr("first AS document").union(wordless).distinct()
+    leaders = _with_leaders(docs, width, percent, orders).where("document = leader")
+    staying = leaders.select("document").distinct()
     return whole_rows(docs, "text").join(staying, "document").select("row.*")

@@ -19,7 +19,7 @@ from chicane.llm.documents import identity, whole_rows
 from chicane.llm.words import WORD
 from chicane.operators.ranking import sum_so_far
 from chicane.operators.skew import lookup_join
-from chicane.sources.files import written
+from chicane.sources.files import Stored, stored, written
 
 # A source's documents and slots are ranked in 2 ** 12 stripes, so no task holds a whole source.
 _STRIPE_BITS = 12
@@ -33,7 +33,7 @@ class Mix(NamedTuple):
     """
 
     sizes: DataFrame
-    targets: DataFrame
+    targets: Stored
     spans: DataFrame
 
 
@@ -110,19 +110,21 @@ def schedule(targets: DataFrame, block_tokens: int) -> DataFrame:
         .selectExpr("id AS slot", f"{mirrored} AS point")
         .withColumn("band", F.expr(f"point div {band}"))
     )
-    slots = lookup_join(points, bands, ["band"], ["slot"]).where("point >= low AND point < high")
+    at_most = n_sources + n_blocks // band
+    slots = lookup_join(points, Stored(bands, at_most), ["band"], ["slot"])
+    slots = slots.where("point >= low AND point < high")
     stripe = f"slot >> {max(0, bits - _STRIPE_BITS)}"
     ranked = _with_start(slots.select("place", "slot"), stripe, ["slot"], "1")
     return ranked.selectExpr("slot", "place", "start AS block")
 
 
-def _with_targets(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    key = F.struct("source").alias("source_key")
+def _with_targets(sizes: DataFrame, targets: Stored) -> DataFrame:
+    key = "struct(source) AS source_key"
     lookup = targets.select(key, "place", "source_size", "target", "quota")
-    return lookup_join(sizes.select("*", key), lookup, ["source_key"], ["document"])
+    return lookup_join(sizes.selectExpr("*", key), lookup, ["source_key"], ["document"])
 
 
-def _blocks(sizes: DataFrame, targets: DataFrame, block_tokens: int, seed: int) -> DataFrame:
+def _blocks(sizes: DataFrame, targets: Stored, block_tokens: int, seed: int) -> DataFrame:
     """The pieces of documents that make up each source's blocks, up to its quota."""
     passes = (
         _with_targets(sizes, targets)
@@ -172,9 +174,9 @@ def mix_sources(
     size = F.regexp_count(text_or_empty("text"), F.lit(WORD)).cast("long").alias("size")
     source = F.col("source").cast("string").alias("source")
     sizes = written(docs.select(identity("source", "text"), source, size).distinct())
-    targets = written(source_targets(sizes, weight, volume, max_epochs))
-    blocks = _blocks(sizes, targets, block_tokens, seed)
-    return Mix(sizes, targets, schedule(targets, block_tokens).join(blocks, ["place", "block"]))
+    targets = stored(source_targets(sizes, weight, volume, max_epochs))
+    slots, blocks = schedule(targets.rows, block_tokens), _blocks(sizes, targets, block_tokens, seed)
+    return Mix(sizes, targets, slots.join(blocks, ["place", "block"]))
 
 
 def tokens_taken(mix: Mix) -> DataFrame:

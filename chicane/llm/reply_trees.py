@@ -9,7 +9,7 @@ from chicane.llm.batches import text_or_empty
 from chicane.llm.chat_template import render_conversations
 from chicane.operators.ranking import first_per_group, place_in_group, top_per_group
 from chicane.operators.skew import lookup_join
-from chicane.sources.files import written
+from chicane.sources.files import Stored, stored, written
 
 _MESSAGE = ["tree", "message_id"]
 _BRANCH = ["tree", "leaf_id"]
@@ -20,33 +20,33 @@ def _keyed(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr("struct(conv_id) AS tree", *columns)
 
 
-def _ancestor_tables(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+def _ancestor_tables(links: Stored) -> tuple[list[Stored], DataFrame]:
     """Each message's ``ancestor`` 1, 2, 4, ... replies up; and the messages that reach no root.
 
     Each table is the self-join of the one before. Only a cycle can keep it from shrinking.
     """
-    replies = links.selectExpr("tree", "message_id AS reply", "parent_id AS message_id")
-    above = links.selectExpr("tree", "message_id", "message_id AS ancestor")
-    tables, n_before = [], None
+    replies = links.rows.selectExpr("tree", "message_id AS reply", "parent_id AS message_id")
+    above = links.select("tree", "message_id", "message_id AS ancestor")
+    tables: list[Stored] = []
     while True:
         joined = lookup_join(replies, above, _MESSAGE, ["reply"])
-        above = written(joined.selectExpr("tree", "reply AS message_id", "ancestor"))
-        if (n_rows := above.count()) in (0, n_before):
-            return tables, above
+        above = stored(joined.selectExpr("tree", "reply AS message_id", "ancestor"))
+        if not above.size or tables and above.size == tables[-1].size:
+            return tables, above.rows
         tables.append(above)
-        n_before = n_rows
-        replies = above.selectExpr("tree", "message_id AS reply", "ancestor AS message_id")
+        replies = above.rows.selectExpr("tree", "message_id AS reply", "ancestor AS message_id")
 
 
-def _paths(links: DataFrame) -> DataFrame:
+def _paths(links: Stored) -> DataFrame:
     """Every root-to-leaf path, as a row per message with its ``height`` above the leaf.
 
     The longest jumps come first, so the rows about double each round and are never more than
     the result has.
     """
     tables, rootless = _ancestor_tables(links)
-    answered = links.selectExpr("tree", "parent_id AS message_id").union(rootless.select(*_MESSAGE))
-    leaves = links.join(answered.distinct(), _MESSAGE, "left_anti")
+    answered = links.rows.select("tree", "parent_id")
+    no_leaves = rootless.select(*_MESSAGE).union(answered).distinct()
+    leaves = links.rows.join(no_leaves, _MESSAGE, "left_anti")
     paths = written(leaves.selectExpr("tree", "message_id AS leaf_id", "message_id", "0L AS height"))
     for level, ancestors in reversed(list(enumerate(tables))):
         jumped = f"struct(ancestor AS message_id, height + {2**level} AS height)"
@@ -60,16 +60,16 @@ def _paths(links: DataFrame) -> DataFrame:
 
 def _format_best(links: DataFrame, texts: DataFrame, branches: int) -> DataFrame:
     """Choose the paths by ids and scores alone, so that texts are moved only once they are wanted."""
-    links = written(links)
-    paths = _paths(links)
+    counted = stored(links)
+    paths = _paths(counted)
     scored = (
-        lookup_join(paths, links.drop("parent_id"), _MESSAGE, ["leaf_id"])
+        lookup_join(paths, counted.select(*_MESSAGE, "score"), _MESSAGE, ["leaf_id"])
         .groupBy(*_BRANCH)
         .agg(F.expr("round(avg(score), 9) AS score"), F.expr("count(*) AS length"))
     )
     order = [F.desc_nulls_last("score"), F.desc("length"), "leaf_id"]
     best = top_per_group(scored, ["tree"], order, branches, "branch").drop("length")
-    chosen = written(paths.join(best, _BRANCH))
+    chosen = stored(paths.join(best, _BRANCH))
     turns = lookup_join(texts, chosen, _MESSAGE, ["message_id"]).withColumn("turn", -F.col("height"))
     rendered = render_conversations(turns, ["tree", "branch", "leaf_id", "score"])
     return rendered.select("tree.conv_id", *rendered.columns[1:])

@@ -13,12 +13,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chicane.llm.batches import append_columns, as_lists, by_bytes, offsets_of, text_or_empty
-from chicane.llm.words import dense_ids, is_first, split_words
+from chicane.llm.batches import (
+    LARGE_BATCH,
+    append_columns,
+    as_lists,
+    by_bytes,
+    offsets_of,
+    text_or_empty,
+)
+from chicane.llm.words import split_words
 
 # An odd multiplier with well-mixed bits: 2 ** 64 over the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_SHINGLES_PER_TASK = 2_000_000
+SHINGLES_PER_TASK = 2_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -70,8 +77,12 @@ def _deal(texts: pa.Array, width: int, n_buckets: int) -> pa.RecordBatch:
     sets = {_tag(shingles): shingles for shingles in shingle_sets(texts, width)}
     shingles = np.concatenate(list(sets.values()))
     tags = np.repeat(np.array(list(sets), np.int64), list(map(len, sets.values())))
-    ids = dense_ids(shingles)
-    first, common = np.flatnonzero(is_first(ids)), np.flatnonzero(np.bincount(ids)[ids] > 1)
+    by_value = np.argsort(shingles)
+    again = np.diff(shingles[by_value]) == 0
+    first, common = np.ones(len(shingles), bool), np.zeros(len(shingles), bool)
+    first[by_value[1:][again]] = False
+    common[by_value[1:][again]] = common[by_value[:-1][again]] = True
+    first, common = np.flatnonzero(first), np.flatnonzero(common)
     home, salt = shingles >> 32, sum(sets) % n_buckets
     buckets = np.append(home[first], home[common] + salt) % n_buckets
     order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
@@ -100,10 +111,10 @@ def shared_shingles(docs: DataFrame, width: int, n_shingles: int) -> DataFrame:
     This is the only step that shuffles all ``n_shingles`` of the corpus, so they travel packed and
     cut to 32 bits within their bucket. Both that and the salting can only raise a count.
     """
-    n_buckets = max(1, math.ceil(n_shingles / _SHINGLES_PER_TASK))
+    n_buckets = max(1, math.ceil(n_shingles / SHINGLES_PER_TASK))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in by_bytes(batch["text"] for batch in batches):
+        for texts in by_bytes((batch["text"] for batch in batches), LARGE_BATCH):
             yield _deal(texts, width, n_buckets)
 
     # The sort gives a task that is run again the same batches, and with them the same salts.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from chicane.llm.batches import append_columns, by_bytes, text_or_empty
+from chicane.llm.batches import LARGE_BATCH, append_columns, by_bytes, text_or_empty
 from chicane.llm.vocabulary import Memo, ignores_white_space, load_tokenizer
 from chicane.llm.words import split_words
 
@@ -101,4 +101,4 @@ def count_tokens(
 
     text = text_or_empty("text")
     sized = docs.withColumn("n_bytes", F.octet_length(text).cast("long"))
-    return append_columns(sized, text, "n_tokens long", count)
+    return append_columns(sized, text, "n_tokens long", count, LARGE_BATCH)
