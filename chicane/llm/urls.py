@@ -112,7 +112,7 @@ class UrlModel(NamedTuple):
     intercept: float = 0.0
 
 
-def _fit_markov_models(examples: DataFrame, order: int, min_share: float) -> list[MarkovModel]:
+def fit_markov_models(examples: DataFrame, order: int, min_share: float) -> list[MarkovModel]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rejected in (False, True):
@@ -173,7 +173,7 @@ def fit_url_model(
         raise ValueError("The order is between 1 and 7.")
     examples = examples.select("url", "rejected").where("rejected IS NOT NULL")
     held_out = F.pmod(F.xxhash64(_address()), F.lit(folds)) == 0
-    model = UrlModel(*_fit_markov_models(examples.where(~held_out), order, min_share))
+    model = UrlModel(*fit_markov_models(examples.where(~held_out), order, min_share))
     if not (len(model.accepted.keys) and len(model.rejected.keys)):
         return model._replace(slope=0.0)
     step = f"round(greatest(-{_LARGEST_SCORE}D, least({_LARGEST_SCORE}D, score)), 2) AS step"
