@@ -30,23 +30,26 @@ _SHARES = [
     ("stuttered", "words"),
     ("repeated", "words"),
 ]
-STATISTICS = ["length", "word_length", "variety", *(part for part, _ in _SHARES)]
+STATISTICS = ["brevity", "word_length", "variety", *(part for part, _ in _SHARES)]
 
 # Keeps a statistic that never varied among the examples from deciding alone.
 _LEAST_VARIANCE = 1e-3
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
-    """The :data:`STATISTICS` of each text: logarithms of sizes and arcsine roots of shares."""
+    """The :data:`STATISTICS` of each text, shares as their arcsine roots.
+
+    None of them grows with the text, so one that is longer than any example is no outlier.
+    """
     lines = count_lines(texts)
     total = {name: lines.per_text(counts) for name, counts in lines.counts.items()}
     length = np.log1p(total["words"])
     shares = (total[part] / (total[whole] + 1) for part, whole in _SHARES)
     return np.column_stack(
         [
-            length,
+            1 / np.sqrt(1 + total["words"]),
             np.log1p(total["chars"]) - length,
-            np.log1p(total["fresh"]) - length,
+            (1 + np.log1p(total["fresh"])) / (1 + length),
             *(np.arcsin(np.sqrt(share)) for share in shares),
         ]
     )
@@ -106,7 +109,7 @@ def _moments(examples: DataFrame, size: int) -> dict[int, tuple[int, np.ndarray,
 
 def fit_discriminant(
     examples: DataFrame,
-    pooling: float = 0.5,
+    pooling: float = 0.8,
     shrinkage: float = 0.1,
     size: int = len(STATISTICS),
 ) -> Discriminant:
