@@ -98,7 +98,11 @@ def fit_line_model(
         .toArrow()
     )
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(FEATURES))
-    return fit_chain(features, sample["line"].to_numpy() % CHAIN_LENGTH > 0, seed_labels(features))
+    # Most texts are of one kind throughout. So the lines of every fourth are learnt one by one,
+    # which keeps the field from trusting a line's neighbours more than the line itself.
+    chained = (sample["draw"].to_numpy() >> 32) % 4 > 0
+    linked = chained & (sample["line"].to_numpy() % CHAIN_LENGTH > 0)
+    return fit_chain(features, linked, seed_labels(features))
 
 
 def apply_line_rules(
