@@ -80,6 +80,7 @@ def fit_chain(
     linked: np.ndarray,
     labels: np.ndarray,
     penalty: float = 0.1,
+    transition_penalty: float = 2.0,
     rounds: int = 80,
 ) -> ChainModel:
     """Maximise the penalised likelihood, summed over :data:`UNKNOWN` labels, by resilient steps."""
@@ -89,8 +90,10 @@ def fit_chain(
 
     values = np.zeros(features.shape[1] + 4)
     steps, last = np.full(len(values), 0.1), np.zeros(len(values))
+    penalties = np.repeat([penalty, transition_penalty], [features.shape[1], 4])
     for _ in range(rounds):
-        sign = np.sign(likelihood_gradient(model(values), features, linked, labels) - penalty * values)
+        gradient = likelihood_gradient(model(values), features, linked, labels)
+        sign = np.sign(gradient - penalties * values)
         steps = np.minimum(steps * np.select([sign * last > 0, sign * last < 0], [1.2, 0.5], 1), 1)
         last = np.where(sign * last < 0, 0, sign)
         values += steps * last
