@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chicane.functions.parsing import finite_decimal
 from chicane.operators.ranking import Order, ranked, top_per_group
-from chicane.operators.skew import keep_matching
+from chicane.operators.skew import counted, lookup_join
 
 SESSION = ["session_id"]
 EVENT = ["year", "round"]
@@ -27,9 +27,9 @@ def sessions_of_type(sessions: DataFrame, *session_types: str) -> DataFrame:
     return sessions.where(F.col("session_type").isin(*session_types))
 
 
-def in_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The results or laps that belong to one of the sessions."""
-    return keep_matching(rows, sessions, SESSION, ["driver"])
+def in_sessions(rows: DataFrame, sessions: DataFrame, *columns: str) -> DataFrame:
+    """The results or laps that belong to one of the sessions, with these ``columns`` of it."""
+    return lookup_join(rows, counted(sessions.select(*SESSION, *columns)), SESSION, ["driver"])
 
 
 def race_classification(session_results: DataFrame) -> DataFrame:

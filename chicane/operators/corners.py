@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from chicane.functions.series import interpolate_series, seconds_behind
 from chicane.operators.classification import SESSION
-from chicane.operators.laps import CAR, FASTEST, LAP, leading_laps, personal_best_laps, select_laps
+from chicane.operators.laps import CAR, FASTEST, LAP, personal_best_laps, select_laps
 from chicane.operators.ranking import summarise_with_median
-from chicane.operators.skew import computed_once, skew_join
+from chicane.operators.skew import counted, lookup_join, skew_join, with_group_values
 from chicane.operators.telemetry import LAP_SPAN, lap_traces, one_row_per_sample, recorded_laps
+from chicane.sources.files import Stored, stored, written
 
 PAIR = ["pair_id", "session_id"]
 
 _CHOSEN_LAP = [*CAR, "choice"]
 _SAMPLES_PER_LAP = 500
+_CORNERS_PER_TRACK = 20
 _CORNER = ("i + 1 AS corner_order", "c.label AS corner", "c.distance AS corner_distance")
 
 # Losses are compared to the microsecond, so that float noise cannot break a tie.
@@ -41,13 +43,16 @@ def _one_row_per_corner(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr("*", "posexplode(corners) AS (i, c)").selectExpr(*columns)
 
 
+def _on_track(traces: DataFrame, sessions: DataFrame, spread_by: list[str]) -> DataFrame:
+    """Add the session's ``corners`` to rows that each hold a lap's arrays."""
+    tracks = counted(session_corners(sessions), weight=_CORNERS_PER_TRACK)
+    return lookup_join(traces, tracks, SESSION, spread_by, weight=_SAMPLES_PER_LAP)
+
+
 def speed_at_corners(sessions: DataFrame, laps: DataFrame, car_samples: DataFrame) -> DataFrame:
     """Speed and elapsed time at each corner, for every lap that has telemetry."""
-    recorded = computed_once(recorded_laps(laps, car_samples))
-    traces, corners = lap_traces(recorded, car_samples), session_corners(sessions)
-    passed = skew_join(
-        traces, corners, SESSION, LAP, weight=_SAMPLES_PER_LAP, counted_in=recorded
-    ).withColumns(
+    traces = lap_traces(recorded_laps(laps, car_samples), car_samples)
+    passed = _on_track(traces, sessions, LAP).withColumns(
         {y: interpolate_series("distance", y, "corners.distance") for y in ("speed", "time_ms")}
     )
     return _one_row_per_corner(
@@ -55,58 +60,59 @@ def speed_at_corners(sessions: DataFrame, laps: DataFrame, car_samples: DataFram
     ).drop("corner")
 
 
+def _choice(lap: str) -> str:
+    return f"coalesce(string({lap}), '{FASTEST}')"
+
+
 def _requested_laps(pairs: DataFrame) -> DataFrame:
     """Two rows per pair: its benchmark lap and its compared lap."""
     sides = "stack(2, true, ref_driver, ref_lap, false, comp_driver, comp_lap)"
     return pairs.selectExpr(*PAIR, f"{sides} AS (is_benchmark, driver, lap)").selectExpr(
-        *PAIR, "is_benchmark", "driver", f"coalesce(string(lap), '{FASTEST}') AS choice"
+        *PAIR, "is_benchmark", "driver", f"{_choice('lap')} AS choice"
     )
 
 
-def resolve_pairs(pairs: DataFrame, laps: DataFrame) -> DataFrame:
-    """The lap that each side of each pair names. It is null if there is no such timed lap."""
-    requests = _requested_laps(pairs)
-    return requests.join(select_laps(laps, requests), _CHOSEN_LAP, "left").select(
-        *PAIR, "is_benchmark", "driver", "choice", "lap_number", "lap_time_ms"
-    )
+def choose_laps(pairs: DataFrame, laps: DataFrame) -> Stored:
+    """Each timed lap that the pairs name, once per ``choice``. All later steps build on this."""
+    return stored(select_laps(laps.select(*LAP_SPAN), _requested_laps(pairs)))
 
 
-def _compare(requests: DataFrame, chosen: DataFrame, car_samples: DataFrame) -> DataFrame:
-    traces = lap_traces(chosen, car_samples).selectExpr(
-        *_CHOSEN_LAP, "struct(lap_time_ms, time_ms, distance) AS lap"
-    )
-    return (
-        skew_join(requests, traces, _CHOSEN_LAP, ["pair_id"], weight=_SAMPLES_PER_LAP)
-        .groupBy(*PAIR)
-        .agg(
-            F.expr("any_value(lap) FILTER (WHERE is_benchmark) AS ref"),
-            F.expr("any_value(lap) FILTER (WHERE NOT is_benchmark) AS comp"),
-        )
-        .where("element_at(ref.distance, -1) > 0 AND element_at(comp.distance, -1) > 0")
-        .select(
-            *PAIR,
-            "ref.time_ms",
-            "ref.distance",
-            seconds_behind("comp", "ref").alias("delta_s"),
-            F.expr("(comp.lap_time_ms - ref.lap_time_ms) / 1000 AS lap_gap_s"),
-        )
+def resolve_pairs(pairs: DataFrame, chosen: Stored) -> DataFrame:
+    """The lap that each side of each pair names. It is null if there is no such timed lap."""
+    return lookup_join(_requested_laps(pairs), chosen, _CHOSEN_LAP, ["pair_id"], "left").select(
+        *PAIR, "is_benchmark", "driver", "choice", "lap_number", "lap_time_ms"
     )
 
 
-def compare_laps(pairs: DataFrame, laps: DataFrame, car_samples: DataFrame) -> DataFrame:
-    """One row per pair: the benchmark's ``time_ms`` and ``distance``, and the ``delta_s`` at each.
+def compare_laps(pairs: DataFrame, chosen: DataFrame, car_samples: DataFrame) -> DataFrame:
+    """One row per pair: the benchmark's ``time_ms``, ``distance`` and ``speed``, and ``delta_s``.
 
     A positive delta means that the compared lap is behind. Laps are aligned by the share of their
-    own length covered, since integrated speed never gives two laps quite the same length. Each lap
-    is measured once, however many pairs name it. A pair is left out unless both cars moved.
+    own length covered, since integrated speed never gives two laps quite the same length. Each of
+    the ``chosen`` laps is measured once, and the benchmark is joined last, so its arrays are not
+    shuffled for every pair. A pair is left out unless both cars moved.
     """
-    requests = _requested_laps(pairs)
-    return _compare(requests, select_laps(laps.select(*LAP_SPAN), requests), car_samples)
+    traces = written(lap_traces(chosen, car_samples)).where("element_at(distance, -1) > 0")
+    sides = ("comp", "ref")
+    both = pairs = pairs.selectExpr("*", *(f"{_choice(f'{s}_lap')} AS {s}_choice" for s in sides))
+    for side in sides:
+        keys = ["session_id", f"{side}_driver", f"{side}_choice"]
+        lap = F.struct("lap_time_ms", "time_ms", "distance", "speed")
+        own = traces.select(*_CHOSEN_LAP, lap).toDF(*keys, side)
+        both = skew_join(both, own, keys, ["pair_id"], weight=_SAMPLES_PER_LAP, counted_in=pairs)
+    return both.select(
+        *PAIR,
+        "ref.time_ms",
+        "ref.distance",
+        "ref.speed",
+        seconds_behind("comp", "ref").alias("delta_s"),
+        F.expr("(comp.lap_time_ms - ref.lap_time_ms) / 1000 AS lap_gap_s"),
+    )
 
 
 def delta_time_trace(comparisons: DataFrame) -> DataFrame:
-    """The result of :func:`compare_laps` with one row per benchmark sample."""
-    return one_row_per_sample(comparisons)
+    """The deltas of :func:`compare_laps` with one row per benchmark sample."""
+    return one_row_per_sample(comparisons.drop("speed"))
 
 
 def _with_bounds(comparisons: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -114,9 +120,7 @@ def _with_bounds(comparisons: DataFrame, sessions: DataFrame) -> DataFrame:
     midpoints = """transform(slice(corners, 2, size(corners) - 1),
         (c, i) -> (corners[i].distance + c.distance) / 2)"""
     bounds = f"concat(array(distance[0]), {midpoints}, array(element_at(distance, -1)))"
-    pairs, corners = computed_once(comparisons), session_corners(sessions)
-    on_track = skew_join(pairs, corners, SESSION, ["pair_id"], weight=_SAMPLES_PER_LAP)
-    return on_track.selectExpr("*", f"{bounds} AS bounds")
+    return _on_track(comparisons, sessions, ["pair_id"]).selectExpr("*", f"{bounds} AS bounds")
 
 
 def corner_segments(comparisons: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -126,15 +130,23 @@ def corner_segments(comparisons: DataFrame, sessions: DataFrame) -> DataFrame:
     return _one_row_per_corner(cut, *PAIR, *_CORNER, *stretch)
 
 
-def corner_time_loss(comparisons: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The time that the compared lap loses in each corner's stretch, and the running total."""
-    behind = interpolate_series("distance", "delta_s", "bounds")
+def corner_time_loss(
+    comparisons: DataFrame, sessions: DataFrame, speeds: bool = False
+) -> DataFrame:
+    """The time that the compared lap loses in each corner's stretch, and the running total.
+
+    With ``speeds``, ``corner_speed`` is the benchmark's speed at the corner.
+    """
+    read_off = {"behind": interpolate_series("distance", "delta_s", "bounds")}
+    if speeds:
+        read_off["speed"] = interpolate_series("distance", "speed", "corners.distance")
     return _one_row_per_corner(
-        _with_bounds(comparisons, sessions).withColumn("behind", behind),
+        _with_bounds(comparisons, sessions).withColumns(read_off),
         *PAIR,
         *_CORNER,
         "behind[i + 1] - behind[i] AS time_lost_s",
         "behind[i + 1] - behind[0] AS cumulative_s",
+        *(["speed[i] AS corner_speed"] if speeds else []),
     )
 
 
@@ -158,16 +170,16 @@ def corner_loss_ranking(losses: DataFrame, worst: int = 5, best: int = 2) -> Dat
 
 
 def uncomparable_pairs(
-    pairs: DataFrame, laps: DataFrame, comparisons: DataFrame, sessions: DataFrame
+    pairs: DataFrame, chosen: Stored, comparisons: DataFrame, sessions: DataFrame
 ) -> DataFrame:
     """The pairs that get no corner losses, each with the ``reason``."""
-    unknown = resolve_pairs(pairs, laps).where("lap_number IS NULL")
+    unknown = resolve_pairs(pairs, chosen).where("lap_number IS NULL")
     mapped = session_corners(sessions).selectExpr("session_id", "true AS has_corners")
     reason = """CASE WHEN lacks_lap THEN 'no_such_lap'
                      WHEN compared IS NULL THEN 'no_telemetry'
                      WHEN has_corners IS NULL THEN 'no_corners' END"""
     return (
-        pairs.join(mapped, SESSION, "left")
+        lookup_join(pairs, counted(mapped), SESSION, ["pair_id"], "left")
         .join(unknown.selectExpr(*PAIR, "true AS lacks_lap").distinct(), PAIR, "left")
         .join(comparisons.selectExpr(*PAIR, "true AS compared"), PAIR, "left")
         .selectExpr(*pairs.columns, f"{reason} AS reason")
@@ -175,19 +187,22 @@ def uncomparable_pairs(
     )
 
 
+def on_fastest_laps(pairs: DataFrame) -> DataFrame:
+    """Make pairs of drivers into pairs of their fastest laps."""
+    return pairs.selectExpr("*", "int(NULL) AS ref_lap", "int(NULL) AS comp_lap")
+
+
 def compare_field(laps: DataFrame, car_samples: DataFrame) -> DataFrame:
     """Compare each driver's fastest lap with the session's fastest. The pair's id is the driver."""
     fastest = personal_best_laps(recorded_laps(laps, car_samples, SESSION))
-    bests = computed_once(fastest.withColumn("choice", F.lit(FASTEST)))
-    fronts = leading_laps(bests, 1).selectExpr("session_id", "driver AS front")
-    sides = "stack(2, true, front, false, pair_id) AS (is_benchmark, driver)"
-    requests = (
-        skew_join(bests, fronts, SESSION, ["driver"])
-        .where("driver <> front")
-        .selectExpr("driver AS pair_id", "session_id", "choice", "front")
-        .selectExpr(*PAIR, "choice", sides)
+    bests = written(fastest.withColumn("choice", F.lit(FASTEST)))
+    front = F.expr("min(struct(lap_time_ms, driver)).driver AS ref_driver")
+    pairs = (
+        with_group_values(bests, SESSION, ["driver"], front)
+        .where("driver <> ref_driver")
+        .selectExpr("driver AS pair_id", "session_id", "ref_driver", "driver AS comp_driver")
     )
-    return _compare(requests, bests, car_samples)
+    return compare_laps(on_fastest_laps(pairs), bests, car_samples)
 
 
 def field_corner_losses(sessions: DataFrame, laps: DataFrame, car_samples: DataFrame) -> DataFrame:
@@ -195,7 +210,7 @@ def field_corner_losses(sessions: DataFrame, laps: DataFrame, car_samples: DataF
     losses = corner_time_loss(compare_field(laps, car_samples), sessions)
     corner = ["session_id", "corner_order", "corner"]
     return summarise_with_median(
-        losses.select(*corner, "pair_id", "time_lost_s"),
+        written(losses.select(*corner, "pair_id", "time_lost_s")),
         corner,
         "time_lost_s",
         "median_loss_s",

@@ -12,7 +12,8 @@ from chicane.operators import measures
 from chicane.operators.facts import flag_results, mark_champions, time_qualifying
 from chicane.operators.measures import BLANK, MEASURES, slice_measures
 from chicane.operators.ranking import ranked
-from chicane.operators.skew import computed_once, with_group_values
+from chicane.operators.skew import with_group_values
+from chicane.sources.files import written
 
 ALL = "(all)"
 
@@ -48,7 +49,7 @@ def leaderboard_by_era(star: Mapping[str, DataFrame]) -> DataFrame:
 def constructor_wins_by_season(results: DataFrame) -> DataFrame:
     """Winning cars per constructor and season, and their share of the season's."""
     teams = results.groupBy("season_year", "constructor_id")
-    wins = computed_once(teams.agg(F.expr("count_if(finish_position = 1) AS wins")))
+    wins = written(teams.agg(F.expr("count_if(finish_position = 1) AS wins")))
     season_wins = F.expr("sum(wins) AS season_wins")
     return with_group_values(wins, ["season_year"], ["constructor_id"], season_wins).selectExpr(
         "season_year", "constructor_id", "wins", "try_divide(wins, season_wins) AS win_share"

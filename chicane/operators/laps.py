@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 from chicane.functions.racing import QUICK_LAP_PERCENT, is_quick
 from chicane.operators.classification import SESSION
 from chicane.operators.ranking import first_per_group, ranked, top_per_group
-from chicane.operators.skew import computed_once, keep_matching, with_group_values
+from chicane.operators.skew import keep_matching, with_group_values
 
 CAR = ["session_id", "driver"]
 LAP = [*CAR, "lap_number"]
 FASTEST = "fastest"
 
-_SCOPES = {"session": SESSION, "driver": CAR}
 _BEST_LAP_FIRST = ["lap_time_ms", "lap_number"]
 _FASTEST_DRIVER_FIRST = ["lap_time_ms", "driver"]
 
 
 def _timed(laps: DataFrame) -> DataFrame:
-    return laps.where("lap_time_ms IS NOT NULL")
+    # Spark would infer the key filters for some uses only. Stating them lets all share a shuffle.
+    return laps.where("lap_time_ms IS NOT NULL AND session_id IS NOT NULL AND driver IS NOT NULL")
 
 
 def quick_laps(
@@ -40,20 +40,33 @@ def quick_laps(
     This drops pit, safety-car and untimed laps. ``keep`` names further lap columns to carry.
     """
     timed = _timed(laps).select(*LAP, "lap_time_ms", *keep)
-    best = F.expr("min(lap_time_ms) AS best_ms")
-    return (
-        with_group_values(timed, _SCOPES[scope], LAP, best)
-        .where(is_quick("lap_time_ms", "best_ms", percent))
-        .distinct()
-    )
+    if scope == "session":
+        compared = with_group_values(timed, SESSION, LAP, F.expr("min(lap_time_ms) AS best_ms"))
+    elif scope == "driver":
+        own_best = "min(lap_time_ms) OVER (PARTITION BY session_id, driver) AS best_ms"
+        compared = timed.selectExpr("*", own_best)
+    else:
+        raise ValueError(f"The scope is 'session' or 'driver', not {scope!r}")
+    return compared.where(is_quick("lap_time_ms", "best_ms", percent)).distinct()
+
+
+def quick_laps_of(
+    laps: DataFrame, drivers: DataFrame, percent: float = QUICK_LAP_PERCENT
+) -> DataFrame:
+    """The laps of a few ``drivers`` per session that are quick against the best of all drivers.
+
+    The best time meets the drivers and not the laps, so nobody else's laps are shuffled by session.
+    """
+    timed = _timed(laps).select(*LAP, "lap_time_ms")
+    bests = timed.groupBy(*SESSION).agg(F.expr("min(lap_time_ms) AS best_ms"))
+    followed = timed.join(drivers.join(bests, SESSION), CAR)
+    return followed.where(is_quick("lap_time_ms", "best_ms", percent)).distinct()
 
 
 def quick_laps_in_both_scopes(laps: DataFrame, percent: float = QUICK_LAP_PERCENT) -> DataFrame:
     """Each driver's own quick laps, marked if they are quick for the session too."""
     timed = _timed(laps).select(*LAP, "lap_time_ms")
-    driver_bests = computed_once(
-        timed.groupBy(*CAR).agg(F.expr("min(lap_time_ms) AS driver_best_ms"))
-    )
+    driver_bests = timed.groupBy(*CAR).agg(F.expr("min(lap_time_ms) AS driver_best_ms"))
     bests = with_group_values(
         driver_bests, SESSION, ["driver"], F.expr("min(driver_best_ms) AS session_best_ms")
     )
@@ -72,9 +85,7 @@ def personal_best_laps(laps: DataFrame) -> DataFrame:
 
 def rank_by_lap_time(best_laps: DataFrame) -> DataFrame:
     """Give one lap per driver its ``rank`` in the session, and the session's ``best_ms``."""
-    best = F.expr("min(lap_time_ms) AS best_ms")
-    compared = with_group_values(computed_once(best_laps), SESSION, ["driver"], best)
-    return ranked(compared, SESSION, _FASTEST_DRIVER_FIRST)
+    return ranked(best_laps, SESSION, _FASTEST_DRIVER_FIRST, best_ms="lap_time_ms")
 
 
 def leading_laps(best_laps: DataFrame, count: int) -> DataFrame:

@@ -11,20 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.functions.numbers import sketched_quantiles
-from chicane.operators.classification import EVENT, SESSION, sessions_of_type
-from chicane.operators.laps import CAR, LAP, quick_laps
+from chicane.operators.classification import EVENT, SESSION, in_sessions, sessions_of_type
+from chicane.operators.laps import CAR, LAP, quick_laps, quick_laps_of
 from chicane.operators.ranking import place_in_group
 from chicane.operators.season import championship_sessions
-from chicane.operators.skew import computed_once, keep_matching
+from chicane.operators.skew import keep_matching
 
 
 def lap_time_evolution(laps: DataFrame, drivers: DataFrame) -> DataFrame:
     """The drivers' lap times in seconds, for the laps that are quick in their session."""
-    return (
-        quick_laps(laps)
-        .join(drivers, CAR)
-        .selectExpr(*LAP, "rank", "lap_time_ms / 1000 AS lap_time_s")
-    )
+    return quick_laps_of(laps, drivers).selectExpr(*LAP, "rank", "lap_time_ms / 1000 AS lap_time_s")
 
 
 def race_pace_distribution(laps: DataFrame, drivers: DataFrame, min_laps: int = 3) -> DataFrame:
@@ -33,8 +29,7 @@ def race_pace_distribution(laps: DataFrame, drivers: DataFrame, min_laps: int =
     The whiskers reach the furthest laps within one and a half boxes of the box.
     """
     boxes = (
-        quick_laps(laps)
-        .join(drivers, CAR, "left_semi")
+        quick_laps_of(laps, drivers.select(*CAR))
         .groupBy(*CAR)
         .agg(
             F.expr("count(*) AS quick_laps"),
@@ -73,7 +68,7 @@ def pace_across_sessions(sessions: DataFrame, laps: DataFrame, drivers: DataFram
     )
     weekend = sessions_of_type(sessions, "Q", "S", "R").select(*EVENT, "session_id", "session_type")
     outings = followed.join(weekend, EVENT)
-    own_laps = computed_once(keep_matching(laps.select(*LAP, "lap_time_ms"), outings, CAR, LAP))
+    own_laps = keep_matching(laps.select(*LAP, "lap_time_ms"), outings, CAR, LAP)
     medians = (
         quick_laps(own_laps, "driver")
         .groupBy(*CAR)
@@ -92,9 +87,9 @@ def pace_across_sessions(sessions: DataFrame, laps: DataFrame, drivers: DataFram
 def approx_pace_quartiles(sessions: DataFrame, laps: DataFrame) -> DataFrame:
     """Sketched quartiles of each driver's year of race laps, as multiples of each race's best."""
     quartiles = sketched_quantiles("lap_time_ms / best_ms", [0.25, 0.5, 0.75])
+    races = in_sessions(laps.where("lap_time_ms > 0"), championship_sessions(sessions), "year")
     return (
-        quick_laps(laps.where("lap_time_ms > 0"))
-        .join(championship_sessions(sessions).select("session_id", "year"), "session_id")
+        quick_laps(races, keep=["year"])
         .groupBy("year", "driver")
         .agg(F.expr("count(*) AS quick_laps"), quartiles.alias("q"))
         .selectExpr("year", "driver", "quick_laps", "q[0] AS q1", "q[1] AS median", "q[2] AS q3")

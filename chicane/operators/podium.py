@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chicane.operators.ranking import running_totals
-from chicane.operators.skew import computed_once, skew_join
+from chicane.operators.skew import skew_join
 from chicane.operators.staging import RACE, RESULT
-from chicane.sources.files import checkpointed
+from chicane.sources.files import checkpointed, written
 
 FEATURES = ("log_slot", "front_three", "pit_lane", "unknown_slot", "driver_form", "team_form")
 
@@ -34,7 +34,7 @@ def _form(podiums: str, starts: str) -> str:
 
 def podium_features(results: DataFrame) -> DataFrame:
     """Each result's outcome, beside features that were all known before its race began."""
-    outcomes = computed_once(results.selectExpr("*", "IF(finish_position <= 3, 1, 0) AS podium"))
+    outcomes = written(results.selectExpr("*", "IF(finish_position <= 3, 1, 0) AS podium"))
     garages = outcomes.groupBy("constructor_id", *RACE).agg(
         F.expr("sum(podium) AS podium"), F.expr("count(*) AS cars")
     )
@@ -75,7 +75,7 @@ def _fitted_log_odds(training: DataFrame) -> Column:
 
 def podium_probability(results: DataFrame, first_scored_season: int = 2010) -> DataFrame:
     """Train on the seasons before ``first_scored_season``, and score every entry from then on."""
-    features = checkpointed(podium_features(results))
+    features = written(podium_features(results))
     log_odds = _fitted_log_odds(features.where(f"season_year < {first_scored_season}"))
     probability = 1 / (1 + F.exp(-log_odds))
     return features.where(f"season_year >= {first_scored_season}").select(

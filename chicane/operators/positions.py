@@ -9,20 +9,17 @@ from chicane.functions.numbers import is_finite
 from chicane.functions.series import interpolate_series
 from chicane.operators.frames import union_all
 from chicane.operators.laps import CAR, LAP
-from chicane.operators.skew import computed_once
+from chicane.operators.ranking import sum_so_far
 from chicane.operators.telemetry import (
     CAR_SLOT,
     LAP_SPAN,
     LAST_LAP_MS,
     PEDALS,
-    add_distance,
-    channel_arrays,
     laps_by_slot,
-    one_row_per_sample,
     period_of,
-    recorded_laps,
     samples_by_slot,
     spanned_laps,
+    usable_samples,
 )
 
 _FIRST_PERIOD = period_of("lap_start_ms")
@@ -91,11 +88,62 @@ def add_positions(traces: DataFrame, laps: DataFrame, position_samples: DataFram
     return timed.select(*traces.columns, *place)
 
 
+def _lap_starts(laps: DataFrame) -> DataFrame:
+    """Each moment at which a car starts a lap, with all its ``laps`` that are under way then."""
+    under_way = "filter(own, lap -> lap.start <= moment AND moment - lap.start < lap.length)"
+    lap = "struct(lap_number, lap_start_ms AS start, lap_time_ms AS length)"
+    return (
+        spanned_laps(laps)
+        .groupBy(*CAR)
+        .agg(F.expr(f"collect_set({lap}) AS own"))
+        .selectExpr(*CAR, "own", "explode(own.start) AS moment")
+        .selectExpr(*CAR, "moment", f"{under_way} AS laps")
+    )
+
+
+def _between_fixes(axis: str) -> str:
+    slope = f"(next_fix.{axis} - last_fix.{axis}) / (double(next_fix.moment) - last_fix.moment)"
+    on_the_way = f"last_fix.{axis} + {slope} * (double(moment) - last_fix.moment)"
+    return f"coalesce({on_the_way}, last_fix.{axis}, next_fix.{axis}) AS {axis}"
+
+
 def lap_telemetry(
     laps: DataFrame, car_samples: DataFrame, position_samples: DataFrame
 ) -> DataFrame:
-    """Every lap's samples with all channels, the distance driven and the place on the track."""
-    recorded = computed_once(recorded_laps(laps, car_samples))
-    channels = channel_arrays(recorded, car_samples, PEDALS)
-    traces = add_distance(add_positions(channels, recorded, position_samples))
-    return one_row_per_sample(traces.select(*LAP, "time_ms", "speed", *PEDALS, "distance", *"xy"))
+    """Every lap's samples with all channels, the distance driven and the place on the track.
+
+    Both feeds are read once and shuffled once, into one timeline per car with its lap starts. A
+    sample's laps, its neighbouring fixes and its copies are then simply the rows next to it.
+    """
+    moment, channels = "session_time_ms AS moment", ["speed", *PEDALS]
+    fixes = position_samples.where(is_finite("x", "y"))
+    timeline = union_all(
+        [
+            usable_samples(car_samples).selectExpr(*CAR, moment, *channels),
+            fixes.selectExpr(*CAR, moment, f"struct({moment}, x, y) AS fix"),
+            _lap_starts(laps),
+        ]
+    ).withColumn("sampled_at", F.expr("IF(speed IS NULL, NULL, moment)"))
+    along = "IGNORE NULLS OVER (PARTITION BY session_id, driver ORDER BY moment, sampled_at)"
+    samples = (
+        timeline.selectExpr(
+            *CAR,
+            "moment",
+            *channels,
+            f"lag(laps) {along} AS laps",
+            f"lag(sampled_at) {along} AS last_sampled_at",
+            f"lag(fix) {along} AS last_fix",
+            f"lead(fix) {along} AS next_fix",
+        )
+        .where("speed IS NOT NULL AND moment IS DISTINCT FROM last_sampled_at")
+        .selectExpr("*", "inline(laps)")
+        .where("moment - start < length")
+        .selectExpr(
+            *LAP,
+            "moment - start AS time_ms",
+            *channels,
+            "speed * (moment - greatest(start, last_sampled_at)) AS distance",
+            *map(_between_fixes, "xy"),
+        )
+    )
+    return samples.withColumn("distance", sum_so_far(LAP, ["time_ms"], "distance") / 3600)

@@ -4,25 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chicane.operators.skew import computed_once, has_hot_keys, with_group_values
-from chicane.sources.files import checkpointed
+from chicane.operators.skew import with_group_values
+from chicane.sources.files import written
 
 Order = Sequence[Column | str]
 
+# How a running aggregate within a range combines with that of the ranges ahead.
+_COMBINED = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})"}
+
 
 def place_in_group(keys: Sequence[str], order: Order) -> Column:
     """Row number from 1. For groups known to be small; :func:`ranked` takes any."""
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
 
 
+def _so_far(keys: Sequence[str], order: Order) -> WindowSpec:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def sum_so_far(keys: Sequence[str], order: Order, value: str) -> Column:
     """Running sum. For groups known to be small; :func:`running_totals` takes any."""
-    window = Window.partitionBy(*keys).orderBy(*order)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.expr(f"sum({value})").over(so_far)
+    return F.expr(f"sum({value})").over(_so_far(keys, order))
 
 
 def top_per_group(
@@ -45,49 +51,52 @@ def top_overall(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return rows.orderBy(*order).limit(count).withColumn("rank", place_in_group([], order))
 
 
-def ranked(rows: DataFrame, keys: Sequence[str], order: Order, rank: str = "rank") -> DataFrame:
-    """Number all rows of each group from 1, without gaps or shared places."""
-    rows = computed_once(rows)
-    if not has_hot_keys(rows, keys):
-        return rows.withColumn(rank, place_in_group(keys, order))
-    counted = _running_totals_in_ranges(rows, keys, order, {rank: "1"})
-    return counted.withColumn(rank, F.expr(f"int({rank})"))
+def ranked(
+    rows: DataFrame, keys: Sequence[str], order: Order, rank: str = "rank", **least: str
+) -> DataFrame:
+    """Number all rows of each group from 1, without gaps or shared places.
+
+    Each further keyword adds the least of that SQL value so far, such as the leader's time.
+    """
+    running = {rank: ("sum", "1"), **{name: ("min", value) for name, value in least.items()}}
+    return _running_in_ranges(rows, keys, order, running).withColumn(rank, F.expr(f"int({rank})"))
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, **totals: str) -> DataFrame:
     """Add a column per keyword: the sum of that SQL value over the row's group so far."""
-    rows = computed_once(rows)
-    if not has_hot_keys(rows, keys):
-        return rows.withColumns({t: sum_so_far(keys, order, value) for t, value in totals.items()})
-    return _running_totals_in_ranges(rows, keys, order, totals)
+    return _running_in_ranges(rows, keys, order, {t: ("sum", value) for t, value in totals.items()})
 
 
-def _running_totals_in_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, str]
+def _running_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Order, running: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
-    """Cut the sorted rows into even ranges, sum within each and add what lies ahead of it.
+    """Cut the sorted rows into even ranges, aggregate within each and add what lies ahead of it.
 
     Only a range's first group can have rows ahead, so the broadcast has at most one row per
-    shuffle partition. The checkpoint pins the sampled cuts, on which both passes must agree.
+    shuffle partition. Writing the ranges pins the sampled cuts, on which both passes must agree.
     """
-    ranges = checkpointed(
+    ranges = written(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     ).withColumn("_group", F.struct(*keys))
     along = "PARTITION BY _group ORDER BY _range"
     earlier = f"OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     ahead = (
         ranges.groupBy("_group", "_range")
-        .agg(*(F.expr(f"sum({value}) AS {t}") for t, value in totals.items()))
+        .agg(*(F.expr(f"{kind}({value}) AS {name}") for name, (kind, value) in running.items()))
         .selectExpr(
             "_group",
             "_range",
             f"count(*) {earlier} AS _ranges_ahead",
-            *(f"sum({t}) {earlier} AS _ahead_{t}" for t in totals),
+            *(f"{kind}({name}) {earlier} AS _ahead_{name}" for name, (kind, _) in running.items()),
         )
         .where("_ranges_ahead > 0")
     )
-    within = {t: sum_so_far(["_range", *keys], order, value) for t, value in totals.items()}
-    overall = (f"coalesce({t} + _ahead_{t}, {t}, _ahead_{t}) AS {t}" for t in totals)
+    so_far = _so_far(["_range", *keys], order)
+    within = {n: F.expr(f"{kind}({value})").over(so_far) for n, (kind, value) in running.items()}
+    overall = (
+        f"{_COMBINED[kind].format(name, f'_ahead_{name}')} AS {name}"
+        for name, (kind, _) in running.items()
+    )
     return (
         ranges.withColumns(within)
         .join(F.broadcast(ahead), ["_group", "_range"], "left")
@@ -100,14 +109,10 @@ def summarise_with_median(
 ) -> DataFrame:
     """Aggregate each group and add the exact median of ``value``, which must not be null.
 
-    Spark's own median holds a group's distinct values in one task. If a group is too large for
-    that, the rows are ranked across tasks and the middle one or two are picked.
+    Spark's own median holds a group's distinct values in one task. Here the rows are ranked across
+    tasks, and the middle one or two are picked.
     """
-    rows = computed_once(rows)
-    if not has_hot_keys(rows, keys):
-        return rows.groupBy(*keys).agg(*aggregates, F.median(value).alias(median))
-    order = [value, F.xxhash64(*rows.columns)]
-    ordered = _running_totals_in_ranges(rows, keys, order, {"_place": "1"})
+    ordered = ranked(rows, keys, [value, F.xxhash64(*rows.columns)], "_place")
     sized = with_group_values(ordered, keys, ["_place"], F.expr("count(*) AS _size"))
     middle = f"avg({value}) FILTER (WHERE 2 * _place BETWEEN _size AND _size + 2)"
     return sized.groupBy(*keys).agg(*aggregates, F.expr(middle).alias(median))

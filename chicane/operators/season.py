@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.functions.numbers import stable_sum
 from chicane.functions.parsing import finite_decimal
-from chicane.operators.ranking import ranked, running_totals, top_per_group
+from chicane.operators.classification import in_sessions
+from chicane.operators.ranking import place_in_group, running_totals, top_per_group
 from chicane.operators.skew import skew_join
 
 TEAM = ["year", "team"]
@@ -26,12 +29,13 @@ def championship_sessions(
 
 def season_dataset(sessions: DataFrame, session_results: DataFrame) -> DataFrame:
     """One row per driver in each of the sessions, with the event and with numbers as numbers."""
-    return session_results.join(sessions, "session_id").select(
-        "year",
-        "session_type",
-        "round",
-        "event_name",
-        "country",
+    event = ["year", "session_type", "round", "event_name", "country"]
+    if session_results.isStreaming:
+        held = session_results.join(sessions, "session_id")
+    else:
+        held = in_sessions(session_results, sessions, *event)
+    return held.select(
+        *event,
         "driver",
         "full_name",
         "team",
@@ -49,12 +53,13 @@ def skipped_rounds(sessions: DataFrame, session_results: DataFrame) -> DataFrame
 
 
 def _standings(dataset: DataFrame, *contender: str) -> DataFrame:
+    """The window sees one row per contender of a championship, however many results there are."""
     totals = (
         dataset.where("team IS NOT NULL")
         .groupBy("year", *contender)
         .agg(stable_sum("points").alias("points"))
     )
-    return ranked(totals, ["year"], [F.desc("points"), *contender])
+    return totals.withColumn("rank", place_in_group(["year"], [F.desc("points"), *contender]))
 
 
 def driver_standings(dataset: DataFrame) -> DataFrame:
@@ -85,16 +90,30 @@ def cumulative_points(dataset: DataFrame) -> DataFrame:
     return _points_after_each_round(dataset, dataset.select("year", "driver").distinct())
 
 
-def cumulative_points_wide(
-    dataset: DataFrame, year: int, drivers: Sequence[str] | None = None
-) -> DataFrame:
-    """One year's running totals, with a row per round and a column per driver.
+def _column_names(drivers: Sequence[str]) -> Iterator[str]:
+    """Plain names that differ from each other, and from ``round``, in more than case."""
+    taken = {"round"}
+    for driver in drivers:
+        plain = re.sub("[^A-Za-z0-9]+", "_", driver) or "_"
+        numbered = (f"{plain}_{number}" for number in count(2))
+        name = next(name for name in chain([plain], numbered) if name.lower() not in taken)
+        taken.add(name.lower())
+        yield name
+
 
-    Without ``drivers`` Spark finds the columns itself, up to ``spark.sql.pivotMaxValues``.
+def cumulative_points_wide(totals: DataFrame, year: int, drivers: Sequence[str]) -> DataFrame:
+    """One year of :func:`cumulative_points`, with a row per round and a column per named driver.
+
+    A column is called after its driver as far as a name allows, and holds the exact text as
+    ``driver`` in its metadata.
     """
-    totals = cumulative_points(dataset.where(F.col("year") == year))
-    columns = None if drivers is None else list(drivers)
-    return totals.groupBy("round").pivot("driver", columns).agg(F.max("cumulative_points"))
+    cells = "map_from_entries(collect_list(struct(driver, cumulative_points))) AS cells"
+    columns = (
+        F.col("cells")[driver].alias(name, metadata={"driver": driver})
+        for driver, name in zip(drivers, _column_names(drivers))
+    )
+    rounds = totals.where(F.col("year") == year).groupBy("round").agg(F.expr(cells))
+    return rounds.select("round", *columns)
 
 
 def championship_progression(dataset: DataFrame, leaders: int = 8) -> DataFrame:

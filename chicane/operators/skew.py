@@ -1,104 +1,51 @@
 """Keep one crowded key, such as an open session or a shared benchmark lap, out of a single task.
 
-Two session settings steer this:
-
-``spark.chicane.smallInputBytes``
-    A table no larger than this (16 MB) fits any task. A plan that reads only such runs as is.
-``spark.chicane.rowsPerTask``
-    In a larger plan, a key with more rows than this (one million) is hot and gets split.
+A key is hot if it has more rows than the session setting ``spark.chicane.rowsPerTask``, by default
+one million. Hot keys are found and split inside the plan, which is the same at every size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chicane.sources.files import Stored, checkpointed
+from chicane.sources.files import Stored, stored
 
-SMALL_INPUT_BYTES = "spark.chicane.smallInputBytes"
 ROWS_PER_TASK = "spark.chicane.rowsPerTask"
-_DEFAULTS = {SMALL_INPUT_BYTES: 16 * 1024 * 1024, ROWS_PER_TASK: 1_000_000}
 
-# A hot key holds at least this share of all rows, so there are at most 100,000 to broadcast.
+# A hot key also holds at least this share of all rows, so there are at most 100,000 to broadcast.
 HOT_SHARE = 1e-5
 
 # Narrow rows, such as ids and times: some tens of megabytes.
 MOST_BROADCAST_ROWS = 500_000
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
-
-
-def _input_sizes(rows: DataFrame) -> Iterator[int]:
-    """The bytes in each table that ``rows`` reads. Spark rates an unknown source as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return (int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
-
-
-def is_small(*frames: DataFrame) -> bool:
-    """Whether the frames read only tables so small that no key can be hot. Runs no job."""
-    limit = _setting(frames[0], SMALL_INPUT_BYTES)
-    return all(size <= limit for rows in frames for size in _input_sizes(rows))
-
-
-def computed_once(rows: DataFrame) -> DataFrame:
-    """Checkpoint rows that a plan uses several times, unless they are small or already stored."""
-    stored = rows._jdf.queryExecution().analyzed().children().isEmpty()
-    return rows if stored or is_small(rows) else checkpointed(rows)
-
-
-def _parts_needed(rows: DataFrame, weight: int = 1) -> Column:
+def _load(rows: DataFrame, weight: int = 1) -> Column:
     """The aggregate ``_load``: how many tasks' worth of rows a group holds."""
-    return (F.count("*") / max(1, _setting(rows, ROWS_PER_TASK) // weight)).alias("_load")
+    rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK, "1000000"))
+    return F.expr(f"count(*) / {max(1, rows_per_task // weight)} AS _load")
 
 
-def _hot_among(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hot keys of ``groups``, by their ``_load``, and the ``_parts`` that each is cut into."""
-    return (
+def _hot_keys(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hot ones among ``groups``, by their ``_load``, and how many ``_parts`` each needs."""
+    return F.broadcast(
         groups.selectExpr("sum(_load) AS _all", "collect_list(if(_load > 1, struct(*), NULL)) _big")
         .selectExpr(f"inline(filter(_big, big -> big._load >= {HOT_SHARE} * _all))")
         .selectExpr(*keys, "ceil(_load) AS _parts")
     )
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame:
-    return _hot_among(rows.groupBy(*keys).agg(_parts_needed(rows, weight)), keys)
-
-
-def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any key is too large for one task. On a large input this runs one counting job."""
-    return not is_small(rows) and not _hot_keys(rows, keys).isEmpty()
-
-
-def _counted(lookup: DataFrame) -> tuple[DataFrame, bool]:
-    """The rows, computed once, and whether they are few enough to broadcast."""
-    lookup = checkpointed(lookup)
-    return lookup, lookup.count() <= MOST_BROADCAST_ROWS
-
-
-def broadcast_if_few(lookup: DataFrame, against: DataFrame) -> DataFrame:
-    """Prepare a derived, narrow ``lookup`` for a join with the large table ``against``.
-
-    Spark learns the size of a derived table only once it has shuffled the large side as well.
-    Counting first spares that shuffle if the rows are few; if not, the join is an ordinary one.
-    Small inputs are simply shuffled, which also spreads the work of a lone file over all cores.
-    """
-    if is_small(lookup, against):
-        return lookup.hint("shuffle_hash")
-    lookup, few = _counted(lookup)
-    return F.broadcast(lookup) if few else lookup
-
-
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Let adaptive execution split the hot keys of a join with ``lookup``, at no cost to the rest.
-
-    It does so only if both sides come straight from a shuffle, which a lookup that was just
-    grouped by the join key would skip.
-    """
-    return lookup if is_small(lookup) else lookup.hint("rebalance")
+def _join_in_parts(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """Deal ``rows`` into their ``_parts``, copy ``lookup`` rows to all of theirs, and join."""
+    part = F.expr(f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_parts, 1))")
+    every_part = F.expr("explode(sequence(0L, coalesce(_parts, 1) - 1))")
+    dealt = rows.withColumn("_part", part).drop("_parts")
+    copies = lookup.withColumn("_part", every_part).drop("_parts")
+    return dealt.join(copies, [*keys, "_part"], how).drop("_part")
 
 
 def skew_join(
@@ -123,23 +70,30 @@ def skew_join(
     if how not in ("inner", "left"):
         raise ValueError(f"A skewed join is inner or left, not {how!r}")
     keys = list(keys)
-    hot = F.broadcast(_hot_keys(rows if counted_in is None else counted_in, keys, weight))
-    return _join_in_parts(rows, hot, lookup.join(hot, keys, "left"), keys, spread_by, how)
+    sample = rows if counted_in is None else counted_in
+    hot = _hot_keys(sample.groupBy(*keys).agg(_load(rows, weight)), keys)
+    sides = (side.join(hot, keys, "left") for side in (rows, lookup))
+    return _join_in_parts(*sides, keys, spread_by, how)
 
 
-def _join_in_parts(
-    rows: DataFrame,
-    hot: DataFrame,
-    lookup: DataFrame,
-    keys: list[str],
-    spread_by: Sequence[str],
-    how: str,
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], *aggregates: Column
 ) -> DataFrame:
-    part = F.expr(f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_parts, 1))")
-    every_part = F.expr("explode(sequence(0L, coalesce(_parts, 1) - 1))")
-    dealt = rows.join(hot, keys, "left").withColumn("_part", part).drop("_parts")
-    copies = lookup.withColumn("_part", every_part).drop("_parts")
-    return dealt.join(copies, [*keys, "_part"], how).drop("_part")
+    """Put each group's aggregates on its rows, without the window that would gather the group.
+
+    One aggregation yields both the values and the sizes by which hot groups are split.
+    """
+    keys = list(keys)
+    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    groups = keyed.groupBy(*keys).agg(*aggregates, _load(rows))
+    lookup = groups.withColumn("_parts", F.ceil("_load")).drop("_load")
+    dealt = rows.join(_hot_keys(groups, keys), keys, "left")
+    return _join_in_parts(dealt, lookup, keys, spread_by, "left")
+
+
+def counted(lookup: DataFrame, weight: int = 1) -> Stored:
+    """Size up a lookup that is cheap to read again. Each row counts as ``weight`` narrow ones."""
+    return Stored(lookup, weight * lookup.count())
 
 
 def lookup_join(
@@ -150,7 +104,7 @@ def lookup_join(
     how: str = "inner",
     weight: int = 1,
 ) -> DataFrame:
-    """Join a narrow, counted ``lookup``: by broadcast if it is small, else by a skewed join."""
+    """Join a ``lookup`` of known size: by broadcast if it is small, else by :func:`skew_join`."""
     if lookup.size <= MOST_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup.rows), list(keys), how)
     return skew_join(rows, lookup.rows, keys, spread_by, how, weight)
@@ -159,26 +113,24 @@ def lookup_join(
 def keep_matching(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
-    """The rows whose keys are ``wanted``: by broadcast if those are few, else by a skewed join."""
-    keys = list(keys)
-    if is_small(rows, wanted):
-        return rows.join(wanted, keys, "left_semi")
-    wanted, few = _counted(wanted.select(*keys).distinct())
-    if few:
-        return rows.join(F.broadcast(wanted), keys, "left_semi")
-    return skew_join(rows, wanted, keys, spread_by)
+    """The rows whose keys are ``wanted``."""
+    return lookup_join(rows, stored(wanted.select(*keys).distinct()), keys, spread_by)
 
 
-def with_group_values(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], *aggregates: Column
-) -> DataFrame:
-    """Put each group's aggregates on its rows, without the window that would gather the group.
+def broadcast_if_few(lookup: DataFrame) -> DataFrame:
+    """Prepare a derived, narrow ``lookup`` for a join on keys of which none is hot.
 
-    One aggregation yields both the values and the sizes by which hot groups are split.
+    Spark learns the size of a derived table only once it has shuffled the large side as well.
+    Counting first spares that shuffle if the rows are few; if not, the join is an ordinary one.
     """
-    keys = list(keys)
-    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    groups = keyed.groupBy(*keys).agg(*aggregates, _parts_needed(rows))
-    lookup = groups.withColumn("_parts", F.ceil("_load")).drop("_load")
-    hot = F.broadcast(_hot_among(groups, keys))
-    return _join_in_parts(rows, hot, lookup, keys, spread_by, "left")
+    lookup, size = stored(lookup)
+    return F.broadcast(lookup) if size <= MOST_BROADCAST_ROWS else lookup
+
+
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Let adaptive execution split the hot keys of a join with ``lookup``, at no cost to the rest.
+
+    It does so only if both sides come straight from a shuffle, which a lookup that was just
+    grouped by the join key would skip.
+    """
+    return lookup.hint("rebalance")

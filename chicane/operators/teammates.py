@@ -12,28 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.operators.frames import union_all
-from chicane.operators.skew import (
-    MOST_BROADCAST_ROWS,
-    computed_once,
-    has_hot_keys,
-    skew_join,
-    with_group_values,
-)
+from chicane.operators.skew import lookup_join, skew_join
 from chicane.operators.staging import RACE
-from chicane.sources.files import checkpointed, written
+from chicane.sources.files import stored, written
 
 GARAGE = [*RACE, "constructor_id"]
 DUELLISTS = ["driver_a", "driver_b"]
 
-_STEPS_PER_CHECKPOINT = 5
 _LEVELS_PER_UNION = 32
-_SMALL_GARAGE = 8
 _LARGE_GARAGE = 1000
 
 
 def _duels(entries: DataFrame, value: str) -> DataFrame:
     """One row per two drivers of a garage, the lesser id first, with values ``a`` and ``b``."""
-    entries = computed_once(entries)
+    entries = written(entries)
     first = entries.selectExpr(*GARAGE, "driver_id AS driver_a", f"{value} AS a")
     second = entries.selectExpr(*GARAGE, "driver_id AS driver_b", f"{value} AS b")
     met = skew_join(first, second, GARAGE, ["driver_a"], weight=_LARGE_GARAGE)
@@ -73,115 +65,54 @@ def _rivalries(results: DataFrame) -> DataFrame:
     )
 
 
-def _update_side(rivalries: DataFrame, side: str, crowded: bool) -> DataFrame:
-    """Put the ``next`` strength of one side's driver on each rivalry, from the present ones."""
-    driver = f"driver_{side}"
-    over = "" if crowded else f" OVER (PARTITION BY {driver})"
-    wins = f"sum({'won' if side == 'a' else 'duels - won'}){over}"
-    real = f"sum(duels / (strength_a + strength_b)){over}"
-    imagined = f"2 / (max(strength_{side}){over} + 1)"
-    update = F.expr(f"({wins} + 1) / ({imagined} + {real}) AS next_{side}")
-    if crowded:
-        return with_group_values(rivalries, [driver], DUELLISTS, update)
-    return rivalries.select("*", update)
-
-
 def teammate_strength_ratings(results: DataFrame, iterations: int = 20) -> DataFrame:
     """Bradley-Terry strengths from who finished ahead of which teammate.
 
     Fitted by the minorise-maximise update of Hunter (2004). One imagined win and one loss against
     a rival of strength 1 anchor the scale and keep every strength positive.
 
-    Both strengths travel on the rivalry's row. Each iteration starts with the side on which the
-    last one ended, and so costs one shuffle. If some driver has too many rivals for one task, the
-    windows give way to aggregates that are joined back.
+    Each iteration puts the present strengths on the rivalries and sums them by driver, so no task
+    has to hold all rivals of a driver.
     """
-    rivalries = checkpointed(_rivalries(results))
-    crowded = has_hot_keys(rivalries, ["driver_a"])
-    fixed = rivalries.columns
-    rated = rivalries.selectExpr(*fixed, "1D AS strength_a", "1D AS strength_b")
-    for done in range(iterations):
-        if crowded:
-            rated = written(rated)
-        elif done and done % _STEPS_PER_CHECKPOINT == 0:
-            rated = checkpointed(rated)
-        for side in "ab" if done % 2 == 0 else "ba":
-            rated = _update_side(rated, side, crowded)
-        rated = rated.selectExpr(*fixed, "next_a AS strength_a", "next_b AS strength_b")
-    return rated.groupBy(F.expr("driver_a AS driver_id")).agg(
-        F.expr("sum(duels) AS duels"),
-        F.expr("sum(won) AS duels_won"),
-        F.expr("max(strength_a) AS strength"),
-    )
-
-
-def _teammate_graph(seats: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Distinct links from ``driver_id`` to ``teammate``, and the members of any large garages.
-
-    A large garage is kept as a list of members, whose links would be quadratic in number.
-    """
-    large = checkpointed(seats.groupBy(*GARAGE).count().where(f"count > {_SMALL_GARAGE}"))
-    members = None
-    if not large.isEmpty():
-        members = checkpointed(seats.join(large, GARAGE, "left_semi"))
-        seats = seats.join(large, GARAGE, "left_anti")
-    links = (
-        seats.groupBy(*GARAGE)
-        .agg(F.expr("sort_array(collect_list(driver_id)) AS line_up"))
-        .select("line_up")
-        .distinct()
-        .selectExpr("explode(line_up) AS driver_id", "line_up")
-        .selectExpr("driver_id", "explode(array_remove(line_up, driver_id)) AS teammate")
-    )
-    return checkpointed(links), members
-
-
-def _neighbours(
-    frontier: DataFrame, links: DataFrame, large_garages: DataFrame | None
-) -> DataFrame:
-    """The frontier's teammates, once for each ``nearest_champion`` that they are offered."""
-    offered = frontier.join(links, "driver_id").selectExpr(
-        "teammate AS driver_id", "nearest_champion"
-    )
-    if large_garages is None:
-        return offered
-    reached = (
-        frontier.join(large_garages, "driver_id")
-        .groupBy(*GARAGE)
-        .agg(F.expr("min(nearest_champion) AS nearest_champion"))
-    )
-    members = skew_join(large_garages, reached, GARAGE, ["driver_id"])
-    return offered.unionByName(members.drop(*GARAGE))
+    rivalries = written(_rivalries(results))
+    totals = [F.expr("sum(duels) AS duels"), F.expr("sum(won) AS duels_won")]
+    update = "(sum(won) + 1) / (2 / (max(strength_a) + 1) + sum(duels / (strength_a + strength_b)))"
+    by_driver = F.expr("driver_a AS driver_id")
+    ratings = stored(rivalries.groupBy(by_driver).agg(*totals, F.expr("1D AS strength")))
+    for _ in range(iterations):
+        rated = rivalries
+        for side in "ab":
+            own = [f"driver_id AS driver_{side}", f"strength AS strength_{side}"]
+            rated = lookup_join(rated, ratings.select(*own), [f"driver_{side}"], DUELLISTS)
+        ratings = stored(rated.groupBy(by_driver).agg(*totals, F.expr(f"{update} AS strength")))
+    return ratings.rows
 
 
 def teammate_links_to_champion(results: DataFrame, standings: DataFrame) -> DataFrame:
     """Each driver's shortest chain of teammates to a champion, and the champion it leads to.
 
-    A breadth-first search from all champions at once, run until it finds nobody new. Links have
-    no direction, so a driver who was found earlier can only be in one of the last two levels.
+    A breadth-first search from all champions at once, run until it finds nobody new. It steps from
+    drivers to their garages and on to those garages' drivers, so teammates are never paired. Links
+    have no direction, so a driver who was found earlier can only be in one of the last two levels.
     """
-    seats = checkpointed(results.select(*GARAGE, "driver_id"))
+    seats = written(results.select(*GARAGE, "driver_id"))
     drivers = seats.select("driver_id").distinct()
-    links, large_garages = _teammate_graph(seats)
     champions = drivers.join(standings.where("championship_position = 1"), "driver_id", "left_semi")
-    frontier = checkpointed(
-        champions.selectExpr("driver_id", "0 AS links", "driver_id AS nearest_champion")
-    )
-    levels = [frontier]
+    nearest = F.expr("min(nearest_champion) AS nearest_champion")
+    frontier = stored(champions.selectExpr("*", "0 AS links", "driver_id AS nearest_champion"))
+    levels = [frontier.rows]
     for level in count(1):
-        size = frontier.count()
-        if size == 0:
+        if not frontier.size:
             break
-        source = F.broadcast(frontier) if size <= MOST_BROADCAST_ROWS else frontier
-        offers = _neighbours(source, links, large_garages).withColumn("links", F.lit(level))
-        frontier = checkpointed(
-            union_all([*levels[-2:], offers])
+        garages = lookup_join(seats, frontier, ["driver_id"], GARAGE).groupBy(*GARAGE).agg(nearest)
+        offers = lookup_join(seats, stored(garages), GARAGE, ["driver_id"])
+        frontier = stored(
+            union_all([*levels[-2:], offers.withColumn("links", F.lit(level))])
             .groupBy("driver_id")
-            .agg(F.expr("min(links) AS links"), F.expr("min(nearest_champion) AS nearest_champion"))
+            .agg(F.expr("min(links) AS links"), nearest)
             .where(f"links = {level}")
         )
-        levels.append(frontier)
+        levels.append(frontier.rows)
         if len(levels) > _LEVELS_PER_UNION:
-            levels = [written(union_all(levels[:-2]).hint("rebalance")), *map(written, levels[-2:])]
-            frontier = levels[-1]
+            levels[:-2] = [written(union_all(levels[:-2]).hint("rebalance"))]
     return drivers.join(union_all(levels), "driver_id", "left")

@@ -72,7 +72,7 @@ def samples_on_laps(
     start, ``speed`` and the other ``channels``. The time slot is part of the join key, so a sample
     meets only the few laps around it, and copies merge in each task before a lap is gathered.
     """
-    slots = broadcast_if_few(laps_by_slot(laps), against=car_samples)
+    slots = broadcast_if_few(laps_by_slot(laps))
     fields = ", ".join(["session_time_ms - lap_start_ms AS time_ms", "speed", *channels])
     return (
         samples_by_slot(usable_samples(car_samples))
@@ -83,28 +83,17 @@ def samples_on_laps(
     )
 
 
-def channel_arrays(
-    laps: DataFrame, car_samples: DataFrame, channels: Sequence[str] = ()
-) -> DataFrame:
-    """Each sampled lap, with arrays of ``time_ms``, ``speed`` and the ``channels``."""
+def lap_traces(laps: DataFrame, car_samples: DataFrame, channels: Sequence[str] = ()) -> DataFrame:
+    """Each sampled lap, with arrays of ``time_ms``, ``speed``, ``channels`` and ``distance``."""
     arrays = [f"samples.{name} AS {name}" for name in ("time_ms", "speed", *channels)]
     return (
         samples_on_laps(laps, car_samples, channels)
         .withColumn("samples", F.sort_array("samples"))
         .selectExpr(*laps.columns, *arrays)
+        .withColumn("distance", distance_driven("time_ms", "speed"))
     )
 
 
-def add_distance(traces: DataFrame) -> DataFrame:
-    """Add the array of metres driven since the lap began."""
-    return traces.withColumn("distance", distance_driven("time_ms", "speed"))
-
-
-def lap_traces(laps: DataFrame, car_samples: DataFrame, channels: Sequence[str] = ()) -> DataFrame:
-    """Each sampled lap's :func:`channel_arrays` and ``distance``."""
-    return add_distance(channel_arrays(laps, car_samples, channels))
-
-
 def one_row_per_sample(traces: DataFrame) -> DataFrame:
     """Unpack all arrays of a trace side by side, repeating its other columns."""
     arrays = [name for name, kind in traces.dtypes if kind.startswith("array")]

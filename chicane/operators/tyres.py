@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.functions.racing import COMPOUNDS
-from chicane.operators.classification import sessions_of_type
+from chicane.operators.classification import in_sessions, sessions_of_type
 from chicane.operators.laps import CAR, LAP, quick_laps
 
 MIN_LAPS = 8
@@ -32,8 +32,8 @@ def tyre_strategy(laps: DataFrame, drivers: DataFrame) -> DataFrame:
     )
 
 
-def _laps_on_known_tyres(laps: DataFrame) -> DataFrame:
-    quick = quick_laps(laps, keep=["compound", "tyre_life"])
+def _laps_on_known_tyres(laps: DataFrame, *keep: str) -> DataFrame:
+    quick = quick_laps(laps, keep=["compound", "tyre_life", *keep])
     return quick.where(F.col("compound").isin(*COMPOUNDS) & F.expr("tyre_life IS NOT NULL"))
 
 
@@ -113,16 +113,15 @@ def fuel_corrected_degradation(
     terms = {"a": "tyre_life", "f": "double(lap_number) - tyre_life", "t": "lap_time_ms / 1000"}
     moments = ["aa", "af", "ff", "at", "ft", "tt"]
     per_car = (
-        _laps_on_known_tyres(laps)
-        .groupBy(*CAR, "compound")
+        _laps_on_known_tyres(in_sessions(laps, sessions_of_type(sessions, "R"), "year"), "year")
+        .groupBy("year", *CAR, "compound")
         .agg(
             F.expr("count(*) AS laps"),
             *(F.expr(f"regr_sxy({terms[x]}, {terms[y]}) AS s_{x}{y}") for x, y in moments),
         )
     )
     pooled = (
-        per_car.join(sessions_of_type(sessions, "R").select("session_id", "year"), "session_id")
-        .groupBy("year", "compound")
+        per_car.groupBy("year", "compound")
         .agg(F.expr("sum(laps) AS laps"), *(F.expr(f"sum(s_{m}) AS s_{m}") for m in moments))
         .where(f"laps >= {min_laps}")
     )

@@ -8,14 +8,14 @@ from chicane.operators import corners, dominance, positions, telemetry
 from chicane.operators.classification import top_finishers
 from chicane.operators.laps import fastest_drivers
 from chicane.plans.reports import Timing, corner_report
-from chicane.sources.files import checkpointed
+from chicane.sources.files import written
 from chicane.sources.store import TableStore
 from chicane.sources.tables import read_table, read_tables
 
 
 def _comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = read_tables(spark, data_dir, "lap_pairs", "laps", "car_samples")
-    return corners.compare_laps(*inputs)
+    pairs, laps, samples = read_tables(spark, data_dir, "lap_pairs", "laps", "car_samples")
+    return corners.compare_laps(pairs, corners.choose_laps(pairs, laps).rows, samples)
 
 
 def _minisector_traces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +48,16 @@ def speed_at_corners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_lap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lap that each side of each requested pair names, by number or as the fastest."""
-    return corners.resolve_pairs(*read_tables(spark, data_dir, "lap_pairs", "laps"))
+    pairs, laps = read_tables(spark, data_dir, "lap_pairs", "laps")
+    return corners.resolve_pairs(pairs, corners.choose_laps(pairs, laps))
 
 
 def uncomparable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested pairs that give no corner losses, each with the reason."""
     pairs, laps, sessions = read_tables(spark, data_dir, "lap_pairs", "laps", "race_sessions")
-    return corners.uncomparable_pairs(pairs, laps, _comparisons(spark, data_dir), sessions)
+    chosen = corners.choose_laps(pairs, laps)
+    compared = corners.compare_laps(pairs, chosen.rows, read_table(spark, data_dir, "car_samples"))
+    return corners.uncomparable_pairs(pairs, chosen, compared, sessions)
 
 
 def delta_time_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +99,4 @@ def minisector_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_dominance_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's track as line segments, each with the driver who is quickest there."""
     inputs = read_tables(spark, data_dir, "race_sessions", "position_samples")
-    return dominance.track_dominance_map(checkpointed(_minisector_traces(spark, data_dir)), *inputs)
+    return dominance.track_dominance_map(written(_minisector_traces(spark, data_dir)), *inputs)

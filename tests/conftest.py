@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from chicane.operators.skew import ROWS_PER_TASK, SMALL_INPUT_BYTES
+from chicane.operators import skew
+from chicane.operators.skew import ROWS_PER_TASK
 from chicane.session import build_session
 from tests.builders import write_folder
 from tests.odd_data import odd_tables
@@ -49,12 +50,11 @@ def folder(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def crowded(spark):
-    """Treats every input as large and every key with more than two rows as hot."""
-    spark.conf.set(SMALL_INPUT_BYTES, -1)
+def crowded(spark, monkeypatch):
+    """Treats every key with more than two rows as hot, and no lookup as fit to broadcast."""
+    monkeypatch.setattr(skew, "MOST_BROADCAST_ROWS", -1)
     spark.conf.set(ROWS_PER_TASK, 2)
     yield
-    spark.conf.unset(SMALL_INPUT_BYTES)
     spark.conf.unset(ROWS_PER_TASK)
 
 
@@ -62,3 +62,17 @@ def crowded(spark):
 def either_way(request):
     if request.param == "crowded":
         request.getfixturevalue("crowded")
+
+
+@pytest.fixture
+def shuffled(spark):
+    """Keeps Spark from broadcasting small tables and from merging small shuffles."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from chicane.operators import ranking, skew
-from chicane.sources.tables import read_table
 from tests.builders import rows_of
 
 PICK = Random(3)
@@ -26,7 +25,7 @@ def rows(spark):
     spark.conf.unset(merging)
 
 
-def test_ranks_have_no_gaps_across_tasks(rows, either_way):
+def test_ranks_have_no_gaps_across_tasks(rows):
     seen, expected = Counter(), []
     for key, number, _ in sorted(ROWS, key=lambda r: (r[2] is None, -(r[2] or 0), r[1])):
         seen[key] += 1
@@ -36,7 +35,7 @@ def test_ranks_have_no_gaps_across_tasks(rows, either_way):
     assert dict(ranks.dtypes)["rank"] == "int"
 
 
-def test_running_totals_carry_across_tasks(rows, either_way):
+def test_running_totals_carry_across_tasks(rows):
     totals, expected = Counter(), []
     for key, number, value in ROWS:
         totals[key] += value or 0
@@ -68,26 +67,29 @@ def test_keeping_matches_equals_a_semi_join(spark, rows, crowded, monkeypatch, m
     assert rows_of(kept) == rows_of(rows.join(wanted, "k", "left_semi"))
 
 
-def test_a_hot_key_is_joined_in_many_tasks(spark, rows, crowded):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    try:
-        joined = skew.with_group_values(rows, ["k"], ["id"], F.min("v").alias("least"))
-        tasks = Counter(rows_of(joined.where("k = 'h'"), "spark_partition_id()", "least"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_a_hot_key_is_joined_in_many_tasks(rows, crowded, shuffled):
+    joined = skew.with_group_values(rows, ["k"], ["id"], F.min("v").alias("least"))
+    tasks = Counter(rows_of(joined.where("k = 'h'"), "spark_partition_id()", "least"))
     assert max(tasks.values()) < tasks.total() / 3
 
 
-def test_only_inputs_of_known_small_size_count_as_small(spark, rows, small_dir):
-    laps = read_table(spark, small_dir, "laps")
-    assert skew.is_small(laps)
-    assert not skew.is_small(laps, rows)
-    assert not skew.is_small(spark.range(10**9))
+def test_only_keys_with_their_share_of_all_rows_are_split(rows, crowded, shuffled, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_SHARE", 0.3)
+    lookup = rows.select("k").distinct()
+    placed = set(rows_of(skew.skew_join(rows, lookup, ["k"], ["id"]), "k", "spark_partition_id()"))
+    tasks = Counter(key for key, _ in placed)
+    assert tasks["h"] > 1 == tasks["a"] == tasks["b"] == tasks["c"]
 
 
-def test_a_lookup_past_the_limit_is_not_broadcast(rows, crowded, monkeypatch):
+def test_the_least_value_so_far_carries_across_tasks(rows):
+    least = {key: min(n for k, n, _ in ROWS if k == key) for key in "abch"}
+    ranks = ranking.ranked(rows, ["k"], ["id"], lead="id")
+    assert set(rows_of(ranks, "k", "lead")) == set(least.items())
+
+
+def test_a_lookup_past_the_limit_is_not_broadcast(rows, monkeypatch):
     def hinted():
-        lookup = skew.broadcast_if_few(rows, against=rows)
+        lookup = skew.broadcast_if_few(rows)
         return "broadcast" in lookup._jdf.queryExecution().analyzed().toString()
 
     assert hinted()
