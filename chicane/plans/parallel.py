@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 _MOST_AT_ONCE = 8
@@ -18,13 +20,16 @@ _MOST_AT_ONCE = 8
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run the actions and return their results. All finish before any failure is raised."""
     with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
-        # Each thread needs its own copy of the caller's job properties, hence a wrapper each.
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        # Each thread needs its own copy of the caller's job properties and context.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in running]
 
 
 def for_each(
-    spark: SparkSession, names: Collection[str], action: Callable[[str], Result]
-) -> dict[str, Result]:
+    spark: SparkSession, names: Collection[Name], action: Callable[[Name], Result]
+) -> dict[Name, Result]:
     """Run ``action`` for all names :func:`together`."""
     return dict(zip(names, together(spark, *(partial(action, name) for name in names))))

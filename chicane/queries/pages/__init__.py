@@ -30,9 +30,9 @@ def backfill_raw_tables(
     spark: SparkSession, data_dir: str, seasons: str = "2021:2026"
 ) -> DataFrame:
     """Load a range of seasons into an empty raw layer, and count what each table then holds."""
-    store = TableStore.scratch(spark, "raw", catalog=True)
-    raw_layer.backfill(read_table(spark, data_dir, "api_pages"), store, Seasons.parse(seasons))
-    return raw_layer.table_sizes(store)
+    with TableStore.scratch_catalog(spark, "raw") as store:
+        raw_layer.backfill(read_table(spark, data_dir, "api_pages"), store, Seasons.parse(seasons))
+    return raw_layer.table_sizes(TableStore(spark, store.root))
 
 
 def ingest_seasons(spark: SparkSession, data_dir: str) -> DataFrame:

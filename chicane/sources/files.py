@@ -5,11 +5,16 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived_folders")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -35,6 +40,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not in use."""
+    file_system, location = _locate(spark, source)
+    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder. Only for one that the caller itself made during this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
+
+
+def _make_until_exit(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
 def write_note(spark: SparkSession, path: str, note: Any) -> None:
     """Store a little JSON, such as a table's schema."""
     file_system, location = _locate(spark, path)
@@ -69,19 +94,33 @@ def shared_folder(spark: SparkSession) -> str:
     elif not in_use:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="chicane-"))
+        folder = tempfile.mkdtemp(prefix="chicane-")
+        _make_until_exit(spark, folder)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
     folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    _make_until_exit(spark, folder)
+    _SHORT_LIVED.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block as soon as it ends."""
+    made: list[str] = []
+    outer = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(outer)
+        for folder in made:
+            remove_own(spark, folder)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them where the loss of an executor cannot take them."""
     shared_folder(rows.sparkSession)
@@ -99,7 +138,7 @@ def written(rows: DataFrame) -> DataFrame:
 
 
 class Stored(NamedTuple):
-    """Rows that were :func:`written`, and their number or another total."""
+    """Rows that lie in files, and their number or another total."""
 
     rows: DataFrame
     size: int

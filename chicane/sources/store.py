@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -24,6 +26,10 @@ def _layout_of(rows: DataFrame, partition_by: Sequence[str]) -> dict[str, Any]:
     return {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
 
 
+def _new_layout(rows: DataFrame, partition_by: Sequence[str]) -> dict[str, Any]:
+    return {**_layout_of(rows, partition_by), "version": uuid.uuid4().hex}
+
+
 def _writer(
     rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True
 ) -> DataFrameWriter:
@@ -42,6 +48,10 @@ class TableStore:
 
     A table's schema is noted in its folder after the rows. A folder with neither that note nor
     Spark's own success marker is a write that did not finish, and does not count as a table.
+
+    A whole table is replaced in two steps: its draft is written under ``_spare``, and then the two
+    folders trade places. So a failed write leaves the table as it was, and the version before the
+    present one stays at hand until the next draft.
     """
 
     def __init__(
@@ -56,17 +66,21 @@ class TableStore:
         self.root = files.qualified(spark, root or spark.catalog.getDatabase(namespace).locationUri)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str, catalog: bool = False) -> TableStore:
-        """An empty store whose files last as long as the application.
+    def scratch(cls, spark: SparkSession, purpose: str) -> TableStore:
+        """An empty store whose files last as long as the application."""
+        return cls(spark, files.scratch_folder(spark, _plain(purpose)))
 
-        With ``catalog`` it gets a namespace of its own, which a lasting catalog will keep.
-        """
-        root = files.scratch_folder(spark, _plain(purpose))
-        if not catalog:
-            return cls(spark, root)
-        namespace = root.rsplit("/", 1)[1].replace("-", "_")
-        spark.sql(f"CREATE NAMESPACE {namespace} LOCATION :root", args={"root": root})
-        return cls(spark, root, namespace)
+    @classmethod
+    @contextmanager
+    def scratch_catalog(cls, spark: SparkSession, purpose: str) -> Iterator[TableStore]:
+        """A scratch store with a catalog namespace of its own, which is dropped after the block."""
+        home = files.scratch_folder(spark, _plain(purpose))
+        namespace = home.rsplit("/", 1)[1].replace("-", "_")
+        spark.sql(f"CREATE NAMESPACE {namespace} LOCATION :home", args={"home": home})
+        try:
+            yield cls(spark, files.scratch_folder(spark, purpose), namespace)
+        finally:
+            spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{_plain(name)}"
@@ -74,6 +88,17 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self._layout(name) is not None
 
+    def version(self, name: str) -> str | None:
+        """An id that changes whenever the table is replaced whole; None if another job wrote it."""
+        return (self.read_note(name, _LAYOUT) or {}).get("version")
+
+    def partitions(self, name: str, column: str) -> list[str] | None:
+        """The values that have a folder, as text; None unless the table is partitioned so."""
+        if (self._layout(name) or {}).get("partition_by") != [column]:
+            return None
+        entries = files.list_names(self.spark, self.path(name))
+        return [entry.partition("=")[2] for entry in entries if entry.startswith(f"{column}=")]
+
     def read(self, name: str) -> DataFrame:
         """The table with the columns, order and types that were written."""
         layout = self._layout(name)
@@ -89,29 +114,51 @@ class TableStore:
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = True
     ) -> None:
-        """Make ``rows`` the whole table.
+        """Make ``rows`` the whole table. They may be computed from the table itself."""
+        self.draft(name, rows, partition_by, rebalance)
+        self.publish(name)
+
+    def draft(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = True
+    ) -> None:
+        """Write the table's next version, which readers do not see until it is published.
 
         To ``rebalance`` costs a shuffle. It gathers a small partition into one file and spreads a
         large one over many tasks.
         """
-        writer = _writer(rows, partition_by, rebalance).options(
-            path=self.path(name), partitionOverwriteMode="static"
-        )
+        self._settle(name)
+        spare, writer = self._spare(name), _writer(rows, partition_by, rebalance)
+        writer.option("partitionOverwriteMode", "static").save(spare)
+        files.write_note(self.spark, f"{spare}/_{_LAYOUT}.json", _new_layout(rows, partition_by))
+
+    def publish(self, *names: str) -> None:
+        """Put the drafts of these tables in place: all of them or, if one cannot be moved, none."""
+        swapped = []
+        try:
+            for name in names:
+                self._swap(name)
+                swapped.append(name)
+        finally:
+            if len(swapped) < len(names):
+                self._settle(names[len(swapped)])
+                for name in swapped:
+                    self._swap(name)
         if self.namespace:
-            writer.saveAsTable(f"{self.namespace}.{name}")
-        else:
-            writer.save()
-        self.write_note(name, _LAYOUT, _layout_of(rows, partition_by))
+            for name in names:
+                layout = self._layout(name)
+                self._register(name, StructType.fromJson(layout["schema"]), layout["partition_by"])
 
     def replace_unless_empty(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> None:
         """Replace the table, but never trade a stored one for no rows at all."""
+        self._settle(name)
         if not (self.exists(name) and rows.isEmpty()):
             self.replace(name, rows, partition_by)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others' files alone."""
+        self._settle(name)
         layout = self._layout(name)
         if layout is not None and layout["partition_by"] != list(partition_by):
             raise ValueError(f"{name} is not partitioned by {', '.join(partition_by)}")
@@ -119,7 +166,7 @@ class TableStore:
             self.path(name)
         )
         if layout is None:
-            self.write_note(name, _LAYOUT, _layout_of(rows, partition_by))
+            self.write_note(name, _LAYOUT, _new_layout(rows, partition_by))
         if self.namespace:
             self.spark.catalog.recoverPartitions(self._register(name, rows.schema, partition_by))
 
@@ -135,6 +182,25 @@ class TableStore:
         """Keep a little JSON beside a table's rows, until the table is replaced whole."""
         files.write_note(self.spark, f"{self.path(name)}/_{topic}.json", note)
 
+    def _spare(self, name: str) -> str:
+        return f"{self.root}/_spare/{_plain(name)}"
+
+    def _swap(self, name: str) -> None:
+        """Let the table's folder and its spare trade places. The catalog learns the table anew."""
+        if self.namespace:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.namespace}.{name}")
+        live, spare = self.path(name), self._spare(name)
+        for source, target in ((live, f"{spare}.old"), (spare, live), (f"{spare}.old", spare)):
+            if files.exists(self.spark, source):
+                files.rename(self.spark, source, target)
+
+    def _settle(self, name: str) -> None:
+        """After a stop in the middle of a swap, move the old version to whichever place is free."""
+        live, spare = self.path(name), self._spare(name)
+        if files.exists(self.spark, f"{spare}.old"):
+            free = spare if files.exists(self.spark, live) else live
+            files.rename(self.spark, f"{spare}.old", free)
+
     def _layout(self, name: str) -> dict[str, Any] | None:
         """The noted layout, or else that of a complete folder which another Spark job wrote."""
         if layout := self.read_note(name, _LAYOUT):

@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import os
 import uuid
+from itertools import count
 
 import pytest
 
+from chicane.plans.parallel import together
 from chicane.sources import files
 from chicane.sources.csv_files import read_status_groups
 from chicane.sources.store import TableStore
@@ -39,12 +41,51 @@ def test_no_rows_never_replace_a_table(spark, store):
     assert rows_of(store.read("t")) == [(1, "a")]
 
 
-def test_a_failed_write_leaves_no_table_and_can_be_run_again(spark, store):
+def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
+    failing = spark.range(3).selectExpr("string(raise_error('stopped')) AS name")
     with pytest.raises(Exception, match="stopped"):
-        store.replace("t", spark.range(3).selectExpr("string(raise_error('stopped')) AS name"))
+        store.replace("t", failing)
     with pytest.raises(FileNotFoundError):
         store.read("t")
-    assert store.keep("t", spark.range(3)).count() == 3
+    store.replace("t", spark.range(3))
+    with pytest.raises(Exception, match="stopped"):
+        store.replace("t", failing)
+    assert rows_of(store.keep("t", store.read("t").where("id > 0"))) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("failing_move", [1, 4])
+def test_tables_are_published_all_or_none(spark, tmp_path, monkeypatch, failing_move):
+    store, moves, rename = TableStore(spark, str(tmp_path)), count(), files.rename
+    for name in "ab":
+        store.replace(name, spark.range(1))
+        store.draft(name, spark.range(2))
+
+    def unreliable_rename(*arguments):
+        if next(moves) == failing_move:
+            raise OSError("stopped")
+        rename(*arguments)
+
+    monkeypatch.setattr(files, "rename", unreliable_rename)
+    with pytest.raises(OSError):
+        store.publish("a", "b")
+    assert [store.read(name).count() for name in "ab"] == [1, 1]
+    store.publish("a", "b")
+    assert [store.read(name).count() for name in "ab"] == [2, 2]
+
+
+def test_a_scratch_namespace_is_dropped_but_its_files_stay(spark):
+    with TableStore.scratch_catalog(spark, "passing") as store:
+        store.replace("t", spark.range(3))
+        assert spark.table(f"{store.namespace}.t").count() == 3
+    assert not spark.catalog.databaseExists(store.namespace)
+    assert TableStore(spark, store.root).read("t").count() == 3
+
+
+def test_short_lived_scratch_removes_only_what_was_made_inside_it(spark):
+    outside = files.scratch_folder(spark, "test")
+    with files.short_lived_scratch(spark):
+        (inside,) = together(spark, lambda: files.scratch_folder(spark, "test"))
+    assert (files.exists(spark, outside), files.exists(spark, inside)) == (True, False)
 
 
 def test_a_new_catalog_learns_tables_from_their_folders(spark, tmp_path):
