@@ -200,7 +200,8 @@ def ingest_driver_standings(pages: DataFrame) -> DataFrame:
         pages,
         "driver_standings",
         "entry.Driver.driverId AS driver_id",
-        "try_element_at(entry.Constructors, -1).constructorId AS constructor_id",
+        "from_json(try_element_at(entry.Constructors, -1), 'constructorId STRING').constructorId"
+        " AS constructor_id",
     )
 
 

@@ -6,7 +6,10 @@ and a file's latest landing is its current page.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,17 @@ def _text(*members: str) -> str:
     return ", ".join(f"`{member}` STRING" for member in members)
 
 
+def _parsed(text: str, schema: str) -> str:
+    """SQL that reads JSON text. A member called ``_broken`` is set if any of it does not fit."""
+    options = f"map({_STRICT_JSON}, 'columnNameOfCorruptRecord', '_broken')"
+    return f"from_json({text}, '{schema}', {options})"
+
+
+def _once(value: str, name: str, use: str) -> str:
+    """SQL that evaluates ``value`` a single time, for a ``use`` that refers to it by ``name``."""
+    return f"transform(array({value}), {name} -> {use})[0]"
+
+
 @dataclass(frozen=True)
 class Feed:
     """Where one feed's items lie in a page, and which of their members are read.
@@ -45,14 +59,33 @@ class Feed:
         """The plain text test reaches the Parquet scan, which the pattern cannot."""
         return F.expr(f"contains(file_name, '{self.stem}') AND {self.prefix_test}")
 
+    def _page_schema(self, item: str) -> str:
+        return f"MRData STRUCT<{self.table} STRUCT<{self.listing} ARRAY<{item}>>>"
+
+    def _item_schema(self, entry: str) -> str:
+        return f"{self.members}, {self.entries} ARRAY<{entry}>" if self.entries else self.members
+
+    def _item_from_text(self, text: str) -> str:
+        item = _parsed(text, self._item_schema("STRING"))
+        if not self.entries:
+            return item
+        own = ", ".join(f"item.{member.split()[0]}" for member in self.members.split(", "))
+        entries = f"transform(item.{self.entries}, e -> {_parsed('e', self.entry_members)})"
+        return _once(item, "item", f"struct({own}, {entries} AS {self.entries})")
+
     def items(self) -> Column:
-        """The list of items in a readable ``body``; null if the page has none."""
-        members = self.members
-        if self.entries:
-            members += f", {self.entries} ARRAY<STRUCT<{self.entry_members}>>"
-        schema = f"MRData STRUCT<{self.table} STRUCT<{self.listing} ARRAY<STRUCT<{members}>>>>"
-        page = f"from_json(body, '{schema}', map({_STRICT_JSON}))"
-        return F.expr(f"{page}.MRData.{self.table}.{self.listing}")
+        """The list of items in a readable ``body``; null if the page has none.
+
+        One member of the wrong type would void its whole list. So a page that does not fit the
+        schema is read again with its lists as text, and the schema is applied to each entry alone.
+        An entry that is no object then counts as one without members.
+        """
+        item = f"STRUCT<{self._item_schema(f'STRUCT<{self.entry_members}>')}>"
+        listed = f"MRData.{self.table}.{self.listing}"
+        texts = f"{_parsed('body', self._page_schema('STRING'))}.{listed}"
+        one_by_one = f"CAST(transform({texts}, t -> {self._item_from_text('t')}) AS ARRAY<{item}>)"
+        page = _parsed("body", f"{self._page_schema(item)}, _broken STRING")
+        return F.expr(_once(page, "page", f"IF(page._broken IS NULL, page.{listed}, {one_by_one})"))
 
     def item_count(self) -> Column:
         items = self.items()
@@ -131,7 +164,7 @@ FACT_FEEDS = {
         _text("round"),
         numbers=1,
         entries="DriverStandings",
-        entry_members=f"{_DRIVER}, Constructors ARRAY<STRUCT<constructorId STRING>>,"
+        entry_members=f"{_DRIVER}, Constructors ARRAY<STRING>,"
         f" {_text('position', 'points', 'wins')}",
     ),
     "constructor_standings": Feed(
@@ -148,6 +181,10 @@ FACT_FEEDS = {
 FEEDS = {**LOOKUP_FEEDS, **FACT_FEEDS}
 
 
+def owned_by(feeds: Iterable[Feed]) -> Column:
+    return reduce(operator.or_, (feed.owns_file() for feed in feeds))
+
+
 def page_prefix() -> Column:
     return F.expr(_PREFIX)
 
@@ -166,19 +203,16 @@ def page_header() -> Column:
     """The ``series``, ``offset`` and ``total`` of a readable page; null for any other.
 
     A page is readable if its whole body is a JSON object whose ``MRData`` is an object.
-    ``from_json`` stops after the first value and salvages broken ones, so the body is read inside
-    a wrapper whose last member is reached only if the body ends exactly where it should.
+    ``from_json`` stops after the first value and salvages broken ones, so the body is read as the
+    middle of a list of three. Its neighbours hold its own hash, which it cannot imitate: they are
+    found in their places only if the body is exactly one value.
     """
-    wrapped = """concat('{"pages":[', body, '],"whole":true}')"""
-    schema = (
-        f"pages ARRAY<STRUCT<MRData STRUCT<{_text('series', 'offset', 'total')}>>>,"
-        " whole BOOLEAN, broken STRING"
-    )
-    options = f"map({_STRICT_JSON}, 'columnNameOfCorruptRecord', 'broken')"
-    parsed = f"from_json({wrapped}, '{schema}', {options})"
-    header = "IF(p.broken IS NULL AND p.whole AND size(p.pages) = 1, p.pages[0].MRData, NULL)"
-    # The lambda names the parsed value, so that the body is parsed once.
-    return F.expr(f"transform(array({parsed}), p -> {header})[0]")
+    seal = """'{"seal":', xxhash64(body), '}'"""
+    wrapped = f"""concat('{{"parts":[', {seal}, ',', body, ',', {seal}, ']}}')"""
+    part = f"STRUCT<seal BIGINT, MRData STRUCT<{_text('series', 'offset', 'total')}>>"
+    sealed = "get(p.parts, 0).seal = xxhash64(body) AND get(p.parts, 2).seal = xxhash64(body)"
+    header = f"IF(p._broken IS NULL AND size(p.parts) = 3 AND {sealed}, p.parts[1].MRData, NULL)"
+    return F.expr(_once(_parsed(wrapped, f"parts ARRAY<{part}>, _broken STRING"), "p", header))
 
 
 def is_readable() -> Column:

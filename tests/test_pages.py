@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import pytest
+
 from chicane.operators import ingest
 from chicane.plans import raw_layer
-from chicane.sources.pages import read_page_files
+from chicane.plans.models import Warehouse
+from chicane.sources.pages import FACT_FEEDS, read_page_files
 from chicane.sources.store import TableStore
 from tests.builders import entry, fact_page, frame, landing, lookup, page, race, rows_of
 
@@ -17,12 +20,28 @@ def test_only_a_whole_json_object_is_readable(spark):
     # Bodies that are broken on purpose for the test, among them every possible cut.
     broken = [whole[:cut] for cut in range(len(whole))]
     broken += [whole + tail for tail in ("x", "}", "]", whole, f",{whole}", ',"a":1')]
+    broken += [whole + tail for tail in ('],"x":[1', '],"parts":[{},{"MRData":{}}', "]}")]
     broken += [None, f"[{whole}]", whole.replace('"', "'"), '{"MRData": []}', '{"MRData": null}']
     broken += ['{"MRData": ""}', '{"mrdata": {}}', "<html></html>"]
     landings = [landing(f"{n}.json", body) for n, body in enumerate(readable + broken)]
     assert {row.body for row in pages_of(spark, *landings).collect()} == set(readable)
 
 
+@pytest.mark.parametrize("feed", FACT_FEEDS)
+def test_an_entry_that_is_no_object_is_counted_and_spares_its_neighbours(spark, feed):
+    first, last = (entry(driver, 1, driver, driverId=driver) for driver in ("ana", "bo"))
+    # Entries that are spoilt on purpose for the test.
+    last["Constructors"].insert(0, "junk")
+    landed = fact_page(feed, 2021, 1, first, "junk", [1], None, last)
+    landed["body"] = landed["body"].replace('[{"season"', '[7, {"season"')
+    landings = frame(spark, "api_pages", [landed, lookup("races", "junk", race(2021, 1), 3)])
+    tables = Warehouse({"landings": lambda: landings})
+    contender = "driver_id" if feed == "pit_stops" else "constructor_id"
+    assert rows_of(tables[feed], contender) == [("ana",), ("bo",), *[(None,)] * 3]
+    assert rows_of(tables["races"], "season") == [(2021,), (None,), (None,)]
+    assert rows_of(ingest.index_pages(landings), "item_count") == [(3,), (5,)]
+
+
 def test_the_latest_landing_counts_even_if_it_is_broken(spark):
     pages = pages_of(
         spark,
