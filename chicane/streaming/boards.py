@@ -1,13 +1,13 @@
 """Live rankings: the drivers' championship as results arrive, and timing boards as laps do.
 
 Spark's state holds one running aggregate per row of a board. It is never expired, because a row
-counts however late it comes. After each batch only the boards that changed are ranked again.
+counts however late it comes. After each batch the boards that changed are ranked again, and only
+the rows that then differ are written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,23 +15,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chicane.functions.numbers import stable_sum
 from chicane.operators.classification import SESSION
+from chicane.operators.frames import union_all
 from chicane.operators.laps import CAR
-from chicane.operators.ranking import ranked
+from chicane.operators.ranking import first_per_group, place_in_group, ranked
 from chicane.operators.season import championship_sessions, season_dataset
-from chicane.operators.skew import with_group_values
-from chicane.streaming.live_table import LiveTable, start_sink, touched
+from chicane.operators.skew import lookup_join
+from chicane.sources.files import Stored, stored
+from chicane.streaming.live_table import LiveTable, start_sink
 
 
 def _standings_table(folder: str) -> LiveTable:
     schema = """year INT, driver STRING, team STRING, races BIGINT, wins BIGINT, points DOUBLE,
         last_round BIGINT, rank INT"""
-    return LiveTable(f"{folder}/standings", schema, ["year", "driver", "team"])
+    key = ["year", "driver", "team"]
+    return LiveTable(f"{folder}/standings", schema, key, clustered_by=["year"])
 
 
 def _timing_table(folder: str) -> LiveTable:
     schema = """session_id BIGINT, driver STRING, laps_seen BIGINT, last_lap INT,
         last_compound STRING, best_lap INT, best_lap_ms BIGINT, gap_ms BIGINT, rank INT"""
-    return LiveTable(f"{folder}/board", schema, CAR)
+    return LiveTable(f"{folder}/board", schema, CAR, clustered_by=SESSION)
 
 
 def _keep_ranked(
@@ -41,21 +44,23 @@ def _keep_ranked(
     folder: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Store ``rank`` of each board that has changed totals. The key's first column is the board."""
-    unranked = replace(table, folder=f"{folder}/totals", schema=totals.schema.toNullable().toDDL())
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        unranked.upsert(changed, batch_id)
-        stored_changes = unranked.versions(spark, batch_id).where(f"batch_id = {batch_id}")
-        boards = unranked.read(spark, batch_id).where(touched(stored_changes, table.key[0]))
-        table.upsert(rank(boards), batch_id)
+    """Lay changed totals over their boards, ``rank`` those, and store the rows that moved."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        changed, n_changed = stored(batch)
+        nearby = table.read(batch.sparkSession, batch_id - 1, near=changed)
+        standing = f"struct({', '.join(c for c in nearby.columns if c not in totals.columns)})"
+        touched = changed.select(*table.clustered_by).distinct()
+        before = lookup_join(nearby, Stored(touched, n_changed), table.clustered_by, table.key)
+        both = union_all([changed, before.selectExpr(*totals.columns, f"{standing} AS before")])
+        boards = rank(first_per_group(both, table.key, [F.isnotnull("before")]))
+        table.upsert(boards.where(f"NOT before <=> {standing}").drop("before"), batch_id)
 
     return start_sink(totals, folder, write_batch, "update", interval)
 
 
 def _rank_standings(totals: DataFrame) -> DataFrame:
-    return ranked(totals, ["year"], [F.desc("points"), "driver", "team"])
+    return totals.withColumn("rank", place_in_group(["year"], [F.desc("points"), "driver", "team"]))
 
 
 def stream_driver_standings(
@@ -81,8 +86,8 @@ def read_driver_standings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rank_best_laps(cars: DataFrame) -> DataFrame:
-    compared = with_group_values(cars, SESSION, ["driver"], F.expr("min(best_lap_ms) AS front_ms"))
-    return ranked(compared, SESSION, [F.asc_nulls_last("best_lap_ms"), "driver"]).selectExpr(
+    order = [F.asc_nulls_last("best_lap_ms"), "driver"]
+    return ranked(cars, SESSION, order, front_ms="best_lap_ms").selectExpr(
         *cars.columns,
         "best_lap_ms - front_ms AS gap_ms",
         "IF(best_lap_ms IS NULL, NULL, rank) AS rank",

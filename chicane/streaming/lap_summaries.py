@@ -2,7 +2,8 @@
 
 A sample may come before its lap or long after it, and may come twice. No watermark bounds that,
 and a stream-to-stream join would hold all telemetry in its state for ever. So both streams are
-archived as Parquet, and each batch summarises afresh just the laps that it touches.
+archived as Parquet, clustered by session, time slot and driver. Each batch summarises afresh just
+the laps that it touches, and reads only their part of the archives.
 """
 
 from __future__ import annotations
@@ -17,28 +18,34 @@ from chicane.operators.telemetry import (
     CAR_SLOT,
     LAP_SPAN,
     laps_by_slot,
-    recorded_laps,
     samples_by_slot,
     samples_on_laps,
     spanned_laps,
     usable_samples,
 )
 from chicane.plans.parallel import together
-from chicane.streaming.live_table import LiveTable, start_sink, touched
+from chicane.sources.files import written
+from chicane.streaming.live_table import LiveTable, start_sink
 
 _CAR_SCHEMA = "session_id BIGINT, driver STRING"
 _SAMPLE = [*CAR, "session_time_ms", "speed", "throttle", "brake"]
+_CLUSTERS = ["session_id", "time_slot", "driver"]
 _FULL_THROTTLE = "throttle >= 100 AND throttle < double('inf')"
 
 
+def _archive(folder: str, key: str, values: str) -> LiveTable:
+    schema = f"{_CAR_SCHEMA}, time_slot BIGINT, {values}"
+    return LiveTable(folder, schema, [*CAR_SLOT, key], clustered_by=_CLUSTERS)
+
+
 def _lap_archive(folder: str) -> LiveTable:
-    schema = f"{_CAR_SCHEMA}, lap_number INT, lap_start_ms BIGINT, lap_time_ms BIGINT"
-    return LiveTable(f"{folder}/laps", schema, LAP)
+    values = "lap_number INT, lap_start_ms BIGINT, lap_time_ms BIGINT"
+    return _archive(f"{folder}/laps", "lap_number", values)
 
 
 def _sample_archive(folder: str) -> LiveTable:
-    schema = f"{_CAR_SCHEMA}, session_time_ms BIGINT, speed DOUBLE, throttle DOUBLE, brake BOOLEAN"
-    return LiveTable(f"{folder}/samples", schema, [*CAR, "session_time_ms"])
+    values = "session_time_ms BIGINT, speed DOUBLE, throttle DOUBLE, brake BOOLEAN"
+    return _archive(f"{folder}/samples", "session_time_ms", values)
 
 
 def _summary_table(folder: str) -> LiveTable:
@@ -50,7 +57,7 @@ def _summary_table(folder: str) -> LiveTable:
 def lap_summaries(laps: DataFrame, car_samples: DataFrame) -> DataFrame:
     """Speed and pedal use on each lap that has samples."""
     return (
-        samples_on_laps(recorded_laps(laps, car_samples), car_samples, ["throttle", "brake"])
+        samples_on_laps(laps.select(*LAP_SPAN), car_samples, ["throttle", "brake"])
         .selectExpr(*LAP_SPAN, "inline(samples)")
         .groupBy(*LAP_SPAN)
         .agg(
@@ -65,35 +72,28 @@ def lap_summaries(laps: DataFrame, car_samples: DataFrame) -> DataFrame:
     )
 
 
-def _laps_to_summarise(
-    new_laps: DataFrame, new_samples: DataFrame, old_laps: DataFrame
-) -> DataFrame:
-    """The new laps, and the earlier ones that share a time slot with a new sample."""
-    slots = samples_by_slot(new_samples).select(*CAR_SLOT).distinct()
-    revisited = laps_by_slot(old_laps).join(slots, CAR_SLOT, "left_semi")
-    return new_laps.unionByName(revisited.select(*LAP_SPAN)).distinct()
-
-
 def stream_lap_summaries(
     laps: DataFrame, car_samples: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a summary of every lap. One query reads both streams, so they share their progress."""
     lap_archive, sample_archive = _lap_archive(folder), _sample_archive(folder)
+    summaries = _summary_table(folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new_laps = batch.where("lap_number IS NOT NULL").select(*LAP_SPAN)
-        new_samples = batch.where("lap_number IS NULL").select(*_SAMPLE)
-        sessions, *_ = together(
+        new_samples = samples_by_slot(batch.where("lap_number IS NULL").select(*_SAMPLE))
+        slots, *_ = together(
             spark,
-            lambda: touched(batch, "session_id"),
-            lambda: lap_archive.upsert(new_laps, batch_id),
+            lambda: written(new_samples.select(*CAR_SLOT).distinct()),
+            lambda: lap_archive.upsert(laps_by_slot(new_laps), batch_id),
             lambda: sample_archive.upsert(new_samples, batch_id),
         )
-        old_laps = lap_archive.versions(spark, batch_id - 1).where(sessions)
-        samples = sample_archive.versions(spark, batch_id).where(sessions)
-        summaries = lap_summaries(_laps_to_summarise(new_laps, new_samples, old_laps), samples)
-        _summary_table(folder).upsert(summaries, batch_id)
+        old_laps = lap_archive.versions(spark, batch_id - 1, near=slots)
+        revisited = old_laps.join(slots, CAR_SLOT, "left_semi").select(*LAP_SPAN)
+        due = written(new_laps.unionByName(revisited).distinct())
+        samples = sample_archive.versions(spark, batch_id, near=laps_by_slot(due)).select(*_SAMPLE)
+        summaries.upsert(lap_summaries(due, samples), batch_id)
 
     both = union_all(
         [spanned_laps(laps).select(*LAP_SPAN), usable_samples(car_samples).select(*_SAMPLE)]

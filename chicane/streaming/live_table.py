@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chicane.sources import files
 from chicane.sources.tables import empty_table
 
-_MOST_LISTED_VALUES = 1000
+_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -21,35 +20,65 @@ class LiveTable:
 
     A batch that is replayed after a stop overwrites its own folder, so nothing is lost or doubled.
     Every ``fold``-th batch also takes in the batches since the last such one, and so on for higher
-    powers, which keeps the number of folders to read logarithmic.
+    powers, which keeps the number of folders to read logarithmic. Folders that this object wrote
+    are removed ``fold`` batches after they were taken in; those of earlier runs are left alone.
 
-    Rows with the greatest ``version`` are the newest, and then those of the latest batch. Files
-    are sorted by the first column of ``key``, so a filter on it skips most of their rows.
+    Rows with the greatest ``version`` are the newest, and then those of the latest batch. Files are
+    sorted by a hash bucket of each column in ``clustered_by``, so that a read can skip to a few.
     """
 
     folder: str
     schema: str
     key: Sequence[str]
     version: Sequence[str] = ()
+    clustered_by: Sequence[str] = ()
     fold: int = 16
+    _own_batches: set[int] = field(default_factory=set, init=False, compare=False)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
-        rows = rows.selectExpr("*", f"{batch_id}L AS batch_id")
+        spark, buckets = rows.sparkSession, self._buckets()
+        stamps = {"batch_id": f"{batch_id}L", **buckets}
+        rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in stamps.items()))
         taken_in = [b for b in self._batches(batch_id - 1) if b > batch_id - self._span(batch_id)]
         if taken_in:
             rows = self._newest(rows.unionByName(self._scan(spark, taken_in)))
-        rows.sortWithinPartitions(self.key[0]).write.mode("overwrite").parquet(self._path(batch_id))
+        ordered = rows.sortWithinPartitions(*buckets, self.key[0])
+        ordered.write.mode("overwrite").parquet(self._path(batch_id))
         files.write_note(spark, self._marker(batch_id), {"batch_id": batch_id})
+        self._own_batches.add(batch_id)
+        self._retire(spark, batch_id)
 
-    def versions(self, spark: SparkSession, through: int | None = None) -> DataFrame:
-        """Rows up to a batch, by default the last complete one. A key may occur more than once."""
-        last = self._last_complete(spark) if through is None else through
-        return self._scan(spark, self._batches(last))
+    def versions(
+        self, spark: SparkSession, through: int | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        """Rows up to a batch, by default the last complete one. A key may occur more than once.
 
-    def read(self, spark: SparkSession, through: int | None = None) -> DataFrame:
+        With ``near``, the scan is told to skip the buckets that none of those rows falls in. The
+        lists of buckets are bounded however many rows there are; an exact join is up to the caller.
+        """
+        last = self._last_complete(spark) if through is None else through
+        rows, buckets = self._scan(spark, self._batches(last)), self._buckets()
+        if near is not None and last >= 0:
+            touched = near.selectExpr(*(f"collect_set({value})" for value in buckets.values()))
+            for name, listed in zip(buckets, touched.first()):
+                rows = rows.where(f"{name} IN ({', '.join(map(str, listed)) or 'NULL'})")
+        return rows
+
+    def read(
+        self, spark: SparkSession, through: int | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
         """The table as it stood after a batch, by default the last complete one."""
-        return self._newest(self.versions(spark, through)).drop("batch_id")
+        return self._newest(self.versions(spark, through, near)).drop("batch_id", *self._buckets())
+
+    def _buckets(self) -> dict[str, str]:
+        return {f"{name}_bucket": f"pmod(hash({name}), {_BUCKETS})" for name in self.clustered_by}
+
+    def _retire(self, spark: SparkSession, batch_id: int) -> None:
+        """Remove the folders that neither a replay nor a reader of a recent state can need."""
+        recent = map(self._batches, range(batch_id - self.fold, batch_id + 1))
+        for old in self._own_batches.difference(*recent):
+            files.remove_own(spark, self._path(old))
+            self._own_batches.remove(old)
 
     def _path(self, batch_id: int) -> str:
         return f"{self.folder}/batch-{batch_id:012}"
@@ -74,7 +103,7 @@ class LiveTable:
         return next((b for b in newest_first if files.exists(spark, self._marker(b))), -1)
 
     def _scan(self, spark: SparkSession, batches: Sequence[int]) -> DataFrame:
-        schema = f"{self.schema}, batch_id BIGINT"
+        schema = ", ".join([self.schema, "batch_id BIGINT", *(f"{b} INT" for b in self._buckets())])
         if not batches:
             return empty_table(spark, schema)
         return spark.read.schema(schema).parquet(*map(self._path, batches))
@@ -85,17 +114,6 @@ class LiveTable:
         return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
 
 
-def touched(batch: DataFrame, column: str) -> Column:
-    """A filter that stored rows pass if the batch has their value, made to reach a Parquet scan.
-
-    It lists the values if they are few, and otherwise lets their whole range through.
-    """
-    values = [row[0] for row in batch.select(column).distinct().head(_MOST_LISTED_VALUES + 1)]
-    if len(values) <= _MOST_LISTED_VALUES:
-        return F.expr(f"{column} IN ({', '.join(str(int(v)) for v in values) or 'NULL'})")
-    return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
-
-
 def start_sink(
     stream: DataFrame,
     folder: str,
@@ -108,10 +126,15 @@ def start_sink(
     With an ``interval`` such as ``"10 seconds"`` the query runs until it is stopped. Without one
     it works off what has arrived and ends.
     """
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with files.short_lived_scratch(batch.sparkSession):
+            write_batch(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(write_batch)
+        .foreachBatch(write_and_tidy)
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(**trigger)
         .start()

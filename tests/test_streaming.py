@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chicane.cli import main
-from chicane.queries import laps, pages, season
+from chicane.queries import laps, pages, season, telemetry
 from chicane.sources.tables import read_tables
 from chicane.streaming import boards, lap_summaries, results
-from chicane.streaming.live_table import LiveTable, touched
-from tests.builders import rows_of
+from chicane.streaming.live_table import LiveTable
+from tests.builders import arrow_table, finisher, lap, rows_of, sample, session
 from tests.compare import assert_same_rows
 
 PARTS = 3
@@ -63,7 +63,7 @@ def test_standings_equal_the_batch_table(spark, odd_dir, streamed):
     assert_same(boards.read_driver_standings(spark, out), season.driver_standings(spark, odd_dir))
 
 
-def test_the_board_equals_the_fastest_laps(spark, odd_dir, streamed):
+def test_the_board_equals_the_fastest_laps(spark, odd_dir, streamed, either_way):
     board = boards.read_best_laps(spark, streamed("stream-best-laps", "laps"))
     fastest = laps.fastest_laps(spark, odd_dir).selectExpr(
         "session_id", "driver", "lap_number AS best_lap", "lap_time_ms AS best_lap_ms", "rank"
@@ -75,7 +75,11 @@ def test_the_board_equals_the_fastest_laps(spark, odd_dir, streamed):
 
 def test_summaries_take_in_early_late_and_repeated_samples(spark, odd_dir, streamed):
     out = streamed("stream-lap-summaries", "laps", "car_samples")
-    at_once = lap_summaries.lap_summaries(*read_tables(spark, odd_dir, "laps", "car_samples"))
+    at_once = spark.sql(
+        """SELECT session_id, driver, lap_number, count(*) AS samples, min(speed) AS min_speed,
+            max(speed) AS top_speed, avg(speed) AS mean_speed FROM {samples} GROUP BY ALL""",
+        samples=telemetry.lap_telemetry(spark, odd_dir),
+    )
     assert_same(lap_summaries.read_lap_summaries(spark, out), at_once)
 
 
@@ -89,12 +93,72 @@ def test_a_live_table_folds_old_batches_and_hides_unfinished_ones(spark, tmp_pat
         expected |= change
         assert rows_of(table.read(spark)) == sorted(expected.items())
     assert len(table.read(spark).inputFiles()) == 2
+    assert sorted(int(path.name[6:]) for path in tmp_path.iterdir()) == [3, 5, 6, 7, 8]
     unfinished = spark.sql("SELECT 0L AS k, -1L AS v, 9L AS batch_id")
     unfinished.write.parquet(f"{tmp_path}/batch-{9:012}")
     assert rows_of(table.read(spark)) == sorted(expected.items())
 
 
-@pytest.mark.parametrize("size", [0, 3, 1500])
-def test_the_touched_filter_lets_every_batch_value_through(spark, size):
-    batch = spark.range(10, 10 + size)
-    assert spark.range(2000).where(touched(batch, "id")).count() == size
+@pytest.fixture
+def arriving(spark, tmp_path):
+    """Runs a command once on each batch of tables, and returns the folder that it wrote."""
+
+    def run(command, *batches):
+        for number, tables in enumerate(batches):
+            for name, rows in tables.items():
+                (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+                path = tmp_path / f"{name}.parquet/{number}.parquet"
+                pq.write_table(arrow_table(name, rows), path)
+            assert main([command, "--data", str(tmp_path), "--out", f"{tmp_path}/out"], spark) == 0
+        return f"{tmp_path}/out"
+
+    return run
+
+
+def test_standings_by_hand(spark, arriving, crowded):
+    first = [finisher("A", 1, 7, points="25"), finisher("B", 2, 7, points="18")]
+    late = [finisher("B", 1, 3, points="25"), finisher("C", "NC", 3)]
+    calendar = {"race_sessions": [session(3), session(7)]}
+    batches = {"session_results": first, **calendar}, {"session_results": late}
+    out = arriving("stream-standings", *batches)
+    assert rows_of(boards.read_driver_standings(spark, out).drop("year", "team")) == [
+        ("A", 1, 1, 25, 7, 2),
+        ("B", 2, 1, 43, 7, 1),
+        ("C", 1, 0, 0, 3, 3),
+    ]
+
+
+def test_the_board_by_hand_and_only_changed_rows_are_written(spark, arriving):
+    first = [lap("A", 1, 900), lap("B", 1, 950), lap("C", 3, 990, compound="WET")]
+    first.append(lap("D", 1, None))
+    late = [lap("C", 2, 920, compound="SOFT")] * 2
+    out = arriving("stream-best-laps", {"laps": first}, {"laps": late})
+    assert rows_of(boards.read_best_laps(spark, out).drop("session_id")) == [
+        ("A", 1, 1, None, 1, 900, 0, 1),
+        ("B", 1, 1, None, 1, 950, 50, 3),
+        ("C", 2, 3, "WET", 2, 920, 20, 2),
+        ("D", 1, 1, None, None, None, None, None),
+    ]
+    assert rows_of(spark.read.parquet(f"{out}/board/batch-{1:012}"), "driver") == [("B",), ("C",)]
+
+
+def test_lap_summaries_by_hand(spark, arriving, crowded):
+    early = [sample("A", 0, 100.0, throttle=100.0), sample("A", 1000, 999.0, brake=True)]
+    late = [early[0], sample("A", 5, 40.0, throttle=float("inf"), brake=True), sample("A", 6, -1.0)]
+    late.append(sample("A", 999, 10.0, throttle=104.0, brake=False))
+    first = {"laps": [lap("A", 1, 1000, lap_start_ms=0)], "car_samples": early}
+    out = arriving("stream-lap-summaries", first, {"car_samples": late})
+    summaries = lap_summaries.read_lap_summaries(spark, out)
+    assert rows_of(summaries) == [(1, "A", 1, 3, 10, 100, 50, 1, 2)]
+
+
+def test_a_read_near_some_keys_does_not_grow_with_the_history(spark, tmp_path):
+    table = LiveTable(str(tmp_path), "id BIGINT, slot BIGINT", ["id"], clustered_by=["slot"])
+    for batch_id in range(12):
+        ids = spark.range(100 * batch_id, 100 * batch_id + 100, numPartitions=1)
+        table.upsert(ids.selectExpr("id", "id div 100 AS slot"), batch_id)
+    for last in (1, 11):
+        near = table.versions(spark, last, spark.sql(f"SELECT explode(array(0L, {last})) AS slot"))
+        assert len(near.collect()) == 200
+        scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() == 200
