@@ -7,9 +7,11 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from chicane.cli.arguments import Commands, add_command, list_of
+from chicane.functions.racing import LAPPED
 from chicane.operators.ingest import missing_pages
 from chicane.operators.measures import MEASURES, slice_measures
-from chicane.plans import amendments, publish, raw_layer
+from chicane.plans import amendments, publish, quarantine, raw_layer
+from chicane.plans.incremental import fact_changes
 from chicane.plans.models import MARTS, Warehouse
 from chicane.plans.raw_layer import Seasons
 from chicane.plans.warehouse import REPORT, build_warehouse, check_warehouse, key_profile
@@ -40,6 +42,12 @@ def _landings(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS["api_pages"]).parquet(args.pages)
 
 
+def _models(spark: SparkSession, args: Namespace) -> Warehouse:
+    tables = Warehouse.of_stores(_layer(spark, args, "raw"), lapped=args.lapped)
+    tables["status_groups"] = read_status_groups(spark, args.status_groups)
+    return tables
+
+
 def scan_pages(spark: SparkSession, args: Namespace) -> DataFrame:
     """Index the landed pages, set unreadable ones aside and list those still to fetch."""
     raw, landings = _layer(spark, args, "raw"), _landings(spark, args)
@@ -72,8 +80,7 @@ def merge_results(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build and check the dimensions, facts and marts from the raw tables."""
-    tables = Warehouse.of_stores(_layer(spark, args, "raw"))
-    tables["status_groups"] = read_status_groups(spark, args.status_groups)
+    tables = _models(spark, args)
     build_warehouse(tables, _layer(spark, args, "star"), args.keep_going, args.incremental)
     return key_profile(tables)
 
@@ -93,13 +100,22 @@ def export(spark: SparkSession, args: Namespace) -> None:
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Backfill, build, check and export in one run."""
     inputs = _landings(spark, args), read_status_groups(spark, args.status_groups)
-    publish.full_rebuild(*inputs, _stores(spark, args), args.seasons, args.keep_going)
+    publish.full_rebuild(*inputs, _stores(spark, args), args.seasons, args.keep_going, args.lapped)
 
 
-def weekly(spark: SparkSession, args: Namespace) -> None:
-    """Refresh one season, update the warehouse, check and export."""
+def weekly(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Refresh one season, update the warehouse, check, export and show what was rewritten."""
     inputs = _landings(spark, args), read_status_groups(spark, args.status_groups)
-    publish.weekly_refresh(*inputs, _stores(spark, args), args.season, args.keep_going)
+    stores = _stores(spark, args)
+    publish.weekly_refresh(*inputs, stores, args.season, args.keep_going, args.lapped)
+    return fact_changes(stores.star).where("rewritten")
+
+
+def publish_clean(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set aside the rows that fail checks, and export marts built from the rest."""
+    clean, aside = _layer(spark, args, "clean"), _layer(spark, args, "quarantine")
+    quarantine.quarantine_and_publish(_models(spark, args), clean, aside, _exports(spark, args))
+    return quarantine.quarantined_keys(aside).groupBy("table_name", "reason").sum("row_count")
 
 
 def leaders(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -122,7 +138,7 @@ def add_commands(commands: Commands) -> None:
     loading = (scan_pages, backfill, refresh, merge_results, rebuild, weekly)
     parsers = {
         run: add_command(commands, run)
-        for run in (*loading, build, check, export, leaders, measures)
+        for run in (*loading, build, publish_clean, check, export, leaders, measures)
     }
     for parser in parsers.values():
         parser.add_argument("--store", required=True, help="folder of the tables and exports")
@@ -143,8 +159,12 @@ def add_commands(commands: Commands) -> None:
         )
     for run in (refresh, weekly):
         parsers[run].add_argument("--season", type=int, help="by default this year")
-    for run in (build, rebuild, weekly):
+    for run in (build, rebuild, weekly, publish_clean):
         parsers[run].add_argument("--status-groups", required=True, help="CSV file with a header")
+        parsers[run].add_argument(
+            "--lapped", default=LAPPED, help="regular expression for the statuses of lapped cars"
+        )
+    for run in (build, rebuild, weekly):
         parsers[run].add_argument(
             "--keep-going", action="store_true", help="report failed checks but do not stop"
         )

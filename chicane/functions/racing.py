@@ -9,6 +9,9 @@ FIRST_SEASON = 1950
 FIRST_PIT_STOP_SEASON = 2011
 QUICK_LAP_PERCENT = 107
 
+# The statuses of cars that took the flag laps down, such as "+2 Laps".
+LAPPED = r"(?s)\A\+.*Lap"
+
 # Era labels, each with its first season.
 ERAS = {
     "Early (1950–1979)": 1950,
@@ -40,9 +43,9 @@ def era_of(season: str) -> Column:
     return F.expr(f"CASE {cases} WHEN {season} IS NOT NULL THEN '{earliest}' END")
 
 
-def is_lapped(status: str) -> Column:
-    """Whether the car took the flag laps down, as in ``+2 Laps``."""
-    return F.expr(f"startswith({status}, '+') AND contains({status}, 'Lap')")
+def is_lapped(status: str, pattern: str = LAPPED) -> Column:
+    """Whether the status matches the regular expression for lapped cars."""
+    return F.col(status).rlike(pattern)
 
 
 def is_quick(time_ms: str, best_ms: str, percent: float = QUICK_LAP_PERCENT) -> Column:

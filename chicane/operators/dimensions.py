@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.functions.numbers import decade_of
-from chicane.functions.racing import era_of, is_lapped
+from chicane.functions.racing import LAPPED, era_of, is_lapped
 from chicane.operators.staging import KEY_PARTS
 
 
@@ -95,10 +95,10 @@ def dim_season(seasons: DataFrame) -> DataFrame:
     )
 
 
-def dim_status(status: DataFrame, status_groups: DataFrame) -> DataFrame:
-    """Finishing statuses in groups. ``+2 Laps`` is always Lapped; an unknown status is Other."""
+def dim_status(status: DataFrame, status_groups: DataFrame, lapped: str = LAPPED) -> DataFrame:
+    """Finishing statuses in groups. A ``lapped`` one is always Lapped, an unknown one Other."""
     own = ["status_key", "status_id", "status_text", "occurrence_count"]
-    group = F.when(is_lapped("status_text"), "Lapped").otherwise(
+    group = F.when(is_lapped("status_text", lapped), "Lapped").otherwise(
         F.expr("coalesce(status_group, 'Other')")
     )
     return (

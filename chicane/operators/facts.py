@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.functions.parsing import clock_seconds
-from chicane.functions.racing import is_lapped
+from chicane.functions.racing import LAPPED, is_lapped
 from chicane.operators.skew import splittable
 
 UNCLASSIFIED_ORDER = 999
 
 
-def flag_results(results: DataFrame) -> DataFrame:
+def flag_results(results: DataFrame, lapped: str = LAPPED) -> DataFrame:
     """Add outcome flags to staged results.
 
     A flag is null where its input is, except that a car without points did not score and a car
     without a status did not finish. Pole is the first grid slot, whoever qualified fastest.
     """
-    took_the_flag = F.expr("status_text = 'Finished'") | is_lapped("status_text")
+    took_the_flag = F.expr("status_text = 'Finished'") | is_lapped("status_text", lapped)
     return results.withColumns(
         {
             "position_order": F.expr(f"coalesce(finish_position, {UNCLASSIFIED_ORDER})"),
@@ -32,15 +32,15 @@ def flag_results(results: DataFrame) -> DataFrame:
     )
 
 
-def results_enriched(results: DataFrame, races: DataFrame) -> DataFrame:
+def results_enriched(results: DataFrame, races: DataFrame, lapped: str = LAPPED) -> DataFrame:
     """Flagged results with their circuit and date, both null for a race the calendar lacks."""
     calendar = splittable(races.select("race_key", "circuit_key", "race_date"))
-    return flag_results(results).join(calendar, "race_key", "left")
+    return flag_results(results, lapped).join(calendar, "race_key", "left")
 
 
-def fct_race_results(results: DataFrame, races: DataFrame) -> DataFrame:
+def fct_race_results(results: DataFrame, races: DataFrame, lapped: str = LAPPED) -> DataFrame:
     """The central fact: one row per driver and race."""
-    return results_enriched(results, races).selectExpr(
+    return results_enriched(results, races, lapped).selectExpr(
         "result_key",
         "race_key",
         "driver_key",

@@ -111,7 +111,8 @@ def check_relationships(
     )
 
 
-def _outside(check: Between | OneOf) -> str:
+def outside(check: Between | OneOf) -> str:
+    """SQL for a value that fails the check."""
     if isinstance(check, Between):
         return f"{check.column} NOT BETWEEN {check.low} AND {check.high}"
     return f"{check.column} NOT IN ({', '.join(map(_quoted, check.accepted))})"
@@ -129,7 +130,7 @@ def check_values(
     tables: Tables, checks: Sequence[Between | OneOf] = declared.VALUE_CHECKS
 ) -> DataFrame:
     """Each value that is outside its range or off its list, with the key of its row."""
-    return _picked_rows(tables, checks, _outside, _bad_value)
+    return _picked_rows(tables, checks, outside, _bad_value)
 
 
 def _broken_seasons(tables: Tables, checks: Sequence[ChampionRule]) -> DataFrame:

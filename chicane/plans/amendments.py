@@ -18,6 +18,7 @@ KEYLESS_RESULTS = "keyless_results"
 CHANGE_LOG = "result_changes"
 
 _BY_SEASON = ["season_year"]
+_OPEN_MERGE = "open_merge"
 _KEYED = "season IS NOT NULL AND round IS NOT NULL AND driver_id IS NOT NULL"
 
 
@@ -33,8 +34,9 @@ def stage_results(results: DataFrame, store: TableStore) -> None:
 def merge_amended_results(landings: DataFrame, store: TableStore) -> DataFrame:
     """Make each season on the current pages hold exactly their results, and return the changes.
 
-    Only seasons with a change are rewritten. Each merge adds a partition of its own to the log
-    before it touches the table, so a stop loses no change, and a rerun ends with the same table.
+    Only seasons with a change are rewritten. A merge writes its part of the log before it touches
+    the table, and stays open until both are done. A rerun after a stop takes up the open merge, so
+    it ends with the same table and each change is logged once.
     Results without a season, round or driver go to ``keyless_results``.
     """
     landed = checkpointed(ingest_results(readable_pages(landings)))
@@ -45,11 +47,14 @@ def merge_amended_results(landings: DataFrame, store: TableStore) -> DataFrame:
     stored = store.read(STAGED_RESULTS) if store.exists(STAGED_RESULTS) else new.limit(0)
     old = stored.where(season.isin(_seasons_of(keyed, "season")))
 
-    merge_id = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+    now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+    merge_id = store.read_note(CHANGE_LOG, _OPEN_MERGE) or now
+    store.write_note(CHANGE_LOG, _OPEN_MERGE, merge_id)
     logged = result_changes(old, new).withColumn("merge_id", F.lit(merge_id))
-    store.replace_partitions(CHANGE_LOG, logged, ["merge_id"])
+    store.replace_partitions(CHANGE_LOG, logged, ["merge_id", *_BY_SEASON])
     changes = store.read(CHANGE_LOG).where(F.col("merge_id") == merge_id).drop("merge_id")
 
     amended = new.where(season.isin(_seasons_of(changes, "season_year")))
     store.replace_partitions(STAGED_RESULTS, amended, _BY_SEASON)
+    store.write_note(CHANGE_LOG, _OPEN_MERGE, None)
     return changes

@@ -1,81 +1,105 @@
-"""Store the large facts by season, and rewrite only the seasons that are out of date.
+"""Store the facts by season, and rewrite only the seasons that are out of date.
 
-Each fact notes which raw files each of its seasons was built from. Spark never reuses a file name,
-so a season whose raw files differ has been loaded again, by whichever job and however long ago.
+Each fact notes, per season, which load of the raw layer and which calendar it was built from. So a
+run finds what changed from these notes alone, whichever job changed it and however long ago.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
-from collections import defaultdict
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chicane.plans.models import Warehouse
+from chicane.operators.frames import union_all
+from chicane.plans.models import FACTS, STAGING, Warehouse
+from chicane.plans.raw_layer import season_loads
 from chicane.sources.store import TableStore
 
-# The facts that are partitioned by season, each with its raw table.
-SEASONAL_FACTS = {
-    "fct_race_results": "results",
-    "fct_qualifying": "qualifying",
-    "fct_pit_stops": "pit_stops",
-}
-
-_BY_SEASON = ["season_year"]
-_BUILT_FROM = "built_from"
-_SEASON_FILE = re.compile(r"/season(?:_year)?=(-?[0-9]+)/([^/]+)$")
-
-
-def _season_digests(table: DataFrame) -> dict[str, str] | None:
-    """A digest of each season's file names; None unless the table is stored by season."""
-    names = defaultdict(list)
-    for path in sorted(table.inputFiles()):
-        match = _SEASON_FILE.search(path)
-        if match is None:
-            return None
-        names[match[1]].append(match[2])
-    digests = {s: hashlib.sha256("/".join(own).encode()).hexdigest() for s, own in names.items()}
-    return digests or None
-
-
-def _rescheduled_seasons(results: DataFrame, races: DataFrame) -> set[str]:
-    """The seasons whose stored results have a circuit or date that the calendar has changed."""
-    venue = ["circuit_key", "race_date"]
-    stored = results.select("season_year", "race_key", *venue).distinct()
-    listed = races.selectExpr("race_key", *(f"{column} AS listed_{column}" for column in venue))
-    moved = stored.join(listed, "race_key", "left").where(
-        " OR ".join(f"NOT {column} <=> listed_{column}" for column in venue)
-    )
-    return {str(row.season_year) for row in moved.select("season_year").distinct().collect()}
+BY_SEASON_YEAR = ["season_year"]
 
+_LAST_BUILD = "last_build"
 
-def _stale_seasons(
-    tables: Warehouse, store: TableStore, name: str, digests: dict[str, str]
-) -> set[str] | None:
-    """The seasons to rewrite, or None if only a whole new table will do."""
-    built_from = store.read_note(name, _BUILT_FROM)
-    if built_from is None or not store.exists(name):
-        return None
-    stored = store.read(name)
-    present = set(_season_digests(stored) or ())
-    if not present <= set(digests):
+
+def _in_seasons(rows: DataFrame, seasons: Collection[str]) -> DataFrame:
+    return rows.where(f"season_year IN ({', '.join(seasons) or 'NULL'})")
+
+
+def _calendars(races: DataFrame) -> dict[str, int]:
+    """A digest of each season's circuits and dates."""
+    digest = F.expr("bit_xor(xxhash64(race_key, circuit_key, race_date))")
+    return {str(year): own for year, own in races.groupBy(*BY_SEASON_YEAR).agg(digest).collect()}
+
+
+def _inputs(tables: Warehouse, name: str) -> dict[str, dict] | None:
+    """What each season of a fact is made from; None if the raw layer cannot tell."""
+    _, staged, *others = FACTS[name]
+    loads = season_loads(tables.raw, STAGING[staged][1]) if tables.raw else None
+    if loads is None:
         return None
-    stale = {s for s, digest in digests.items() if s not in present or built_from.get(s) != digest}
-    if name == "fct_race_results":
-        stale |= _rescheduled_seasons(stored, tables["dim_race"])
-    return stale
+    inputs = {season: {"load": load} for season, load in loads.items()}
+    if "dim_race" in others:
+        calendars = _calendars(_in_seasons(tables["dim_race"], loads))
+        for season, own in inputs.items():
+            own.update(calendar=calendars.get(season), lapped=tables.lapped)
+    return inputs
+
+
+def _differences(old: DataFrame, new: DataFrame) -> dict[str, list[int]]:
+    """How many whole rows each season gains and loses, every copy counted."""
+    seasons = (
+        union_all([old.selectExpr("*", "-1 AS change"), new.selectExpr("*", "1 AS change")])
+        .groupBy(*new.columns)
+        .agg(F.sum("change").alias("change"))
+        .where("change <> 0")
+        .groupBy(*BY_SEASON_YEAR)
+        .agg(F.expr("array(sum(greatest(change, 0)), sum(greatest(-change, 0)))"))
+    )
+    return {str(season): counts for season, counts in seasons.collect()}
+
+
+def _update_seasons(
+    rows: DataFrame, store: TableStore, name: str, before: dict[str, dict], now: dict[str, dict]
+) -> dict[str, list[int]]:
+    """Rewrite the seasons that were loaded again, and those whose rows a new calendar changes."""
+    doubtful = [season for season in now if before.get(season) != now[season]]
+    if not doubtful:
+        return {}
+    changes = {s: [0, 0] for s in doubtful if before.get(s, {}).get("load") != now[s]["load"]}
+    changes |= _differences(_in_seasons(store.read(name), doubtful), _in_seasons(rows, doubtful))
+    store.replace_partitions(name, _in_seasons(rows, changes), BY_SEASON_YEAR)
+    return changes
 
 
 def store_fact(tables: Warehouse, store: TableStore, name: str, incremental: bool) -> None:
-    """Bring a seasonal fact up to date. Either way its rows equal those of a fresh build."""
-    rows = tables.derive(name)
-    digests = _season_digests(tables[SEASONAL_FACTS[name]])
-    stale = _stale_seasons(tables, store, name, digests) if incremental and digests else None
-    if stale is None:
-        store.replace(name, rows, _BY_SEASON)
-    elif stale:
-        changed = rows.where(F.col("season_year").isin(*map(int, stale)))
-        store.replace_partitions(name, changed, _BY_SEASON)
-    store.write_note(name, _BUILT_FROM, digests)
+    """Bring a fact up to date. Either way its rows equal those of a fresh build."""
+    rows, now = tables.derive(name), _inputs(tables, name)
+    before = (store.read_note(name, _LAST_BUILD) or {}).get("inputs") if incremental else None
+    if now is None or before is None or not set(before) <= set(now):
+        store.replace(name, rows, BY_SEASON_YEAR)
+        changes = None
+    else:
+        changes = _update_seasons(rows, store, name, before, now)
+    store.write_note(name, _LAST_BUILD, {"inputs": now, "changes": changes})
+
+
+def fact_changes(store: TableStore) -> DataFrame:
+    """For each season of each fact: its rows, and what the last build added, removed and rewrote.
+
+    A fact that was built whole has every season rewritten, and was not compared with the old one.
+    """
+
+    def seasons(name: str) -> DataFrame:
+        changes = (store.read_note(name, _LAST_BUILD) or {}).get("changes")
+        listed = ", ".join(f"{s}, array({a}, {r})" for s, (a, r) in (changes or {}).items())
+        own = f"try_element_at(CAST(map({listed}) AS MAP<BIGINT, ARRAY<BIGINT>>), season_year)"
+        sizes = store.read(name).groupBy(*BY_SEASON_YEAR).agg(F.expr("count(*) AS row_count"))
+        return sizes.selectExpr(
+            f"'{name}' AS table_name",
+            "*",
+            f"IF({changes is None}, NULL, coalesce({own}[0], 0)) AS rows_added",
+            f"IF({changes is None}, NULL, coalesce({own}[1], 0)) AS rows_removed",
+            f"{changes is None} OR {own} IS NOT NULL AS rewritten",
+        )
+
+    return union_all(map(seasons, FACTS))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chicane.functions.racing import LAPPED
 from chicane.operators import dimensions, facts, ingest, marts, staging
 from chicane.sources.csv_files import read_status_groups
 from chicane.sources.pages import FEEDS
@@ -84,6 +86,8 @@ MARTS = {
 STAR = {**DIMENSIONS, **FACTS, **MARTS}
 MODELS = {"pages": (ingest.readable_pages, "landings"), **RAW, **STAGING, **STAR}
 
+_TELL_LAPPED_CARS = ("dim_status", "fct_race_results")
+
 
 def upstream_of(name: str) -> set[str]:
     """Every table that this one is made from, directly or not."""
@@ -95,9 +99,18 @@ class Warehouse(Mapping[str, DataFrame]):
     """Tables by name: read from ``sources`` where it has them, else made by their model.
 
     Nothing is computed or stored. A table is just a plan over the tables it is made from.
+    ``lapped`` is the regular expression for the statuses of lapped cars, and ``raw`` the store that
+    holds the raw layer, if one does.
     """
 
-    def __init__(self, sources: Mapping[str, Callable[[], DataFrame]]) -> None:
+    def __init__(
+        self,
+        sources: Mapping[str, Callable[[], DataFrame]],
+        lapped: str = LAPPED,
+        raw: TableStore | None = None,
+    ) -> None:
+        self.lapped = lapped
+        self.raw = raw
         self._sources = sources
         self._tables: dict[str, DataFrame] = {}
 
@@ -132,15 +145,19 @@ class Warehouse(Mapping[str, DataFrame]):
         )
 
     @classmethod
-    def of_stores(cls, raw: TableStore, star: TableStore | None = None) -> Warehouse:
+    def of_stores(
+        cls, raw: TableStore, star: TableStore | None = None, lapped: str = LAPPED
+    ) -> Warehouse:
         """A stored raw layer and, if given, the stored star schema that was built on it."""
         stores = dict.fromkeys(FEEDS, raw) | (dict.fromkeys(STAR, star) if star else {})
-        return cls({name: lambda name=name: stores[name].read(name) for name in stores})
+        sources = {name: partial(store.read, name) for name, store in stores.items()}
+        return cls(sources, lapped, raw)
 
     def derive(self, name: str) -> DataFrame:
         """The table made afresh by its model, whatever is known under its name."""
         make, *inputs = MODELS[name]
-        return make(*(self[table] for table in inputs))
+        options = {"lapped": self.lapped} if name in _TELL_LAPPED_CARS else {}
+        return make(*(self[table] for table in inputs), **options)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:

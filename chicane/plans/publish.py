@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chicane.functions.racing import LAPPED
 from chicane.operators import marts
 from chicane.operators.frames import union_all
 from chicane.plans import raw_layer
@@ -42,13 +44,11 @@ class Stores:
     exports: TableStore
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Stores:
-        """Empty stores that last as long as the application."""
-        return cls(
-            TableStore.scratch(spark, "raw"),
-            TableStore.scratch(spark, "star", catalog=True),
-            TableStore.scratch(spark, "exports"),
-        )
+    @contextmanager
+    def scratch(cls, spark: SparkSession) -> Iterator[Stores]:
+        """Empty stores. Their files last as long as the application, the catalog for the block."""
+        with TableStore.scratch_catalog(spark, "star") as star:
+            yield cls(TableStore.scratch(spark, "raw"), star, TableStore.scratch(spark, "exports"))
 
 
 def export_marts(
@@ -56,10 +56,12 @@ def export_marts(
 ) -> dict[str, int]:
     """Copy stored tables to the exports and return the rows exported per table.
 
-    Every table is found before any export is touched, so a wrong name replaces nothing.
+    No export is replaced until all are written, so after a failure the earlier ones are all there.
     """
     tables = {name: star.read(name) for name in names}
-    counts = for_each(star.spark, tables, lambda name: exports.keep(name, tables[name]).count())
+    for_each(star.spark, tables, lambda name: exports.draft(name, tables[name]))
+    exports.publish(*tables)
+    counts = for_each(star.spark, tables, lambda name: exports.read(name).count())
     for name, count in counts.items():
         log.info("Exported %d rows to %s", count, exports.path(name))
     return counts
@@ -90,9 +92,9 @@ def all_time_leaders(exports: TableStore, count: int = marts.BOARD_SIZE) -> Data
 
 
 def _build_and_export(
-    status_groups: DataFrame, stores: Stores, keep_going: bool, incremental: bool
+    status_groups: DataFrame, stores: Stores, keep_going: bool, lapped: str, incremental: bool
 ) -> None:
-    tables = Warehouse.of_stores(stores.raw)
+    tables = Warehouse.of_stores(stores.raw, lapped=lapped)
     tables["status_groups"] = status_groups
     build_warehouse(tables, stores.star, keep_going, incremental)
     export_marts(stores.star, stores.exports)
@@ -104,10 +106,11 @@ def full_rebuild(
     stores: Stores,
     seasons: Seasons,
     keep_going: bool = False,
+    lapped: str = LAPPED,
 ) -> None:
     """Backfill, build, check and export. Unless ``keep_going``, a failed check stops the export."""
     raw_layer.backfill(landings, stores.raw, seasons)
-    _build_and_export(status_groups, stores, keep_going, incremental=False)
+    _build_and_export(status_groups, stores, keep_going, lapped, incremental=False)
 
 
 def weekly_refresh(
@@ -116,10 +119,12 @@ def weekly_refresh(
     stores: Stores,
     season: int | None = None,
     keep_going: bool = False,
+    lapped: str = LAPPED,
 ) -> None:
     """Refresh one season, update the warehouse, check and export.
 
-    Unless ``keep_going``, a failed check leaves last week's exports in place.
+    Unless ``keep_going``, a failed check leaves last week's exports in place. Afterwards
+    :func:`chicane.plans.incremental.fact_changes` tells which seasons were rewritten.
     """
     raw_layer.refresh_season(landings, stores.raw, season)
-    _build_and_export(status_groups, stores, keep_going, incremental=True)
+    _build_and_export(status_groups, stores, keep_going, lapped, incremental=True)

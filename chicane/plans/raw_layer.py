@@ -1,13 +1,18 @@
 """Load landed pages into the raw layer: six lookups, and five facts partitioned by season.
 
 Every table is rewritten from the pages alone, so a stopped load is mended by running it again.
+Each load also notes which seasons every current page speaks of, so that a refresh has to open only
+its own season's pages and those that are new.
 """
 
 from __future__ import annotations
 
 import datetime
 import logging
+import operator
+import uuid
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +21,10 @@ from pyspark.sql import functions as F
 from chicane.functions.racing import FIRST_SEASON
 from chicane.operators.frames import union_all
 from chicane.operators.ingest import index_pages, latest_landings
+from chicane.operators.skew import lookup_join
 from chicane.plans.models import Warehouse
 from chicane.plans.parallel import for_each
+from chicane.sources.files import stored
 from chicane.sources.pages import (
     FACT_FEEDS,
     FEEDS,
@@ -32,9 +39,12 @@ log = logging.getLogger(__name__)
 
 QUARANTINE = "unreadable_pages"
 PAGE_INDEX = "page_index"
+PAGE_SEASONS = "page_seasons"
 BY_SEASON = ["season"]
 
-_LANDING = ["fetch_id", "file_name", "fetched_at", "body"]
+_HEAD = ["fetch_id", "file_name", "fetched_at"]
+_LANDING = [*_HEAD, "body"]
+_REFRESHES = "refreshes"
 
 
 def this_year() -> int:
@@ -62,39 +72,63 @@ class Seasons(NamedTuple):
         return season.between(self.first, self.last)
 
 
-def _may_matter(seasons: Seasons) -> Column:
-    """Whether a page is worth parsing: a lookup, or a fact page that names one of the seasons.
+def _seasons_named() -> Column:
+    """The seasons in a page's file name and text; null if the name has none, as a lookup's does.
 
     A result counts for the season inside its page, so a look at the text backs up the file name.
     """
-    named_inside = F.expr(r"""regexp_extract_all(body, r'"season"\s*:\s*"? *([+-]?[0-9]+)')""")
-    return (
-        ~feed_name().isin(*FACT_FEEDS)
-        | seasons.hold(prefix_number(1))
-        | F.exists(named_inside, lambda season: seasons.hold(season.try_cast("bigint")))
+    inside = F.expr(r"""regexp_extract_all(body, r'"season"\s*:\s*"? *([+-]?[0-9]+)')""")
+    numbers = F.coalesce(F.transform(inside, lambda season: season.try_cast("bigint")), F.array())
+    return F.when(prefix_number(1).isNotNull(), F.array_union(F.array(prefix_number(1)), numbers))
+
+
+def _matters(seasons: Seasons) -> Column:
+    return F.isnull("seasons") | F.exists(F.array_compact("seasons"), seasons.hold)
+
+
+def landings_to_open(landings: DataFrame, noted: DataFrame, seasons: Seasons) -> DataFrame:
+    """The current pages that may matter to the seasons, or whose seasons are not ``noted`` yet.
+
+    They are chosen without reading a body. The scan for their bodies is then given the ranges of
+    their names, ids and times: one set of ranges for each season that occurs in those names.
+    """
+    current = latest_landings(landings.select(*_HEAD)).join(noted, _HEAD, "left")
+    wanted = stored(current.where(_matters(seasons)).select(*_HEAD))
+    extremes = (F.array(F.min(column), F.max(column)) for column in _HEAD)
+    ranges = (
+        reduce(operator.and_, (F.col(name).between(*ends) for name, ends in zip(_HEAD, own)))
+        for _, *own in wanted.rows.groupBy(prefix_number(1)).agg(*extremes).collect()
     )
+    nearby = landings.where(reduce(operator.or_, ranges, F.lit(False)))
+    return lookup_join(nearby, wanted, _HEAD, ["fetch_id"])
 
 
 def _sort_pages(landings: DataFrame, seasons: Seasons) -> DataFrame:
-    """Store the current pages that matter in a ``tray`` per feed, and one for the unreadable.
+    """Store the current pages in a ``tray`` per feed, and one for the unreadable.
 
     The landings are scanned and shuffled once, and each raw table then reads only its own tray.
-    Other seasons' pages go through the shuffle without a body: they still supersede older ones.
+    Other seasons' pages go through without a body and get no tray: they still supersede older ones.
     """
-    slim = landings.withColumn("matters", _may_matter(seasons)).withColumn(
-        "body", F.expr("IF(matters, body, NULL)")
-    )
-    tray = F.when(is_readable(), feed_name()).otherwise(QUARANTINE).alias("tray")
-    current = latest_landings(slim).where("matters").select(*_LANDING, tray)
+    slim = landings.withColumn("seasons", _seasons_named())
+    slim = slim.withColumn("body", F.when(_matters(seasons), F.col("body")))
+    tray = F.when(_matters(seasons), F.when(is_readable(), feed_name()).otherwise(QUARANTINE))
+    current = latest_landings(slim).select(*_LANDING, "seasons", tray.alias("tray"))
     scratch = TableStore.scratch(landings.sparkSession, "pages")
     scratch.replace("pages", current, ["tray"], rebalance=False)
     return scratch.read("pages")
 
 
-def _set_aside(unreadable: DataFrame, store: TableStore) -> None:
-    count = store.keep(QUARANTINE, unreadable.select(*_LANDING)).count()
-    if count:
-        log.warning("%d unreadable pages were set aside in %s", count, store.path(QUARANTINE))
+def _replace_files(store: TableStore, name: str, rows: DataFrame, examined: DataFrame) -> None:
+    """Let ``rows`` replace what a table says about the ``examined`` files, and no more."""
+    if store.exists(name):
+        rows = store.read(name).join(examined, "file_name", "left_anti").unionByName(rows)
+    store.replace(name, rows.select(*_HEAD, *(c for c in rows.columns if c not in _HEAD)))
+
+
+def _set_aside(unreadable: DataFrame, examined: DataFrame, store: TableStore) -> None:
+    _replace_files(store, QUARANTINE, unreadable.select(*_LANDING), examined)
+    if count := store.read(QUARANTINE).count():
+        log.warning("%d unreadable pages are set aside in %s", count, store.path(QUARANTINE))
 
 
 def _load(
@@ -117,10 +151,12 @@ def _load(
             store_facts(name, rows_of(name).where(seasons.hold(F.col("season"))), BY_SEASON)
         elif name in LOOKUP_FEEDS:
             store.replace_unless_empty(name, rows_of(name))
+        elif name == QUARANTINE:
+            _set_aside(tray(QUARANTINE), pages.where("tray IS NOT NULL"), store)
         else:
-            _set_aside(tray(QUARANTINE), store)
+            _replace_files(store, name, pages.select(*_HEAD, "seasons"), pages)
 
-    for_each(store.spark, [*FACT_FEEDS, *LOOKUP_FEEDS, QUARANTINE], load)
+    for_each(store.spark, [*FACT_FEEDS, *LOOKUP_FEEDS, QUARANTINE, PAGE_SEASONS], load)
 
 
 def backfill(landings: DataFrame, store: TableStore, seasons: Seasons) -> None:
@@ -134,16 +170,37 @@ def backfill(landings: DataFrame, store: TableStore, seasons: Seasons) -> None:
 def refresh_season(landings: DataFrame, store: TableStore, season: int | None = None) -> None:
     """Replace one season, by default this year's, in each fact table, and the lookups whole.
 
-    No file of another season is touched. A feed without rows for the season keeps what it has.
+    No file of another season is touched, and its unreadable pages stay on the list. A feed without
+    rows for the season keeps what it has.
     """
     season = this_year() if season is None else season
-    _load(landings, store, Seasons(season, season), store.replace_partitions)
+    seasons = Seasons(season, season)
+    if store.exists(PAGE_SEASONS):
+        landings = landings_to_open(landings, store.read(PAGE_SEASONS), seasons)
+
+    def replace_season(name: str, rows: DataFrame, partition_by: list[str]) -> None:
+        # Noted first, so that no stop can leave new rows under the id of the old ones.
+        refreshes = store.read_note(name, _REFRESHES) or {}
+        store.write_note(name, _REFRESHES, {**refreshes, str(season): uuid.uuid4().hex})
+        store.replace_partitions(name, rows, partition_by)
+
+    _load(landings, store, seasons, replace_season)
+
+
+def season_loads(store: TableStore, name: str) -> dict[str, str] | None:
+    """The id of the last load of each season of a raw fact; None if another job wrote it."""
+    version, seasons = store.version(name), store.partitions(name, *BY_SEASON)
+    if version is None or seasons is None:
+        return None
+    refreshes = store.read_note(name, _REFRESHES) or {}
+    return {season: refreshes.get(season, version) for season in seasons}
 
 
 def scan_pages(landings: DataFrame, store: TableStore) -> DataFrame:
     """Store and return the index of all landings, and set the unreadable current pages aside."""
     index = store.keep(PAGE_INDEX, index_pages(landings))
-    _set_aside(landings.join(index.where("state = 'unreadable'"), "fetch_id", "left_semi"), store)
+    unreadable = landings.join(index.where("state = 'unreadable'"), "fetch_id", "left_semi")
+    _set_aside(unreadable, landings, store)
     return index
 
 

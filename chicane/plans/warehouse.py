@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from chicane.operators.checks import ALL_CHECKS, OWN_KEY, Check
 from chicane.operators.frames import union_all
 from chicane.operators.quality import CHECK_NAME, listed_checks, quality_report
-from chicane.plans.incremental import SEASONAL_FACTS, store_fact
+from chicane.plans.incremental import store_fact
 from chicane.plans.models import DIMENSIONS, FACTS, MARTS, STAGING, STAR, Warehouse, upstream_of
 from chicane.plans.parallel import for_each
-from chicane.sources.files import checkpointed
-from chicane.sources.pages import LOOKUP_FEEDS
+from chicane.sources.files import written
+from chicane.sources.pages import LOOKUP_FEEDS, owned_by
 from chicane.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 REPORT = "quality_report"
 
 # The tables of one layer need only earlier layers, and are written side by side.
-_LAYERS = (
+LAYERS = (
     [name for name in DIMENSIONS if name != "dim_race"],
     ["dim_race"],
     list(FACTS),
@@ -52,7 +52,7 @@ def store_tables(
     """Write tables side by side. Tables made after this read the stored copies."""
 
     def write(name: str) -> DataFrame:
-        if name in SEASONAL_FACTS:
+        if name in FACTS:
             store_fact(tables, store, name, incremental)
         else:
             store.replace(name, tables.derive(name))
@@ -62,13 +62,18 @@ def store_tables(
         tables[name] = stored
 
 
-def checkpoint_tables(spark: SparkSession, tables: Warehouse) -> None:
-    """Compute the costly tables of a warehouse that is not stored, ahead of many reads."""
+def compute_once(spark: SparkSession, tables: Warehouse, *layers: Collection[str]) -> None:
+    """Ahead of many reads of a warehouse that is not stored, write its costly tables to scratch.
+
+    These are the lookups' pages, in one pass over the landings, the staged results, and then the
+    tables of each of the ``layers``.
+    """
 
     def compute(name: str) -> None:
-        tables[name] = checkpointed(tables[name])
+        tables[name] = written(tables[name])
 
-    for layer in ([*LOOKUP_FEEDS, "stg_results"], DIMENSIONS, MARTS):
+    tables["pages"] = tables["pages"].where(owned_by(LOOKUP_FEEDS.values()))
+    for layer in (["pages", "stg_results"], *layers):
         for_each(spark, layer, compute)
 
 
@@ -76,7 +81,7 @@ def run_checks(spark: SparkSession, tables: Warehouse, checks: Sequence[Check])
     """The quality report, worked out as one job per kind of check, side by side."""
 
     def report(kind: str) -> DataFrame:
-        return checkpointed(quality_report(tables, [c for c in checks if c.kind == kind]))
+        return written(quality_report(tables, [c for c in checks if c.kind == kind]))
 
     return union_all(for_each(spark, sorted({check.kind for check in checks}), report).values())
 
@@ -93,7 +98,7 @@ def _build_while_checks_pass(
     waiting, unbuilt = list(checks), set(STAR)
     reports: list[DataFrame] = []
     failed: list[Row] = []
-    for layer in ([], *_LAYERS):
+    for layer in ([], *LAYERS):
         spoilt = {check.table_name for check in failed}
         sound = [name for name in layer if not upstream_of(name) & spoilt]
         store_tables(tables, store, sound, incremental)
@@ -122,14 +127,14 @@ def build_warehouse(
 
     By default a table that depends on a failed check is skipped, which leaves its stored version
     as it was, and :class:`ChecksFailed` is raised at the end. With ``keep_going`` everything is
-    built and failures are only reported. With ``incremental`` the large facts are rewritten only
-    for seasons whose inputs changed.
+    built and failures are only reported. With ``incremental`` the facts are rewritten only for
+    seasons whose inputs changed.
     """
     create_staging_views(store.spark, tables)
     if not keep_going:
         _build_while_checks_pass(tables, store, checks, incremental)
         return
-    for layer in _LAYERS:
+    for layer in LAYERS:
         store_tables(tables, store, layer, incremental)
     try:
         check_warehouse(tables, store, checks)

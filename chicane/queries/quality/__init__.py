@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chicane.operators import quality
 from chicane.operators.checks import DATA_CHECKS
-from chicane.plans.models import Warehouse
-from chicane.plans.warehouse import checkpoint_tables, run_checks
+from chicane.plans.models import DIMENSIONS, MARTS, Warehouse
+from chicane.plans.warehouse import compute_once, run_checks
+
+
+def _computed(spark: SparkSession, data_dir: str, *layers: Collection[str]) -> Warehouse:
+    tables = Warehouse.of_folder(spark, data_dir)
+    compute_once(spark, tables, *layers)
+    return tables
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that repeat in the lookups, facts and marts."""
-    return quality.check_unique(Warehouse.of_folder(spark, data_dir))
+    return quality.check_unique(_computed(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids missing from the lookups, and names missing from dimensions and marts."""
-    return quality.check_not_null(Warehouse.of_folder(spark, data_dir))
+    return quality.check_not_null(_computed(spark, data_dir))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign keys that lead nowhere."""
-    return quality.check_relationships(Warehouse.of_folder(spark, data_dir))
+    return quality.check_relationships(_computed(spark, data_dir, ["dim_race"]))
 
 
 def check_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside their ranges and lists."""
-    return quality.check_values(Warehouse.of_folder(spark, data_dir))
+    return quality.check_values(_computed(spark, data_dir))
 
 
 def check_champions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +49,4 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     For a stored warehouse use ``check_warehouse`` or the ``check`` command. They add the checks on
     keys, store the report and end with a failure if any check fails.
     """
-    tables = Warehouse.of_folder(spark, data_dir)
-    checkpoint_tables(spark, tables)
-    return run_checks(spark, tables, DATA_CHECKS)
+    return run_checks(spark, _computed(spark, data_dir, DIMENSIONS, MARTS), DATA_CHECKS)

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chicane.operators import marts
-from chicane.plans import publish
+from chicane.plans import publish, quarantine
 from chicane.plans.models import MARTS, Warehouse
 from chicane.plans.raw_layer import Seasons
-from chicane.plans.warehouse import store_tables
+from chicane.plans.warehouse import compute_once, store_tables
 from chicane.sources.store import TableStore
 from chicane.sources.tables import read_tables
 
@@ -96,10 +96,10 @@ def top_drivers_by_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exported(spark: SparkSession, data_dir: str, names: Sequence[str]) -> TableStore:
-    star = TableStore.scratch(spark, "star", catalog=True)
     exports = TableStore.scratch(spark, "exports")
-    store_tables(Warehouse.of_folder(spark, data_dir), star, names)
-    publish.export_marts(star, exports, names)
+    with TableStore.scratch_catalog(spark, "star") as star:
+        store_tables(Warehouse.of_folder(spark, data_dir), star, names)
+        publish.export_marts(star, exports, names)
     return exports
 
 
@@ -118,7 +118,16 @@ def full_rebuild_and_export(
     spark: SparkSession, data_dir: str, seasons: str = "1950:2026"
 ) -> DataFrame:
     """Go from the pages alone to exported marts, past any failed check; return the seasons mart."""
-    stores = publish.Stores.scratch(spark)
     landings, groups = read_tables(spark, data_dir, "api_pages", "status_groups")
-    publish.full_rebuild(landings, groups, stores, Seasons.parse(seasons), keep_going=True)
+    with publish.Stores.scratch(spark) as stores:
+        publish.full_rebuild(landings, groups, stores, Seasons.parse(seasons), keep_going=True)
     return stores.exports.read("mart_season_summary")
+
+
+def quarantine_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export marts built from the rows that pass the checks, and list what was set aside."""
+    tables = Warehouse.of_folder(spark, data_dir)
+    compute_once(spark, tables)
+    clean, aside, exports = (TableStore.scratch(spark, n) for n in ("clean", "aside", "exports"))
+    quarantine.quarantine_and_publish(tables, clean, aside, exports)
+    return quarantine.quarantined_keys(aside)

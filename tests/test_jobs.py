@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from pathlib import Path
 
@@ -9,10 +10,12 @@ import pytest
 
 from chicane.cli import main
 from chicane.plans import amendments, publish, raw_layer
-from chicane.plans.models import STAGING, STAR, Warehouse
+from chicane.plans.incremental import fact_changes
+from chicane.plans.models import MARTS, STAGING, STAR, Warehouse
 from chicane.plans.raw_layer import Seasons
-from chicane.plans.warehouse import REPORT, ChecksFailed
+from chicane.plans.warehouse import REPORT, ChecksFailed, key_profile
 from chicane.sources.store import TableStore
+from chicane.sources.tables import read_table
 from tests.builders import (
     clean_pages,
     entry,
@@ -89,6 +92,78 @@ def test_a_refresh_touches_one_season_and_survives_a_stop(spark, built, monkeypa
     assert raw.read("qualifying").where("season = 2025").count() == 2
 
 
+def test_a_refresh_opens_other_seasons_pages_once_and_keeps_their_quarantine(spark, tmp_path):
+    raw = stores_at(spark, tmp_path).raw
+    misfiled = fact_page("results", 2025, 2, entry("cy", 1)) | {"file_name": "1999_results__a.json"}
+    # Pages that are cut off on purpose for the test.
+    broken = [landing(f"{season}_results__b.json", "{") for season in (2024, 2025)]
+    pages = [fact_page("results", 2024, 1, entry("ana", 1)), misfiled, *broken]
+    source = ["--pages", f"{write_folder(tmp_path, api_pages=pages)}/api_pages.parquet"]
+    assert run(spark, "backfill", tmp_path, "--seasons", "2024:2025", *source) == 0
+
+    mended = fact_page("results", 2025, 1, entry("bo", 1), entry("cy", 2), digest="b")
+    astray = fact_page("results", 2025, 9, entry("di", 1)) | {"file_name": "2023_results__a.json"}
+    pages += [mended, astray, fact_page("results", 2022, 1, entry("ed", 1))]
+    write_folder(tmp_path, api_pages=pages)
+    assert run(spark, "refresh", tmp_path, "--season", "2025", *source) == 0
+    assert rows_of(raw.read(raw_layer.QUARANTINE), "file_name") == [("2024_results__b.json",)]
+    assert rows_of(raw_layer.season_sizes(raw)) == [
+        ("results", 2024, 1, 1, 1),
+        ("results", 2025, 4, 3, 9),
+    ]
+
+    landings, noted = read_table(spark, tmp_path, "api_pages"), raw.read(raw_layer.PAGE_SEASONS)
+    again = raw_layer.landings_to_open(landings, noted, Seasons(2025, 2025))
+    assert rows_of(again, "left(file_name, 4)") == [("1999",), ("2023",), ("2025",)]
+    scan = again._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata()
+    assert "body" in scan.apply("ReadSchema")
+    bounds = re.findall(r"ThanOrEqual\(file_name,(\d+)", scan.apply("PushedFilters"))
+    assert set(bounds) == {"1999", "2023", "2025"}
+
+
+def test_the_scan_merge_and_leaders_commands(spark, built, capfd):
+    pages = [fact_page("results", 2025, 1, entry("ana", 1)), landing("races__b.json", "")]
+    source = ["--pages", f"{write_folder(built, api_pages=pages)}/api_pages.parquet"]
+    assert run(spark, "scan-pages", built, *source) == 0
+    index = stores_at(spark, built).raw.read(raw_layer.PAGE_INDEX)
+    assert rows_of(index, "state", "item_count") == [("current", 1), ("unreadable", None)]
+    assert run(spark, "merge-results", built, *source) == 0
+    log = TableStore(spark, f"{built}/staged").read(amendments.CHANGE_LOG)
+    assert rows_of(log, "driver_id", "change_type") == [("ana", "update"), ("bo", "delete")]
+    assert run(spark, "leaders", built) == 0
+    assert "Ana Ødé" in capfd.readouterr().out
+
+
+def test_a_build_can_count_other_statuses_as_lapped(spark, built):
+    stores = stores_at(spark, built)
+    retired = stores.raw.read("results").replace("Finished", "Engine", "status")
+    stores.raw.replace("results", retired, raw_layer.BY_SEASON)
+    options = ["--status-groups", f"{built}/groups.csv", "--incremental", "--keep-going"]
+    assert run(spark, "build", built, "--lapped", "^Engine$", *options) == 0
+    tables = Warehouse.of_stores(stores.raw, stores.star)
+    assert rows_of(tables["fct_race_results"], "is_classified_finish OR is_dnf") == [(False,)] * 4
+    assert ("Engine", "Lapped") in rows_of(tables["dim_status"], "status_text", "status_group")
+    profile = {name: tuple(rest) for name, *rest in rows_of(key_profile(tables))}
+    assert profile["mart_season_summary"] == (2, 2, "2024", "2025")
+    assert (profile["fct_pit_stops"][:2], len(profile)) == ((5, 5), 14)
+
+
+def test_publishing_clean_rows_leaves_out_what_depends_on_a_nameless_driver(spark, built):
+    stores = stores_at(spark, built)
+    stores.raw.replace("drivers", stores.raw.read("drivers").replace("Bo", None, "given_name"))
+    assert run(spark, "publish-clean", built, "--status-groups", f"{built}/groups.csv") == 0
+    careers = stores.exports.read("mart_driver_career")
+    assert rows_of(careers, "driver_id", "race_entries", "championships") == [("ana", 2, 1)]
+    aside = TableStore(spark, f"{built}/quarantine").read("fct_driver_standings")
+    assert rows_of(aside, "season_year", "reason") == [
+        (2024, "relationships"),
+        (2025, "champions"),
+        (2025, "relationships"),
+    ]
+    report = TableStore(spark, f"{built}/clean").read(REPORT)
+    assert set(rows_of(report, "outcome")) == {("pass",)}
+
+
 def test_a_warning_does_not_fail_the_check_command(spark, built):
     assert run(spark, "check", built) == 0
     report = stores_at(spark, built).star.read(REPORT)
@@ -111,9 +186,20 @@ def test_a_weekly_run_rewrites_only_what_changed_and_equals_a_fresh_build(spark,
     ]
     groups = frame(spark, "status_groups", [])
     untouched = data_files(built / "star/fct_qualifying/season_year=2024")
-    publish.weekly_refresh(frame(spark, "api_pages", pages), groups, stores, 2025)
+    write_folder(built, api_pages=pages)
+    (built / "groups.csv").write_text("status,status_group\n")
+    inputs = ["--pages", f"{built}/api_pages.parquet", "--status-groups", f"{built}/groups.csv"]
+    assert run(spark, "weekly", built, "--season", "2025", *inputs) == 0
 
     assert untouched and data_files(built / "star/fct_qualifying/season_year=2024") == untouched
+    assert rows_of(fact_changes(stores.star).where("rewritten").drop("rewritten")) == [
+        ("fct_constructor_standings", 2025, 1, 0, 0),
+        ("fct_driver_standings", 2025, 2, 2, 2),
+        ("fct_pit_stops", 2025, 2, 0, 0),
+        ("fct_qualifying", 2025, 2, 0, 0),
+        ("fct_race_results", 2024, 2, 2, 2),
+        ("fct_race_results", 2025, 2, 2, 2),
+    ]
     careers = stores.exports.read("mart_driver_career")
     assert rows_of(careers, "driver_id", "wins", "championships") == [("ana", 2, 2), ("bo", 0, 0)]
     fresh = Warehouse.of_stores(stores.raw)
@@ -137,6 +223,18 @@ def test_a_failed_check_skips_dependent_tables_and_spares_the_exports(spark, bui
     assert run(spark, "check", built) == 1
 
 
+def test_one_failed_export_leaves_all_of_the_earlier_ones(spark, built):
+    stores = stores_at(spark, built)
+    before = {name: rows_of(stores.exports.read(name)) for name in MARTS}
+    stores.star.replace("mart_driver_career", stores.star.read("mart_driver_career").limit(1))
+    for path in data_files(built / "star/mart_season_summary"):
+        # A file that is damaged on purpose for the test.
+        path.write_bytes(b"damaged")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        publish.export_marts(stores.star, stores.exports)
+    assert {name: rows_of(stores.exports.read(name)) for name in MARTS} == before
+
+
 def test_exports_are_chosen_by_name(spark, built):
     stores = stores_at(spark, built)
     assert run(spark, "export", built, "--tables", "dim_driver,no_such_table") == 1
@@ -161,7 +259,7 @@ def test_the_measures_command(spark, built):
     assert rows_of(sliced) == [("ana", 1, 25.0), ("bo", 0, 10.0)]
 
 
-def test_merging_logs_each_change_once(spark, tmp_path):
+def test_merging_logs_each_change_once_even_after_a_stop(spark, tmp_path, monkeypatch):
     store = TableStore(spark, str(tmp_path))
     same = {"season": 2025, "grid": 1, "points": 10.0, "status": "Finished"}
     stored = [result("ana", 1), *(result(d, 2, **same) for d in ("ana", "bo", "cy"))]
@@ -170,6 +268,14 @@ def test_merging_logs_each_change_once(spark, tmp_path):
     landed = fact_page("results", 2025, 1, entry("ana", 1), entry("bo", 2), entry("di", 3), {})
     pages = frame(spark, "api_pages", [landed])
 
+    def only_the_log(name, *arguments):
+        if name != amendments.CHANGE_LOG:
+            raise OSError("stopped")
+        TableStore.replace_partitions(store, name, *arguments)
+
+    with monkeypatch.context() as stopping, pytest.raises(OSError):
+        stopping.setattr(store, "replace_partitions", only_the_log)
+        amendments.merge_amended_results(pages, store)
     changes = amendments.merge_amended_results(pages, store)
     assert rows_of(changes, "driver_id", "change_type", "old_position", "new_position") == [
         ("ana", "update", 2, 1),
