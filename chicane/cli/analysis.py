@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chicane.cli.arguments import Commands, add_command, list_of
+from chicane.operators import season
 from chicane.operators.laps import FASTEST
+from chicane.operators.teammate_corners import LOW_SPEED_LIMIT
 from chicane.plans import reports, seasons
-from chicane.sources import season_files
 from chicane.sources.schemas import INPUT_SCHEMAS
 from chicane.sources.store import TableStore
 from chicane.sources.tables import read_table, read_tables
@@ -20,6 +22,11 @@ def _event(text: str) -> tuple[int, int]:
     return int(year), int(number)
 
 
+def _rounds(text: str) -> tuple[int, list[int]]:
+    year, numbers = text.split(":")
+    return int(year), list_of(int)(numbers)
+
+
 def _pair(text: str) -> tuple[int, str, int | None, str, int | None]:
     session, ref_driver, ref_lap, comp_driver, comp_lap = text.split(":")
     ref, comp = (None if lap == FASTEST else int(lap) for lap in (ref_lap, comp_lap))
@@ -33,6 +40,11 @@ def _timing(spark: SparkSession, args: Namespace) -> reports.Timing:
     return timing.only_sessions(args.sessions) if args.sessions else timing
 
 
+def _choices(args: Namespace) -> reports.Choices:
+    given = {field.name: getattr(args, field.name, None) for field in fields(reports.Choices)}
+    return reports.Choices(**{name: value for name, value in given.items() if value is not None})
+
+
 def season_dataset(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save season datasets as Parquet and CSV, and show the rounds without results."""
     inputs = read_tables(spark, args.data, "race_sessions", "session_results")
@@ -41,25 +53,34 @@ def season_dataset(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def season_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write standings, points progression and teammate battles, and show who leads."""
-    if args.data:
-        season_dataset(spark, args)
-    dataset = season_files.load_datasets(spark, args.out, args.years, args.session_type)
-    return seasons.season_report(dataset, TableStore(spark, args.out))
+    inputs = args.data and read_tables(spark, args.data, "race_sessions", "session_results")
+    return seasons.season_report(TableStore(spark, args.out), inputs, args.years, args.session_type)
+
+
+def wide_tables(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write running points with a column per driver, and on request the results matrix."""
+    store = TableStore(spark, args.out)
+    if args.matrix:
+        raw_results = read_table(spark, args.data, "raw_results")
+        seasons.export_results_matrix(raw_results, store, *args.matrix)
+    sessions, results = read_tables(spark, args.data, "race_sessions", "session_results")
+    calendar = season.championship_sessions(sessions, [args.session_type])
+    return seasons.export_points_tables(season.season_dataset(calendar, results), store, args.years)
 
 
 def race_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write classification, lap times, tyres and a telemetry duel for races and sprints."""
-    return reports.race_report(_timing(spark, args), TableStore(spark, args.out), args.drivers)
+    return reports.race_report(_timing(spark, args), TableStore(spark, args.out), _choices(args))
 
 
 def weekend_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the overview of qualifying, sprint and race for whole weekends."""
-    return reports.weekend_report(_timing(spark, args), TableStore(spark, args.out), args.drivers)
+    return reports.weekend_report(_timing(spark, args), TableStore(spark, args.out), _choices(args))
 
 
 def session_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write race pace, tyre degradation and track dominance."""
-    return reports.session_report(_timing(spark, args), TableStore(spark, args.out), args.drivers)
+    return reports.session_report(_timing(spark, args), TableStore(spark, args.out), _choices(args))
 
 
 def corner_report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -74,24 +95,46 @@ def corner_report(spark: SparkSession, args: Namespace) -> DataFrame:
     return reports.corner_report(timing, pairs, TableStore(spark, args.out))
 
 
+def teammate_report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare teammates' fastest laps, and show their gap in slow and in fast corners."""
+    timing, store = reports.Timing.of_folder(spark, args.data), TableStore(spark, args.out)
+    return reports.teammate_report(timing, store, args.years, args.low_speed_limit)
+
+
 def add_commands(commands: Commands) -> None:
+    by_season = (season_dataset, season_report, wide_tables)
     by_session = (race_report, weekend_report, session_report)
     parsers = {
         run: add_command(commands, run)
-        for run in (season_dataset, season_report, *by_session, corner_report)
+        for run in (*by_season, *by_session, corner_report, teammate_report)
     }
     for run, parser in parsers.items():
         optional = run is season_report
         note = "; without it the saved datasets are used" if optional else ""
         parser.add_argument("--data", required=not optional, help=f"folder of input tables{note}")
         parser.add_argument("--out", required=True, help="folder for the tables written")
-    for run in (season_dataset, season_report):
+    for run in (*by_season, teammate_report):
         parsers[run].add_argument("--years", type=list_of(int), help="by default all")
+    for run in by_season:
         parsers[run].add_argument("--session-type", default="R", help="R (the default) or S")
     for run in by_session:
         parsers[run].add_argument("--sessions", type=list_of(int), help="session ids")
         parsers[run].add_argument("--events", type=list_of(_event), help="such as 2026:7,2026:8")
         parsers[run].add_argument("--drivers", type=list_of(str), help="the drivers to compare")
+        parsers[run].add_argument("--top", type=int, help="drivers in tyre, pace and sector tables")
+    for run in (race_report, weekend_report):
+        chart = parsers[run].add_mutually_exclusive_group()
+        chart.add_argument("--chart-drivers", type=list_of(str), help="the lap chart's drivers")
+        chart.add_argument("--chart-top", type=int, help="how many finishers the lap chart shows")
+    deeper = parsers[session_report]
+    deeper.add_argument("--min-laps", type=int, help="laps that a compound needs for a wear line")
+    deeper.add_argument("--minisectors", type=int, help="how many parts the track is cut into")
+    parsers[wide_tables].add_argument(
+        "--matrix", type=_rounds, metavar="SEASON:ROUNDS", help="such as 1999:1,2,3"
+    )
+    parsers[teammate_report].add_argument(
+        "--low-speed-limit", type=float, default=LOW_SPEED_LIMIT, help="in km/h at the corner"
+    )
     parsers[corner_report].add_argument(
         "--pairs",
         type=list_of(_pair),

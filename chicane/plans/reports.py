@@ -9,10 +9,19 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chicane.operators import corners, dominance, headlines, pace, qualifying, telemetry, tyres
+from chicane.operators import (
+    corners,
+    dominance,
+    headlines,
+    pace,
+    qualifying,
+    teammate_corners,
+    telemetry,
+    tyres,
+)
 from chicane.operators.classification import (
     in_sessions,
     named_drivers,
@@ -23,13 +32,31 @@ from chicane.operators.classification import (
 )
 from chicane.operators.laps import CAR, fastest_drivers, personal_best_laps
 from chicane.plans.parallel import for_each, together
-from chicane.sources.files import checkpointed
+from chicane.sources.files import written
 from chicane.sources.store import TableStore
 from chicane.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
 UNCOMPARABLE_PAIRS = "uncomparable_pairs"
+UNCOMPARABLE_TEAMMATES = "uncomparable_teammates"
+
+
+@dataclass(frozen=True)
+class Choices:
+    """Whom a report follows, and its thresholds.
+
+    ``drivers`` are compared on telemetry; by default the top two, or on the map the fastest three.
+    The lap chart shows ``chart_drivers``, or else the first ``chart_top`` finishers. Tyres, pace
+    and sectors cover the ``top`` drivers. A compound needs ``min_laps`` for a line of its wear.
+    """
+
+    drivers: Sequence[str] | None = None
+    chart_drivers: Sequence[str] | None = None
+    chart_top: int = 5
+    top: int = 10
+    min_laps: int = tyres.MIN_LAPS
+    minisectors: int = dominance.MINISECTORS
 
 
 @dataclass(frozen=True)
@@ -54,8 +81,8 @@ class Timing:
 
     def only_events(self, events: Sequence[tuple[int, int]]) -> Timing:
         """The sessions, at most one of each type, of the events named by year and round."""
-        listed: Column = F.concat_ws(":", "year", "round").isin([f"{y}:{n}" for y, n in events])
-        chosen = self.sessions.where(listed).select("session_id").collect()
+        listed = " OR ".join(f"year = {year:d} AND round = {number:d}" for year, number in events)
+        chosen = self.sessions.where(listed or "false").select("session_id").collect()
         return self.only_sessions([row.session_id for row in chosen])
 
     def only_types(self, *session_types: str) -> Timing:
@@ -72,23 +99,31 @@ class Timing:
             raise ValueError("Name exactly two drivers to compare.")
         return named_drivers(self.sessions, drivers)
 
+    def lap_chart(self, choices: Choices) -> DataFrame:
+        if choices.chart_drivers is None:
+            followed = top_finishers(self.results, choices.chart_top)
+        else:
+            followed = named_drivers(self.sessions, choices.chart_drivers)
+        return pace.lap_time_evolution(self.laps, followed)
+
+    def tyre_chart(self, choices: Choices) -> DataFrame:
+        return tyres.tyre_strategy(self.laps, top_finishers(self.results, choices.top))
+
 
 def _store_all(store: TableStore, **tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:
     """Plan and write the tables side by side, and return them as read back."""
     return for_each(store.spark, tables, lambda name: store.keep(name, tables[name]()))
 
 
-def race_report(
-    timing: Timing, store: TableStore, drivers: Sequence[str] | None = None
-) -> DataFrame:
+def race_report(timing: Timing, store: TableStore, choices: Choices = Choices()) -> DataFrame:
     """Classification, lap times, tyres and a telemetry duel for every race and sprint."""
     races = timing.only_types("R", "S")
-    results, laps, duel = races.results, races.laps, races.two_drivers(drivers)
+    results, laps, duel = races.results, races.laps, races.two_drivers(choices.drivers)
     stored = _store_all(
         store,
         telemetry_comparison=lambda: telemetry.telemetry_comparison(laps, races.car_samples, duel),
-        lap_time_evolution=lambda: pace.lap_time_evolution(laps, top_finishers(results, 5)),
-        tyre_strategy=lambda: tyres.tyre_strategy(laps, top_finishers(results, 10)),
+        lap_time_evolution=lambda: races.lap_chart(choices),
+        tyre_strategy=lambda: races.tyre_chart(choices),
         compared_laps=lambda: telemetry.head_to_head_laps(laps, duel),
         race_classification=lambda: race_classification(results),
     )
@@ -105,9 +140,7 @@ def race_report(
     )
 
 
-def weekend_report(
-    timing: Timing, store: TableStore, drivers: Sequence[str] | None = None
-) -> DataFrame:
+def weekend_report(timing: Timing, store: TableStore, choices: Choices = Choices()) -> DataFrame:
     """Qualifying, sprint and race of every weekend.
 
     Every row names its session, so a sprint's rows lie beside the race's and never replace them.
@@ -115,17 +148,15 @@ def weekend_report(
     sessions = timing.sessions
     weekend = (sessions, timing.results, timing.laps)
     both, races = timing.only_types("R", "S"), timing.only_types("R")
-    laps, duel = races.laps, races.two_drivers(drivers)
+    laps, duel = races.laps, races.two_drivers(choices.drivers)
     stored = _store_all(
         store,
         telemetry_comparison=lambda: telemetry.telemetry_comparison(laps, races.car_samples, duel),
         pace_across_sessions=lambda: pace.pace_across_sessions(sessions, timing.laps, duel),
         qualifying_gaps=lambda: qualifying.qualifying_gaps(*weekend),
-        sector_gaps=lambda: qualifying.sector_gaps(*weekend),
-        lap_time_evolution=lambda: pace.lap_time_evolution(
-            both.laps, top_finishers(both.results, 5)
-        ),
-        tyre_strategy=lambda: tyres.tyre_strategy(laps, top_finishers(races.results, 10)),
+        sector_gaps=lambda: qualifying.sector_gaps(*weekend, choices.top),
+        lap_time_evolution=lambda: both.lap_chart(choices),
+        tyre_strategy=lambda: races.tyre_chart(choices),
         race_classification=lambda: race_classification(both.results),
         positions_gained=lambda: positions_gained(races.results),
     )
@@ -137,24 +168,24 @@ def weekend_report(
     )
 
 
-def session_report(
-    timing: Timing, store: TableStore, drivers: Sequence[str] | None = None
-) -> DataFrame:
+def session_report(timing: Timing, store: TableStore, choices: Choices = Choices()) -> DataFrame:
     """Race pace, tyre wear and track dominance of every session.
 
-    The map compares ``drivers`` along the first one's lap; by default the three fastest.
+    The map compares the chosen drivers along the first one's lap; by default the three fastest.
     """
     laps, sessions = timing.laps, timing.sessions
-    if drivers is None:
+    if choices.drivers is None:
         contenders = fastest_drivers(laps)
     else:
-        contenders = personal_best_laps(laps).join(named_drivers(sessions, drivers), CAR)
+        contenders = personal_best_laps(laps).join(named_drivers(sessions, choices.drivers), CAR)
     first = _store_all(
         store,
-        minisector_traces=lambda: dominance.minisector_traces(contenders, timing.car_samples),
-        degradation_lines=lambda: tyres.degradation_lines(laps),
+        minisector_traces=lambda: dominance.minisector_traces(
+            contenders, timing.car_samples, choices.minisectors
+        ),
+        degradation_lines=lambda: tyres.degradation_lines(laps, choices.min_laps),
         race_pace_distribution=lambda: pace.race_pace_distribution(
-            laps, top_finishers(timing.results, 10)
+            laps, top_finishers(timing.results, choices.top)
         ),
     )
     traces, lines = first["minisector_traces"], first["degradation_lines"]
@@ -175,13 +206,18 @@ def session_report(
     )
 
 
+def _list_failures(store: TableStore, name: str, failed: DataFrame) -> None:
+    if count := store.keep(name, failed).count():
+        log.warning("%d pairs were not compared; see %s", count, store.path(name))
+
+
 def corner_report(timing: Timing, pairs: DataFrame, store: TableStore) -> DataFrame:
     """Store each pair's delta trace, corner losses and their ranking, and return the losses.
 
     Pairs that cannot be compared are listed, with the reason, in ``uncomparable_pairs``.
     """
-    laps, sessions = timing.laps, timing.sessions
-    compared = checkpointed(corners.compare_laps(pairs, laps, timing.car_samples))
+    sessions, chosen = timing.sessions, corners.choose_laps(pairs, timing.laps)
+    compared = written(corners.compare_laps(pairs, chosen.rows, timing.car_samples).drop("speed"))
 
     def store_losses() -> DataFrame:
         losses = store.keep("corner_time_loss", corners.corner_time_loss(compared, sessions))
@@ -192,8 +228,30 @@ def corner_report(timing: Timing, pairs: DataFrame, store: TableStore) -> DataFr
         store.replace("delta_time_trace", corners.delta_time_trace(compared))
 
     def report_failures() -> None:
-        failed = corners.uncomparable_pairs(pairs, laps, compared, sessions)
-        if count := store.keep(UNCOMPARABLE_PAIRS, failed).count():
-            log.warning("%d pairs were not compared; see %s", count, store.path(UNCOMPARABLE_PAIRS))
+        failed = corners.uncomparable_pairs(pairs, chosen, compared, sessions)
+        _list_failures(store, UNCOMPARABLE_PAIRS, failed)
 
     return together(store.spark, store_losses, store_trace, report_failures)[0]
+
+
+def teammate_report(
+    timing: Timing,
+    store: TableStore,
+    years: Sequence[int] | None = None,
+    low_speed_limit: float = teammate_corners.LOW_SPEED_LIMIT,
+) -> DataFrame:
+    """Store all teammates' fastest laps and corner losses, and return their gap by corner type.
+
+    Teammates who cannot be compared are listed, with the reason, in ``uncomparable_teammates``.
+    """
+    sessions = timing.sessions.where("round >= 1")
+    if years is not None:
+        sessions = sessions.where(F.col("year").isin(list(years)))
+    duels = teammate_corners.teammate_laps(sessions, timing.results, timing.laps)
+    duels = store.keep("teammate_laps", duels)
+    compared = written(teammate_corners.compare_teammates(duels, timing.car_samples))
+    losses = teammate_corners.typed_corner_losses(compared, sessions, low_speed_limit)
+    losses = store.keep("teammate_corner_losses", losses)
+    failed = teammate_corners.uncomparable_teammates(duels, compared, losses)
+    _list_failures(store, UNCOMPARABLE_TEAMMATES, failed)
+    return teammate_corners.losses_by_corner_type(losses)

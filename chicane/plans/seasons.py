@@ -1,4 +1,4 @@
-"""Build and save season datasets, and write the season report."""
+"""Build and save season datasets, and write the season report and the wide tables."""
 
 from __future__ import annotations
 
@@ -6,11 +6,17 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chicane.operators import season
+from chicane.operators.dashboard import season_results_wide
+from chicane.operators.frames import union_all
+from chicane.operators.staging import dedupe_results
 from chicane.plans.parallel import for_each
 from chicane.sources import season_files
+from chicane.sources.files import written
 from chicane.sources.store import TableStore
+from chicane.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +57,20 @@ def build_season_datasets(
     return store.read(SKIPPED_ROUNDS)
 
 
-def season_report(dataset: DataFrame, store: TableStore) -> DataFrame:
-    """Store standings, progression and teammate battles, and return each year's headline."""
+def season_report(
+    store: TableStore,
+    rebuild_from: Sequence[DataFrame] | None = None,
+    years: Sequence[int] | None = None,
+    session_type: str = "R",
+) -> DataFrame:
+    """Store standings, progression and teammate battles, and return each year's headline.
+
+    They are made from the datasets saved in the store, with all text as it was saved. Given
+    sessions and their results to ``rebuild_from``, those datasets are built first.
+    """
+    if rebuild_from:
+        build_season_datasets(*rebuild_from, store.root, years, [session_type])
+    dataset = season_files.saved_rows(store.spark, store.root, years, session_type)
     stored = for_each(
         store.spark, _REPORT_TABLES, lambda name: store.keep(name, _REPORT_TABLES[name](dataset))
     )
@@ -62,3 +80,43 @@ def season_report(dataset: DataFrame, store: TableStore) -> DataFrame:
         stored["constructor_standings"],
         stored["teammate_battles"],
     )
+
+
+def _named_for(table: str, year: int) -> str:
+    return f"{table}_{year}".replace("-", "minus_")
+
+
+def export_points_tables(
+    dataset: DataFrame, store: TableStore, years: Sequence[int] | None = None
+) -> DataFrame:
+    """Replace ``points_<year>``, with a column per driver, for the years that have results.
+
+    Returns the tables as read back, with each round's cells and their drivers as two lists. The
+    only thing collected is each year's list of drivers, which is that table's schema.
+    """
+    chosen = dataset if years is None else dataset.where(F.col("year").isin(list(years)))
+    totals = written(season.cumulative_points(chosen))
+    line_ups = dict(totals.groupBy("year").agg(F.sort_array(F.collect_set("driver"))).collect())
+
+    def export(year: int) -> DataFrame:
+        wide = season.cumulative_points_wide(totals, year, line_ups[year])
+        table = store.keep(_named_for("points", year), wide)
+        columns = table.schema.fields[1:]
+        return table.select(
+            F.lit(year).alias("year"),
+            "round",
+            F.lit([column.metadata["driver"] for column in columns]).alias("drivers"),
+            F.array(*(column.name for column in columns)).alias("totals"),
+        )
+
+    schema = "year INT, round BIGINT, drivers ARRAY<STRING>, totals ARRAY<DOUBLE>"
+    tables = for_each(store.spark, line_ups, export).values()
+    return union_all([empty_table(store.spark, schema), *tables])
+
+
+def export_results_matrix(
+    raw_results: DataFrame, store: TableStore, year: int, rounds: Sequence[int]
+) -> None:
+    """Replace ``results_<year>``: each driver's position, in a column per chosen round."""
+    results = dedupe_results(raw_results, ["finish_position"])
+    store.replace(_named_for("results", year), season_results_wide(results, year, rounds))

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chicane.plans.reports import Timing, race_report, session_report, weekend_report
+from chicane.plans.reports import (
+    Timing,
+    race_report,
+    session_report,
+    teammate_report,
+    weekend_report,
+)
 from chicane.sources.store import TableStore
 
 
@@ -21,3 +27,8 @@ def weekend_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def advanced_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the session report and return each session's best on pace, tyres and track."""
     return session_report(Timing.of_folder(spark, data_dir), TableStore.scratch(spark, "sessions"))
+
+
+def teammate_corner_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the teammate report and return each pair's gap in slow and in fast corners."""
+    return teammate_report(Timing.of_folder(spark, data_dir), TableStore.scratch(spark, "teams"))

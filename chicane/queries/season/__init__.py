@@ -36,9 +36,7 @@ def skipped_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the datasets, write the season tables and say who leads each year."""
-    store = TableStore.scratch(spark, "seasons")
-    seasons.build_season_datasets(*_inputs(spark, data_dir), store.root)
-    return seasons.season_report(season_files.read_datasets(spark, store.root, "parquet"), store)
+    return seasons.season_report(TableStore.scratch(spark, "seasons"), _inputs(spark, data_dir))
 
 
 def driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +62,8 @@ def championship_progression(spark: SparkSession, data_dir: str) -> DataFrame:
 def teammate_battles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The head-to-head within each two-driver team."""
     return season.teammate_battles(_races(spark, data_dir))
+
+
+def export_wide_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each year's running points with a column per driver, and list what the tables hold."""
+    return seasons.export_points_tables(_races(spark, data_dir), TableStore.scratch(spark, "wide"))

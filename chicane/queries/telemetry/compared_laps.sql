@@ -1,4 +1,4 @@
--- Every comparison by lap number: the requested pairs, and each driver against the fastest lap.
+-- Every comparison by lap number: requested pairs, each driver against the fastest lap, teammates.
 SELECT pair_id, p.session_id, ref_driver, coalesce(ref_lap, r.lap_number) AS ref_lap,
        comp_driver, coalesce(comp_lap, c.lap_number) AS comp_lap, 'pair ' || pair_id AS id
 FROM lap_pairs p
@@ -9,3 +9,5 @@ SELECT NULL, session_id, r.driver, r.lap_number, c.driver, c.lap_number,
        concat_ws(' ', 'field', session_id, c.driver)
 FROM fastest_laps r JOIN fastest_laps c USING (session_id)
 WHERE r.rank = 1 AND c.rank > 1
+UNION ALL
+SELECT NULL, session_id, driver_a, lap_a, driver_b, lap_b, id FROM teammate_laps

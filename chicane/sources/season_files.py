@@ -55,13 +55,10 @@ def read_datasets(
     return reader.format(file_format).option("basePath", root).load(paths).selectExpr(*_COLUMNS)
 
 
-def load_datasets(
+def saved_rows(
     spark: SparkSession, folder: str, years: Sequence[int] | None = None, session_type: str = "R"
 ) -> DataFrame:
-    """Saved years, by default all: each from Parquet if it is there, otherwise from CSV.
-
-    Empty text comes back as null, so that both formats give the same rows.
-    """
+    """Saved years, by default all: each from Parquet if it is there, otherwise from CSV."""
     as_parquet, as_csv = (
         {
             (year, kind)
@@ -70,9 +67,15 @@ def load_datasets(
         }
         for file_format in FORMATS
     )
-    rows = read_datasets(spark, folder, "parquet", as_parquet).unionByName(
+    return read_datasets(spark, folder, "parquet", as_parquet).unionByName(
         read_datasets(spark, folder, "csv", as_csv - as_parquet)
     )
-    return rows.selectExpr(
+
+
+def load_datasets(
+    spark: SparkSession, folder: str, years: Sequence[int] | None = None, session_type: str = "R"
+) -> DataFrame:
+    """The :func:`saved_rows` with empty text as null, as any reader of the CSV would see them."""
+    return saved_rows(spark, folder, years, session_type).selectExpr(
         *(f"nullif({n}, '') AS {n}" if kind == "STRING" else n for n, kind in _COLUMNS.items())
     )

@@ -45,6 +45,17 @@ SPLIT_HOT_KEYS = [
     "track_dominance_map",
     "pit_strategy_outcomes",
     "teammate_qualifying_history",
+    "fuel_corrected_degradation",
+    "speed_at_corners",
+    "uncomparable_pairs",
+]
+
+REPORTS = [
+    "race_weekend_report",
+    "weekend_overview_report",
+    "advanced_session_report",
+    "corner_time_loss",
+    "teammate_corner_report",
 ]
 
 RUN_JOBS = [
@@ -54,6 +65,7 @@ RUN_JOBS = [
     "season_report",
     "corner_time_loss",
     "advanced_session_report",
+    "export_wide_tables",
 ]
 
 
@@ -68,7 +80,7 @@ def test_query_matches_its_definition(spark, request, tables, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS[name], data_dir)
 
 
-@pytest.mark.parametrize("name", SPLIT_HOT_KEYS)
+@pytest.mark.parametrize("name", [*SPLIT_HOT_KEYS, *REPORTS])
 def test_splitting_hot_keys_changes_no_result(spark, odd_dir, crowded, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), DEFINITIONS[name], odd_dir)
 
@@ -85,7 +97,9 @@ def test_models_and_estimates_of_nothing_are_empty(spark, empty_dir, name):
 
 @pytest.mark.parametrize("name", [*SPLIT_HOT_KEYS, "slice_measures", "mart_season_summary"])
 def test_plans_join_on_keys_and_never_gather_in_one_task(spark, small_dir, name):
-    unwanted = "CartesianProduct|NestedLoop|SinglePartition|BatchEvalPython"
+    # The search for hot keys ends in a total, to which each task sends one row.
+    gathered = r"SinglePartition(?!.*\n.*partial_sum\(_load)"
+    unwanted = f"CartesianProduct|NestedLoop|{gathered}|BatchEvalPython"
     assert not re.findall(unwanted, plan_of(spark, name, small_dir))
 
 
@@ -109,3 +123,30 @@ def test_career_mart_skips_the_calendar_join(spark, small_dir):
 def test_copies_of_a_result_are_dropped_before_the_shuffle(spark, small_dir):
     plan = plan_of(spark, "dedupe_results", small_dir)
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+def test_lap_telemetry_reads_each_table_once_and_shuffles_the_samples_once(spark, small_dir):
+    plan = plan_of(spark, "lap_telemetry", small_dir)
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Python")) == (3, 2, 0)
+
+
+@pytest.mark.parametrize(
+    "name, restriction",
+    [
+        ("lap_time_evolution", "WindowGroupLimit"),
+        ("race_pace_distribution", "WindowGroupLimit"),
+        ("approx_pace_quartiles", "EqualTo(session_type,R)"),
+        ("fuel_corrected_degradation", "EqualTo(session_type,R)"),
+    ],
+)
+def test_laps_are_restricted_before_their_copies_are_dropped(spark, small_dir, name, restriction):
+    node = QUERIES[name](spark, small_dir)._jdf.queryExecution().sparkPlan()
+    while not re.match(r"HashAggregate.*lap_number.*functions=\[\]", node.simpleString(100)):
+        node = node.children().head()
+    assert restriction in node.toString()
+
+
+@pytest.mark.parametrize("name", ["check_unique", "check_relationships"])
+def test_checks_do_not_go_back_to_the_landings_or_raw_results(spark, small_dir, name):
+    inputs = " ".join(QUERIES[name](spark, small_dir).inputFiles())
+    assert "api_pages" not in inputs and "raw_results" not in inputs

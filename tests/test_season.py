@@ -2,10 +2,11 @@ from __future__ import annotations
 
 from chicane.cli import main
 from chicane.operators import season
-from chicane.plans.seasons import build_season_datasets
+from chicane.plans.seasons import build_season_datasets, export_points_tables
+from chicane.queries.season import season_report
 from chicane.sources import season_files
 from chicane.sources.store import TableStore
-from tests.builders import finisher, frame, rows_of, session
+from tests.builders import finisher, frame, result, rows_of, session
 
 # Names made up for the test, each awkward for CSV in its own way.
 AWKWARD = ['a "b", c', "x\ny", "x\r\ny", "x\ry", "\n", " Ødé ", " "]
@@ -21,7 +22,7 @@ def dataset_of(spark, *results):
 def test_a_missed_race_adds_nothing_and_races_sort_as_numbers(spark):
     scores = {("A", 0): "99", ("A", 1): "25", ("B", 2): "nan", ("A", 10): "18"}
     dataset = dataset_of(spark, *(finisher(d, 1, n, points=p) for (d, n), p in scores.items()))
-    wide = season.cumulative_points_wide(dataset, 2026)
+    wide = season.cumulative_points_wide(season.cumulative_points(dataset), 2026, ["A", "B"])
     assert rows_of(wide, "round", "A", "B") == [(1, 25, 0), (2, 25, 0), (10, 43, 0)]
 
 
@@ -93,3 +94,30 @@ def test_the_report_can_use_saved_datasets(spark, folder, tmp_path):
     assert main(["season-report", "--out", str(tmp_path), "--years", "2026"], spark) == 0
     standings = TableStore(spark, str(tmp_path)).read("constructor_standings")
     assert rows_of(standings) == [(2026, "Red", 25.0, 1)]
+
+
+def test_the_command_and_the_query_agree_on_a_team_with_an_empty_name(spark, folder, tmp_path):
+    results = [finisher("A", 1, points="25", team=""), finisher("B", 2, points="18")]
+    data = folder(race_sessions=[session(1)], session_results=results)
+    assert main(["season-report", "--data", data, "--out", str(tmp_path)], spark) == 0
+    standings = TableStore(spark, str(tmp_path)).read("driver_standings").where("rank = 1")
+    leaders = rows_of(season_report(spark, data), "leader", "leader_team")
+    assert rows_of(standings, "driver", "team") == leaders == [("A", "")]
+
+
+def test_every_driver_text_gets_its_own_column_and_an_export_replaces_them(spark, folder, tmp_path):
+    drivers = sorted(["round", "ab", "AB", "ab_2", "a.b", "a b", "`", "", "zoë"])
+    results = [finisher(driver, 1, points=str(n)) for n, driver in enumerate(drivers)]
+    store = TableStore(spark, str(tmp_path))
+    listed = export_points_tables(dataset_of(spark, *results), store)
+    assert rows_of(listed) == [(2026, 1, drivers, list(range(len(drivers))))]
+
+    data = folder(
+        race_sessions=[session(1), session(2, year=2025)],
+        session_results=[finisher("A", 1, points="25"), finisher("B", 1, 2)],
+        raw_results=[result("ana", 3, number=7)],
+    )
+    chosen = ["--years", "2026", "--matrix", "2000:1,7"]
+    assert main(["wide-tables", "--data", data, "--out", str(tmp_path), *chosen], spark) == 0
+    assert store.read("points_2026").columns == ["round", "A"] and not store.exists("points_2025")
+    assert rows_of(store.read("results_2000"), "round_1", "round_7") == [(None, 3)]

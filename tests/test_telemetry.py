@@ -1,11 +1,16 @@
 from __future__ import annotations
 
+from collections import Counter
+from itertools import product
+
 import pytest
 
 from chicane.cli import main
+from chicane.operators import corners
 from chicane.operators.positions import lap_telemetry
 from chicane.queries import telemetry
 from chicane.sources.store import TableStore
+from chicane.sources.tables import read_tables
 from tests.builders import finisher, frame, lap, rows_of, sample, session
 
 
@@ -107,3 +112,67 @@ def test_the_map_follows_the_first_named_driver(spark, duel, tmp_path):
     assert (max(winners), winners[0], winners[3]) == (24, "A", "B")
     outline = rows_of(store.read("track_dominance_map"), "segment", "round(x_end, 9)", "y_end")
     assert outline == [(n, 0, 10 * n) for n in range(1, 9)]
+
+
+def test_reports_take_their_thresholds_from_the_command(spark, folder, tmp_path):
+    tyre = {"compound": "SOFT", "stint": 1, "sector1_ms": 3000}
+    laps = [
+        lap(driver, n, 10_000 + place, session_id=s, lap_start_ms=20_000 * n, tyre_life=n, **tyre)
+        for s, n in product((1, 2), (1, 2, 3))
+        for place, driver in enumerate("ABC")
+    ]
+    data = folder(
+        race_sessions=[session(1), session(2, "Q", round=1)],
+        session_results=[finisher(d, n, s) for n, d in enumerate("ABC", 1) for s in (1, 2)],
+        laps=laps,
+        car_samples=[sample("A", 20_000 + 1000 * n, 100.0) for n in range(10)],
+    )
+
+    def report(command, *options):
+        assert main([command, "--data", data, "--out", str(tmp_path), *options], spark) == 0
+
+    def values(table, column):
+        return {value for (value,) in rows_of(TableStore(spark, str(tmp_path)).read(table), column)}
+
+    report("race-report", "--chart-drivers", "C", "--top", "2")
+    assert values("lap_time_evolution", "driver") == {"C"}
+    assert values("tyre_strategy", "driver") == {"A", "B"}
+    report("weekend-report", "--chart-top", "2", "--top", "1")
+    assert values("lap_time_evolution", "driver") == {"A", "B"}
+    assert values("sector_gaps", "driver") == {"A"}
+    report("session-report", "--min-laps", "10", "--minisectors", "3", "--top", "1")
+    assert values("minisector_dominance", "minisector") == {0, 1, 2}
+    assert values("race_pace_distribution", "driver") == {"A"}
+    assert values("tyre_degradation", "laps") == set()
+
+
+def test_a_shared_benchmark_is_compared_in_many_tasks(spark, duel, crowded, shuffled):
+    request = {"session_id": 1, "ref_driver": "A", "comp_driver": "B"}
+    pairs = frame(spark, "lap_pairs", [{"pair_id": n, **request} for n in range(60)])
+    laps, samples = read_tables(spark, duel, "laps", "car_samples")
+    chosen = corners.choose_laps(pairs, laps)
+    benchmarks = corners.resolve_pairs(pairs, chosen).where("is_benchmark")
+    for rows in (benchmarks, corners.compare_laps(pairs, chosen.rows, samples)):
+        tasks = Counter(rows_of(rows, "spark_partition_id()"))
+        assert tasks.total() == 60 and max(tasks.values()) <= 20
+
+
+def test_the_teammate_report_types_corners_and_explains_failures(spark, folder, tmp_path):
+    teams = dict(zip("ABCDEFGHI", ["Red"] * 2 + ["Mixed"] * 2 + ["Unseen"] * 2 + ["Trio"] * 3))
+    tyres = dict.fromkeys(teams, "SOFT") | {"D": "HARD"}
+    data = folder(
+        race_sessions=[session(1, corners=[{"number": 1, "distance": 500.0}])],
+        session_results=[finisher(driver, 1, team=team) for driver, team in teams.items()],
+        laps=[lap(d, 1, 20_001, lap_start_ms=0, compound=tyre) for d, tyre in tyres.items()],
+        car_samples=[sample("A", 1000 * n, 360.0) for n in range(11)]
+        + [sample("B", 2500 * n, 180.0) for n in range(9)],
+    )
+    chosen = ["--years", "2026", "--low-speed-limit", "400"]
+    assert main(["teammate-report", "--data", data, "--out", str(tmp_path), *chosen], spark) == 0
+    store = TableStore(spark, str(tmp_path))
+    losses = store.read("teammate_corner_losses")
+    assert rows_of(losses, "team", "corner_type", "round(time_lost_s, 9)") == [
+        ("Red", "low_speed", 10)
+    ]
+    failures = rows_of(store.read("uncomparable_teammates"), "team", "reason")
+    assert failures == [("Mixed", "different_tyres"), ("Unseen", "no_telemetry")]
