@@ -62,7 +62,8 @@ class Site:
             if role.tag in HEADINGS and parent.tag == "header" and self._in_article[number]:
                 furniture[number] = furniture[parent.parent]
             else:
-                wrapper = role.tag != "header" and central[number] and 2 * chars[number] > chars[ROOT]
+                large = 2 * chars[number] > chars[ROOT]
+                wrapper = large and central[number] and role.tag != "header"
                 furniture[number] = furniture[role.parent] or role.furniture and not wrapper
         return furniture
 
@@ -90,7 +91,7 @@ class Site:
         yield ROOT
 
     def _region(self, page: Page) -> range:
-        """The positions of the element that holds the article, from its headline if that is outside."""
+        """The positions of the element that holds the article, starting at its headline."""
         richest = max(self._most_prose(page), key=self._prose.__getitem__)
         around = list(self._ancestry(richest))
         declared = [role for role in around if self._roles[role].tag == "article"]
@@ -123,7 +124,7 @@ class Site:
         return blocks
 
     def articles(self, pages: Sequence[Page]) -> list[str]:
-        """If the pages agree in most of their articles they are copies, and what they share stays."""
+        """Pages that agree in most of their articles are copies, and keep what they share."""
         found = list(map(self._blocks, pages))
         copies = sum(len(text) * (-1 if filled else 1) for own in found for text, filled in own) > 0
         return ["\n\n".join(text for text, filled in own if filled or copies) for own in found]
@@ -146,7 +147,7 @@ def extract_articles(
     cohort_pages: int = 200,
     cohort_bytes: int = 8 << 20,
 ) -> DataFrame:
-    """For every row, ``page_id``, ``url``, the article in its ``html`` as ``text``, and ``n_chars``.
+    """Each row's ``page_id``, ``url``, the article in its ``html`` as ``text``, and ``n_chars``.
 
     The text is the article's blocks in page order, joined by blank lines. A large host is dealt by
     hash into cohorts of about ``cohort_pages`` pages and ``cohort_bytes`` at most, and every page
@@ -160,7 +161,8 @@ def extract_articles(
 
     def extract(cohort: pa.Table) -> pa.Table:
         texts = extract_site(cohort["html"].to_pylist(), min_pages, min_share)
-        return cohort.select(["page_id", "url"]).append_column("text", [pa.array(texts, pa.string())])
+        articles = pa.array(texts, pa.string())
+        return cohort.select(["page_id", "url"]).append_column("text", [articles])
 
     pages = pages.select(
         F.col("page_id").cast("long").alias("page_id"),

@@ -35,7 +35,7 @@ def _prefix_length(percent: int) -> str:
 def _joinable_sets(
     docs: DataFrame, wanted: DataFrame, width: int, percent: int, orders: int
 ) -> DataFrame:
-    """The sets of the ``wanted`` documents, numbered as ``node``, with their hashed ``prefixes``."""
+    """The ``wanted`` documents' sets, numbered as ``node``, with their hashed ``prefixes``."""
     texts = docs.select(identity("text"), "text")
     texts = lookup_join(texts, stored(wanted), ["document"], ["document"])
     prefixes = (
@@ -154,7 +154,8 @@ def _with_leaders(docs: DataFrame, width: int, percent: int, orders: int) -> Dat
     rows = with_shingles(docs.select(identity("text"), "text"), width, members=False)
     rows, n_shingles = stored(rows.drop("text"), "sum(size)")
     first = F.expr("min(struct(document.doc_id IS NULL AS unnamed, document)) AS first")
-    copies = rows.where("size > 0").groupBy("digest", "tag", "size").agg(first, F.expr("count(*) n"))
+    copies = rows.where("size > 0").groupBy("digest", "tag", "size")
+    copies = copies.agg(first, F.expr("count(*) AS n"))
     # A set whose rarest shingles, a whole prefix of them, occur nowhere else has no candidate.
     wanted = (
         copies.join(shared_shingles(docs, width, n_shingles), "tag")

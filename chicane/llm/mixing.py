@@ -175,7 +175,8 @@ def mix_sources(
     source = F.col("source").cast("string").alias("source")
     sizes = written(docs.select(identity("source", "text"), source, size).distinct())
     targets = stored(source_targets(sizes, weight, volume, max_epochs))
-    slots, blocks = schedule(targets.rows, block_tokens), _blocks(sizes, targets, block_tokens, seed)
+    slots = schedule(targets.rows, block_tokens)
+    blocks = _blocks(sizes, targets, block_tokens, seed)
     return Mix(sizes, targets, slots.join(blocks, ["place", "block"]))
 
 

@@ -59,7 +59,8 @@ class Shard:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, hashing: Hashing):
         self._ids, self._vectors, self._hashing = ids, vectors, hashing
         self._norms = np.sqrt((vectors * vectors).sum(1))
-        self._threshold, self._directions = hashing.threshold(), hashing.directions(vectors.shape[1])
+        self._threshold = hashing.threshold()
+        self._directions = hashing.directions(vectors.shape[1])
         projected = self._directions @ (vectors / self._norms[:, None]).T
         order = np.argsort(projected, axis=1)
         # The arrays lie end to end, so far apart that one binary search serves all the windows.
@@ -71,7 +72,9 @@ class Shard:
     def _rows_between(self, starts: np.ndarray, stops: np.ndarray) -> list[np.ndarray]:
         return [self._rows[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
 
-    def search(self, query: np.ndarray, k: int, own_id: int | None) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, query: np.ndarray, k: int, own_id: int | None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of all vectors verified to find the ``k`` nearest, nearest first."""
         norm = math.sqrt((query * query).sum())
         centres = self._directions @ query / norm + self._shifts

@@ -31,7 +31,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL, by rule or else by the language models."""
-    judged = urls.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = urls.judge_urls(pages, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score", "block_probability")
 
 

@@ -47,7 +47,7 @@ def _paths(links: Stored) -> DataFrame:
     answered = links.rows.select("tree", "parent_id")
     no_leaves = rootless.select(*_MESSAGE).union(answered).distinct()
     leaves = links.rows.join(no_leaves, _MESSAGE, "left_anti")
-    paths = written(leaves.selectExpr("tree", "message_id AS leaf_id", "message_id", "0L AS height"))
+    paths = written(leaves.selectExpr(*_MESSAGE, "message_id AS leaf_id", "0L AS height"))
     for level, ancestors in reversed(list(enumerate(tables))):
         jumped = f"struct(ancestor AS message_id, height + {2**level} AS height)"
         paths = written(
@@ -59,7 +59,7 @@ def _paths(links: Stored) -> DataFrame:
 
 
 def _format_best(links: DataFrame, texts: DataFrame, branches: int) -> DataFrame:
-    """Choose the paths by ids and scores alone, so that texts are moved only once they are wanted."""
+    """Choose the paths by ids and scores alone, so that only the texts wanted are gathered."""
     counted = stored(links)
     paths = _paths(counted)
     scored = (
@@ -70,7 +70,7 @@ def _format_best(links: DataFrame, texts: DataFrame, branches: int) -> DataFrame
     order = [F.desc_nulls_last("score"), F.desc("length"), "leaf_id"]
     best = top_per_group(scored, ["tree"], order, branches, "branch").drop("length")
     chosen = stored(paths.join(best, _BRANCH))
-    turns = lookup_join(texts, chosen, _MESSAGE, ["message_id"]).withColumn("turn", -F.col("height"))
+    turns = lookup_join(texts, chosen.select("*", "-height AS turn"), _MESSAGE, ["message_id"])
     rendered = render_conversations(turns, ["tree", "branch", "leaf_id", "score"])
     return rendered.select("tree.conv_id", *rendered.columns[1:])
 
@@ -92,7 +92,8 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     order = [F.desc_nulls_last("score"), "parent_id", "role", "text"]
     known = _keyed(messages, *columns).where("message_id IS NOT NULL")
     distinct = written(first_per_group(known, _MESSAGE, order))
-    return _format_best(distinct.drop("role", "text"), distinct.drop("parent_id", "score"), branches)
+    links, texts = distinct.drop("role", "text"), distinct.drop("parent_id", "score")
+    return _format_best(links, texts, branches)
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def _by_element(tokens: Sequence[Token]) -> list[list[Token]]:
 
 
 def deduce_template(pages: Sequence[Page], min_pages: int, min_share: float) -> Template:
-    """The valid classes of tokens found on at least ``min_pages`` and ``min_share`` of the pages."""
+    """The valid classes of tokens that are on at least ``min_pages`` and ``min_share`` of all."""
     classes = _equivalence_classes(pages, max(min_pages, min_share * len(pages)))
     while True:
         template = _places(classes)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -38,11 +39,11 @@ class TokenCounter:
         self._known_words = Memo()
         if suffix == ".model":
             model = SentencePieceProcessor(model_proto=definition)
-            self._encode = lambda texts: model.encode(texts, num_threads=1)
+            self._encode = partial(model.encode, num_threads=1)
             self._by_word, ids = False, model.encode
         else:
             tokenizer = load_tokenizer(definition)
-            self._encode = lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            self._encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
             self._by_word = ignores_white_space(tokenizer)
 
             def ids(text: str) -> list[int]:
