@@ -7,15 +7,17 @@ prose across the cohort, less the slots that are lists of links or are declared
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from bisect import bisect
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.llm.batches import text_or_empty
-from chicane.llm.markup import HEADINGS, OPEN, ROOT, TEXT, Role, tokenize_pages
+from chicane.llm.markup import HEADINGS, OPEN, ROOT, TEXT, Role, Token, tokenize_pages
 from chicane.llm.templates import Page, Template, deduce_template, fill_slots
 from chicane.llm.urls import url_host
 from chicane.operators.skew import lookup_join
@@ -28,6 +30,21 @@ _CONTAINERS = frozenset(["article", "main", "section", "div", "td", "center", "f
 _DECLARED_WEIGHT, _CONSTANT_WEIGHT = 4.0, 0.05
 
 
+@dataclass
+class Container:
+    """One element of a page that may hold the article, and the ``prose`` that it holds itself."""
+
+    role: int
+    parent: Container | None
+    start: int
+    stop: int
+    prose: float = 0.0
+    blocks: int = 0
+
+    def holds_any(self, positions: list[int]) -> bool:
+        return bisect(positions, self.start) < bisect(positions, self.stop)
+
+
 class Site:
     """Reads the articles of distinct pages that share a template."""
 
@@ -37,11 +54,14 @@ class Site:
         for number, role in enumerate(roles):
             self._in_article[number] = role.tag == "article" or self._in_article[role.parent]
         self._furniture = self._find_furniture(pages)
-        self._prose, self._repeats, self._link_excess = Counter(), Counter(), Counter()
+        self._prose, self._link_excess, self._counts = Counter(), Counter(), defaultdict(set)
         for page in pages:
-            self._prose.update(self._most_prose(page))
-            for role, count in Counter(token.role for token in page if token.kind == OPEN).items():
-                self._repeats[role] += count - 1
+            by_role = defaultdict(list)
+            for container in self._containers(page):
+                by_role[container.role].append(container.prose)
+            for role, amounts in by_role.items():
+                self._prose[role] += max(amounts)
+                self._counts[role].add(len(amounts))
             for position, slot in fill_slots(page, template):
                 token = page[position]
                 self._link_excess[slot, token.role] += 2 * token.linked - len(token.text)
@@ -59,7 +79,8 @@ class Site:
         furniture = [False] * len(self._roles)
         for number, role in enumerate(self._roles):
             parent = self._roles[role.parent]
-            if role.tag in HEADINGS and parent.tag == "header" and self._in_article[number]:
+            in_header = "header" in parent.tag + parent.name.lower()
+            if role.tag in HEADINGS and in_header and self._in_article[number]:
                 furniture[number] = furniture[parent.parent]
             else:
                 large = 2 * chars[number] > chars[ROOT]
@@ -67,47 +88,57 @@ class Site:
                 furniture[number] = furniture[role.parent] or role.furniture and not wrapper
         return furniture
 
-    def _most_prose(self, page: Page) -> dict[int, float]:
-        """For each role of a container, the most prose that one such element holds itself."""
-        most: dict[int, float] = {}
-        held = [0.0]
-        for token in page:
+    def _containers(self, page: Page) -> list[Container]:
+        """The page itself and its containers, in page order."""
+        containers = [inside := Container(ROOT, None, 0, len(page))]
+        for position, token in enumerate(page):
             if token.kind == TEXT:
                 if not self._furniture[token.role]:
                     weight = _DECLARED_WEIGHT if self._in_article[token.role] else 1
                     weight *= _CONSTANT_WEIGHT if token in self._template else 1
-                    held[-1] += weight * (len(token.text) - token.linked)
+                    inside.prose += weight * (len(token.text) - token.linked)
+                    inside.blocks += 1
             elif self._roles[token.role].tag in _CONTAINERS:
                 if token.kind == OPEN:
-                    held.append(0.0)
+                    containers.append(inside := Container(token.role, inside, position, len(page)))
                 else:
-                    most[token.role] = max(most.get(token.role, 0), held.pop())
-        return {ROOT: held[0], **most}
-
-    def _ancestry(self, role: int) -> Iterator[int]:
-        while role != ROOT:
-            yield role
-            role = self._roles[role].parent
-        yield ROOT
+                    inside.stop, inside = position, inside.parent
+        return containers
+
+    def _is_part_of_more(self, container: Container, headlines: list[int]) -> bool:
+        """Whether elements like this one share the article, as its sections or paragraphs do.
+
+        The columns of a layout look alike too, but the template prints a fixed number of them.
+        """
+        tag, counts = self._roles[container.role].tag, self._counts[container.role]
+        if self._in_article[container.role]:
+            return tag != "article"
+        if counts == {1} or tag == "section":
+            return counts != {1}
+        fixed = len(counts) == 1 and Token(OPEN, container.role) in self._template
+        untitled = bool(headlines) and not container.holds_any(headlines)
+        return not fixed and (container.blocks <= 1 or untitled)
 
     def _region(self, page: Page) -> range:
         """The positions of the element that holds the article, starting at its headline."""
-        richest = max(self._most_prose(page), key=self._prose.__getitem__)
-        around = list(self._ancestry(richest))
-        declared = [role for role in around if self._roles[role].tag == "article"]
-        main = (declared or [role for role in around if not self._repeats[role]])[0]
-        if main == ROOT:
-            return range(len(page))
-        edges = [i for i, token in enumerate(page) if token.role == main and token.kind != TEXT]
         headlines = [
-            i
-            for i, token in enumerate(page[: edges[-1]])
+            position
+            for position, token in enumerate(page)
             if token.kind == TEXT and self._roles[token.role].tag == "h1"
             if not (self._furniture[token.role] or token in self._template)
         ]
-        if declared or not headlines or headlines[-1] > edges[0]:
-            return range(edges[0], edges[-1])
-        return range(headlines[-1], edges[-1])
+
+        def promise(container: Container) -> tuple[float, bool, float]:
+            titled = container.blocks > 1 and container.holds_any(headlines)
+            return self._prose[container.role], titled, container.prose
+
+        main = max(self._containers(page), key=promise)
+        while self._is_part_of_more(main, headlines):
+            main = main.parent
+        earlier = headlines[: bisect(headlines, main.stop)]
+        if earlier and not self._in_article[main.role]:
+            return range(min(earlier[-1], main.start), main.stop)
+        return range(main.start, main.stop)
 
     def _blocks(self, page: Page) -> list[tuple[str, bool]]:
         """The prose in the page's region, and for each block whether it fills a slot."""

@@ -57,6 +57,25 @@ def test_the_template_finds_what_no_markup_declares():
     assert "Tell a friend" in extract_site(pages[:1])[0]
 
 
+@pytest.mark.parametrize("n_pages", [1, 9])
+@pytest.mark.parametrize(
+    "layout, paragraph",
+    [
+        ("<table><tr><td>{side}<td><h1>{title}</h1>{body}<td>{side}</table>", "<p>{}"),
+        ("<div>{side}</div><div><h1>{title}</h1>{body}</div><div><p>{side}</div>", "<p>{}"),
+        ("<div class=x><h1>{title}</h1>{body}</div><div class=y>{side}</div>", "<div>{}</div>"),
+        ("<main><h1>{title}</h1>{body}</main><div>{side}</div>", "<section><p>{}</section>"),
+    ],
+)
+def test_columns_are_told_from_parts_of_the_article(layout, paragraph, n_pages):
+    stories = [story(n) for n in range(1, n_pages + 1)]
+    pages = [
+        layout.format(title=title, body="".join(map(paragraph.format, rest)), side=prose(-n, 12))
+        for n, (title, *rest) in enumerate(stories, start=50)
+    ]
+    assert extract_site(pages) == list(map("\n\n".join, stories))
+
+
 def test_a_class_must_keep_its_order_and_hold_markup():
     def page(n, *parts):
         return "".join(parts) + "".join(f"<p>{prose(n + k, 4)}</p>" for k in range(n))
