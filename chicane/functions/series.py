@@ -1,7 +1,7 @@
 """Running sums and interpolation along arrays, such as the samples of one lap.
 
 Spark has neither for arrays, and doing them with windows costs a sort of every sample per step.
-These are the library's only Python functions that run in tasks. They work on Arrow batches.
+These are the racing jobs' only Python functions that run in tasks. They work on Arrow batches.
 """
 
 from __future__ import annotations
