@@ -1,17 +1,15 @@
 """Encode and decode with a byte-pair vocabulary, merging by a segment tree over pair ranks.
 
 The tokenizer file's own normaliser and pre-tokeniser cut a text into pieces, so that the Unicode
-rules are those the vocabulary was made with. The merging is done here.
+rules are those the vocabulary was made with. The merging is this package's own.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from array import array
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
-from itertools import chain, islice
+from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,48 +17,48 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from chicane.llm.batches import append_columns, as_lists, text_or_empty
+from chicane.llm.batches import LARGE_BATCH, append_columns, as_lists, offsets_of, text_or_empty
+from chicane.llm.merging import GAP, Merges
 from chicane.llm.vocabulary import Memo, ignores_white_space, load_tokenizer
 from chicane.llm.words import split_words
 
-_UNSUPPORTED = ["dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"]
+_UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
 
+# A plain word is a run of Latin letters and then a run of common marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = '.,;:!?")#$%&*'
 
-def merge_symbols(
-    symbols: Sequence[int], ranks: Mapping[tuple[int, int], int], products: Sequence[int]
-) -> list[int]:
-    """Merge the leftmost pair of lowest rank into ``products[rank]`` until no pair has a rank.
 
-    Leaf i of a minimum tree holds ``rank * n + i`` for the pair that starts at symbol i, so the
-    root names the next merge. A merge changes three leaves, which makes the whole O(n log n).
-    """
-    n, unranked = len(symbols), len(products)
-    if n < 2:
-        return list(symbols)
-    # A -1 stands beyond both ends, and in the place of each symbol that was merged away.
-    symbols = [*symbols, -1]
-    following, preceding = list(range(1, n + 2)), list(range(-1, n))
-    tree = [0] * n
-    tree += [ranks.get(pair, unranked) * n + i for i, pair in enumerate(zip(symbols, symbols[1:]))]
-    for node in range(n - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    while tree[1] < unranked * n:
-        rank, left = divmod(tree[1], n)
-        right = following[left]
-        symbols[left], symbols[right] = products[rank], -1
-        following[left] = following[right]
-        preceding[following[left]] = left
-        for leaf in (right, left, preceding[left]) if left else (right, left):
-            least = ranks.get((symbols[leaf], symbols[following[leaf]]), unranked) * n + leaf
-            node = n + leaf
-            while node and tree[node] != least:
-                tree[node] = least
-                if tree[node ^ 1] < least:
-                    least = tree[node ^ 1]
-                node >>= 1
-    return [symbol for symbol in symbols if symbol >= 0]
+class PieceCutter:
+    """Cuts text into the pieces to merge, with the id of each added token in its place."""
+
+    def __init__(self, library: Tokenizer):
+        self.added = {token.content: i for i, token in library.get_added_tokens_decoder().items()}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self._any_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
+        # Plain words are respelt letter by letter, if the library treats them in just that way.
+        self._spelling = {ord(letter): "".join(self._split(letter)) for letter in _LETTERS}
+        self._plain = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+        agrees = self._split(_LETTERS + _MARKS) == [_LETTERS.translate(self._spelling), _MARKS]
+        if not agrees or any(set(token) <= set(_LETTERS + _MARKS) for token in self.added):
+            self._plain = None
+
+    def _split(self, text: str) -> list[str]:
+        text = self._normalizer.normalize_str(text) if self._normalizer else text
+        found = self._splitter.pre_tokenize_str(text) if self._splitter else [(text, None)]
+        return [piece for piece, _ in found if piece]
+
+    def cut(self, text: str) -> Sequence[str | int]:
+        if self._plain and (plain := self._plain.fullmatch(text)):
+            letters = plain[1].translate(self._spelling)
+            return (letters, plain[2]) if plain[2] else (letters,)
+        pieces: list[str | int] = []
+        for part in self._any_added.split(text):
+            pieces += [self.added[part]] if part in self.added else self._split(part)
+        return pieces
 
 
 class BpeCodec:
@@ -68,44 +66,38 @@ class BpeCodec:
 
     def __init__(self, definition: bytes):
         model, library = json.loads(definition)["model"], load_tokenizer(definition)
-        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
-        self._decoder, self._by_word = library.decoder, ignores_white_space(library)
-        self._ids, self._suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._ranks = {(self._ids[a], self._ids[b]): rank for rank, (a, b) in enumerate(merges)}
-        self._products = [self._ids[a + b] for a, b in merges]
-        self._added = {token.content: i for i, token in library.get_added_tokens_decoder().items()}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._any_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        tokens = {i: token for token, i in (self._ids | self._added).items()}
+        self._cutter, self._decoder = PieceCutter(library), library.decoder
+        self._by_word = ignores_white_space(library)
+        ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+        tokens = {i: token for token, i in (ids | self._cutter.added).items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.string())
-        self._known_pieces, self._known_words = Memo(), Memo()
-
-    def _pieces(self, text: str) -> list[str | int]:
-        """The pieces to merge, with the id of each added token in its place."""
-        pieces: list[str | int] = []
-        for part in self._any_added.split(text):
-            if part in self._added:
-                pieces.append(self._added[part])
-                continue
-            part = self._normalizer.normalize_str(part) if self._normalizer else part
-            found = self._splitter.pre_tokenize_str(part) if self._splitter else [(part, None)]
-            pieces += [piece for piece, _ in found if piece]
-        return pieces
-
-    def _merge(self, piece: str | int) -> bytes:
-        if isinstance(piece, int):
-            return array("i", [piece]).tobytes()
-        letters = [*piece[:-1], piece[-1] + self._suffix]
-        symbols = [self._ids[letter] for letter in letters if letter in self._ids]
-        return array("i", merge_symbols(symbols, self._ranks, self._products)).tobytes()
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        self._merges = Merges([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
+        self._inner_ids, self._last_ids = _letter_ids(ids, ""), _letter_ids(ids, suffix)
+        self._known_words = Memo()
+
+    def _spelt(self, pieces: list[str | int]) -> tuple[np.ndarray, np.ndarray]:
+        """The id of every known letter and added token, and the piece that each belongs to."""
+        added = {place: piece for place, piece in enumerate(pieces) if isinstance(piece, int)}
+        spellings = [" " if isinstance(piece, int) else piece for piece in pieces]
+        lengths = np.fromiter(map(len, spellings), np.int64, len(pieces))
+        letters = np.frombuffer("".join(spellings).encode("utf-32-le"), "<i4")
+        last = lengths.cumsum() - 1
+        symbols = self._inner_ids.take(letters, mode="clip")
+        symbols[last] = self._last_ids.take(letters[last], mode="clip")
+        symbols[last[list(added)]] = list(added.values())
+        known = symbols != GAP
+        return symbols[known], np.repeat(np.arange(len(pieces)), lengths)[known]
 
     def _packed_ids(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as 32-bit integers."""
-        cut = list(map(self._pieces, texts))
-        pieces = list(chain.from_iterable(cut))
-        merged = iter(self._known_pieces.values_of(pieces, partial(map, self._merge)))
-        return [b"".join(islice(merged, len(own))) for own in cut]
+        cut = list(map(self._cutter.cut, texts))
+        symbols, pieces = self._spelt(list(chain.from_iterable(cut)))
+        merged = self._merges.apply(symbols, np.bincount(pieces))
+        kept = merged != GAP
+        packed = merged[kept].astype(np.int32).tobytes()
+        bounds = 4 * np.searchsorted(pieces[kept], offsets_of(list(map(len, cut))))
+        return [packed[start:stop] for start, stop in pairwise(bounds.tolist())]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Each text's ids. Where white space is no token, each distinct word is encoded once."""
@@ -129,6 +121,14 @@ class BpeCodec:
         return pc.binary_join(lists, " ")
 
 
+def _letter_ids(ids: dict[str, int], suffix: str) -> np.ndarray:
+    """By code point, the id of each letter with the suffix. The last entry is for unknown ones."""
+    known = {ord(token[0]): i for token, i in ids.items() if token and token[1:] == suffix}
+    table = np.full(max(known, default=0) + 2, GAP)
+    table[list(known)] = list(known.values())
+    return table
+
+
 def _unpack(packed: list[bytes]) -> pa.ListArray:
     lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
     return as_lists(np.frombuffer(b"".join(packed), np.int32), lengths)
@@ -159,11 +159,11 @@ def encode_texts(docs: DataFrame, tokenizer: str | Path, decode: bool = False) -
             yield [ids, codec.decode(ids)] if decode else [ids]
 
     schema = "token_ids array<int>, decoded string" if decode else "token_ids array<int>"
-    return append_columns(docs, text_or_empty("text"), schema, encode)
+    return append_columns(docs, text_or_empty("text"), schema, encode, LARGE_BATCH)
 
 
 def decode_ids(rows: DataFrame, tokenizer: str | Path) -> DataFrame:
-    """Add ``decoded``, the text of ``token_ids``. Null lists, null ids and unknown ids add nothing."""
+    """Add ``decoded``, the text of ``token_ids``. Nulls and unknown ids add nothing to it."""
     definition = _read_definition(tokenizer)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:

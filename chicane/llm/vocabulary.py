@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Hashable, Iterable
-from itertools import islice
 from pathlib import Path
 from typing import Any
 
@@ -39,16 +38,19 @@ def ignores_white_space(tokenizer: Tokenizer) -> bool:
 
 
 class Memo:
-    """Results by key, for about ``size`` keys. Those met first stay, as frequent words are."""
+    """Results for about the first ``size`` keys that it meets, which include the frequent ones."""
 
-    def __init__(self, size: int = 300_000):
+    def __init__(self, size: int = 400_000):
         self._size, self._known = size, {}
 
     def values_of(self, keys: list[Hashable], compute: Callable[[list], Iterable[Any]]) -> list:
         """The result for each key. ``compute`` gets the unknown keys, each once, in one call."""
-        known = self._known
-        missing = list({key: None for key in keys if key not in known})
-        known.update(zip(missing, compute(missing), strict=True))
-        if len(known) > self._size:
-            self._known = dict(islice(known.items(), self._size * 3 // 4))
-        return list(map(known.__getitem__, keys))
+        values = list(map(self._known.get, keys))
+        gaps = [place for place, value in enumerate(values) if value is None]
+        unknown = list(dict.fromkeys(map(keys.__getitem__, gaps)))
+        fresh = dict(zip(unknown, compute(unknown), strict=True))
+        for place in gaps:
+            values[place] = fresh[keys[place]]
+        if len(self._known) < self._size:
+            self._known |= fresh
+        return values
