@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 from typing import Any
 
 from tokenizers import Tokenizer
 
+_LONGEST_REMEMBERED = 24
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
     """The file ``name`` in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -38,12 +40,12 @@ def ignores_white_space(tokenizer: Tokenizer) -> bool:
 
 
 class Memo:
-    """Results for about the first ``size`` keys that it meets, which include the frequent ones."""
+    """Results for about the first ``size`` short words that it meets, such as all frequent ones."""
 
     def __init__(self, size: int = 400_000):
         self._size, self._known = size, {}
 
-    def values_of(self, keys: list[Hashable], compute: Callable[[list], Iterable[Any]]) -> list:
+    def values_of(self, keys: list[str], compute: Callable[[list[str]], Iterable[Any]]) -> list:
         """The result for each key. ``compute`` gets the unknown keys, each once, in one call."""
         values = list(map(self._known.get, keys))
         gaps = [place for place, value in enumerate(values) if value is None]
@@ -52,5 +54,5 @@ class Memo:
         for place in gaps:
             values[place] = fresh[keys[place]]
         if len(self._known) < self._size:
-            self._known |= fresh
+            self._known |= {key: fresh[key] for key in unknown if len(key) <= _LONGEST_REMEMBERED}
         return values

@@ -85,16 +85,18 @@ def test_batches_are_balanced_by_bytes_and_cuts_fall_between_words():
     assert list(segments) == ["ab", " cd  ef, gh", " ij"]
 
 
-def test_a_full_memo_forgets_late_keys_and_still_answers():
+def test_the_memo_forgets_late_and_long_words_and_still_answers():
     memo, asked = Memo(size=4), []
 
     def double(keys):
         asked.append(keys)
         return [2 * key for key in keys]
 
-    assert memo.values_of([1, 2, 1, 3, 4, 5], double) == [2, 4, 2, 6, 8, 10]
-    assert memo.values_of([6, 1], double) == memo.values_of([6, 1], double) == [12, 2]
-    assert asked == [[1, 2, 3, 4, 5], [6], [6]]
+    long = "x" * 100
+    assert memo.values_of([*"abacd", long], double) == ["aa", "bb", "aa", "cc", "dd", 2 * long]
+    for _ in range(2):
+        assert memo.values_of(["e", "a", long], double) == ["ee", "aa", 2 * long]
+    assert asked == [[*"abcd", long], ["e", long], ["e", long]]
 
 
 def test_the_queries_equal_the_library(spark, small_dir):
