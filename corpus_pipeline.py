@@ -7,6 +7,7 @@ from the data folder's own documents, which still hold examples of what is to be
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from chicane.llm.documents import keep_where
 from chicane.llm.jaccard import drop_near_duplicates
 from chicane.llm.line_rules import apply_line_rules, fit_line_model
 from chicane.llm.mixing import mixed_documents
+from chicane.session import build_session
 from chicane.sources.files import written
 
 
@@ -63,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into a tokenised training mix.")
+    parser.add_argument("--data", required=True, help="folder with the documents and labels tables")
+    parser.add_argument("--out", required=True, help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
