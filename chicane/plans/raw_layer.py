@@ -9,10 +9,8 @@ from __future__ import annotations
 
 import datetime
 import logging
-import operator
 import uuid
 from collections.abc import Callable
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +42,7 @@ BY_SEASON = ["season"]
 
 _HEAD = ["fetch_id", "file_name", "fetched_at"]
 _LANDING = [*_HEAD, "body"]
+_RANGED = ["file_name", "fetch_id", "unix_micros(fetched_at)"]
 _REFRESHES = "refreshes"
 
 
@@ -94,12 +93,16 @@ def landings_to_open(landings: DataFrame, noted: DataFrame, seasons: Seasons) ->
     """
     current = latest_landings(landings.select(*_HEAD)).join(noted, _HEAD, "left")
     wanted = stored(current.where(_matters(seasons)).select(*_HEAD))
-    extremes = (F.array(F.min(column), F.max(column)) for column in _HEAD)
-    ranges = (
-        reduce(operator.and_, (F.col(name).between(*ends) for name, ends in zip(_HEAD, own)))
-        for _, *own in wanted.rows.groupBy(prefix_number(1)).agg(*extremes).collect()
-    )
-    nearby = landings.where(reduce(operator.or_, ranges, F.lit(False)))
+    # Times are compared as numbers, which no time zone can shift on their way through Python.
+    ends = [f"{end}({value})" for value in _RANGED for end in ("min", "max")]
+    by_name = by_all = F.lit(False)
+    for _, *own in wanted.rows.groupBy(prefix_number(1)).agg(*map(F.expr, ends)).collect():
+        named = F.col("file_name").between(*own[:2])
+        timed = F.col("fetched_at").between(*(F.timestamp_micros(F.lit(at)) for at in own[4:]))
+        by_name |= named
+        by_all |= named & F.col("fetch_id").between(*own[2:4]) & timed
+    # A folder of pages can skip files by a test on names alone.
+    nearby = landings.where(by_name).where(by_all)
     return lookup_join(nearby, wanted, _HEAD, ["fetch_id"])
 
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import product
+from unittest.mock import Mock
 
 import pytest
 
@@ -72,7 +73,10 @@ def test_corner_speeds_are_read_off_by_distance(spark, duel):
     ]
 
 
-def test_the_corner_report_shares_out_the_gap_and_explains_failures(spark, duel, tmp_path):
+def test_the_corner_report_shares_out_the_gap_and_explains_failures(
+    spark, duel, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(corners, "select_laps", Mock(wraps=corners.select_laps))
     pairs = "1:A:fastest:B:1,1:B:1:B:fastest,1:A:1:B:7,1:A:1:C:1"
     arguments = ["--data", duel, "--out", str(tmp_path), "--pairs", pairs]
     assert main(["corner-report", *arguments], spark) == 0
@@ -89,6 +93,7 @@ def test_the_corner_report_shares_out_the_gap_and_explains_failures(spark, duel,
     assert rows_of(worst, "rank", "corner") == [(1, "T2"), (2, "T1"), (3, "T3")]
     failures = rows_of(store.read("uncomparable_pairs"), "pair_id", "reason")
     assert failures == [(3, "no_such_lap"), (4, "no_telemetry")]
+    corners.select_laps.assert_called_once()
 
 
 def test_a_duel_keeps_the_lap_that_has_samples(spark, duel):
