@@ -1,4 +1,4 @@
-"""Flatten readable pages into the eleven raw tables, and audit what has landed."""
+"""Flatten current pages into the eleven raw tables, and audit what has landed."""
 
 from __future__ import annotations
 
@@ -28,15 +28,10 @@ LISTING = ("file_name", "fetched_at", "fetch_id", "place")
 
 
 def latest_landings(landings: DataFrame) -> DataFrame:
-    """Each file's current page, readable or not."""
+    """Each file's current page. An older landing never stands in for a broken one."""
     return first_per_group(landings, ["file_name"], [F.desc("fetched_at"), F.desc("fetch_id")])
 
 
-def readable_pages(landings: DataFrame) -> DataFrame:
-    """The current pages that can be read. An older landing never stands in for a broken one."""
-    return latest_landings(landings).where(is_readable())
-
-
 def ingest_seasons(pages: DataFrame) -> DataFrame:
     """One row per listed season."""
     return feed_items(pages, "seasons").select(

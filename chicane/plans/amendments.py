@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chicane.operators.ingest import ingest_results, readable_pages
+from chicane.operators.ingest import ingest_results, latest_landings
 from chicane.operators.reconciliation import result_changes
 from chicane.operators.staging import dedupe_results
 from chicane.sources.files import checkpointed
@@ -39,7 +39,7 @@ def merge_amended_results(landings: DataFrame, store: TableStore) -> DataFrame:
     it ends with the same table and each change is logged once.
     Results without a season, round or driver go to ``keyless_results``.
     """
-    landed = checkpointed(ingest_results(readable_pages(landings)))
+    landed = checkpointed(ingest_results(latest_landings(landings)))
     store.replace(KEYLESS_RESULTS, landed.where(f"NOT ({_KEYED})"))
     keyed = landed.where(_KEYED)
     new = dedupe_results(keyed)

@@ -84,7 +84,7 @@ MARTS = {
 }
 
 STAR = {**DIMENSIONS, **FACTS, **MARTS}
-MODELS = {"pages": (ingest.readable_pages, "landings"), **RAW, **STAGING, **STAR}
+MODELS = {"pages": (ingest.latest_landings, "landings"), **RAW, **STAGING, **STAR}
 
 _TELL_LAPPED_CARS = ("dim_status", "fct_race_results")
 

@@ -12,7 +12,7 @@ from chicane.sources.tables import read_table
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.readable_pages(read_table(spark, data_dir, "api_pages"))
+    return ingest.latest_landings(read_table(spark, data_dir, "api_pages"))
 
 
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:

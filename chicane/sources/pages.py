@@ -35,6 +35,24 @@ def _once(value: str, name: str, use: str) -> str:
     return f"transform(array({value}), {name} -> {use})[0]"
 
 
+def _from_whole_body(schema: str, path: str, otherwise: str = "NULL") -> str:
+    """SQL for the member at ``path``, if ``body`` is exactly one JSON value and fits the schema.
+
+    ``from_json`` stops after the first value and salvages broken ones, so the body is read as the
+    middle of a list of three. Its neighbours hold its own hash, which it cannot imitate: they are
+    found in their places only if the body ends where it should.
+    """
+    seal = """'{"seal":', xxhash64(body), '}'"""
+    wrapped = f"""concat('{{"parts":[', {seal}, ',', body, ',', {seal}, ']}}')"""
+    parsed = _parsed(wrapped, f"parts ARRAY<STRUCT<seal BIGINT, {schema}>>, _broken STRING")
+    sealed = "get(p.parts, 0).seal = xxhash64(body) AND get(p.parts, 2).seal = xxhash64(body)"
+    whole = f"p._broken IS NULL AND size(p.parts) = 3 AND {sealed}"
+    return _once(parsed, "p", f"IF({whole}, p.parts[1].{path}, {otherwise})")
+
+
+_HEADER = _from_whole_body(f"MRData STRUCT<{_text('series', 'offset', 'total')}>", "MRData")
+
+
 @dataclass(frozen=True)
 class Feed:
     """Where one feed's items lie in a page, and which of their members are read.
@@ -74,18 +92,18 @@ class Feed:
         return _once(item, "item", f"struct({own}, {entries} AS {self.entries})")
 
     def items(self) -> Column:
-        """The list of items in a readable ``body``; null if the page has none.
+        """The list of items in ``body``; null if the page has none or is unreadable.
 
-        One member of the wrong type would void its whole list. So a page that does not fit the
-        schema is read again with its lists as text, and the schema is applied to each entry alone.
-        An entry that is no object then counts as one without members.
+        A sound page is parsed once. But one member of the wrong type would void its whole list, so
+        a readable page that does not fit the schema is read again with its lists as text, and the
+        schema is applied to each entry alone. An entry that is no object has no members.
         """
         item = f"STRUCT<{self._item_schema(f'STRUCT<{self.entry_members}>')}>"
         listed = f"MRData.{self.table}.{self.listing}"
         texts = f"{_parsed('body', self._page_schema('STRING'))}.{listed}"
         one_by_one = f"CAST(transform({texts}, t -> {self._item_from_text('t')}) AS ARRAY<{item}>)"
-        page = _parsed("body", f"{self._page_schema(item)}, _broken STRING")
-        return F.expr(_once(page, "page", f"IF(page._broken IS NULL, page.{listed}, {one_by_one})"))
+        salvaged = f"IF({_HEADER} IS NULL, NULL, {one_by_one})"
+        return F.expr(_from_whole_body(self._page_schema(item), listed, salvaged))
 
     def item_count(self) -> Column:
         items = self.items()
@@ -203,16 +221,8 @@ def page_header() -> Column:
     """The ``series``, ``offset`` and ``total`` of a readable page; null for any other.
 
     A page is readable if its whole body is a JSON object whose ``MRData`` is an object.
-    ``from_json`` stops after the first value and salvages broken ones, so the body is read as the
-    middle of a list of three. Its neighbours hold its own hash, which it cannot imitate: they are
-    found in their places only if the body is exactly one value.
     """
-    seal = """'{"seal":', xxhash64(body), '}'"""
-    wrapped = f"""concat('{{"parts":[', {seal}, ',', body, ',', {seal}, ']}}')"""
-    part = f"STRUCT<seal BIGINT, MRData STRUCT<{_text('series', 'offset', 'total')}>>"
-    sealed = "get(p.parts, 0).seal = xxhash64(body) AND get(p.parts, 2).seal = xxhash64(body)"
-    header = f"IF(p._broken IS NULL AND size(p.parts) = 3 AND {sealed}, p.parts[1].MRData, NULL)"
-    return F.expr(_once(_parsed(wrapped, f"parts ARRAY<{part}>, _broken STRING"), "p", header))
+    return F.expr(_HEADER)
 
 
 def is_readable() -> Column:

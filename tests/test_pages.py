@@ -5,13 +5,13 @@ import pytest
 from chicane.operators import ingest
 from chicane.plans import raw_layer
 from chicane.plans.models import Warehouse
-from chicane.sources.pages import FACT_FEEDS, read_page_files
+from chicane.sources.pages import FACT_FEEDS, is_readable, read_page_files
 from chicane.sources.store import TableStore
 from tests.builders import entry, fact_page, frame, landing, lookup, page, race, rows_of
 
 
 def pages_of(spark, *landings):
-    return ingest.readable_pages(frame(spark, "api_pages", list(landings)))
+    return ingest.latest_landings(frame(spark, "api_pages", list(landings)))
 
 
 def test_only_a_whole_json_object_is_readable(spark):
@@ -23,8 +23,11 @@ def test_only_a_whole_json_object_is_readable(spark):
     broken += [whole + tail for tail in ('],"x":[1', '],"parts":[{},{"MRData":{}}', "]}")]
     broken += [None, f"[{whole}]", whole.replace('"', "'"), '{"MRData": []}', '{"MRData": null}']
     broken += ['{"MRData": ""}', '{"mrdata": {}}', "<html></html>"]
-    landings = [landing(f"{n}.json", body) for n, body in enumerate(readable + broken)]
-    assert {row.body for row in pages_of(spark, *landings).collect()} == set(readable)
+    bodies = enumerate(readable + broken)
+    landings = [landing(f"2021_results__{n}.json", body) for n, body in bodies]
+    pages = pages_of(spark, *landings)
+    assert {row.body for row in pages.where(is_readable()).collect()} == set(readable)
+    assert rows_of(ingest.ingest_results(pages), "driver_id") == [("ana",)] * 2
 
 
 @pytest.mark.parametrize("feed", FACT_FEEDS)
@@ -128,5 +131,5 @@ def test_a_folder_of_json_files_reads_as_landings(spark, tmp_path):
     body = '{"MRData": {"DriverTable":\n {"Drivers": [{"driverId": "zoë"}]}}}'
     (tmp_path / "drivers__a.json").write_text(body, encoding="utf-8")
     (tmp_path / "drivers__b.txt").write_text(body, encoding="utf-8")
-    drivers = ingest.ingest_drivers(ingest.readable_pages(read_page_files(spark, str(tmp_path))))
+    drivers = ingest.ingest_drivers(ingest.latest_landings(read_page_files(spark, str(tmp_path))))
     assert rows_of(drivers, "driver_id", "file_name") == [("zoë", "drivers__a.json")]
