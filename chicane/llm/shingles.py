@@ -56,7 +56,7 @@ def _tag(shingles: np.ndarray) -> int:
 
 
 def with_shingles(docs: DataFrame, width: int, members: bool = True) -> DataFrame:
-    """Add the set's ``size``, 128-bit ``digest``, 64-bit ``tag`` and, if asked, its ``shingles``."""
+    """Add the set's ``size``, 128-bit ``digest``, 64-bit ``tag`` and, if asked, ``shingles``."""
 
     def describe(texts: pa.Array) -> list:
         sets = shingle_sets(texts, width)
@@ -68,8 +68,16 @@ def with_shingles(docs: DataFrame, width: int, members: bool = True) -> DataFram
     return append_columns(docs, text_or_empty("text"), schema, partial(map, describe))
 
 
+def _packed(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with the values that fall into it as a list per column."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    buckets, lengths = np.unique(buckets, return_counts=True)
+    lists = {name: as_lists(values[order], lengths) for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets, **lists})
+
+
 def _deal(texts: pa.Array, width: int, n_buckets: int) -> pa.RecordBatch:
-    """Pack a batch's shingles, each with the tag of its set, into one row per bucket.
+    """Deal a batch's shingles, each with the tag of its set, into buckets.
 
     Copies are dealt once. A shingle goes to its own bucket once per batch. If several sets of the
     batch hold it, they prove that to each other in a salted bucket, so a frequent one crowds none.
@@ -83,17 +91,13 @@ def _deal(texts: pa.Array, width: int, n_buckets: int) -> pa.RecordBatch:
     first[by_value[1:][again]] = False
     common[by_value[1:][again]] = common[by_value[:-1][again]] = True
     first, common = np.flatnonzero(first), np.flatnonzero(common)
-    home, salt = shingles >> 32, sum(sets) % n_buckets
-    buckets = np.append(home[first], home[common] + salt) % n_buckets
-    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-    entries = np.append(first, common)[order]
-    buckets, lengths = np.unique(buckets, return_counts=True)
-    columns = {"shingles": shingles[entries].astype(np.int32), "tags": tags[entries]}
-    packed = {name: as_lists(values, lengths) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets, **packed})
+    home, salt = (shingles[first] >> 32) % n_buckets, sum(sets) % n_buckets
+    buckets, entries = np.append(home, np.full(len(common), salt)), np.append(first, common)
+    return _packed(buckets, shingles=shingles[entries].astype(np.int32), tags=tags[entries])
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
+def _count_shared(bucket: pa.Table, n_buckets: int) -> pa.Table:
+    """How many of the bucket's shingles each set shares, dealt into new buckets by set."""
     tags = pc.list_flatten(bucket["tags"]).combine_chunks().dictionary_encode()
     entries = pc.list_flatten(bucket["shingles"]).to_numpy().astype(np.int64) << 32
     entries |= tags.indices.to_numpy()
@@ -102,7 +106,14 @@ def _count_shared(bucket: pa.Table) -> pa.Table:
     same = np.diff(entries >> 32) == 0
     shared = np.bincount(entries[np.append(same, False) | np.append(False, same)] & 0xFFFFFFFF)
     holders = np.flatnonzero(shared)
-    return pa.table({"tag": tags.dictionary.take(holders), "shared": shared[holders]})
+    tags = tags.dictionary.to_numpy()[holders]
+    return pa.table(_packed(tags % n_buckets, tags=tags, counts=shared[holders].astype(np.int32)))
+
+
+def _add_up(bucket: pa.Table) -> pa.Table:
+    counts = pa.table({name: pc.list_flatten(bucket[name]) for name in ("tags", "counts")})
+    totals = counts.group_by("tags", use_threads=False).aggregate([("counts", "sum")])
+    return pa.table({"tag": totals["tags"], "shared": totals["counts_sum"]})
 
 
 def shared_shingles(docs: DataFrame, width: int, n_shingles: int) -> DataFrame:
@@ -117,13 +128,16 @@ def shared_shingles(docs: DataFrame, width: int, n_shingles: int) -> DataFrame:
         for texts in by_bytes((batch["text"] for batch in batches), LARGE_BATCH):
             yield _deal(texts, width, n_buckets)
 
+    def count(bucket: pa.Table) -> pa.Table:
+        return _count_shared(bucket, n_buckets)
+
     # The sort gives a task that is run again the same batches, and with them the same salts.
     return (
         docs.select(text_or_empty("text").alias("text"))
         .sortWithinPartitions(F.xxhash64("text"))
         .mapInArrow(deal, "bucket long, shingles array<int>, tags array<long>")
         .groupBy("bucket")
-        .applyInArrow(_count_shared, "tag long, shared long")
-        .groupBy("tag")
-        .agg(F.sum("shared").alias("shared"))
+        .applyInArrow(count, "bucket long, tags array<long>, counts array<int>")
+        .groupBy("bucket")
+        .applyInArrow(_add_up, "tag long, shared long")
     )
