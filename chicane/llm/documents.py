@@ -14,8 +14,8 @@ from chicane.operators.ranking import first_per_group
 def identity(*content: str) -> Column:
     """``document``: a key that tells rows apart by ``content`` where ids are null or repeated."""
     digest = F.xxhash64(*map(text_or_empty, content), *map(F.isnull, content))
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.alias("doc_id"), digest.alias("digest")).alias("document")
+    # With the very type that a stored copy has, a join on the key can reuse a shuffle by it.
+    return F.struct("doc_id", digest).cast("struct<doc_id: long, digest: long>").alias("document")
 
 
 def whole_rows(docs: DataFrame, *content: str) -> DataFrame:
