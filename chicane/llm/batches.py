@@ -21,6 +21,8 @@ SMALL_BATCH, LARGE_BATCH = 1 << 18, 1 << 21
 # What a row costs beside its content, so that a batch of empty rows is bounded as well.
 _ROW_BYTES = 16
 
+_ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -66,7 +68,13 @@ def append_columns(
 
     ``compute`` is called once per task with batches of ``source``, and yields one array per new
     column for each. Only ``source`` is sent to Python, and nothing is shuffled.
+
+    Spark's own batches are buffered several times over on their way to Python, outside the heap.
+    So unless the session sets a size for them, this sets a small one.
     """
+    settings = rows.sparkSession.conf
+    if settings.get(_ARROW_BYTES, None) is None:
+        settings.set(_ARROW_BYTES, 4 * LARGE_BATCH - SMALL_BATCH)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
