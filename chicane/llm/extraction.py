@@ -25,6 +25,9 @@ from chicane.sources.files import stored
 
 _CONTAINERS = frozenset(["article", "main", "section", "div", "td", "center", "form"])
 
+# What belongs to an article even inside a header: its headings, and those of its tables' columns.
+_TITLES = HEADINGS | {"th"}
+
 # When the article is sought, prose counts this many times if the markup calls it an article,
 # and only this much if the template prints it.
 _DECLARED_WEIGHT, _CONSTANT_WEIGHT = 4.0, 0.05
@@ -80,7 +83,7 @@ class Site:
         for number, role in enumerate(self._roles):
             parent = self._roles[role.parent]
             in_header = "header" in parent.tag + parent.name.lower()
-            if role.tag in HEADINGS and in_header and self._in_article[number]:
+            if role.tag in _TITLES and in_header and self._in_article[number]:
                 furniture[number] = furniture[parent.parent]
             else:
                 large = 2 * chars[number] > chars[ROOT]
@@ -140,6 +143,11 @@ class Site:
             return range(min(earlier[-1], main.start), main.stop)
         return range(main.start, main.stop)
 
+    def _is_headline(self, role: int, first: bool) -> bool:
+        """A top-level heading is one anywhere, a lesser one as the ``first`` text of an article."""
+        tag = self._roles[role].tag
+        return tag == "h1" or first and tag in HEADINGS and self._in_article[role]
+
     def _blocks(self, page: Page) -> list[tuple[str, bool]]:
         """The prose in the page's region, and for each block whether it fills a slot."""
         slots = dict(fill_slots(page, self._template))
@@ -150,7 +158,7 @@ class Site:
                 filled = position in slots
                 own_excess = 2 * token.linked - len(token.text)
                 excess = self._link_excess[slots[position], token.role] if filled else own_excess
-                if excess <= 0 or self._roles[token.role].tag == "h1":
+                if excess <= 0 or self._is_headline(token.role, first=not blocks):
                     blocks.append((token.text, filled))
         return blocks
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 OPEN, CLOSE, TEXT = range(3)
@@ -30,26 +31,34 @@ _ENDS = {
 }
 
 # Tags, and words in a class, id or role, by which a page declares what is not its article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object select svg video".split()
+)
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog foot footer header masthead menu"
-    " modal nav navbar navigation newsletter notice pager pagination popup promo related replies"
-    " reply share sharing side sidebar social sponsor sponsored subscribe toolbar topbar"
-    " widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb"
+    " breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookiebar"
+    " cookies dialog disqus foot footer header masthead menu modal nav navbar navigation"
+    " newsletter notice pager pagination popup promo related replies reply share sharing side"
+    " sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
+# After these words, a name tells of the element's topic or neighbours, as "has-sidebar" does.
+_QUALIFIERS = frozenset("category has no tag with without".split())
+
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 # Each alternative may end with the page, so that an unclosed one is scanned only once.
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(?P<hidden>script|style|title|textarea|noscript|template|iframe|svg)(?![^\s>])"
+    r"|(?P<hidden>script|style|title|textarea|noscript|template|iframe)(?![^\s>])"
     r"(?:[^<>]*/>|.*?(?:</(?P=hidden)\s*>|\Z))"
     rf"|(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)"
     r"|[!?/][^>]*(?:>|\Z))",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
+_LINK_WITHIN_PAGE = re.compile(r"""href\s*=\s*["']?#\w""", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 
@@ -71,17 +80,21 @@ class Token(NamedTuple):
     linked: int = 0
 
 
+def _names_furniture(name: str) -> bool:
+    words = map(str.lower, _NAME_WORD.findall(name))
+    return not _FURNITURE_WORDS.isdisjoint(takewhile(lambda word: word not in _QUALIFIERS, words))
+
+
 def _declared(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name, and whether it is hidden or says that it is no part of an article."""
     if not attributes:
         return "", tag in _FURNITURE_TAGS
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading or section is usually made from its title.
+    # The id of a heading is usually made from its title.
     naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
     names = " ".join(values.get(key, "") for key in naming)
-    words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)]
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    furniture = hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
+    hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    furniture = hidden or tag in _FURNITURE_TAGS or any(map(_names_furniture, names.split()))
     return re.sub(r"[-_]\d+|\d{3,}", "", "".join(names.split()[:1])), furniture
 
 
@@ -114,8 +127,8 @@ class _PageReader:
         elif tag == "hr":
             self._end_text()
         elif tag not in _EMPTY and tag not in _FRAME:
-            self._in_link |= tag == "a" and "href" in attributes.lower()
-            if not attributes.endswith("/") and (self._muted or _declared(tag, attributes)[1]):
+            self._in_link |= tag == "a" and self._is_link(attributes)
+            if not attributes.endswith("/") and (self._muted or self._mutes(tag, attributes)):
                 self._push(tag, self._open[-1][1])
                 self._muted += 1
 
@@ -131,6 +144,15 @@ class _PageReader:
         self._end_text()
         return self.tokens
 
+    def _is_link(self, attributes: str) -> bool:
+        """A heading that points at its own place in the page leads nowhere."""
+        own_anchor = self._open[-1][0] in HEADINGS and _LINK_WITHIN_PAGE.search(attributes)
+        return "href" in attributes.lower() and not own_anchor
+
+    def _mutes(self, tag: str, attributes: str) -> bool:
+        """Whether an inline element is furniture. In a listing, classes only colour the code."""
+        return not (tag == "span" and self._depths["pre"]) and _declared(tag, attributes)[1]
+
     def _push(self, tag: str, role: int) -> None:
         self._open.append((tag, role))
         self._depths[tag] += 1

@@ -113,6 +113,39 @@ def test_broken_and_awkward_markup(page, text):
     assert extract_site([page]) == [text]
 
 
+@pytest.mark.parametrize("n_pages", [1, 9])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article class='post category-social tag-ads'><h2>{}</h2><p>{}<p>{}</article>",
+        "<div class=content-with-sidebar><h2>{}</h2><p>{}<p>{}</div><div class=side-with-ads>x",
+        "<article><h2><a href=/permalink>{}</a></h2><p>{}<p>{}<h3><a href=/next>x</a></h3>",
+        "<article><h1>{}</h1><h2><a href='#part'>{}</a></h2><p>{}<ul><li><a href='#part'>x</a>",
+        "<article><h1>{}</h1><table><tr class=header><th>{}<tr><td>{}</table>",
+        "<article><h1>{}</h1><p>{}<pre><button>x</button><span class=comment>{}</span></pre>",
+    ],
+    ids=["topics", "wrapper", "permalink", "anchor", "table head", "listing"],
+)
+def test_content_that_looks_like_furniture_stays(layout, n_pages):
+    stories = [story(n)[:3] for n in range(1, n_pages + 1)]
+    pages = [layout.format(*blocks) for blocks in stories]
+    assert extract_site(pages) == list(map("\n\n".join, stories))
+
+
+@pytest.mark.parametrize(
+    "extra",
+    [
+        "<video><source src=a><p>x</p></video><audio>x</audio><object>x</object><canvas>x</canvas>",
+        "<svg><svg><path d='M0 0'/></svg><text>x</text></svg><svg/>",
+        "<p style='DISPLAY: NONE'>x</p><p style='color:red; visibility : hidden'>x</p>",
+        "<ins class=adsbygoogle>x</ins><p class=cookiebar>x<ol class=commentlist><li>x</ol>",
+    ],
+    ids=["fallbacks", "drawings", "styles", "compound names"],
+)
+def test_furniture_inside_the_article_goes(extra):
+    assert extract_site([f"<article><h1>a</h1><p>b</p>{extra}<p>c</p>"]) == ["a\n\nb\n\nc"]
+
+
 def test_a_large_host_is_split_and_odd_rows_come_back(spark):
     long = prose(2, 200_000).replace("\n", " ")
     site = [(n, f"https://a.example/{n}", unmarked_page(n)) for n in range(1, 121)]
