@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -25,40 +25,59 @@ from chicane.llm.vocabulary import Memo, ignores_white_space, load_tokenizer
 from chicane.llm.words import split_words
 
 _UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
+_UNSUPPORTED_IN_TOKENS = ["single_word", "lstrip", "rstrip"]
 
 # A plain word is a run of Latin letters and then a run of common marks.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _MARKS = '.,;:!?")#$%&*'
 
 
+class AddedTokens:
+    """Strings that stand for an id wherever they occur. The leftmost and longest one wins."""
+
+    def __init__(self, ids: dict[str, int]):
+        self._ids = ids
+        longest_first = sorted(ids, key=len, reverse=True)
+        self._any = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+
+    def cut(self, text: str, rest: Callable[[str], Sequence[str | int]]) -> list[str | int]:
+        """The tokens' ids, and between them whatever ``rest`` makes of the other text."""
+        pieces: list[str | int] = []
+        for part in self._any.split(text):
+            pieces += [self._ids[part]] if part in self._ids else rest(part)
+        return pieces
+
+
 class PieceCutter:
     """Cuts text into the pieces to merge, with the id of each added token in its place."""
 
     def __init__(self, library: Tokenizer):
-        self.added = {token.content: i for i, token in library.get_added_tokens_decoder().items()}
-        longest_first = sorted(self.added, key=len, reverse=True)
-        self._any_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
+        self._normalize = library.normalizer.normalize_str if library.normalizer else str
+        self._splitter = library.pre_tokenizer
+        added = library.get_added_tokens_decoder().items()
+        verbatim = {token.content: i for i, token in added if not token.normalized}
+        normal = {self._normalize(token.content): i for i, token in added if token.normalized}
+        self._verbatim, self._normal = AddedTokens(verbatim), AddedTokens(normal)
+        self.added = verbatim | normal
         # Plain words are respelt letter by letter, if the library treats them in just that way.
-        self._spelling = {ord(letter): "".join(self._split(letter)) for letter in _LETTERS}
+        self._spelling = {ord(c): "".join(self._split(self._normalize(c))) for c in _LETTERS}
         self._plain = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
-        agrees = self._split(_LETTERS + _MARKS) == [_LETTERS.translate(self._spelling), _MARKS]
+        agrees = self._pieces(_LETTERS + _MARKS) == [_LETTERS.translate(self._spelling), _MARKS]
         if not agrees or any(set(token) <= set(_LETTERS + _MARKS) for token in self.added):
             self._plain = None
 
     def _split(self, text: str) -> list[str]:
-        text = self._normalizer.normalize_str(text) if self._normalizer else text
         found = self._splitter.pre_tokenize_str(text) if self._splitter else [(text, None)]
         return [piece for piece, _ in found if piece]
 
+    def _pieces(self, text: str) -> list[str | int]:
+        return self._normal.cut(self._normalize(text), self._split)
+
     def cut(self, text: str) -> Sequence[str | int]:
         if self._plain and (plain := self._plain.fullmatch(text)):
             letters = plain[1].translate(self._spelling)
             return (letters, plain[2]) if plain[2] else (letters,)
-        pieces: list[str | int] = []
-        for part in self._any_added.split(text):
-            pieces += [self.added[part]] if part in self.added else self._split(part)
-        return pieces
+        return self._verbatim.cut(text, self._pieces)
 
 
 class BpeCodec:
@@ -136,9 +155,13 @@ def _unpack(packed: list[bytes]) -> pa.ListArray:
 
 def _read_definition(path: str | Path) -> bytes:
     definition = Path(path).read_bytes()
-    model = json.loads(definition)["model"]
+    content = json.loads(definition)
+    model, added = content["model"], content.get("added_tokens", [])
     if model.get("type") != "BPE" or any(map(model.get, _UNSUPPORTED)):
         raise ValueError(f"{path} must define a BPE model without {', '.join(_UNSUPPORTED)}.")
+    for option in _UNSUPPORTED_IN_TOKENS:
+        if any(token.get(option) for token in added):
+            raise ValueError(f"{path} has an added token with the unsupported option {option}.")
     return definition
 
 

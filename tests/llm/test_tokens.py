@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from chicane.llm import bpe, queries, token_counts
 from chicane.llm.batches import by_bytes
@@ -67,6 +67,28 @@ def test_the_codec_equals_the_library(name):
     assert list(round_trips) == list(map(library(name), TEXTS))
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_tokens_that_a_user_added_are_found_in_the_normalised_text(name):
+    tokenizer = Tokenizer.from_file(str(tokenizer_path(name)))
+    tokenizer.add_tokens(["<Mask>", "ab.", "ab.a", "e\u0301!", "text|>a"])
+    texts = [*TEXTS, "a<MASK>b <mask> <Mask>", "AB.A é! ab.", "<|endoftext|>a"]
+    expected = [found.ids for found in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    codec = bpe.BpeCodec(tokenizer.to_str().encode())
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == expected
+    decoded = tokenizer.decode_batch(expected, skip_special_tokens=False)
+    assert codec.decode(ids).to_pylist() == decoded
+
+
+@pytest.mark.parametrize("option", ["single_word", "lstrip", "rstrip"])
+def test_added_tokens_that_depend_on_their_neighbours_are_refused(spark, tmp_path, option):
+    tokenizer = Tokenizer.from_file(str(tokenizer_path(queries.TOKENIZER)))
+    tokenizer.add_tokens([AddedToken("<mask>", **{option: True})])
+    tokenizer.save(str(tmp_path / "masked.json"))
+    with pytest.raises(ValueError, match=option):
+        bpe.encode_texts(table(spark, []), tmp_path / "masked.json")
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_cutting_and_batching_change_no_count(name):
     path = tokenizer_path(name)
