@@ -15,9 +15,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from chicane.llm.batches import LARGE_BATCH, append_columns, as_lists, offsets_of, text_or_empty
 from chicane.llm.merging import GAP, Merges
@@ -25,7 +26,10 @@ from chicane.llm.vocabulary import Memo, ignores_white_space, load_tokenizer
 from chicane.llm.words import split_words
 
 _UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
-_UNSUPPORTED_IN_TOKENS = ["single_word", "lstrip", "rstrip"]
+
+# Unicode's own classes, which tokenizer files assume. Those of the standard module differ.
+_WORD_CHARACTER = regex.compile(r"\w")
+_SPACES_AFTER, _SPACES_BEFORE = map(regex.compile, [r"\p{White_Space}*", r"(?r)\p{White_Space}*"])
 
 # A plain word is a run of Latin letters and then a run of common marks.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
@@ -33,19 +37,32 @@ _MARKS = '.,;:!?")#$%&*'
 
 
 class AddedTokens:
-    """Strings that stand for an id wherever they occur. The leftmost and longest one wins."""
+    """Strings that stand for an id, written as ``spelling`` has them. The leftmost longest wins.
+
+    A token may swallow the white space beside it, or count only where no word touches it.
+    """
 
-    def __init__(self, ids: dict[str, int]):
-        self._ids = ids
-        longest_first = sorted(ids, key=len, reverse=True)
-        self._any = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+    def __init__(self, tokens: dict[int, AddedToken], spelling: Callable[[str], str] = str):
+        self._tokens = tokens
+        self.ids = {spelling(token.content): i for i, token in tokens.items()}
+        longest_first = sorted(self.ids, key=len, reverse=True)
+        self._any = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
     def cut(self, text: str, rest: Callable[[str], Sequence[str | int]]) -> list[str | int]:
         """The tokens' ids, and between them whatever ``rest`` makes of the other text."""
         pieces: list[str | int] = []
-        for part in self._any.split(text):
-            pieces += [self._ids[part]] if part in self._ids else rest(part)
-        return pieces
+        done = 0
+        for match in self._any.finditer(text):
+            token_id, (start, stop) = self.ids[match[0]], match.span()
+            token = self._tokens[token_id]
+            neighbours = text[start - 1 : start] + text[stop : stop + 1]
+            if token.single_word and _WORD_CHARACTER.search(neighbours):
+                continue
+            if token.lstrip:
+                start = _SPACES_BEFORE.match(text, endpos=start).start()
+            pieces += [*rest(text[done:start]), token_id]
+            done = _SPACES_AFTER.match(text, stop).end() if token.rstrip else stop
+        return [*pieces, *rest(text[done:])]
 
 
 class PieceCutter:
@@ -55,10 +72,10 @@ class PieceCutter:
         self._normalize = library.normalizer.normalize_str if library.normalizer else str
         self._splitter = library.pre_tokenizer
         added = library.get_added_tokens_decoder().items()
-        verbatim = {token.content: i for i, token in added if not token.normalized}
-        normal = {self._normalize(token.content): i for i, token in added if token.normalized}
-        self._verbatim, self._normal = AddedTokens(verbatim), AddedTokens(normal)
-        self.added = verbatim | normal
+        self._verbatim = AddedTokens({i: token for i, token in added if not token.normalized})
+        normal = {i: token for i, token in added if token.normalized}
+        self._normal = AddedTokens(normal, self._normalize)
+        self.added = self._verbatim.ids | self._normal.ids
         # Plain words are respelt letter by letter, if the library treats them in just that way.
         self._spelling = {ord(c): "".join(self._split(self._normalize(c))) for c in _LETTERS}
         self._plain = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
@@ -155,13 +172,9 @@ def _unpack(packed: list[bytes]) -> pa.ListArray:
 
 def _read_definition(path: str | Path) -> bytes:
     definition = Path(path).read_bytes()
-    content = json.loads(definition)
-    model, added = content["model"], content.get("added_tokens", [])
+    model = json.loads(definition)["model"]
     if model.get("type") != "BPE" or any(map(model.get, _UNSUPPORTED)):
         raise ValueError(f"{path} must define a BPE model without {', '.join(_UNSUPPORTED)}.")
-    for option in _UNSUPPORTED_IN_TOKENS:
-        if any(token.get(option) for token in added):
-            raise ValueError(f"{path} has an added token with the unsupported option {option}.")
     return definition
 
 

@@ -80,13 +80,17 @@ def test_tokens_that_a_user_added_are_found_in_the_normalised_text(name):
     assert codec.decode(ids).to_pylist() == decoded
 
 
-@pytest.mark.parametrize("option", ["single_word", "lstrip", "rstrip"])
-def test_added_tokens_that_depend_on_their_neighbours_are_refused(spark, tmp_path, option):
-    tokenizer = Tokenizer.from_file(str(tokenizer_path(queries.TOKENIZER)))
-    tokenizer.add_tokens([AddedToken("<mask>", **{option: True})])
-    tokenizer.save(str(tmp_path / "masked.json"))
-    with pytest.raises(ValueError, match=option):
-        bpe.encode_texts(table(spark, []), tmp_path / "masked.json")
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("names", ["single_word", "lstrip", "rstrip", "single_word lstrip rstrip"])
+def test_added_tokens_that_depend_on_their_neighbours_equal_the_library(name, names):
+    tokenizer = Tokenizer.from_file(str(tokenizer_path(name)))
+    options = dict.fromkeys(names.split(), True)
+    tokenizer.add_tokens([AddedToken("<m>", normalized=False, **options)])
+    tokenizer.add_tokens([AddedToken("q1", normalized=True, **options)])
+    pick, parts = Random(2), [*PARTS, *"_²Ⓐ\u200d", *["<m>", "q1", "Q1", " "] * 5]
+    texts = ["".join(pick.choices(parts, k=pick.randint(1, 12))) for _ in range(1000)]
+    expected = [found.ids for found in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert bpe.BpeCodec(tokenizer.to_str().encode()).encode(pa.array(texts)).to_pylist() == expected
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
