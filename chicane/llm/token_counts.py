@@ -17,7 +17,7 @@ from chicane.llm.batches import LARGE_BATCH, append_columns, by_bytes, text_or_e
 from chicane.llm.vocabulary import Memo, ignores_white_space, load_tokenizer
 from chicane.llm.words import split_words
 
-# No token reaches across a lone space between two letters or digits.
+# Only a token made of several words reaches across a lone space between two letters or digits.
 _SAFE_BOUNDARY = re.compile(r"(?<=\w) (?=\w)")
 _PROBE = "cut in the middle of it"
 
@@ -41,10 +41,14 @@ class TokenCounter:
             model = SentencePieceProcessor(model_proto=definition)
             self._encode = partial(model.encode, num_threads=1)
             self._by_word, ids = False, model.encode
+            pieces = model.id_to_piece(list(range(len(model))))
+            spans_words = any(_SAFE_BOUNDARY.search(piece.replace("▁", " ")) for piece in pieces)
         else:
             tokenizer = load_tokenizer(definition)
             self._encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
             self._by_word = ignores_white_space(tokenizer)
+            added = tokenizer.get_added_tokens_decoder().values()
+            spans_words = any(token.rstrip or " " in token.content.lstrip() for token in added)
 
             def ids(text: str) -> list[int]:
                 return tokenizer.encode(text, add_special_tokens=False).ids
@@ -53,6 +57,7 @@ class TokenCounter:
         self._ways_to_cut = [
             keep_space
             for keep_space in (True, False)
+            if not spans_words
             if sum(map(ids, split_text(_PROBE, 1, keep_space)), []) == ids(_PROBE)
         ]
 
@@ -86,8 +91,9 @@ def count_tokens(
 
     Long texts are cut at safe boundaries, about every ``segment_chars``, and the library encodes
     about ``batch_bytes`` at a time; neither changes a count. A stretch without a boundary is
-    encoded whole. Null and empty texts count 0. Every row comes back, repeated ones too, with the
-    counts in place of any columns of the same name. No rows give no rows.
+    encoded whole, and so is every text if the tokenizer has a token that reaches across words.
+    Null and empty texts count 0. Every row comes back, repeated ones too, with the counts in place
+    of any columns of the same name. No rows give no rows.
     """
     path = Path(tokenizer)
     if path.suffix not in (".json", ".model"):

@@ -104,6 +104,17 @@ def test_cutting_and_batching_change_no_count(name):
     assert counter.count(pa.array(TEXTS)).tolist() == list(map(len, expected))
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("content, rstrip", [("pit lane", False), ("lane ", False), ("lane", True)])
+def test_no_cut_falls_inside_an_added_token(name, content, rstrip):
+    tokenizer = Tokenizer.from_file(str(tokenizer_path(name)))
+    tokenizer.add_tokens([AddedToken(content, rstrip=rstrip)])
+    text = "the pit lane reopened " * 5
+    counter = token_counts.TokenCounter(tokenizer.to_str().encode(), ".json", 2000, 1)
+    expected = len(tokenizer.encode(text, add_special_tokens=False))
+    assert counter.count(pa.array([text])).tolist() == [expected]
+
+
 def test_batches_are_balanced_by_bytes_and_cuts_fall_between_words():
     texts = ["x" * size for size in (84, 84, 1000, 0, 84, 84)]
     assert [len(batch) for batch in by_bytes([pa.array(texts)], 200)] == [2, 1, 2, 1]
