@@ -25,6 +25,17 @@ def whole_rows(docs: DataFrame, *content: str) -> DataFrame:
     return first_per_group(packed, ["document"], [rest])
 
 
+def possibly_among(docs: DataFrame, wanted: DataFrame, cells: int = 500_000) -> DataFrame:
+    """All rows whose ``doc_id`` is ``wanted``, and some others, without shuffling any text.
+
+    Ids are hashed into ``cells`` and only the occupied cells are broadcast, so the broadcast is
+    bounded however many ids there are. Rows that merely share a cell stay, for a join to remove.
+    """
+    cell = F.expr(f"pmod(xxhash64(bigint(doc_id)), {cells})")
+    occupied = wanted.select(cell.alias("cell")).distinct()
+    return docs.join(F.broadcast(occupied), cell == occupied["cell"], "left_semi")
+
+
 def keep_where(
     docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column
 ) -> DataFrame:

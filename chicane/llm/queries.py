@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chicane.llm import bpe, discriminant, extraction, jaccard, line_rules, mixing, urls
 from chicane.llm.chat_template import read_spans, read_turns
+from chicane.llm.documents import possibly_among
 from chicane.llm.neighbours import nearest_neighbours
 from chicane.llm.reply_trees import format_conversations
 from chicane.llm.token_counts import count_tokens
@@ -40,23 +41,28 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def _statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return discriminant.with_statistics(docs).drop("text")
+def _statistics(docs: DataFrame) -> DataFrame:
+    return discriminant.with_statistics(docs.select("doc_id", "text")).drop("text")
 
 
 def quality_model(
     spark: SparkSession, data_dir: str, statistics: DataFrame | None = None
 ) -> discriminant.Discriminant:
-    """Learn from the folder's labelled documents, but for the fifth that is held out."""
-    statistics = _statistics(spark, data_dir) if statistics is None else statistics
+    """Learn from the folder's labelled documents, but for the fifth that is held out.
+
+    Unless all documents' ``statistics`` are given, only texts that may have a label are measured.
+    """
     labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
-    return discriminant.fit_discriminant(statistics.join(labels.where(~_held_out()), "doc_id"))
+    labels = labels.where(~_held_out())
+    if statistics is None:
+        docs = read_table(spark, data_dir, "documents").where(~_held_out())
+        statistics = _statistics(possibly_among(docs, labels))
+    return discriminant.fit_discriminant(statistics.join(labels, "doc_id"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good, and whether its label was kept from the model."""
-    statistics = written(_statistics(spark, data_dir))
+    statistics = written(_statistics(read_table(spark, data_dir, "documents")))
     scored = discriminant.with_score(statistics, quality_model(spark, data_dir, statistics))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)

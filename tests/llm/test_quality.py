@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chicane.llm import crf, discriminant, line_rules, queries
+from chicane.llm.documents import possibly_among
 from tests.builders import rows_of
 from tests.compare import assert_same_rows
 from tests.llm.samples import by_sql, junk, prose, stored, table
@@ -54,6 +55,25 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, medium_dir, tmp_p
     assert len(right) > 50 and np.mean(right) >= 0.97
 
 
+def test_measuring_only_labelled_texts_gives_the_same_model(spark, small_dir):
+    every_text = discriminant.with_statistics(queries.read_table(spark, small_dir, "documents"))
+    expected = queries.quality_model(spark, small_dir, every_text)
+    model = queries.quality_model(spark, small_dir)
+    assert model.prior == expected.prior and model.classes
+    for found, wanted in zip(model.classes, expected.classes, strict=True):
+        np.testing.assert_allclose(found.mean, wanted.mean)
+        np.testing.assert_allclose(found.inverse_factor, wanted.inverse_factor, atol=1e-9)
+
+
+@pytest.mark.parametrize("cells, kept", [(500_000, [3, 3, 7]), (1, [0, 1, 2, 3, 3, 4, 5, 6, 7])])
+def test_crowded_cells_let_more_rows_through_but_lose_and_repeat_none(spark, cells, kept):
+    docs = table(spark, [(n, "text") for n in [*range(8), 3]]).selectExpr("*", "'x' AS cell")
+    wanted = table(spark, [(3,), (7,), (7,), (99,), (None,)]).selectExpr("int(doc_id) AS doc_id")
+    found = possibly_among(docs, wanted, cells)
+    assert found.columns == docs.columns
+    assert rows_of(found, "doc_id") == [(n,) for n in kept]
+
+
 def test_scores_equal_the_regularised_gaussian_posterior(spark):
     random = np.random.default_rng(5)
     groups = [random.normal(0, 1, (30, 3)) @ random.normal(size=(3, 3)) + n for n in (0, 1)]
