@@ -1,4 +1,7 @@
-"""The five facts. Each is an enriched staging table without its natural ids."""
+"""The five facts. Each is an enriched staging table without its natural ids.
+
+With ``ids`` a fact keeps them for the time being, so that it can be moved without its keys.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +11,28 @@ from pyspark.sql import functions as F
 from chicane.functions.parsing import clock_seconds
 from chicane.functions.racing import LAPPED, is_lapped
 from chicane.operators.skew import splittable
+from chicane.operators.staging import keyed_after
 
 UNCLASSIFIED_ORDER = 999
+NATURAL_IDS = ("constructor_id", "driver_id", "status_text")
+
+_STORED_ORDER = ("season_year", "constructor_id", "driver_id", "round_number")
+
+
+def _fact(rows: DataFrame, ids: bool) -> DataFrame:
+    return rows if ids else rows.drop(*NATURAL_IDS)
+
+
+def laid_out_by_season(fact: DataFrame) -> DataFrame:
+    """Turn a fact with ``ids`` into the plain one, ready to be written to a folder per season.
+
+    The keys are made after the shuffle and the sort. A team's and a driver's rows lie together,
+    so that their keys compress.
+    """
+    order = [column for column in _STORED_ORDER if column in fact.columns]
+    return keyed_after(
+        fact, lambda rows: rows.hint("rebalance", "season_year").sortWithinPartitions(*order)
+    ).drop(*NATURAL_IDS)
 
 
 def flag_results(results: DataFrame, lapped: str = LAPPED) -> DataFrame:
@@ -38,7 +61,9 @@ def results_enriched(results: DataFrame, races: DataFrame, lapped: str = LAPPED)
     return flag_results(results, lapped).join(calendar, "race_key", "left")
 
 
-def fct_race_results(results: DataFrame, races: DataFrame, lapped: str = LAPPED) -> DataFrame:
+def fct_race_results(
+    results: DataFrame, races: DataFrame, lapped: str = LAPPED, ids: bool = False
+) -> DataFrame:
     """The central fact: one row per driver and race."""
     return results_enriched(results, races, lapped).selectExpr(
         "result_key",
@@ -67,6 +92,7 @@ def fct_race_results(results: DataFrame, races: DataFrame, lapped: str = LAPPED)
         "is_points_scorer",
         "is_pole",
         "is_dnf",
+        *(NATURAL_IDS if ids else ()),
     )
 
 
@@ -76,12 +102,12 @@ def time_qualifying(qualifying: DataFrame) -> DataFrame:
     return qualifying.withColumns(seconds).withColumn("best_qualifying_seconds", F.least(*seconds))
 
 
-def fct_qualifying(qualifying: DataFrame) -> DataFrame:
-    return time_qualifying(qualifying).drop("driver_id", "constructor_id")
+def fct_qualifying(qualifying: DataFrame, ids: bool = False) -> DataFrame:
+    return _fact(time_qualifying(qualifying), ids)
 
 
-def fct_pit_stops(pit_stops: DataFrame) -> DataFrame:
-    return pit_stops.drop("driver_id")
+def fct_pit_stops(pit_stops: DataFrame, ids: bool = False) -> DataFrame:
+    return _fact(pit_stops, ids)
 
 
 def mark_champions(standings: DataFrame) -> DataFrame:
@@ -89,9 +115,9 @@ def mark_champions(standings: DataFrame) -> DataFrame:
     return standings.selectExpr("*", "championship_position = 1 AS is_champion")
 
 
-def fct_driver_standings(standings: DataFrame) -> DataFrame:
-    return mark_champions(standings).drop("driver_id", "constructor_id")
+def fct_driver_standings(standings: DataFrame, ids: bool = False) -> DataFrame:
+    return _fact(mark_champions(standings), ids)
 
 
-def fct_constructor_standings(standings: DataFrame) -> DataFrame:
-    return mark_champions(standings).drop("constructor_id")
+def fct_constructor_standings(standings: DataFrame, ids: bool = False) -> DataFrame:
+    return _fact(mark_champions(standings), ids)

@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.operators import checks
+from chicane.operators.frames import union_all
 from chicane.operators.quality import Tables, check_champions, outside
-from chicane.operators.skew import counted, lookup_join
-from chicane.sources.files import stored, written
+from chicane.operators.sieve import bit_map, hashes_of, repeated_hashes, sift
+from chicane.operators.skew import lookup_join
+from chicane.sources.files import Stored, stored, written
+
+
+def _unmarked(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("reason", F.lit(None).cast("string"))
 
 
 def _mark(rows: DataFrame, reason: str, condition: str) -> DataFrame:
@@ -27,31 +33,63 @@ def _mark_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _unlisted(rows: DataFrame, column: str, parent: DataFrame) -> Stored:
+    """The values of a foreign key that have no row in ``parent``.
+
+    They are shuffled anyway to be made distinct, so a broadcast of the parent would save nothing.
+    """
+    used = rows.select(column).dropna().distinct()
+    return stored(used.join(parent.select(column).hint("merge"), column, "left_anti"))
+
+
+def _sound_and_doubtful(
+    rows: DataFrame, key: str, unlisted: dict[str, Stored]
+) -> tuple[DataFrame, DataFrame]:
+    """The unmarked rows whose keys are surely listed and unique, and all the others."""
+    doubts = {column: hashes_of(own.rows, [column]) for column, own in unlisted.items()}
+    doubts[key] = repeated_hashes(rows, [key])
+    flags = {column: f"_doubt_{column}" for column in doubts}
+    sifted = rows
+    for column, hashes in doubts.items():
+        sifted = sift(sifted, [column], written(bit_map(hashes)), flags[column])
+    in_doubt = F.expr(" OR ".join(["reason IS NOT NULL", *flags.values()]))
+    sound, doubtful = (sifted.where(own).select(*rows.columns) for own in (~in_doubt, in_doubt))
+    return _unmarked(sound), doubtful
+
+
 def screen(name: str, rows: DataFrame, kept: Tables) -> DataFrame:
     """Add the first ``reason`` to set each row of a table aside, or null if it may stay.
 
     In order: a missing name (``not_null``), a value that is an error (``values``), a key that no
     ``kept`` dimension has (``relationships``), an own key that recurs (``unique``; one of identical
     rows stays), and a season whose remaining rows have no sound champion (``champions``).
+
+    Faulty keys are looked for in the key columns alone, and only rows that may have one are
+    shuffled. So ``rows`` are read several times, and should lie in files.
     """
     columns, key = [*rows.columns, "reason"], checks.OWN_KEY[name]
     own = [c for c in checks.DATA_CHECKS if c.table == name and c.severity == "error"]
-    rows = rows.withColumn("reason", F.lit(None).cast("string"))
+    rows = _unmarked(rows)
     for check in own:
         if isinstance(check, checks.NotNull):
             rows = _mark(rows, check.kind, f"{check.column} IS NULL")
     for check in own:
         if isinstance(check, checks.Between | checks.OneOf):
             rows = _mark(rows, check.kind, outside(check))
-    for check in own:
-        if isinstance(check, checks.Relationship):
-            listed = counted(kept[check.parent].selectExpr(check.column, "true AS _listed"))
-            rows = lookup_join(rows, listed, [check.column], [key], "left")
-            orphan = f"{check.column} IS NOT NULL AND _listed IS NULL"
-            rows = _mark(rows, check.kind, orphan).drop("_listed")
-    rows = _mark_repeated_keys(rows, key).select(*columns)
+    unlisted = {
+        check.column: keys
+        for check in own
+        if isinstance(check, checks.Relationship)
+        and (keys := _unlisted(rows, check.column, kept[check.parent])).size
+    }
+    sound, rows = _sound_and_doubtful(rows, key, unlisted)
+    for column, keys in unlisted.items():
+        rows = lookup_join(rows, keys.select(column, "true AS _orphan"), [column], [key], "left")
+        rows = _mark(rows, checks.Relationship.kind, "_orphan").drop("_orphan")
+    rows = written(rows)
+    remaining = _mark_repeated_keys(rows.where("reason IS NULL"), key).select(*columns)
+    rows = union_all([sound, rows.where("reason IS NOT NULL"), remaining])
     if rules := [check for check in own if isinstance(check, checks.ChampionRule)]:
-        rows = written(rows)
         broken = check_champions({name: rows.where("reason IS NULL")}, rules)
         seasons = stored(broken.selectExpr("season_year", "true AS _broken").distinct())
         rows = lookup_join(rows, seasons, ["season_year"], [key], "left")

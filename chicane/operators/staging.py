@@ -5,7 +5,7 @@ Staged lookups keep every listing, so that the checks can see repeats and missin
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +55,19 @@ def with_surrogate_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.select(*(surrogate_key(*KEY_PARTS[key]).alias(key) for key in keys), "*")
 
 
+def keyed_after(staged: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Take staged rows through a shuffle or a write without their keys, and make those again after.
+
+    Keys are longer than all other columns together, and hardly compress. One whose parts the rows
+    lack goes along as it is. Columns keep their order, and those that ``step`` adds come last.
+    """
+    own = staged.columns
+    keys = [key for key in own if key in KEY_PARTS and set(KEY_PARTS[key]) <= set(own)]
+    moved = step(staged.drop(*keys))
+    added = [column for column in moved.columns if column not in own]
+    return with_surrogate_keys(moved, *keys).select(*own, *added)
+
+
 def _renamed(raw: DataFrame, **names: str) -> DataFrame:
     shared = {"season": "season_year", "round": "round_number", "url": "wikipedia_url"}
     return raw.withColumnsRenamed({**shared, **names})

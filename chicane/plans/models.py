@@ -153,12 +153,17 @@ class Warehouse(Mapping[str, DataFrame]):
         sources = {name: partial(store.read, name) for name, store in stores.items()}
         return cls(sources, lapped, raw)
 
-    def derive(self, name: str) -> DataFrame:
+    def derive(self, name: str, **options: object) -> DataFrame:
         """The table made afresh by its model, whatever is known under its name."""
         make, *inputs = MODELS[name]
-        options = {"lapped": self.lapped} if name in _TELL_LAPPED_CARS else {}
+        if name in _TELL_LAPPED_CARS:
+            options["lapped"] = self.lapped
         return make(*(self[table] for table in inputs), **options)
 
+    def knows(self, name: str) -> bool:
+        """Whether there are rows under this name already, which may differ from its model's."""
+        return name in self._tables or name in self._sources
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             source = self._sources.get(name)

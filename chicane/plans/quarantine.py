@@ -7,9 +7,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chicane.functions.keys import NULL_MARKER
 from chicane.operators.checks import ALL_CHECKS, OWN_KEY
+from chicane.operators.facts import NATURAL_IDS, laid_out_by_season
 from chicane.operators.frames import union_all
 from chicane.operators.screening import screen
+from chicane.operators.staging import keyed_after
 from chicane.plans.incremental import BY_SEASON_YEAR
 from chicane.plans.models import DIMENSIONS, FACTS, MARTS, STAR, Warehouse
 from chicane.plans.parallel import for_each
@@ -32,12 +35,29 @@ def quarantine_and_publish(
     """
     kept = Warehouse({})
 
-    def split(name: str) -> None:
-        screened = written(screen(name, tables[name], kept))
-        tables[name] = screened.drop("reason")
+    def split_table(name: str) -> None:
+        tables[name] = written(tables[name])
+        screened = screen(name, tables[name], kept)
         quarantine.replace(name, screened.where("reason IS NOT NULL"))
         staying = screened.where("reason IS NULL").drop("reason")
-        kept[name] = clean.keep(name, staying, BY_SEASON_YEAR if name in FACTS else ())
+        clean.replace(name, staying, BY_SEASON_YEAR if name in FACTS else ())
+
+    def split_new_fact(name: str) -> None:
+        """A fact that is made here travels with its natural ids in place of its keys."""
+        rows = keyed_after(tables.derive(name, ids=True), written)
+        # Ids that give the same key must not tell two copies of a row apart.
+        rows = rows.fillna(NULL_MARKER, [c for c in NATURAL_IDS if c in rows.columns])
+        screened = screen(name, rows, kept)
+        quarantine.replace(name, screened.where("reason IS NOT NULL").drop(*NATURAL_IDS))
+        staying = screened.where("reason IS NULL").drop("reason")
+        clean.replace(name, laid_out_by_season(staying), BY_SEASON_YEAR, rebalance=False)
+
+    def split(name: str) -> None:
+        if name in FACTS and not tables.knows(name):
+            split_new_fact(name)
+        else:
+            split_table(name)
+        kept[name] = clean.read(name)
 
     for layer in LAYERS[:-1]:
         for_each(clean.spark, layer, split)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from chicane.operators.checks import ALL_CHECKS, OWN_KEY, Check
 from chicane.operators.frames import union_all
 from chicane.operators.quality import CHECK_NAME, listed_checks, quality_report
+from chicane.operators.staging import keyed_after
 from chicane.plans.incremental import store_fact
 from chicane.plans.models import DIMENSIONS, FACTS, MARTS, STAGING, STAR, Warehouse, upstream_of
 from chicane.plans.parallel import for_each
@@ -70,7 +71,8 @@ def compute_once(spark: SparkSession, tables: Warehouse, *layers: Collection[str
     """
 
     def compute(name: str) -> None:
-        tables[name] = written(tables[name])
+        rows = tables[name]
+        tables[name] = keyed_after(rows, written) if name in STAGING else written(rows)
 
     tables["pages"] = tables["pages"].where(owned_by(LOOKUP_FEEDS.values()))
     for layer in (["pages", "stg_results"], *layers):

@@ -36,7 +36,9 @@ def _writer(
     if not partition_by:
         return rows.write.format("parquet").mode("overwrite")
     balanced = rows.hint("rebalance", *partition_by) if rebalance else rows
-    return balanced.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
+    # These are the large tables. Zstandard halves hexadecimal keys, which Snappy cannot shorten.
+    writer = balanced.write.format("parquet").option("compression", "zstd")
+    return writer.mode("overwrite").partitionBy(*partition_by)
 
 
 class TableStore:

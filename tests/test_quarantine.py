@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 
 from chicane.functions.racing import STATUS_GROUPS
+from chicane.operators import screening
 from chicane.operators.checks import OWN_KEY, RELATIONSHIP_CHECKS
+from chicane.plans import quarantine
+from chicane.plans.models import FACTS, Warehouse
 from chicane.plans.warehouse import LAYERS
 from chicane.queries.definitions import sql_definition
 from chicane.queries.warehouse import quarantine_and_publish
-from tests.builders import rows_of
+from chicane.sources.store import TableStore
+from tests.builders import clean_pages, lookup, result, rows_of
 from tests.compare import connect
 
 NAMES = {"dim_driver": "full_name", "dim_constructor": "constructor_name"}
@@ -62,3 +67,44 @@ def test_the_quarantine_equals_a_row_by_row_screening(spark, request, tables):
         kept_keys[name] = set(kept)
     expected = sorted((*key, count) for key, count in aside.items() if count)
     assert expected and rows_of(quarantine_and_publish(spark, data_dir)) == expected
+
+
+def test_only_doubtful_rows_are_joined_and_compared(spark, folder, monkeypatch, either_way):
+    sound = [result(f"d{n}", n) for n in range(200)]
+    faulty = [result("d1", 1), result("d2", 7), result("unlisted", 9)]
+    tables = Warehouse.of_folder(spark, folder(raw_qualifying=[*sound, *faulty]))
+    listed = tables["stg_qualifying"].where("driver_id <> 'unlisted'")
+    kept = {f"dim_{own}": listed.select(f"{own}_key").distinct() for own in ("race", "driver")}
+    steps = {n: Mock(wraps=getattr(screening, n)) for n in ("lookup_join", "_mark_repeated_keys")}
+    for name, step in steps.items():
+        monkeypatch.setattr(screening, name, step)
+
+    screened = screening.screen("fct_qualifying", tables["fct_qualifying"], kept)
+
+    reasons = Counter(row.reason for row in screened.collect())
+    assert reasons == {None: 199, "unique": 3, "relationships": 1}
+    assert max(call.args[0].count() for s in steps.values() for call in s.call_args_list) == 5
+
+
+def test_made_and_given_facts_are_split_without_a_change_to_their_rows(spark, folder):
+    stop = dict(season=2024, round=1, stop=1)
+    data_dir = folder(
+        api_pages=[
+            *clean_pages(),
+            lookup("drivers", dict(driverId="_null_", givenName="N", familyName="N"), digest="b"),
+        ],
+        raw_results=[result(d, 1, season=2024, status="Finished") for d in ("ana", "unlisted")],
+        raw_qualifying=[result("ana", 1, season=2024)],
+        raw_pit_stops=[stop, stop | {"driver_id": "_null_"}],
+    )
+    tables, expected = (Warehouse.of_folder(spark, data_dir) for _ in range(2))
+    given = tables["fct_qualifying"].replace(1, 5, ["round_number"])
+    tables["fct_qualifying"] = expected["fct_qualifying"] = given
+    clean, aside, exports = (TableStore.scratch(spark, n) for n in ("clean", "aside", "exports"))
+
+    quarantine.quarantine_and_publish(tables, clean, aside, exports)
+
+    for name in FACTS:
+        both = clean.read(name).union(aside.read(name).drop("reason"))
+        assert both.columns == expected[name].columns and rows_of(both) == rows_of(expected[name])
+    assert rows_of(aside.read("fct_pit_stops"), "reason") == [("unique",)]
