@@ -64,6 +64,12 @@ def mart_driver_career(results: DataFrame, standings: DataFrame, drivers: DataFr
     )
 
 
+def _rounds_where(condition: str) -> str:
+    """SQL for how many rounds of a season have such a row. An unknown round counts as one."""
+    known = f"size(collect_set(IF({condition}, round_number, NULL)))"
+    return f"{known} + least(count_if({condition} AND round_number IS NULL), 1)"
+
+
 def mart_constructor_career(
     results: DataFrame, standings: DataFrame, constructors: DataFrame
 ) -> DataFrame:
@@ -71,17 +77,11 @@ def mart_constructor_career(
 
     Entries and wins count races, while podiums and poles count cars.
     """
-    races = results.groupBy("constructor_key", "season_year", "round_number").agg(
-        F.expr("bool_or(is_win) AS won"),
-        F.expr("count_if(is_podium) AS podiums"),
+    seasons = results.groupBy("constructor_key", "season_year").agg(
+        F.expr(f"{_rounds_where('true')} AS races_entered"),
+        F.expr(f"{_rounds_where('is_win')} AS wins"),
+        F.expr("count_if(is_podium) AS podium_finishes"),
         F.expr("count_if(is_pole) AS poles"),
-        F.expr("sum(points) AS points"),
-    )
-    seasons = races.groupBy("constructor_key", "season_year").agg(
-        F.expr("count(*) AS races_entered"),
-        F.expr("count_if(won) AS wins"),
-        F.expr("sum(podiums) AS podium_finishes"),
-        F.expr("sum(poles) AS poles"),
         F.expr("sum(points) AS career_points"),
     )
     careers = _careers(seasons, standings, "constructor_key")

@@ -11,9 +11,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chicane.operators.facts import NATURAL_IDS, laid_out_by_season
 from chicane.operators.frames import union_all
+from chicane.operators.staging import keyed_after
 from chicane.plans.models import FACTS, STAGING, Warehouse
 from chicane.plans.raw_layer import season_loads
+from chicane.sources.files import written
 from chicane.sources.store import TableStore
 
 BY_SEASON_YEAR = ["season_year"]
@@ -45,11 +48,19 @@ def _inputs(tables: Warehouse, name: str) -> dict[str, dict] | None:
     return inputs
 
 
+def _digests(rows: DataFrame, change: int) -> DataFrame:
+    """Each row's season and the SHA-256 of all its values. The two signs of zero are one value."""
+    exact = {"string": "binary({0}) AS {0}", "double": "{0} + 0D AS {0}"}
+    values = ", ".join(exact.get(kind, "{0}").format(column) for column, kind in rows.dtypes)
+    digest = f"unhex(sha2(to_json(struct({values})), 256)) AS digest"
+    return rows.selectExpr(*BY_SEASON_YEAR, digest, f"{change} AS change")
+
+
 def _differences(old: DataFrame, new: DataFrame) -> dict[str, list[int]]:
     """How many whole rows each season gains and loses, every copy counted."""
     seasons = (
-        union_all([old.selectExpr("*", "-1 AS change"), new.selectExpr("*", "1 AS change")])
-        .groupBy(*new.columns)
+        union_all([_digests(old, -1), _digests(new, 1)])
+        .groupBy(*BY_SEASON_YEAR, "digest")
         .agg(F.sum("change").alias("change"))
         .where("change <> 0")
         .groupBy(*BY_SEASON_YEAR)
@@ -66,17 +77,19 @@ def _update_seasons(
     if not doubtful:
         return {}
     changes = {s: [0, 0] for s in doubtful if before.get(s, {}).get("load") != now[s]["load"]}
-    changes |= _differences(_in_seasons(store.read(name), doubtful), _in_seasons(rows, doubtful))
-    store.replace_partitions(name, _in_seasons(rows, changes), BY_SEASON_YEAR)
+    rows = keyed_after(_in_seasons(rows, doubtful), written)
+    changes |= _differences(_in_seasons(store.read(name), doubtful), rows.drop(*NATURAL_IDS))
+    changed = laid_out_by_season(_in_seasons(rows, changes))
+    store.replace_partitions(name, changed, BY_SEASON_YEAR, rebalance=False)
     return changes
 
 
 def store_fact(tables: Warehouse, store: TableStore, name: str, incremental: bool) -> None:
     """Bring a fact up to date. Either way its rows equal those of a fresh build."""
-    rows, now = tables.derive(name), _inputs(tables, name)
+    rows, now = tables.derive(name, ids=True), _inputs(tables, name)
     before = (store.read_note(name, _LAST_BUILD) or {}).get("inputs") if incremental else None
     if now is None or before is None or not set(before) <= set(now):
-        store.replace(name, rows, BY_SEASON_YEAR)
+        store.replace(name, laid_out_by_season(rows), BY_SEASON_YEAR, rebalance=False)
         changes = None
     else:
         changes = _update_seasons(rows, store, name, before, now)

@@ -158,15 +158,16 @@ class TableStore:
         if not (self.exists(name) and rows.isEmpty()):
             self.replace(name, rows, partition_by)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True
+    ) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others' files alone."""
         self._settle(name)
         layout = self._layout(name)
         if layout is not None and layout["partition_by"] != list(partition_by):
             raise ValueError(f"{name} is not partitioned by {', '.join(partition_by)}")
-        _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic").save(
-            self.path(name)
-        )
+        writer = _writer(rows, partition_by, rebalance)
+        writer.option("partitionOverwriteMode", "dynamic").save(self.path(name))
         if layout is None:
             self.write_note(name, _LAYOUT, _new_layout(rows, partition_by))
         if self.namespace:

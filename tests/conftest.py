@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chicane.operators import skew
 from chicane.operators.skew import ROWS_PER_TASK
@@ -76,3 +77,16 @@ def shuffled(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """Gathers every DataFrame that is written during the test."""
+    frames, start = [], DataFrameWriter.__init__
+
+    def noting_start(writer, rows):
+        frames.append(rows)
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting_start)
+    return frames
