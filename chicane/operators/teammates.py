@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.operators.frames import union_all
-from chicane.operators.skew import lookup_join, skew_join
+from chicane.operators.sieve import bit_map, hashes_of, sift
+from chicane.operators.skew import counted, lookup_join, skew_join
 from chicane.operators.staging import RACE
 from chicane.sources.files import stored, written
 
@@ -88,15 +89,44 @@ def teammate_strength_ratings(results: DataFrame, iterations: int = 20) -> DataF
     return ratings.rows
 
 
+def _line_ups(seats: DataFrame) -> DataFrame:
+    """The drivers of each numbered ``line_up``, which link the same drivers as the garages do.
+
+    Two drivers are one line-up however often they had a garage to themselves. A larger garage is
+    a line-up of its own, and one with a single driver links nobody.
+    """
+    line_ups = written(
+        seats.dropna(subset=[*GARAGE, "driver_id"])
+        .groupBy(*GARAGE)
+        .agg(
+            F.expr("min(driver_id) AS driver_a"),
+            F.expr("max(driver_id) AS driver_b"),
+            F.expr("count(*) > 2 AS larger"),
+        )
+        .where("driver_a < driver_b")
+        .selectExpr(*DUELLISTS, f"IF(larger, struct({', '.join(GARAGE)}), NULL) AS garage")
+        .distinct()
+        .withColumn("line_up", F.monotonically_increasing_id())
+    )
+    both = "explode(array(driver_a, driver_b)) AS driver_id"
+    pairs = line_ups.where("garage IS NULL").selectExpr("line_up", both)
+    larger = counted(line_ups.where("garage IS NOT NULL").select("line_up", "garage.*"))
+    nearby = sift(seats, GARAGE, bit_map(hashes_of(larger.rows, GARAGE)), "_larger")
+    seated = lookup_join(nearby.where("_larger"), larger, GARAGE, ["driver_id"])
+    return pairs.unionByName(seated.select(*pairs.columns))
+
+
 def teammate_links_to_champion(results: DataFrame, standings: DataFrame) -> DataFrame:
     """Each driver's shortest chain of teammates to a champion, and the champion it leads to.
 
     A breadth-first search from all champions at once, run until it finds nobody new. It steps from
-    drivers to their garages and on to those garages' drivers, so teammates are never paired. Links
-    have no direction, so a driver who was found earlier can only be in one of the last two levels.
+    drivers to their line-ups and on to those line-ups' drivers, so a large garage is never paired
+    off and no step goes back to the results. Links have no direction, so a driver who was found
+    earlier can only be in one of the last two levels.
     """
     seats = written(results.select(*GARAGE, "driver_id"))
-    drivers = seats.select("driver_id").distinct()
+    drivers = written(seats.select("driver_id").distinct())
+    members = written(_line_ups(seats))
     champions = drivers.join(standings.where("championship_position = 1"), "driver_id", "left_semi")
     nearest = F.expr("min(nearest_champion) AS nearest_champion")
     frontier = stored(champions.selectExpr("*", "0 AS links", "driver_id AS nearest_champion"))
@@ -104,8 +134,9 @@ def teammate_links_to_champion(results: DataFrame, standings: DataFrame) -> Data
     for level in count(1):
         if not frontier.size:
             break
-        garages = lookup_join(seats, frontier, ["driver_id"], GARAGE).groupBy(*GARAGE).agg(nearest)
-        offers = lookup_join(seats, stored(garages), GARAGE, ["driver_id"])
+        reached = lookup_join(members, frontier, ["driver_id"], ["line_up"])
+        line_ups = stored(reached.groupBy("line_up").agg(nearest))
+        offers = lookup_join(members, line_ups, ["line_up"], ["driver_id"])
         frontier = stored(
             union_all([*levels[-2:], offers.withColumn("links", F.lit(level))])
             .groupBy("driver_id")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from itertools import permutations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from chicane.operators import teammates
 from chicane.operators.dashboard import approx_season_counts
 from chicane.operators.podium import podium_probability
 from chicane.operators.staging import dedupe_results
@@ -89,6 +91,20 @@ def test_links_follow_long_chains_and_large_garages(spark, folder, monkeypatch):
     assert {("d7", 7, "d0"), ("l", 3, "d0"), ("alone", None, None)} <= set(found)
 
 
+def test_the_search_steps_over_two_teammates_once_however_often_they_raced(
+    spark, folder, monkeypatch, either_way
+):
+    pair = [result(driver, 1, number) for number in range(100) for driver in "ab"]
+    trios = [result(d, 1, number) for number, own in ((200, "bcz"), (201, "bdz")) for d in own]
+    data_dir = folder(raw_results=[*pair, *trios], raw_standings=[standing("a", 1)])
+    monkeypatch.setattr(teammates, "lookup_join", Mock(wraps=teammates.lookup_join))
+
+    found = rows_of(history.teammate_links_to_champion(spark, data_dir), "driver_id", "links")
+
+    assert found == [("a", 0), ("b", 1), ("c", 2), ("d", 2), ("z", 2)]
+    assert max(call.args[0].count() for call in teammates.lookup_join.call_args_list) == 8
+
+
 def area_under_curve(scores, outcomes):
     hits, misses = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * misses)
