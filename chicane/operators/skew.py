@@ -37,14 +37,27 @@ def _hot_keys(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def parts_needed(rows: DataFrame) -> Column:
+    """The aggregate ``_parts``: into how many parts a group of ``rows`` has to be dealt."""
+    return F.ceil(_load(rows)).alias("_parts")
+
+
+def one_part(spread_by: Sequence[str]) -> Column:
+    """Which of its key's ``_parts`` a row is dealt to."""
+    return F.expr(f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_parts, 1))")
+
+
+def every_part() -> Column:
+    """A copy of the row for each of its key's ``_parts``."""
+    return F.expr("explode(sequence(0L, coalesce(_parts, 1) - 1))")
+
+
 def _join_in_parts(
     rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Sequence[str], how: str
 ) -> DataFrame:
     """Deal ``rows`` into their ``_parts``, copy ``lookup`` rows to all of theirs, and join."""
-    part = F.expr(f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_parts, 1))")
-    every_part = F.expr("explode(sequence(0L, coalesce(_parts, 1) - 1))")
-    dealt = rows.withColumn("_part", part).drop("_parts")
-    copies = lookup.withColumn("_part", every_part).drop("_parts")
+    dealt = rows.withColumn("_part", one_part(spread_by)).drop("_parts")
+    copies = lookup.withColumn("_part", every_part()).drop("_parts")
     return dealt.join(copies, [*keys, "_part"], how).drop("_part")
 
 
@@ -110,6 +123,15 @@ def lookup_join(
     return skew_join(rows, lookup.rows, keys, spread_by, how, weight)
 
 
+def repeated_join_hint(lookup: Stored, times: int) -> str:
+    """How to join a lookup that is made anew so many ``times``, as in a loop.
+
+    Every broadcast passes through the driver, so all versions count against the limit together.
+    Past it a shuffle is asked for, since Spark would broadcast any one version that looks small.
+    """
+    return "broadcast" if lookup.size * times <= MOST_BROADCAST_ROWS else "merge"
+
+
 def keep_matching(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:

@@ -13,13 +13,23 @@ from pyspark.sql import functions as F
 
 from chicane.operators.frames import union_all
 from chicane.operators.sieve import bit_map, hashes_of, sift
-from chicane.operators.skew import counted, lookup_join, skew_join
+from chicane.operators.skew import (
+    counted,
+    every_part,
+    lookup_join,
+    one_part,
+    parts_needed,
+    repeated_join_hint,
+    skew_join,
+)
 from chicane.operators.staging import RACE
-from chicane.sources.files import stored, written
+from chicane.sources.files import Stored, stored, written
 
 GARAGE = [*RACE, "constructor_id"]
 DUELLISTS = ["driver_a", "driver_b"]
 
+_OWN = ["number", "number_part"]
+_RIVAL = ["rival", "rival_part"]
 _LEVELS_PER_UNION = 32
 _LARGE_GARAGE = 1000
 
@@ -66,6 +76,15 @@ def _rivalries(results: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(rivalries: DataFrame, drivers: Stored) -> DataFrame:
+    """The rivalries with each side's number, and their part among that driver's rows."""
+    for driver, side in zip(DUELLISTS, ("number", "rival")):
+        own = drivers.select(f"driver_id AS {driver}", f"number AS {side}", "_parts AS parts")
+        met = lookup_join(rivalries, own, [driver], DUELLISTS).withColumnRenamed("parts", "_parts")
+        rivalries = met.withColumn(f"{side}_part", one_part(DUELLISTS)).drop("_parts")
+    return rivalries.drop(*DUELLISTS, "won")
+
+
 def teammate_strength_ratings(results: DataFrame, iterations: int = 20) -> DataFrame:
     """Bradley-Terry strengths from who finished ahead of which teammate.
 
@@ -73,20 +92,28 @@ def teammate_strength_ratings(results: DataFrame, iterations: int = 20) -> DataF
     a rival of strength 1 anchor the scale and keep every strength positive.
 
     Each iteration puts the present strengths on the rivalries and sums them by driver, so no task
-    has to hold all rivals of a driver.
+    has to hold all rivals of a driver. Drivers are numbered and hot ones are split beforehand, so
+    an iteration moves a few numbers per rivalry.
     """
     rivalries = written(_rivalries(results))
     totals = [F.expr("sum(duels) AS duels"), F.expr("sum(won) AS duels_won")]
-    update = "(sum(won) + 1) / (2 / (max(strength_a) + 1) + sum(duels / (strength_a + strength_b)))"
-    by_driver = F.expr("driver_a AS driver_id")
-    ratings = stored(rivalries.groupBy(by_driver).agg(*totals, F.expr("1D AS strength")))
+    drivers = stored(
+        rivalries.groupBy(F.expr("driver_a AS driver_id"))
+        .agg(*totals, parts_needed(rivalries))
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    rivalries = written(_numbered(rivalries, drivers))
+    how = repeated_join_hint(drivers, len(DUELLISTS) * iterations)
+    fixed = ["number", "_parts", "duels_won"]
+    update = "(duels_won + 1) / (2 / (max(strength) + 1) + sum(duels / (strength + opposed)))"
+    ratings = drivers.rows.selectExpr(*fixed, "1D AS strength")
     for _ in range(iterations):
-        rated = rivalries
-        for side in "ab":
-            own = [f"driver_id AS driver_{side}", f"strength AS strength_{side}"]
-            rated = lookup_join(rated, ratings.select(*own), [f"driver_{side}"], DUELLISTS)
-        ratings = stored(rated.groupBy(by_driver).agg(*totals, F.expr(f"{update} AS strength")))
-    return ratings.rows
+        own = ratings.withColumn("number_part", every_part())
+        rivals = own.select("number", "number_part", "strength").toDF(*_RIVAL, "opposed")
+        rated = rivalries.join(rivals.hint(how), _RIVAL).join(own.hint(how), _OWN)
+        ratings = written(rated.groupBy(*fixed).agg(F.expr(f"{update} AS strength")))
+    rated = drivers.rows.join(ratings.select("number", "strength").hint(how), "number")
+    return rated.select("driver_id", "duels", "duels_won", "strength")
 
 
 def _line_ups(seats: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from chicane.queries.definitions import sql_definition
 from chicane.sources.tables import read_table
 from tests.builders import frame, result, rows_of, standing
 from tests.compare import connect
+from tests.exchanges import columns_sent
 
 
 @pytest.fixture(params=["small_dir", "odd_dir"])
@@ -74,6 +75,14 @@ def test_ratings_are_the_same_with_hot_drivers(spark, odd_dir, crowded):
     assert rows_of(history.teammate_strength_ratings(spark, odd_dir)) == expected_ratings(odd_dir)
 
 
+def test_all_iterations_count_against_one_broadcast_limit(spark, odd_dir, monkeypatch, writes):
+    expected = expected_ratings(odd_dir)
+    monkeypatch.setattr("chicane.operators.skew.MOST_BROADCAST_ROWS", 2 * len(expected))
+    assert rows_of(history.teammate_strength_ratings(spark, odd_dir)) == expected
+    broadcast = columns_sent(*writes, kind="BroadcastExchange")
+    assert not [column for column in broadcast if column.startswith(("strength", "opposed"))]
+
+
 def test_links_equal_a_search_from_each_champion(spark, data_dir):
     assert rows_of(history.teammate_links_to_champion(spark, data_dir)) == expected_links(data_dir)
 
