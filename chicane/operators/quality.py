@@ -1,6 +1,6 @@
 """Run data checks: each ``check_*`` lists the offenders, and the report counts them.
 
-All checks of one kind share one scan per table and one shuffle.
+All checks of one kind share their scans and shuffles.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from chicane.operators.checks import (
     Unique,
 )
 from chicane.operators.frames import union_all
+from chicane.operators.sieve import bit_map, repeated_hashes, sift
 
 Tables = Mapping[str, DataFrame]
 AnyCheck = TypeVar("AnyCheck", bound=Check)
@@ -59,13 +60,16 @@ def _picked_rows(
 
 
 def _repeated_values(tables: Tables, checks: Sequence[Unique]) -> DataFrame:
+    """Hashes are counted first, so that only values which may recur are shuffled and compared."""
     values = _picked_rows(
         tables,
         checks,
         lambda check: f"{check.column} IS NOT NULL",
         lambda check: f"string({check.column}) AS key_value",
     )
-    counts = values.groupBy("table_name", "column_name", "key_value")
+    named = ["table_name", "column_name", "key_value"]
+    sifted = sift(values, named, bit_map(repeated_hashes(values, named)), "may_recur")
+    counts = sifted.where("may_recur").groupBy(*named)
     return counts.agg(F.expr("count(*) AS occurrences")).where("occurrences > 1")
 
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from chicane.operators import marts
+import pytest
+
+from chicane.operators import marts, sieve
+from chicane.operators.checks import Unique
+from chicane.operators.quality import check_unique
 from chicane.plans import incremental
 from chicane.plans.models import Warehouse
 from chicane.plans.raw_layer import BY_SEASON
 from chicane.sources.files import written
 from chicane.sources.store import TableStore
 from tests.builders import clean_pages, frame, result, rows_of
-from tests.exchanges import columns_sent
+from tests.exchanges import columns_sent, exchanges_of
 
 
 def test_a_fact_is_stored_and_updated_without_shuffling_its_keys(spark, writes):
@@ -43,3 +47,21 @@ def test_team_careers_shuffle_seasons_and_not_races(spark, folder):
 
     assert rows_of(careers, "races_entered", "wins", "podium_finishes") == [(4, 3, 7)]
     assert "round_number" not in columns_sent(careers)
+
+
+@pytest.fixture
+def fixed_plans(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+@pytest.mark.parametrize("words, most_sent", [(1, 100), (sieve.WORDS, 6)])
+def test_only_keys_that_may_recur_are_shuffled(spark, fixed_plans, monkeypatch, words, most_sent):
+    monkeypatch.setattr(sieve, "WORDS", words)
+    tables = {"items": spark.range(1003).selectExpr("string(id % 1000) AS item_key")}
+    repeated = check_unique(tables, [Unique("items", "item_key")])
+
+    assert sorted(repeated.collect()) == [("items", key, 2) for key in "012"]
+    keyed = [node for node in exchanges_of(repeated) if "key_value" in node.schema().fieldNames()]
+    assert sum(node.metrics().apply("shuffleRecordsWritten").value() for node in keyed) <= most_sent
