@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chicane.functions.keys import surrogate_key
 from chicane.functions.parsing import clock_seconds
 from chicane.functions.racing import LAPPED, is_lapped
 from chicane.operators.skew import splittable
-from chicane.operators.staging import keyed_after
+from chicane.operators.staging import RACE, keyed_after
 
 UNCLASSIFIED_ORDER = 999
 NATURAL_IDS = ("constructor_id", "driver_id", "status_text")
@@ -56,9 +57,17 @@ def flag_results(results: DataFrame, lapped: str = LAPPED) -> DataFrame:
 
 
 def results_enriched(results: DataFrame, races: DataFrame, lapped: str = LAPPED) -> DataFrame:
-    """Flagged results with their circuit and date, both null for a race the calendar lacks."""
-    calendar = splittable(races.select("race_key", "circuit_key", "race_date"))
-    return flag_results(results, lapped).join(calendar, "race_key", "left")
+    """Flagged results with their circuit and date, both null for a race the calendar lacks.
+
+    The results go through the join without their keys and flags, which are made after it. The
+    calendar grows with them and Spark underrates its size, so it is never broadcast.
+    """
+    added = ["circuit_key", "race_date"]
+    calendar = splittable(races.select(F.col("race_key").alias("_race"), *added)).hint("merge")
+    same_race = surrogate_key(*RACE) == F.col("_race")
+    dated = keyed_after(results, lambda rows: rows.join(calendar, same_race, "left").drop("_race"))
+    flagged = flag_results(dated, lapped)
+    return flagged.select("race_key", *flagged.drop("race_key", *added).columns, *added)
 
 
 def fct_race_results(

@@ -14,6 +14,7 @@ from chicane.functions.keys import surrogate_key
 from chicane.functions.numbers import nan_to_null
 from chicane.functions.parsing import calendar_date
 from chicane.operators.ranking import first_per_group
+from chicane.operators.sieve import bit_map, repeated_hashes, sift
 
 RACE = ["season_year", "round_number"]
 RESULT = [*RACE, "driver_id"]
@@ -107,11 +108,16 @@ def stg_races(races: DataFrame) -> DataFrame:
     return with_surrogate_keys(typed, "race_key", "season_key", "circuit_key")
 
 
-def dedupe_results(results: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def dedupe_results(
+    results: DataFrame, columns: Sequence[str] | None = None, sifted: bool = False
+) -> DataFrame:
     """One row per driver and race: the best classification of a shared drive or repeat.
 
     The kept row is taken whole, so a dropped row's points are lost. Naming the ``columns`` needed
     beside the race and driver spares reading the tie-breakers that could not change them.
+
+    If ``sifted``, only rows whose race and driver may recur are sorted and shuffled. That takes two
+    more scans, and pays where whole rows are wanted.
     """
     staged = _renamed(
         results,
@@ -123,13 +129,18 @@ def dedupe_results(results: DataFrame, columns: Sequence[str] | None = None) ->
     ).withColumn("points", nan_to_null("points"))
     deciding = max(map(_RESULT_PREFERENCE.index, columns or _RESULT_PREFERENCE)) + 1
     order = [F.asc_nulls_last(column) for column in _RESULT_PREFERENCE[:deciding]]
-    kept = first_per_group(staged, RESULT, order)
+    if sifted:
+        staged = sift(staged, RESULT, bit_map(repeated_hashes(staged, RESULT)), "_may_recur")
+        best = first_per_group(staged.where("_may_recur"), RESULT, order)
+        kept = staged.where("NOT _may_recur").union(best).drop("_may_recur")
+    else:
+        kept = first_per_group(staged, RESULT, order)
     return kept.select(*RESULT, *columns) if columns else kept
 
 
 def stg_results(results: DataFrame) -> DataFrame:
     keys = ("result_key", "race_key", "driver_key", "constructor_key", "status_key")
-    return with_surrogate_keys(dedupe_results(results), *keys)
+    return with_surrogate_keys(dedupe_results(results, sifted=True), *keys)
 
 
 def stg_qualifying(qualifying: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from chicane.operators.quality import check_unique
 from chicane.plans import incremental
 from chicane.plans.models import Warehouse
 from chicane.plans.raw_layer import BY_SEASON
+from chicane.queries.staging import results_enriched
 from chicane.sources.files import written
 from chicane.sources.store import TableStore
 from tests.builders import clean_pages, frame, result, rows_of
@@ -65,3 +66,12 @@ def test_only_keys_that_may_recur_are_shuffled(spark, fixed_plans, monkeypatch,
     assert sorted(repeated.collect()) == [("items", key, 2) for key in "012"]
     keyed = [node for node in exchanges_of(repeated) if "key_value" in node.schema().fieldNames()]
     assert sum(node.metrics().apply("shuffleRecordsWritten").value() for node in keyed) <= most_sent
+
+
+def test_results_meet_the_calendar_without_their_keys_and_flags(spark, folder, shuffled):
+    rows = [result("ana", 1, number, season=2024) for number in (1, 2)]
+    enriched = results_enriched(spark, folder(api_pages=clean_pages(), raw_results=rows))
+
+    assert rows_of(enriched, "round_number", "string(race_date)") == [(1, "2024-05-01"), (2, None)]
+    made_later = {"result_key", "driver_key", "constructor_key", "status_key", "is_win", "is_dnf"}
+    assert made_later <= set(enriched.columns) - columns_sent(enriched)
