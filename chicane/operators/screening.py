@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chicane.operators import checks
@@ -33,30 +35,60 @@ def _mark_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _unlisted(rows: DataFrame, column: str, parent: DataFrame) -> Stored:
-    """The values of a foreign key that have no row in ``parent``.
+def _unlisted(rows: DataFrame, parents: Tables) -> tuple[DataFrame, dict[str, int]]:
+    """The values of foreign keys that their ``parents`` lack, and how many if a column has any.
 
-    They are shuffled anyway to be made distinct, so a broadcast of the parent would save nothing.
+    All columns share one scan. Their values are shuffled anyway to be made distinct, and the
+    parents' keys go along, which spares a join.
     """
-    used = rows.select(column).dropna().distinct()
-    return stored(used.join(parent.select(column).hint("merge"), column, "left_anti"))
+    used = rows.unpivot([], list(parents), "column_name", "key_value").dropna()
+    listed = (
+        parent.selectExpr(f"'{column}' AS column_name", f"{column} AS key_value", "true AS listed")
+        for column, parent in parents.items()
+    )
+    values = union_all([used, *listed]).groupBy(*used.columns)
+    missing = values.agg(F.expr("count(listed) AS listings")).where("listings = 0").drop("listings")
+    seen = Observation()
+    sizes = (F.expr(f"count_if(column_name = '{column}') AS {column}") for column in parents)
+    unlisted = written(missing.observe(seen, *sizes))
+    return unlisted, {column: size for column, size in seen.get.items() if size}
 
 
 def _sound_and_doubtful(
-    rows: DataFrame, key: str, unlisted: dict[str, Stored]
+    rows: DataFrame, doubts: Mapping[str, DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
-    """The unmarked rows whose keys are surely listed and unique, and all the others."""
-    doubts = {column: hashes_of(own.rows, [column]) for column, own in unlisted.items()}
-    doubts[key] = repeated_hashes(rows, [key])
+    """The unmarked rows that no column's bit map in ``doubts`` picks, and all the others."""
     flags = {column: f"_doubt_{column}" for column in doubts}
     sifted = rows
-    for column, hashes in doubts.items():
-        sifted = sift(sifted, [column], written(bit_map(hashes)), flags[column])
+    for column, bits in doubts.items():
+        sifted = sift(sifted, [column], bits, flags[column])
     in_doubt = F.expr(" OR ".join(["reason IS NOT NULL", *flags.values()]))
     sound, doubtful = (sifted.where(own).select(*rows.columns) for own in (~in_doubt, in_doubt))
     return _unmarked(sound), doubtful
 
 
+def _mark_faulty_keys(rows: DataFrame, key: str, parents: Tables) -> DataFrame:
+    """Mark orphans and then repeated keys. A fault that the key columns rule out is not sought."""
+    unlisted, sizes = _unlisted(rows, parents) if parents else (None, {})
+    repeats = stored(bit_map(repeated_hashes(rows, [key])))
+    doubts = {key: repeats.rows} if repeats.size else {}
+    if sizes:
+        doubts |= dict.fromkeys(sizes, written(bit_map(hashes_of(unlisted, ["key_value"]))))
+    if not doubts:
+        return rows
+    sound, doubtful = _sound_and_doubtful(rows, doubts)
+    for column, size in sizes.items():
+        own = Stored(unlisted.where(f"column_name = '{column}'"), size)
+        orphans = own.select(f"key_value AS {column}", "true AS _orphan")
+        doubtful = lookup_join(doubtful, orphans, [column], [key], "left")
+        doubtful = _mark(doubtful, checks.Relationship.kind, "_orphan").drop("_orphan")
+    doubtful = written(doubtful)
+    if not repeats.size:
+        return union_all([sound, doubtful])
+    remaining = _mark_repeated_keys(doubtful.where("reason IS NULL"), key).select(*rows.columns)
+    return union_all([sound, doubtful.where("reason IS NOT NULL"), written(remaining)])
+
+
 def screen(name: str, rows: DataFrame, kept: Tables) -> DataFrame:
     """Add the first ``reason`` to set each row of a table aside, or null if it may stay.
 
@@ -76,19 +108,8 @@ def screen(name: str, rows: DataFrame, kept: Tables) -> DataFrame:
     for check in own:
         if isinstance(check, checks.Between | checks.OneOf):
             rows = _mark(rows, check.kind, outside(check))
-    unlisted = {
-        check.column: keys
-        for check in own
-        if isinstance(check, checks.Relationship)
-        and (keys := _unlisted(rows, check.column, kept[check.parent])).size
-    }
-    sound, rows = _sound_and_doubtful(rows, key, unlisted)
-    for column, keys in unlisted.items():
-        rows = lookup_join(rows, keys.select(column, "true AS _orphan"), [column], [key], "left")
-        rows = _mark(rows, checks.Relationship.kind, "_orphan").drop("_orphan")
-    rows = written(rows)
-    remaining = _mark_repeated_keys(rows.where("reason IS NULL"), key).select(*columns)
-    rows = union_all([sound, rows.where("reason IS NOT NULL"), remaining])
+    parents = {c.column: kept[c.parent] for c in own if isinstance(c, checks.Relationship)}
+    rows = _mark_faulty_keys(rows, key, parents)
     if rules := [check for check in own if isinstance(check, checks.ChampionRule)]:
         broken = check_champions({name: rows.where("reason IS NULL")}, rules)
         seasons = stored(broken.selectExpr("season_year", "true AS _broken").distinct())

@@ -1,4 +1,4 @@
-"""See what a plan sends between tasks."""
+"""See what a plan reads, and what it sends between tasks."""
 
 from __future__ import annotations
 
@@ -20,6 +20,14 @@ def exchanges_of(rows: DataFrame, kind: str = "Exchange") -> Iterator[Any]:
         waiting += map(children.apply, range(children.size()))
 
 
+def scans_of(folder: str, *frames: DataFrame) -> list[Any]:
+    """The plans' scans of the table in this folder."""
+    plans = (rows._jdf.queryExecution().sparkPlan().collectLeaves() for rows in frames)
+    nodes = (leaves.apply(place) for leaves in plans for place in range(leaves.size()))
+    scans = (node for node in nodes if node.nodeName().startswith("Scan parquet"))
+    return [s for s in scans if s.relation().location().rootPaths().head().toString() == folder]
+
+
 def columns_sent(*frames: DataFrame, kind: str = "Exchange") -> set[str]:
     nodes = (node for rows in frames for node in exchanges_of(rows, kind))
     return {name for node in nodes for name in node.schema().fieldNames()}

@@ -18,6 +18,7 @@ from chicane.queries.warehouse import quarantine_and_publish
 from chicane.sources.store import TableStore
 from tests.builders import clean_pages, lookup, result, rows_of
 from tests.compare import connect
+from tests.exchanges import columns_sent, scans_of
 
 NAMES = {"dim_driver": "full_name", "dim_constructor": "constructor_name"}
 RANGES = {
@@ -86,6 +87,43 @@ def test_only_doubtful_rows_are_joined_and_compared(spark, folder, monkeypatch,
     assert max(call.args[0].count() for s in steps.values() for call in s.call_args_list) == 5
 
 
+def screened_stops(store, stops):
+    schema = "pit_stop_key STRING, race_key STRING, driver_key STRING"
+    listed = store.spark.createDataFrame([("", "gp", "ana")] * 2 + [("", None, None)], schema)
+    kept = {f"dim_{own}": listed.select(f"{own}_key") for own in ("race", "driver")}
+    rows = store.keep("stops", store.spark.createDataFrame(stops, schema))
+    return screening.screen("fct_pit_stops", rows, kept)
+
+
+def test_foreign_keys_share_a_scan_and_repeats_are_compared_once(spark, writes):
+    store = TableStore.scratch(spark, "facts")
+    screened = screened_stops(store, [("a", "gp", "ana")] * 2 + [("b", "ghost", "ghost")])
+
+    # One scan each for the foreign keys, the own key and the rows in doubt.
+    assert len(scans_of(store.path("stops"), *writes)) == 3
+    assert not columns_sent(screened)
+
+
+ORPHANS = [
+    ("a", "ana", "ana", "relationships"),
+    ("b", "gp", "", "relationships"),
+    ("c", "gp", "ana", None),
+    ("d", None, None, None),
+]
+REPEATS = [
+    ("a", "gp", None, None),
+    ("a", "gp", None, "unique"),
+    (None, "gp", "ana", "unique"),
+    (None, None, "ana", "unique"),
+]
+
+
+@pytest.mark.parametrize("marked", [[], ORPHANS, REPEATS, ORPHANS + REPEATS])
+def test_null_keys_and_keys_of_another_dimension_are_told_apart(spark, marked):
+    screened = screened_stops(TableStore.scratch(spark, "facts"), [row[:3] for row in marked])
+    assert Counter(map(tuple, screened.collect())) == Counter(marked)
+
+
 def test_made_and_given_facts_are_split_without_a_change_to_their_rows(spark, folder):
     stop = dict(season=2024, round=1, stop=1)
     data_dir = folder(
