@@ -1,6 +1,7 @@
 """Run data checks: each ``check_*`` lists the offenders, and the report counts them.
 
-All checks of one kind share their scans and shuffles.
+All checks of one kind share their scans and shuffles. Given a stored :func:`tally_checks`, the
+kinds share them too.
 """
 
 from __future__ import annotations
@@ -25,12 +26,16 @@ from chicane.operators.checks import (
 )
 from chicane.operators.frames import union_all
 from chicane.operators.sieve import bit_map, repeated_hashes, sift
+from chicane.sources.tables import empty_table
 
 Tables = Mapping[str, DataFrame]
 AnyCheck = TypeVar("AnyCheck", bound=Check)
 
 CHECK_NAME = ["check_kind", "table_name", "subject"]
 
+_NAMED_KEY = ["table_name", "column_name", "key_value"]
+_REPEATS_SCHEMA = "table_name STRING, column_name STRING, key_value STRING, occurrences BIGINT"
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -59,17 +64,79 @@ def _picked_rows(
     return picked.where("picked").drop("picked")
 
 
-def _repeated_values(tables: Tables, checks: Sequence[Unique]) -> DataFrame:
-    """Hashes are counted first, so that only values which may recur are shuffled and compared."""
-    values = _picked_rows(
-        tables,
-        checks,
-        lambda check: f"{check.column} IS NOT NULL",
-        lambda check: f"string({check.column}) AS key_value",
+def _tallied_if(check: Check) -> str:
+    """SQL for a row that fails the check or, if that takes a look at other rows, may fail it."""
+    if isinstance(check, Between | OneOf):
+        return outside(check)
+    return f"{check.column} IS {'NULL' if isinstance(check, NotNull) else 'NOT NULL'}"
+
+
+def _tallied_by(check: Check) -> str:
+    """SQL for the key and the value by which such a row is reported."""
+    if isinstance(check, Between | OneOf):
+        return _bad_value(check, "key_value")
+    key = check.found_in if isinstance(check, NotNull) else check.column
+    return f"string({key}) AS key_value, double(NULL) AS bad_number, string(NULL) AS bad_text"
+
+
+def tally_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """Count what the checks look for, in one scan of each table. Not for champion rules.
+
+    Each missing value, bad value and foreign key gets a row with its ``row_count``. A key that must
+    be unique is counted by its ``_hash`` alone, and gets a row only if that recurs.
+    """
+
+    def name(check: Check) -> str:
+        return (
+            f"struct('{check.kind}' AS check_kind, {_quoted(check.table)} AS table_name,"
+            f" {_quoted(check.subject)} AS column_name, {_quoted(check.severity)} AS severity)"
+        )
+
+    def fields(check: Check) -> str:
+        number, hashed = names.index(name(check)), isinstance(check, Unique)
+        return f"{number} AS number, {hashed} AS hashed, {_tallied_by(check)}"
+
+    # A check goes through the shuffle as a number, and gets its name back afterwards.
+    names = [name(check) for check in checks]
+    groups = _picked_rows(tables, checks, _tallied_if, fields).groupBy(
+        "number",
+        F.when(F.col("hashed"), F.xxhash64(*_NAMED_KEY)).alias("_hash"),
+        F.expr("IF(hashed, NULL, key_value) AS key_value"),
+        "bad_number",
+        "bad_text",
+    )
+    return (
+        groups.agg(F.expr("count(*) AS row_count"))
+        .where("_hash IS NULL OR row_count > 1")
+        .withColumn("name", F.expr(f"array({', '.join(names)})[number]"))
+        .select("name.*", "_hash", "key_value", "bad_number", "bad_text", "row_count")
     )
-    named = ["table_name", "column_name", "key_value"]
-    sifted = sift(values, named, bit_map(repeated_hashes(values, named)), "may_recur")
-    counts = sifted.where("may_recur").groupBy(*named)
+
+
+def _tallied(tables: Tables, checks: Sequence[Check], tally: DataFrame | None) -> DataFrame:
+    """The part of a shared ``tally`` for its checks of one kind, or else a tally of their own."""
+    if tally is None:
+        return tally_checks(tables, checks)
+    return tally.where(F.col("check_kind") == checks[0].kind)
+
+
+def _repeated_values(
+    tables: Tables, checks: Sequence[Unique], tally: DataFrame | None = None
+) -> DataFrame:
+    """Hashes are counted first, so that only values which may recur are shuffled and compared.
+
+    With a ``tally``, a table in which no hash recurs is not read again.
+    """
+    if tally is not None:
+        tally = _tallied(tables, checks, tally)
+        in_doubt = tally.select("table_name", "column_name").distinct().collect()
+        checks = [check for check in checks if (check.table, check.subject) in in_doubt]
+        if not checks:
+            return empty_table(tally.sparkSession, _REPEATS_SCHEMA)
+    values = _picked_rows(tables, checks, _tallied_if, lambda c: f"string({c.column}) AS key_value")
+    hashes = repeated_hashes(values, _NAMED_KEY) if tally is None else tally
+    sifted = sift(values, _NAMED_KEY, bit_map(hashes), "may_recur")
+    counts = sifted.where("may_recur").groupBy(*_NAMED_KEY)
     return counts.agg(F.expr("count(*) AS occurrences")).where("occurrences > 1")
 
 
@@ -79,37 +146,29 @@ def check_unique(tables: Tables, checks: Sequence[Unique] = declared.UNIQUE_CHEC
 
 
 def check_not_null(
-    tables: Tables, checks: Sequence[NotNull] = declared.NOT_NULL_CHECKS
+    tables: Tables,
+    checks: Sequence[NotNull] = declared.NOT_NULL_CHECKS,
+    tally: DataFrame | None = None,
 ) -> DataFrame:
     """Where required values are missing, and how many."""
-    missing = _picked_rows(
-        tables,
-        checks,
-        lambda check: f"{check.column} IS NULL",
-        lambda check: f"string({check.found_in}) AS found_in",
-    )
-    places = missing.groupBy("table_name", "column_name", "found_in")
-    return places.agg(F.expr("count(*) AS row_count"))
+    missing = _tallied(tables, checks, tally)
+    return missing.selectExpr("table_name", "column_name", "key_value AS found_in", "row_count")
 
 
 def check_relationships(
-    tables: Tables, checks: Sequence[Relationship] = declared.RELATIONSHIP_CHECKS
+    tables: Tables,
+    checks: Sequence[Relationship] = declared.RELATIONSHIP_CHECKS,
+    tally: DataFrame | None = None,
 ) -> DataFrame:
     """The foreign keys that their dimension lacks. Keys are counted first, then looked up once."""
-    used = _picked_rows(
-        tables,
-        checks,
-        lambda check: f"{check.column} IS NOT NULL",
-        lambda check: f"{check.column} AS missing_key",
-    )
     parents = {check.subject: check for check in checks}
     listed = union_all(
         tables[c.parent].selectExpr(f"{_quoted(name)} AS column_name", f"{c.column} AS missing_key")
         for name, c in parents.items()
     )
     return (
-        used.groupBy("table_name", "column_name", "missing_key")
-        .agg(F.expr("count(*) AS row_count"))
+        _tallied(tables, checks, tally)
+        .withColumnRenamed("key_value", "missing_key")
         .join(listed, ["missing_key", "column_name"], "left_anti")
         .select("table_name", "column_name", "missing_key", "row_count")
     )
@@ -122,19 +181,31 @@ def outside(check: Between | OneOf) -> str:
     return f"{check.column} NOT IN ({', '.join(map(_quoted, check.accepted))})"
 
 
-def _bad_value(check: Between | OneOf) -> str:
+def _bad_value(check: Between | OneOf, key_name: str) -> str:
     number, text = (check.column, "NULL") if isinstance(check, Between) else ("NULL", check.column)
     return (
-        f"string({OWN_KEY.get(check.table, 'NULL')}) AS row_key, double({number}) AS bad_number,"
-        f" string({text}) AS bad_text, {_quoted(check.severity)} AS severity"
+        f"string({OWN_KEY.get(check.table, 'NULL')}) AS {key_name},"
+        f" double({number}) AS bad_number, string({text}) AS bad_text"
     )
 
 
 def check_values(
-    tables: Tables, checks: Sequence[Between | OneOf] = declared.VALUE_CHECKS
+    tables: Tables,
+    checks: Sequence[Between | OneOf] = declared.VALUE_CHECKS,
+    tally: DataFrame | None = None,
 ) -> DataFrame:
-    """Each value that is outside its range or off its list, with the key of its row."""
-    return _picked_rows(tables, checks, outside, _bad_value)
+    """Each value that is outside its range or off its list, with the key of its row.
+
+    From a ``tally``, equal offenders come as one row with their ``row_count``.
+    """
+
+    def fields(check: Between | OneOf) -> str:
+        return f"{_bad_value(check, 'row_key')}, {_quoted(check.severity)} AS severity"
+
+    if tally is None:
+        return _picked_rows(tables, checks, outside, fields)
+    counted = _tallied(tables, checks, tally).drop("check_kind", "_hash")
+    return counted.withColumnRenamed("key_value", "row_key")
 
 
 def _broken_seasons(tables: Tables, checks: Sequence[ChampionRule]) -> DataFrame:
@@ -164,16 +235,24 @@ def check_champions(
     return broken.drop("table_name").withColumnRenamed("column_name", "rule_name")
 
 
-# For each kind of check: how to find its offenders, and how many failures one of them stands for.
+# For each kind of check: how to find its offenders. Champion rules judge seasons, not rows.
 _OFFENDERS = {
-    Unique.kind: (_repeated_values, "1L"),
-    NotNull.kind: (check_not_null, "row_count"),
-    Relationship.kind: (check_relationships, "row_count"),
-    Between.kind: (check_values, "1L"),
-    ChampionRule.kind: (_broken_seasons, "1L"),
+    Unique.kind: _repeated_values,
+    NotNull.kind: check_not_null,
+    Relationship.kind: check_relationships,
+    Between.kind: check_values,
+    ChampionRule.kind: lambda tables, checks, _: _broken_seasons(tables, checks),
 }
 
 
+def _as_failures(kind: str, offenders: DataFrame) -> DataFrame:
+    """An offender is one failure or, if it has a ``row_count``, as many as that."""
+    count = "row_count" if "row_count" in offenders.columns else "1L"
+    return offenders.selectExpr(
+        f"'{kind}' AS check_kind", "table_name", "column_name AS subject", f"{count} AS failures"
+    )
+
+
 def listed_checks(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with its name and severity."""
     rows = (", ".join(map(_quoted, (c.kind, c.table, c.subject, c.severity))) for c in checks)
@@ -181,13 +260,16 @@ def listed_checks(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     return spark.sql(f"SELECT * FROM VALUES {values} AS checks({', '.join(CHECK_NAME)}, severity)")
 
 
-def quality_report(tables: Tables, checks: Sequence[Check] = declared.DATA_CHECKS) -> DataFrame:
-    """One row per check, with its failures and whether it passes, warns or fails."""
+def quality_report(
+    tables: Tables, checks: Sequence[Check] = declared.DATA_CHECKS, tally: DataFrame | None = None
+) -> DataFrame:
+    """One row per check, with its failures and whether it passes, warns or fails.
+
+    A ``tally`` must be of these same checks. It is read once per kind, and should lie in files.
+    """
     found = [
-        offenders(tables, own).selectExpr(
-            f"'{kind}' AS check_kind", "table_name", "column_name AS subject", f"{n} AS failures"
-        )
-        for kind, (offenders, n) in _OFFENDERS.items()
+        _as_failures(kind, offenders(tables, own, tally))
+        for kind, offenders in _OFFENDERS.items()
         if (own := [check for check in checks if check.kind == kind])
     ]
     outcome = "CASE WHEN failures = 0 THEN 'pass' WHEN only_warns THEN 'warn' ELSE 'fail' END"

@@ -24,8 +24,10 @@ BY_SEASON_YEAR = ["season_year"]
 _LAST_BUILD = "last_build"
 
 
-def _in_seasons(rows: DataFrame, seasons: Collection[str]) -> DataFrame:
-    return rows.where(f"season_year IN ({', '.join(seasons) or 'NULL'})")
+def _in_seasons(
+    rows: DataFrame, seasons: Collection[str], column: str = "season_year"
+) -> DataFrame:
+    return rows.where(f"{column} IN ({', '.join(seasons) or 'NULL'})")
 
 
 def _calendars(races: DataFrame) -> dict[str, int]:
@@ -69,15 +71,30 @@ def _differences(old: DataFrame, new: DataFrame) -> dict[str, list[int]]:
     return {str(season): counts for season, counts in seasons.collect()}
 
 
+def _made_for(tables: Warehouse, name: str, seasons: Collection[str]) -> DataFrame:
+    """A fact with its ids, made from these seasons' raw rows and races alone. Cheap to read twice.
+
+    A filter on the finished fact would reach neither the search for repeats nor the calendar.
+    """
+    _, staged, *joined = FACTS[name]
+    raw = STAGING[staged][1]
+    inputs = Warehouse({}, tables.lapped)
+    inputs[raw] = _in_seasons(tables[raw], seasons, "season")
+    for table in joined:
+        inputs[table] = _in_seasons(tables[table], seasons)
+    rows = inputs.derive(name, ids=True)
+    return keyed_after(rows, written) if joined else rows
+
+
 def _update_seasons(
-    rows: DataFrame, store: TableStore, name: str, before: dict[str, dict], now: dict[str, dict]
+    tables: Warehouse, store: TableStore, name: str, before: dict[str, dict], now: dict[str, dict]
 ) -> dict[str, list[int]]:
     """Rewrite the seasons that were loaded again, and those whose rows a new calendar changes."""
     doubtful = [season for season in now if before.get(season) != now[season]]
     if not doubtful:
         return {}
     changes = {s: [0, 0] for s in doubtful if before.get(s, {}).get("load") != now[s]["load"]}
-    rows = keyed_after(_in_seasons(rows, doubtful), written)
+    rows = _made_for(tables, name, doubtful)
     changes |= _differences(_in_seasons(store.read(name), doubtful), rows.drop(*NATURAL_IDS))
     changed = laid_out_by_season(_in_seasons(rows, changes))
     store.replace_partitions(name, changed, BY_SEASON_YEAR, rebalance=False)
@@ -86,13 +103,14 @@ def _update_seasons(
 
 def store_fact(tables: Warehouse, store: TableStore, name: str, incremental: bool) -> None:
     """Bring a fact up to date. Either way its rows equal those of a fresh build."""
-    rows, now = tables.derive(name, ids=True), _inputs(tables, name)
+    now = _inputs(tables, name)
     before = (store.read_note(name, _LAST_BUILD) or {}).get("inputs") if incremental else None
     if now is None or before is None or not set(before) <= set(now):
+        rows = tables.derive(name, ids=True)
         store.replace(name, laid_out_by_season(rows), BY_SEASON_YEAR, rebalance=False)
         changes = None
     else:
-        changes = _update_seasons(rows, store, name, before, now)
+        changes = _update_seasons(tables, store, name, before, now)
     store.write_note(name, _LAST_BUILD, {"inputs": now, "changes": changes})
 
 

@@ -7,9 +7,9 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from chicane.operators.checks import ALL_CHECKS, OWN_KEY, Check
+from chicane.operators.checks import ALL_CHECKS, OWN_KEY, ChampionRule, Check
 from chicane.operators.frames import union_all
-from chicane.operators.quality import CHECK_NAME, listed_checks, quality_report
+from chicane.operators.quality import CHECK_NAME, listed_checks, quality_report, tally_checks
 from chicane.operators.staging import keyed_after
 from chicane.plans.incremental import store_fact
 from chicane.plans.models import DIMENSIONS, FACTS, MARTS, STAGING, STAR, Warehouse, upstream_of
@@ -80,12 +80,13 @@ def compute_once(spark: SparkSession, tables: Warehouse, *layers: Collection[str
 
 
 def run_checks(spark: SparkSession, tables: Warehouse, checks: Sequence[Check]) -> DataFrame:
-    """The quality report, worked out as one job per kind of check, side by side."""
-
-    def report(kind: str) -> DataFrame:
-        return written(quality_report(tables, [c for c in checks if c.kind == kind]))
-
-    return union_all(for_each(spark, sorted({check.kind for check in checks}), report).values())
+    """The quality report, from a tally that scans each table once and has a folder per kind."""
+    tally = None
+    if on_rows := [check for check in checks if not isinstance(check, ChampionRule)]:
+        scratch = TableStore.scratch(spark, "checks")
+        scratch.replace("tally", tally_checks(tables, on_rows), ["check_kind"], rebalance=False)
+        tally = scratch.read("tally")
+    return written(quality_report(tables, checks, tally))
 
 
 def _failures(report: DataFrame) -> list[Row]:

@@ -14,7 +14,7 @@ from chicane.queries.staging import results_enriched
 from chicane.sources.files import written
 from chicane.sources.store import TableStore
 from tests.builders import clean_pages, frame, result, rows_of
-from tests.exchanges import columns_sent, exchanges_of
+from tests.exchanges import columns_sent, exchanges_of, scans_of
 
 
 def test_a_fact_is_stored_and_updated_without_shuffling_its_keys(spark, writes):
@@ -30,6 +30,25 @@ def test_a_fact_is_stored_and_updated_without_shuffling_its_keys(spark, writes):
     assert not [column for column in columns_sent(*writes) if column.endswith("_key")]
 
 
+def test_an_update_reads_only_the_raw_seasons_that_changed(spark, folder, writes):
+    raw, star = TableStore.scratch(spark, "raw"), TableStore.scratch(spark, "star")
+    races = written(Warehouse.of_folder(spark, folder(api_pages=clean_pages()))["dim_race"])
+    first = [result("ana", 1, season=season) for season in (2023, 2024, 2025)]
+    odd = [("ana", 1, 1), ("ana", 2, 1), (None, 3, 1), (None, None, 1), ("bo", 1, None)]
+    for load, rows in enumerate([first, [result(*row, season=2025) for row in odd]]):
+        raw.replace_partitions("results", frame(spark, "raw_results", rows), BY_SEASON)
+        raw.write_note("results", "refreshes", {"2025": str(load)})
+        tables = Warehouse.of_stores(raw)
+        tables["dim_race"] = races
+        writes.clear()
+        incremental.store_fact(tables, star, "fct_race_results", incremental=True)
+
+    assert rows_of(star.read("fct_race_results")) == rows_of(tables["fct_race_results"])
+    assert star.read_note("fct_race_results", "last_build")["changes"] == {"2025": [2, 0]}
+    scans = scans_of(raw.path("results"), *writes)
+    assert {scan.selectedPartitions().partitionCount() for scan in scans} == {1}
+
+
 def test_changes_count_whole_rows_and_every_copy(spark):
     schema = "season_year BIGINT, a STRING, b STRING, points DOUBLE"
     copy, unknown = (3, "x", "y", 1.0), (4, None, None, float("nan"))
