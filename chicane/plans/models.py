@@ -164,6 +164,10 @@ class Warehouse(Mapping[str, DataFrame]):
         """Whether there are rows under this name already, which may differ from its model's."""
         return name in self._tables or name in self._sources
 
+    def reads(self, name: str) -> bool:
+        """Whether this table has a source, and so need not be made by its model."""
+        return name in self._sources
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             source = self._sources.get(name)

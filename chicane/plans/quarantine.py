@@ -14,7 +14,7 @@ from chicane.operators.frames import union_all
 from chicane.operators.screening import screen
 from chicane.operators.staging import keyed_after
 from chicane.plans.incremental import BY_SEASON_YEAR
-from chicane.plans.models import DIMENSIONS, FACTS, MARTS, STAR, Warehouse
+from chicane.plans.models import DIMENSIONS, FACTS, MARTS, STAGING, STAR, Warehouse
 from chicane.plans.parallel import for_each
 from chicane.plans.publish import export_marts
 from chicane.plans.warehouse import LAYERS, ChecksFailed, check_warehouse, store_tables
@@ -23,6 +23,19 @@ from chicane.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+# Results are joined to the calendar, and the two standings may share one raw table.
+_ROW_BY_ROW = ("fct_qualifying", "fct_pit_stops")
+
+
+def _cheap_to_reread(tables: Warehouse, name: str) -> DataFrame:
+    """A fact with its ids. It is copied to scratch unless it is made row by row from its own files.
+
+    Screening such a fact in place reads just the columns that each step needs.
+    """
+    in_place = name in _ROW_BY_ROW and tables.reads(STAGING[FACTS[name][1]][1])
+    rows = tables.derive(name, ids=True)
+    return rows if in_place else keyed_after(rows, written)
+
 
 def quarantine_and_publish(
     tables: Warehouse, clean: TableStore, quarantine: TableStore, exports: TableStore
@@ -44,7 +57,7 @@ def quarantine_and_publish(
 
     def split_new_fact(name: str) -> None:
         """A fact that is made here travels with its natural ids in place of its keys."""
-        rows = keyed_after(tables.derive(name, ids=True), written)
+        rows = _cheap_to_reread(tables, name)
         # Ids that give the same key must not tell two copies of a row apart.
         rows = rows.fillna(NULL_MARKER, [c for c in NATURAL_IDS if c in rows.columns])
         screened = screen(name, rows, kept)

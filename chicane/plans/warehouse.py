@@ -63,11 +63,16 @@ def store_tables(
         tables[name] = stored
 
 
-def compute_once(spark: SparkSession, tables: Warehouse, *layers: Collection[str]) -> None:
+def compute_once(
+    spark: SparkSession,
+    tables: Warehouse,
+    *layers: Collection[str],
+    staged: Collection[str] = ("stg_results",),
+) -> None:
     """Ahead of many reads of a warehouse that is not stored, write its costly tables to scratch.
 
-    These are the lookups' pages, in one pass over the landings, the staged results, and then the
-    tables of each of the ``layers``.
+    These are the lookups' pages, in one pass over the landings, the ``staged`` tables, and then the
+    tables of each of the ``layers``. Leave out a staged table that is read only once.
     """
 
     def compute(name: str) -> None:
@@ -75,7 +80,7 @@ def compute_once(spark: SparkSession, tables: Warehouse, *layers: Collection[str
         tables[name] = keyed_after(rows, written) if name in STAGING else written(rows)
 
     tables["pages"] = tables["pages"].where(owned_by(LOOKUP_FEEDS.values()))
-    for layer in (["pages", "stg_results"], *layers):
+    for layer in (["pages", *staged], *layers):
         for_each(spark, layer, compute)
 
 

@@ -127,7 +127,7 @@ def full_rebuild_and_export(
 def quarantine_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export marts built from the rows that pass the checks, and list what was set aside."""
     tables = Warehouse.of_folder(spark, data_dir)
-    compute_once(spark, tables)
+    compute_once(spark, tables, staged=())
     clean, aside, exports = (TableStore.scratch(spark, n) for n in ("clean", "aside", "exports"))
     quarantine.quarantine_and_publish(tables, clean, aside, exports)
     return quarantine.quarantined_keys(aside)

@@ -146,3 +146,37 @@ def test_made_and_given_facts_are_split_without_a_change_to_their_rows(spark, fo
         both = clean.read(name).union(aside.read(name).drop("reason"))
         assert both.columns == expected[name].columns and rows_of(both) == rows_of(expected[name])
     assert rows_of(aside.read("fct_pit_stops"), "reason") == [("unique",)]
+
+
+def test_row_by_row_facts_are_screened_without_a_copy(spark, folder, writes):
+    stop = dict(season=2024, round=1, driver_id="ana", stop=1)
+    odd = [stop | {"driver_id": None}, stop | {"driver_id": ""}, stop | {"stop": None}]
+    data_dir = folder(api_pages=clean_pages(), raw_pit_stops=[stop, stop, *odd])
+    tables = Warehouse.of_folder(spark, data_dir)
+
+    stops = quarantine._cheap_to_reread(tables, "fct_pit_stops")
+    qualifying = quarantine._cheap_to_reread(tables, "fct_qualifying")
+
+    assert not [rows for rows in writes if {"stop_number", "q1_time"} & set(rows.columns)]
+    assert qualifying.isEmpty()
+    screened = screening.screen("fct_pit_stops", stops, tables)
+    reasons = Counter(row.reason for row in screened.collect())
+    assert reasons == {None: 2, "unique": 1, "relationships": 2}
+
+
+def test_a_fact_that_is_parsed_from_pages_is_copied(spark, folder):
+    landings = Warehouse.of_folder(spark, folder(api_pages=clean_pages()))["landings"]
+    rows = quarantine._cheap_to_reread(Warehouse({"landings": lambda: landings}), "fct_qualifying")
+    assert not set(rows.inputFiles()) & set(landings.inputFiles())
+
+
+def test_results_are_not_copied_before_they_meet_the_calendar(spark, folder, writes, monkeypatch):
+    job = Mock()
+    monkeypatch.setattr(quarantine, "quarantine_and_publish", job)
+    monkeypatch.setattr(quarantine, "quarantined_keys", Mock())
+    rows = [result("ana", 2), result("ana", 1), result(None, None), result(None, 3)]
+
+    quarantine_and_publish(spark, folder(raw_results=rows))
+
+    assert not [rows for rows in writes if "finish_position" in rows.columns]
+    assert rows_of(job.call_args.args[0]["fct_race_results"], "finish_position") == [(1,), (3,)]
