@@ -120,17 +120,23 @@ def fact_changes(store: TableStore) -> DataFrame:
     A fact that was built whole has every season rewritten, and was not compared with the old one.
     """
 
-    def seasons(name: str) -> DataFrame:
+    def noted(name: str) -> str:
         changes = (store.read_note(name, _LAST_BUILD) or {}).get("changes")
         listed = ", ".join(f"{s}, array({a}, {r})" for s, (a, r) in (changes or {}).items())
-        own = f"try_element_at(CAST(map({listed}) AS MAP<BIGINT, ARRAY<BIGINT>>), season_year)"
-        sizes = store.read(name).groupBy(*BY_SEASON_YEAR).agg(F.expr("count(*) AS row_count"))
-        return sizes.selectExpr(
-            f"'{name}' AS table_name",
-            "*",
-            f"IF({changes is None}, NULL, coalesce({own}[0], 0)) AS rows_added",
-            f"IF({changes is None}, NULL, coalesce({own}[1], 0)) AS rows_removed",
-            f"{changes is None} OR {own} IS NOT NULL AS rewritten",
-        )
+        by_season = "NULL" if changes is None else f"map({listed})"
+        return f"WHEN '{name}' THEN CAST({by_season} AS MAP<BIGINT, ARRAY<BIGINT>>)"
 
-    return union_all(map(seasons, FACTS))
+    rows = union_all(
+        store.read(name).selectExpr(f"'{name}' AS table_name", *BY_SEASON_YEAR) for name in FACTS
+    )
+    sizes = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS row_count"))
+    return (
+        sizes.withColumn("changes", F.expr(f"CASE table_name {' '.join(map(noted, FACTS))} END"))
+        .withColumn("own", F.expr("try_element_at(changes, season_year)"))
+        .selectExpr(
+            *sizes.columns,
+            "IF(changes IS NULL, NULL, coalesce(own[0], 0)) AS rows_added",
+            "IF(changes IS NULL, NULL, coalesce(own[1], 0)) AS rows_removed",
+            "changes IS NULL OR own IS NOT NULL AS rewritten",
+        )
+    )

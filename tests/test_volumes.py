@@ -8,7 +8,7 @@ from chicane.operators import marts, sieve
 from chicane.operators.checks import Unique
 from chicane.operators.quality import check_unique
 from chicane.plans import incremental
-from chicane.plans.models import Warehouse
+from chicane.plans.models import FACTS, Warehouse
 from chicane.plans.raw_layer import BY_SEASON
 from chicane.queries.staging import results_enriched
 from chicane.sources.files import written
@@ -58,6 +58,29 @@ def test_changes_count_whole_rows_and_every_copy(spark):
     assert changes == {"1": [1, 1], "3": [2, 0], "5": [1, 1]}
 
 
+def test_the_seasons_of_all_facts_are_counted_in_one_shuffle(spark):
+    star = TableStore.scratch(spark, "star")
+    amended, untouched, rebuilt, unnoted, empty = FACTS
+    seasons = {amended: [1, 1, 2, None], untouched: [1], rebuilt: [1], unnoted: [None], empty: []}
+    for name, own in seasons.items():
+        rows = spark.createDataFrame([(s, None) for s in own], "season_year BIGINT, points DOUBLE")
+        star.replace(name, rows, incremental.BY_SEASON_YEAR)
+    for name, changes in {amended: {"1": [2, 1]}, untouched: {}, rebuilt: None}.items():
+        star.write_note(name, "last_build", {"changes": changes})
+
+    report = incremental.fact_changes(star)
+
+    assert set(report.collect()) == {
+        (amended, 1, 2, 2, 1, True),
+        (amended, 2, 1, 0, 0, False),
+        (amended, None, 1, 0, 0, False),
+        (untouched, 1, 1, 0, 0, False),
+        (rebuilt, 1, 1, None, None, True),
+        (unnoted, None, 1, None, None, True),
+    }
+    assert len(list(exchanges_of(report))) == 1
+
+
 def test_team_careers_shuffle_seasons_and_not_races(spark, folder):
     places = {1: (1, 1), 2: (2, None), 2**40: (3, 1), None: (1, 2)}
     rows = [result(d, p, number) for number, own in places.items() for d, p in zip("ab", own)]
